@@ -1,0 +1,45 @@
+"""General DataFrame helpers: unions, small literal tables and joins that tolerate a hot key."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+    """A few known rows as part of the plan, so that Spark knows their size and needs no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is evaluated once per row.
+
+    Catalyst copies an ordinary column's expression into every filter that it pushes below it. It
+    cannot push a filter below the generator that makes the column.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts``, in which one key may be very frequent, to a table aggregated by that key.
+
+    Adaptive execution splits a skewed partition only if both sides of the join come straight from
+    a shuffle, which an aggregate by the join key does not. Also joining on a hash of the key gives
+    each side a shuffle of its own. Spark still broadcasts ``table`` when it finds it small enough.
+    """
+    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
+    sides = [side.withColumn("_key_hash", key_hash) for side in (facts, table)]
+    return sides[0].join(sides[1], [*keys, "_key_hash"], how).drop("_key_hash")

@@ -1,0 +1,66 @@
+"""Small files and folder listings on any file system that Spark can reach.
+
+PySpark has no file system API, so this module is the one place that calls Hadoop's.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def join(folder: str, *names: str) -> str:
+    """The path of ``names`` under ``folder``, which may be a URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files lie at or under ``path``, and their total bytes."""
+    system, location = _locate(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file. An existing file is an error, never overwritten."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Move ``source`` to ``target``, making its parent folder, and say whether the file system did so."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    return system.rename(_locate(spark, source)[1], location)

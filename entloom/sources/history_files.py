@@ -1,0 +1,73 @@
+"""The history as JSON lines: nested records for storage, and flat strings for export."""
+
+from __future__ import annotations
+
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from entloom.functions.instants import iso_text
+from entloom.functions.json_text import parse_object
+from entloom.functions.spans import SPANS
+from entloom.operators import history
+from entloom.operators.frames import with_computed
+from entloom.runtime import materialize_measured
+
+logger = logging.getLogger(__name__)
+
+_RECORD = f"prediction_id string, input_text string, output {SPANS}, model string, ts string"
+_EXPORT = "prediction_id string, input_text string, model string, output_json string, ts_text string"
+_EXPORTED_SPANS = "array<struct<label: string, text: string, start: int, end: int>>"
+
+
+class Imported(NamedTuple):
+    """The records of an export that decode, and how many did not."""
+
+    records: DataFrame
+    skipped: int
+
+
+def write_records(records: DataFrame, folder: str) -> None:
+    """Store records in a new folder, one JSON object per line, with times to the microsecond."""
+    records.select("prediction_id", *history.RECORD_FIELDS).withColumn("ts", iso_text("ts")).write.json(folder)
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored ``line`` with the record that it holds and, if it does not decode, its ``problem``."""
+    return _with_problem(_read_lines(spark, folder, _RECORD).withColumn("ts", F.try_to_timestamp("ts")))
+
+
+def export_records(records: DataFrame, folder: str) -> None:
+    """Write the listable records to a new folder as five strings each: spans as JSON, time as ISO-8601."""
+    history.listable(records).select(
+        "prediction_id",
+        "input_text",
+        "model",
+        F.to_json(F.col("output").cast(_EXPORTED_SPANS)).alias("output_json"),
+        iso_text("ts").alias("ts_text"),
+    ).write.json(folder)
+
+
+def import_records(spark: SparkSession, folder: str) -> Imported:
+    """Read an export back, adding the typed ``output`` and ``ts`` to its five strings."""
+    wrapped = F.concat(F.lit('{"spans":'), "output_json", F.lit("}"))
+    output = parse_object(wrapped, StructType.fromDDL(f"spans {_EXPORTED_SPANS}"))["spans"].cast(SPANS)
+    typed = _read_lines(spark, folder, _EXPORT).withColumns({"output": output, "ts": F.try_to_timestamp("ts_text")})
+    decoded, skipped = materialize_measured(_with_problem(typed).drop("line"), F.count("problem"))
+    if skipped:
+        logger.warning("Skipped %d records of %s that do not decode", skipped, folder)
+    return Imported(decoded.where(F.col("problem").isNull()).drop("problem"), skipped)
+
+
+def _read_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    lines = spark.read.text(folder).toDF("line").where(F.col("line") != "")
+    parsed = with_computed(lines, "record", parse_object(F.col("line"), StructType.fromDDL(schema)))
+    return parsed.select("line", F.col("record").isNotNull().alias("is_object"), "record.*")
+
+
+def _with_problem(records: DataFrame) -> DataFrame:
+    unreadable = F.when(~F.col("is_object"), "bad_json").when(F.col("prediction_id").isNull(), "missing_field")
+    return records.withColumn("problem", F.coalesce(unreadable, history.problem())).drop("is_object")
