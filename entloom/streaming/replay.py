@@ -1,0 +1,54 @@
+"""Replaying stored tables through a streaming job, to backfill its store."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from entloom.sources import files
+from entloom.sources.tables import read_table
+from entloom.streaming.batches import arriving
+
+
+def drain(writer: DataStreamWriter) -> None:
+    """Start or resume a streaming job, let it work off what has arrived, and stop it."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    root: str,
+    job: Callable[..., DataStreamWriter],
+    deliveries: int = 3,
+) -> None:
+    """Feed ``tables`` to ``job(*streams, root)`` in several deliveries, in the order of their rows.
+
+    The job is stopped after each delivery and resumed from its checkpoint for the next. A replay that
+    was interrupted goes on from the first delivery that is missing under ``root``.
+    """
+    slices = {table: _with_delivery(read_table(spark, data_dir, table), deliveries) for table in tables}
+    inboxes = {table: files.join(root, "_inbox", table) for table in tables}
+    for delivery in range(deliveries):
+        for table, rows in slices.items():
+            _deliver(rows.where(F.col("delivery") == delivery).drop("delivery"), inboxes[table], str(delivery))
+        drain(job(*[arriving(spark, files.join(inboxes[table], "*"), table) for table in tables], root))
+
+
+def _with_delivery(rows: DataFrame, deliveries: int) -> DataFrame:
+    place = F.col("_metadata.row_index")
+    longest_file = (rows.agg(F.max(place)).first()[0] or 0) + 1
+    return rows.withColumn("delivery", F.floor(place * deliveries / longest_file))
+
+
+def _deliver(rows: DataFrame, inbox: str, name: str) -> None:
+    spark = rows.sparkSession
+    if name not in files.list_names(spark, inbox):
+        staged = f"{inbox}-{uuid.uuid4().hex}"
+        rows.write.parquet(staged)
+        files.rename(spark, staged, files.join(inbox, name))
