@@ -15,7 +15,8 @@ from entloom.functions.arrays import let
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_MARKER = "end-of-text-7f3a9c51"
+_MARKER = "end_of_text_7f3a9c51"
+_TYPE_BY_FIRST_CHARACTER = {"s": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 
 
 def is_json(text: Column) -> Column:
@@ -29,14 +30,22 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*\{") & is_json(text)
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: null, boolean, number, string, array or object."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(kind.isin("boolean", "string", "array", "object"), kind)
-        .otherwise("number")
-    )
+def field_types(json_object: Column) -> Column:
+    """The top-level ``field`` names of a valid JSON object, each with the ``json_type`` of its last value."""
+    # Read as text, "7" and 7 look alike; so every string first gets a letter that starts no other value.
+    marked = F.regexp_replace(json_object, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+
+    def describe(entry: Column, place: Column) -> Column:
+        value = entry["value"]
+        kinds = [F.when(value.startswith(start), kind) for start, kind in _TYPE_BY_FIRST_CHARACTER.items()]
+        json_type = F.when(value.isNull(), "null").otherwise(F.coalesce(*kinds, F.lit("number")))
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), place, json_type.alias("json_type"))
+
+    def last_of_each(fields: Column) -> Column:
+        return F.filter(fields, lambda entry, index: ~entry["field"].eqNullSafe(F.get(fields, index + 1)["field"]))
+
+    entries = F.map_entries(F.from_json(marked, "map<string, string>", STRICT))
+    return let(F.sort_array(F.transform(entries, describe)), last_of_each)
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -49,14 +58,18 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
 
 def _parse_sound(text: Column, schema: StructType) -> Column:
-    envelope = StructType().add("value", schema).add(_MARKER, BooleanType()).add("damage", StringType())
-    parsed = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(f',"{_MARKER}":true}}')),
-        envelope,
+    values = ArrayType(StructType([*schema, StructField(_MARKER, BooleanType())]))
+    envelope = F.from_json(
+        F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}')),
+        StructType().add(_MARKER, values).add("damage", StringType()),
         {**STRICT, "columnNameOfCorruptRecord": "damage"},
     )
-    sound = F.filter(F.array(parsed), lambda read: read[_MARKER] & read["damage"].isNull())
-    return F.get(sound, 0)["value"]
+
+    def content(read: Column) -> Column:
+        is_sound = read["damage"].isNull() & F.get(read[_MARKER], 1)[_MARKER]
+        return F.when(is_sound, F.get(read[_MARKER], 0).dropFields(_MARKER))
+
+    return let(envelope, content)
 
 
 def _parse_damaged(text: Column, schema: StructType) -> Column:

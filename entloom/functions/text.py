@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+# A sigma does not take its word-final form if only marks or apostrophes part it from the next letter.
+_INNER_SIGMA = r"Σ(?=[\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'‘’.:·]+[" + _CASED + "])"
 
 
 def strip(text: Column | str) -> Column:
@@ -23,7 +25,7 @@ def stripped_or_null(text: Column | str) -> Column:
 
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of cased letters; ``initcap`` starts a word only after a space."""
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
+    runs = F.regexp_extract_all(F.regexp_replace(text, _INNER_SIGMA, "σ"), F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
     return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
 
 

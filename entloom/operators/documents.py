@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from entloom.functions.json_text import STRICT, is_json_object, json_type, parse_object
+from entloom.functions.json_text import STRICT, field_types, is_json_object, parse_object
 from entloom.functions.text import url_key
 from entloom.operators.catalog import ATTRIBUTES, KEY, Catalog
 from entloom.operators.frames import with_computed
@@ -101,20 +101,11 @@ def latest_per_url(documents: DataFrame) -> DataFrame:
 
 def field_profile(payloads: DataFrame) -> DataFrame:
     """Which top-level fields occur with which JSON types, how often, and over what time."""
-    entries = F.map_entries(F.from_json("payload", "map<string, variant>", STRICT))
-    typed = F.transform(entries, lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type")))
-    objects = with_computed(payloads.where(is_json_object(F.col("payload"))), "fields", typed)
-
-    # Of a key that an object repeats, the last counts. Only such objects pay for the search.
-    names = F.col("fields.field")
-    last_only = F.filter(
-        F.reverse("fields"), lambda entry, index: F.array_position(F.reverse(names), entry["field"]) == index + 1
-    )
-    fields = F.when(F.array_size(F.array_distinct(names)) < F.array_size(names), last_only).otherwise(F.col("fields"))
     return (
-        objects.select("url", "fetched_at", "fields")
+        payloads.where(is_json_object(F.col("payload")))
+        .select("url", "fetched_at", field_types(F.col("payload")).alias("fields"))
         .distinct()
-        .select("fetched_at", F.inline(fields))
+        .select("fetched_at", F.inline("fields"))
         .groupBy("field", "json_type")
         .agg(
             F.count("*").alias("payloads"),

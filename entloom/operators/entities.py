@@ -98,7 +98,8 @@ def frequent_entities(records: DataFrame, share: float = 0.001, error: float = 0
         F.call_function("approx_top_k_accumulate", F.col("key"), F.lit(tracked)).alias("sketch"),
         F.count("*").alias("mentions"),
     )
-    merged = sketches.agg(
+    # Grouped by a constant, tasks without rows send nothing; Spark cannot combine an empty sketch.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("mentions").alias("total_mentions"),
     )

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from entloom.operators.frames import lookup
 from entloom.runtime import materialize, materialize_measured, ship_library
@@ -17,13 +18,37 @@ _DOUBLINGS_PER_PASS = 3
 _EDGES_IN_MEMORY = 2_000_000
 
 
-def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
+def follow_links(starts: DataFrame, links: DataFrame, max_broadcast_bytes: int = 32 << 20) -> DataFrame:
     """Follow ``links`` (``node``, ``next``; at most one per node) from each ``start``.
 
     Returns ``start``, ``node`` and ``step`` (from 1) for every node reached. A chain ends where there
-    is no link, or before it would visit a node again. Pointer jumping doubles the known length with
-    each join, so a chain of n nodes takes log n joins and never sits in one task.
+    is no link, or before it would visit a node again. Links of up to ``max_broadcast_bytes`` are sent to
+    the tasks that hold the starts; more than that are chained by joins.
     """
+    links, size = materialize_measured(links, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    if (size or 0) > max_broadcast_bytes:
+        return _follow_by_jumping(starts, links)
+    return materialize(_follow_broadcast(starts, links))
+
+
+def _follow_broadcast(starts: DataFrame, links: DataFrame) -> DataFrame:
+    shared = starts.sparkSession.sparkContext.broadcast(dict(links.collect()))
+
+    def chain(node):
+        visited = {}
+        while node is not None and node not in visited:
+            visited[node] = True
+            node = shared.value.get(node)
+        return list(visited)
+
+    nodes = F.udf(chain, ArrayType(starts.schema["start"].dataType), useArrow=True).asNondeterministic()("start")
+    return starts.select("start", F.posexplode(nodes)).select(
+        "start", F.col("col").alias("node"), (F.col("pos") + 1).alias("step")
+    )
+
+
+def _follow_by_jumping(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Each join doubles the known length, so a chain of n nodes takes log n joins and never sits in one task."""
     reached = starts.select("start", F.col("start").alias("node"), F.lit(1).alias("step"))
     jumps, stride = links, 1
     while True:

@@ -18,6 +18,7 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from entloom.functions.patterns import find_spans
@@ -128,13 +129,14 @@ class WordLists:
         lists = self.models.join(shares.toDF("name", "groups"), "name").select(
             "name", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "terms"
         )
+        schema = _scored_schema(texts)
 
         def score(rows: pa.Table, model: pa.Table) -> pa.Table:
             recognizer = WordList(model["terms"][0].as_py() if model.num_rows else None)
-            return _score(rows.drop_columns("_group"), lambda _: recognizer)
+            return _score(rows.drop_columns("_group"), lambda _: recognizer).cast(to_arrow_schema(schema))
 
         groups = dealt.groupBy("model", "_group").cogroup(lists.groupBy("name", "group"))
-        return groups.applyInArrow(score, _scored_schema(texts))
+        return groups.applyInArrow(score, schema)
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,8 @@ def cluster(vectors: DataFrame, k: int = 8, seed: int = 1, max_iterations: int =
         return points.withColumn("cluster_id", F.lit(0)).drop("vector")
     points = points.withColumn("vector", array_to_vector(F.col("vector")))
     means = KMeans(featuresCol="vector", predictionCol="cluster_id", k=k, seed=seed, maxIter=max_iterations)
-    return means.fit(points).transform(points).drop("vector")
+    # The block solver fails when it finds fewer than k distinct centres.
+    return means.setSolver("row").fit(points).transform(points).drop("vector")
 
 
 def leave_one_out_line(rows: DataFrame, feature: str, target: str) -> DataFrame:

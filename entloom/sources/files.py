@@ -5,6 +5,8 @@ PySpark has no file system API, so this module is the one place that calls Hadoo
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """``path`` escaped so that Spark's readers do not take it for a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with its scheme."""
     system, location = _locate(spark, path)

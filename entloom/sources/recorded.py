@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from entloom.functions.json_text import is_json
 from entloom.operators.frames import with_computed
 from entloom.operators.graphs import follow_links
-from entloom.runtime import materialize
 from entloom.sources.transport import HTTP_STATUS, INVALID_JSON, NO_RESPONSE, FetchPolicy, parse_page
 
 FIRST_PAGE_SUFFIX = "offset=0"
@@ -42,17 +41,8 @@ class RecordedTransport:
         return self.responses.select("url").distinct()
 
     def fetch(self, urls: DataFrame, policy: FetchPolicy) -> DataFrame:
-        attempts = self.responses.where(F.col("attempt").between(1, policy.attempts)).join(urls, "url", "left_semi")
-        succeeded = F.col("error").isNull()
-        ends_fetch = succeeded | (F.col("attempt") == policy.attempts)
-        answer = F.struct("attempt", "status", F.when(succeeded, F.col("body")).alias("body"), "error")
-        last_answers = (
-            attempts.withColumn("error", response_error(policy))
-            .groupBy("url")
-            .agg(F.min(F.when(ends_fetch, answer)).alias("last"))
-        )
-        return urls.join(last_answers, "url", "left").select(
-            "url",
+        return urls.join(self._last_answers(urls, policy), "url", "left").select(
+            *urls.columns,
             F.coalesce("last.attempt", F.lit(policy.attempts)).alias("attempts"),
             "last.status",
             "last.body",
@@ -60,15 +50,21 @@ class RecordedTransport:
         )
 
     def walk(self, listings: DataFrame, policy: FetchPolicy) -> DataFrame:
-        """All cursors of a recording are known at once, so they are chained in log n passes, not page by page."""
+        """All cursors of a recording are known at once, so it is not read again for every page."""
         # Only a body that spells the key, plainly or with escapes, can hold a cursor; the rest need no parse.
         body = F.col("body")
         may_link = self.responses.where(body.contains('"next"') | body.rlike(r"\\u00(?:6[eE5]|7[48])"))
-        pages = self.fetch(may_link.select("url").distinct(), policy)
-        links = with_computed(pages, "next", parse_page(body)["next"]).where(F.col("next") != "")
-        path = follow_links(
-            listings.select(F.col("listing").alias("start")),
-            materialize(links.select(F.col("url").alias("node"), "next")),
-        ).toDF("listing", "url", "page_number")
-        fetched = self.fetch(path.select("url").distinct(), policy)
-        return path.join(fetched, "url").select("listing", "page_number", *fetched.columns)
+        pages = self._last_answers(may_link.select("url"), policy)
+        cursors = with_computed(pages, "next", parse_page(F.col("last.body"))["next"])
+        links = cursors.where(F.col("next") != "").select(F.col("url").alias("node"), "next")
+        path = follow_links(listings.select(F.col("listing").alias("start")), links)
+        return self.fetch(path.select("start", "step", "node").toDF("listing", "page_number", "url"), policy)
+
+    def _last_answers(self, urls: DataFrame, policy: FetchPolicy) -> DataFrame:
+        """The response that ends each URL's fetch: its first success, or else its last allowed attempt."""
+        attempts = self.responses.where(F.col("attempt").between(1, policy.attempts)).join(urls, "url", "left_semi")
+        succeeded = F.col("error").isNull()
+        ends_fetch = succeeded | (F.col("attempt") == policy.attempts)
+        answer = F.struct("attempt", "status", F.when(succeeded, F.col("body")).alias("body"), "error")
+        judged = attempts.withColumn("error", response_error(policy))
+        return judged.groupBy("url").agg(F.min(F.when(ends_fetch, answer)).alias("last"))

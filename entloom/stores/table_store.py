@@ -105,7 +105,7 @@ class TableStore:
 
     def read(self, table: str, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
         """The rows in :meth:`folders`. Other folders are not even listed."""
-        schema, folders = self._schema(table), self.folders(table, partitions, since)
+        schema, folders = self._schema(table), list(map(files.literal, self.folders(table, partitions, since)))
         return self.spark.read.schema(schema).parquet(*folders) if folders else literal_table(self.spark, [], schema)
 
     def size(self, table: str) -> int:
