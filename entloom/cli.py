@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + option.name.replace("_", "-")
             if option.name == "api":
-                command.add_argument(flag, nargs="+", metavar="URL", help="live list endpoints, in place of the recording")
+                command.add_argument(flag, nargs="+", metavar="URL", help="read these live list endpoints instead")
             elif option.annotation == "bool":
                 command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
             elif option.annotation in _OPTION_TYPES:

@@ -21,6 +21,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_index(instant, DAY).cast("int"))
 
 
+def utc_month(instant: Column | str) -> Column:
+    """The first date of the UTC month of an instant."""
+    return F.trunc(utc_day(instant), "month")
+
+
 def utc_hour(instant: Column | str) -> Column:
     """The start of the UTC hour of an instant."""
     return F.timestamp_micros(period_index(instant, HOUR) * HOUR)

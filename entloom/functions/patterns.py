@@ -16,7 +16,7 @@ NUMBER = r"[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]{2})?"
 
 PAYMENT_RULES = {
     "MONEY": f"[$€]{NUMBER}",
-    "DATE": f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|(?:{_MONTHS}) [0-9]{{1,2}}",
+    "DATE": f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|(?=[A-Z])(?:{_MONTHS}) [0-9]{{1,2}}",
 }
 
 CONTACT_RULES = {
@@ -34,7 +34,7 @@ def find_spans(text: Column, rules: Mapping[str, str]) -> Column:
     Where several rules match at one position the first wins. A rule must not match the empty text,
     and must match its own matches when they stand alone, since that is how they get their label.
 
-    Offsets add up the lengths of the matches and of the gaps between them, because ``regexp_instr``
+    Offsets add up the lengths of the stretches from one match's end to the next, because ``regexp_instr``
     counts UTF-16 units and is off after an emoji.
     """
     pattern = "|".join(f"(?:{rule})" for rule in rules.values())
@@ -45,8 +45,8 @@ def find_spans(text: Column, rules: Mapping[str, str]) -> Column:
         return F.struct(label.alias("label"), match.alias("text"), start.alias("start_char"), end.alias("end_char"))
 
     def spans(matches: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.array_size(matches))
-        ends = prefix_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
+        stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{pattern})"), 0)
+        ends = prefix_sums(F.transform(stretches, lambda stretch: F.length(stretch)))
         return F.when(F.array_size(matches) > 0, F.zip_with(matches, ends, span)).otherwise(F.array().cast(SPANS))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), spans)

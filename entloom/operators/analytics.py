@@ -15,7 +15,7 @@ from entloom.functions.text import title_case
 from entloom.operators.catalog import KEY, Catalog
 from entloom.operators.frames import lookup, union_all
 from entloom.operators.ordering import top_k, top_k_per_group
-from entloom.operators.pairs import frequent_pairs
+from entloom.operators.pairs import frequent_pairs, with_basket_sizes
 
 STAT_NAMES = ("vigor", "might", "guard", "arcane-might", "arcane-guard", "pace")
 
@@ -126,9 +126,10 @@ def _holdings(abilities: DataFrame) -> DataFrame:
 
 def ability_pairs(abilities: DataFrame, min_holders: int = 3) -> DataFrame:
     """The pairs of abilities that at least ``min_holders`` creatures hold together, with their lift."""
-    holders = abilities.dropna(subset="ability_name").agg(F.count_distinct(KEY)).scalar()
+    holdings = with_basket_sizes(_holdings(abilities))
+    holders = holdings.agg(F.count_distinct("basket")).scalar()
     expected = F.col("support_a").cast("double") * F.col("support_b")
-    return frequent_pairs(_holdings(abilities), min_holders).select(
+    return frequent_pairs(holdings, min_holders).select(
         F.col("item_a").alias("ability_a"),
         F.col("item_b").alias("ability_b"),
         F.col("together").alias("creatures"),

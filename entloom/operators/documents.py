@@ -101,9 +101,10 @@ def latest_per_url(documents: DataFrame) -> DataFrame:
 
 def field_profile(payloads: DataFrame) -> DataFrame:
     """Which top-level fields occur with which JSON types, how often, and over what time."""
+    payload = F.col("payload")
     return (
-        payloads.where(is_json_object(F.col("payload")))
-        .select("url", "fetched_at", field_types(F.col("payload")).alias("fields"))
+        with_computed(payloads, "fields", F.when(is_json_object(payload), field_types(payload)))
+        .select("url", "fetched_at", "fields")
         .distinct()
         .select("fetched_at", F.inline("fields"))
         .groupBy("field", "json_type")

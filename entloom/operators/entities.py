@@ -146,8 +146,8 @@ def model_agreement(records: DataFrame) -> DataFrame:
     one text make no more pairs than the result has rows.
     """
     latest = F.max_by(spans.placements(F.col("output")), F.struct(*history.time_order()))
-    complete = records.dropna(subset=list(history.RECORD_FIELDS))
-    taggings = complete.groupBy(fingerprint("input_text").alias("text"), "model").agg(latest.alias("spans"))
+    complete = with_computed(records.dropna(subset=list(history.RECORD_FIELDS)), "text", fingerprint("input_text"))
+    taggings = complete.groupBy("text", "model").agg(latest.alias("spans"))
     pairs = taggings.toDF("text", "model_a", "a").join(taggings.toDF("text", "model_b", "b"), "text")
     sizes = F.array_size("a") + F.array_size("b")
     common = sizes - F.array_size(sorted_set(F.concat("a", "b")))

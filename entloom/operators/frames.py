@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -24,6 +26,20 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def stored_size(rows: DataFrame) -> int:
+    """The bytes on storage behind rows read from files, as the planner knows them without running a job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows read from files, made ready for heavy per-row work so that every core gets a share.
+
+    Only an input too small to hold a row group per core is shuffled; a large one is read as it lies.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if stored_size(rows) < cores * _ROW_GROUP_BYTES else rows
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

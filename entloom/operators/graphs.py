@@ -70,13 +70,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Give a lone node as an edge to itself. Large-star and small-star steps (Kiveris et al., 2014)
     alternate until every component is a star. They use only a minimum per node, so a hub is never
-    gathered in one task. Before each pair of steps, tasks contract the edges that they hold anyway.
+    gathered in one task. Before each pair of steps, tasks collapse the edges that they hold anyway.
     """
     ship_library(edges.sparkSession)
     first, second = edges.columns
     links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("component"))
     while True:
-        links = materialize(links.distinct().mapInArrow(_contract, links.schema))
+        links = materialize(links.distinct().mapInArrow(_collapse, links.schema))
         if _is_star_forest(links):
             return links.distinct()
         links = _small_star(materialize(_large_star(links)))
@@ -102,7 +102,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     return disputed.where("disputed").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bounded run of a task's edges by stars that connect the same nodes."""
     held, held_rows = [], 0
     for batch in batches:

@@ -6,16 +6,18 @@ An extractor takes rows with an ``input_text`` and the name of a ``model``, and
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections import OrderedDict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import lru_cache
 from itertools import groupby
 from typing import Protocol
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -103,21 +105,11 @@ class WordLists:
     group_bytes: int = 64 << 20
 
     def extract(self, texts: DataFrame) -> DataFrame:
-        return self._broadcast.extract(texts) if self._broadcast else self._extract_in_groups(texts)
-
-    @cached_property
-    def _broadcast(self) -> LoadedModels | None:
-        lists = self.models.select("name", "terms")
-        size = lists.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        lists = self.models.select("name", F.to_json("terms").alias("terms")).dropna()
+        size = lists.agg(F.sum(F.octet_length("name") + F.octet_length("terms"))).first()[0] or 0
         if size > self.max_broadcast_bytes:
-            return None
-        shared = lists.sparkSession.sparkContext.broadcast(lists.toArrow())
-
-        def load(name: str) -> WordList:
-            row = shared.value["name"].index(name).as_py()
-            return WordList(shared.value["terms"][row].as_py() if row >= 0 else None)
-
-        return LoadedModels(load, keep=shared.value.num_rows + 1)
+            return self._extract_in_groups(texts)
+        return _broadcast_lists(texts.sparkSession.sparkContext, frozenset(lists.collect())).extract(texts)
 
     def _extract_in_groups(self, texts: DataFrame) -> DataFrame:
         ship_library(texts.sparkSession)
@@ -158,6 +150,13 @@ class PretrainedModels:
         return union_all(scored)
 
 
+@lru_cache(maxsize=1)
+def _broadcast_lists(context: SparkContext, lists: frozenset[tuple[str, str]]) -> LoadedModels:
+    """Remembered, so that a stream's workers keep their automata for as long as the lists stay the same."""
+    shared = context.broadcast(dict(lists))
+    return LoadedModels(lambda name: WordList(json.loads(shared.value.get(name, "[]"))), keep=len(lists) + 1)
+
+
 def _scored_schema(texts: DataFrame) -> StructType:
     return StructType([*texts.schema, *StructType.fromDDL(f"output {SPANS}, latency_ms double")])
 

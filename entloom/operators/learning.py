@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entloom.operators.analytics import total_strength
 from entloom.operators.catalog import KEY
-from entloom.runtime import materialize, materialize_measured
+from entloom.runtime import materialize, materialize_measured, side_by_side
 
 # A prediction stays within this many standard deviations of the mean of the known values.
 _PLAUSIBLE_DEVIATIONS = 3
 
 
-def cluster(vectors: DataFrame, k: int = 8, seed: int = 1, max_iterations: int = 100) -> DataFrame:
-    """Replace each row's ``vector`` by its k-means ``cluster_id``, fitted on all rows."""
-    points, count = materialize_measured(vectors, F.count("*"))
+def cluster(vectors: DataFrame, k: int = 8, starts: int = 3, max_iterations: int = 100) -> DataFrame:
+    """Replace each row's ``vector`` by its k-means ``cluster_id``, fitted on all rows.
+
+    A single start often merges two real clusters, so the tightest fit of several ``starts`` is used.
+    """
+    points, count = materialize_measured(vectors.withColumn("vector", array_to_vector(F.col("vector"))), F.count("*"))
     if not count:
         return points.withColumn("cluster_id", F.lit(0)).drop("vector")
-    points = points.withColumn("vector", array_to_vector(F.col("vector")))
-    means = KMeans(featuresCol="vector", predictionCol="cluster_id", k=k, seed=seed, maxIter=max_iterations)
-    # The block solver fails when it finds fewer than k distinct centres.
-    return means.setSolver("row").fit(points).transform(points).drop("vector")
+
+    def fit(seed: int) -> KMeansModel:
+        means = KMeans(featuresCol="vector", predictionCol="cluster_id", k=k, seed=seed, maxIter=max_iterations)
+        # The block solver fails when it finds fewer than k distinct centres.
+        return means.setSolver("row").fit(points)
+
+    fits = side_by_side(points.sparkSession, fit, range(starts))
+    return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("vector")
 
 
 def leave_one_out_line(rows: DataFrame, feature: str, target: str) -> DataFrame:

@@ -57,7 +57,9 @@ def estimate_percentiles(runs: DataFrame, percentiles: Sequence[int] = (50, 95,
     estimates = F.percentile_approx("latency_ms", [percent / 100 for percent in percentiles], accuracy)
     sketched = timed_runs(runs).groupBy("model_name").agg(F.count("*").alias("runs"), estimates.alias("latency_ms"))
     pairs = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "latency_ms")
-    return sketched.select("model_name", "runs", F.inline(pairs)).select("model_name", "percentile", "runs", "latency_ms")
+    return sketched.select("model_name", "runs", F.inline(pairs)).select(
+        "model_name", "percentile", "runs", "latency_ms"
+    )
 
 
 def latency_lines(runs: DataFrame, min_lengths: int = 3) -> DataFrame:

@@ -73,7 +73,8 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int = 5, cell_points: in
     ship_library(spark)
     # Equal vectors search once, and only their first k + 1 keys can be anyone's neighbours.
     wanted = k + 1
-    copies = top_k_per_group(vectors.select(F.col(key).cast("bigint").alias("id"), "vector"), ["vector"], ["id"], wanted)
+    keyed = vectors.select(F.col(key).cast("bigint").alias("id"), "vector")
+    copies = top_k_per_group(keyed, ["vector"], ["id"], wanted)
     points, count = materialize_measured(copies, F.count("*"))
 
     cell_count = max(count / cell_points, min(spark.sparkContext.defaultParallelism, count / _QUERIES_AT_ONCE))

@@ -10,7 +10,7 @@ from entloom.functions.arrays import sorted_set
 from entloom.operators.entities import PARTY_LABELS
 from entloom.operators.frames import lookup, with_computed
 from entloom.operators.graphs import connected_components
-from entloom.operators.pairs import frequent_pairs, partner_counts, with_basket_sizes
+from entloom.operators.pairs import frequent_pairs, partner_counts
 from entloom.runtime import materialize, materialize_measured
 
 MAX_BROADCAST_NODES = 2_000_000
@@ -24,7 +24,9 @@ def _named(records: DataFrame, *labels: str) -> DataFrame:
 
 
 def _party_mentions(records: DataFrame) -> DataFrame:
-    return _named(records, *PARTY_LABELS).select("prediction_id", F.explode("entities").alias("party"))
+    """Records as baskets of the parties that they name."""
+    sized = _named(records, *PARTY_LABELS).select("prediction_id", "entities", F.array_size("entities").alias("size"))
+    return materialize(sized.select("prediction_id", F.explode("entities"), "size").toDF("basket", "item", "size"))
 
 
 def comentions(records: DataFrame, min_records: int = 2) -> DataFrame:
@@ -57,7 +59,7 @@ def party_ranks(
     Scores flow through the records, not along pairs: each party pays the same share to each companion, so
     from a record it receives all the shares paid there less its own. An iteration is linear in the mentions.
     """
-    members = with_basket_sizes(_party_mentions(records))
+    members = _party_mentions(records)
     weights = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"))
     nodes, (node_count, lone_count) = materialize_measured(
         weights.withColumn("node", F.monotonically_increasing_id()),

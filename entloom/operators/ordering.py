@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from entloom.operators.frames import literal_table, union_all
-from entloom.runtime import checkpoint, materialize
+from entloom.runtime import checkpoint, materialize_measured
 
 MAX_GROUP_ROWS = "spark.entloom.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 200_000
@@ -85,8 +85,10 @@ def running(
     if not (has_large_group(rows, keys) if split is None else split):
         return rows.withColumns(_scan(keys, order, sums, previous))
 
-    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    scanned = ranges.withColumns(_scan([*keys, "_range"], order, sums, previous))
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranges, last_range = materialize_measured(ranged, F.max("_range"))
+    one_per_task = ranges.repartitionById((last_range or 0) + 1, "_range")
+    scanned = one_per_task.withColumns(_scan([*keys, "_range"], order, sums, previous))
     # A boundary between ranges cuts at most one group, so there are fewer carries than ranges.
     carries = F.broadcast(_carries(ranges, keys, order, sums, previous))
     carry = F.col("_carry")

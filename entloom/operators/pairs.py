@@ -13,7 +13,7 @@ BLOCK_SIZE = 256
 
 
 def with_basket_sizes(memberships: DataFrame) -> DataFrame:
-    """Distinct (basket, item) rows as a saved table of ``basket``, ``item`` and the basket's ``size``."""
+    """Distinct null-free (basket, item) rows as a saved table of ``basket``, ``item`` and the basket's ``size``."""
     rows = memberships.toDF("basket", "item")
     return materialize(lookup(rows, rows.groupBy("basket").agg(F.count("*").alias("size")), ["basket"]))
 
@@ -30,25 +30,25 @@ def meet_in_blocks(left: DataFrame, right: DataFrame, block_size: int = BLOCK_SI
     return seekers.join(partners, ["basket", "block"]).drop("block")
 
 
-def frequent_pairs(memberships: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(members: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs ``item_a < item_b`` that are ``together`` in at least ``min_support`` baskets.
 
-    ``memberships`` holds distinct (basket, item) rows without nulls. ``support_a`` and ``support_b``
-    count each item's own baskets.
+    ``members`` is a table like that of :func:`with_basket_sizes`. ``support_a`` and ``support_b`` count
+    each item's own baskets.
 
     This is a prefix-filtered overlap join (Chaudhuri et al., 2006). Each item sets aside its
     ``min_support - 1`` largest baskets; a frequent pair must still meet in one of the others. So rare
     items are never paired and the largest baskets propose nothing. The baskets set aside are then
     looked up for the candidates alone, which makes the counts exact.
     """
-    members = with_basket_sizes(memberships)
     rank = F.struct("size", "basket")
     largest = top_k_per_group(members, ["item"], [rank.desc()], min_support)
     # An item's ``edge`` is the largest basket in which it still looks for partners.
     is_edge = F.col("position") == min_support
+    edge, aside = F.max(F.when(is_edge, rank)), F.collect_list(F.when(~is_edge, F.col("basket")))
     items = materialize(
         largest.groupBy("item")
-        .agg(F.max(F.when(is_edge, rank)).alias("edge"), F.collect_list(F.when(~is_edge, F.col("basket"))).alias("aside"))
+        .agg(edge.alias("edge"), aside.alias("aside"))
         .dropna(subset="edge")
         .join(members.groupBy("item").agg(F.count("*").alias("support")), "item")
     )

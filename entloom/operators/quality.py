@@ -38,9 +38,11 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return children.join(parents, F.col(key).eqNullSafe(F.col("parent_key")), "left_anti")
 
 
-def wrong_group_sizes(rows: DataFrame, key: str, expected: int) -> DataFrame:
-    """The keys whose ``group_size`` is not ``expected``. A key without rows is not noticed."""
-    return rows.groupBy(key).agg(F.count("*").alias("group_size")).where(F.col("group_size") != expected)
+def wrong_group_sizes(rows: DataFrame, key: str, expected: int, parent: DataFrame | None = None) -> DataFrame:
+    """The keys whose ``group_size`` is not ``expected``. A key without rows is noticed only if ``parent`` has it."""
+    members = rows.select(key, F.lit(True).alias("is_member"))
+    keys = members if parent is None else union_all([members, parent.select(key)])
+    return keys.groupBy(key).agg(F.count("is_member").alias("group_size")).where(F.col("group_size") != expected)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -92,7 +92,8 @@ def _with_effects(calls: DataFrame, states: DataFrame) -> DataFrame:
     place, is_load = F.struct(*CALL_ORDER), F.col("action") == LOAD
     first_loads = calls.where(is_load).groupBy("model").agg(F.min(place).alias("first_load"))
     installed = (F.col("state") != NOT_INSTALLED) | (place >= F.col("first_load"))
-    known = lookup(calls.where(F.col("action").isin(LOAD, DELETE)), states.join(first_loads, "model", "left"), ["model"])
+    models = states.join(first_loads, "model", "left")
+    known = lookup(calls.where(F.col("action").isin(LOAD, DELETE)), models, ["model"])
     return known.withColumn("effect", F.when(installed, F.when(is_load, LOADED).otherwise(DELETED)))
 
 
@@ -219,7 +220,8 @@ def with_final_state(totals: DataFrame) -> DataFrame:
     """Move ``state`` on by the :func:`call_totals` in the same row."""
     installed = (F.col("state") != NOT_INSTALLED) | (F.col("loads") > 0)
     last = F.when(installed, F.col("last_call.action"))
-    return totals.withColumn("state", F.when(last == LOAD, LOADED).when(last == DELETE, DELETED).otherwise(F.col("state")))
+    state = F.when(last == LOAD, LOADED).when(last == DELETE, DELETED).otherwise(F.col("state"))
+    return totals.withColumn("state", state)
 
 
 def listing(versions: DataFrame, states: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from entloom.operators.catalog import ATTRIBUTES, KEY, Catalog
 from entloom.operators.documents import CONTENT, split_documents
-from entloom.operators.frames import union_all
+from entloom.operators.frames import lookup, union_all
 from entloom.operators.ordering import state_periods
 from entloom.runtime import materialize
 
@@ -48,9 +48,8 @@ def upsert(catalog: Catalog, winners: DataFrame) -> Catalog:
     """Replace all rows of the winning documents' ids, in all four tables. Every other row stays."""
     incoming = split_documents(winners)._replace(creatures=winners.select(*catalog.creatures.columns))
     replaced = winners.select(KEY)
-    return Catalog(
-        *[old.join(replaced, KEY, "left_anti").unionByName(new) for old, new in zip(catalog, incoming, strict=True)]
-    )
+    kept = [lookup(rows, replaced, [KEY], "left_anti") for rows in catalog]
+    return Catalog(*[old.unionByName(new) for old, new in zip(kept, incoming, strict=True)])
 
 
 def changed_facts(catalog: Catalog, documents: DataFrame) -> DataFrame:

@@ -93,8 +93,11 @@ class SpanTagger:
     def extract(self, texts: DataFrame) -> DataFrame:
         keyed = texts.withColumn("text_id", fingerprint("input_text"))
         token = ["text_id", "start_char", "end_char", "index"]
+        # With the texts dealt out by id, a model small enough to broadcast needs no further shuffle.
+        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        different_texts = keyed.select("text_id", "input_text").distinct().repartition(tasks, "text_id")
         tagged = (
-            _contexts(keyed.select("text_id", "input_text").distinct(), ["text_id"])
+            _contexts(different_texts, ["text_id"])
             .join(self.votes, "context")
             .groupBy(*token, "tag")
             .agg(F.sum("vote").alias("votes"))
@@ -152,7 +155,8 @@ def _contexts(texts: DataFrame, keys: list[str], tags: Column | None = None) ->
     edge = F.array_repeat(F.lit(None), _REACH)
     tokens = F.transform(find_spans(F.col("input_text"), _TOKEN_RULES), describe)
     count = F.array_size("padded") - 2 * _REACH
-    shifts = [F.slice("padded", offset + _REACH + 1, count).alias(near(offset)) for offset in range(-_REACH, _REACH + 1)]
+    offsets = range(-_REACH, _REACH + 1)
+    shifts = [F.slice("padded", offset + _REACH + 1, count).alias(near(offset)) for offset in offsets]
     hashes = [
         F.xxhash64(F.lit(number), *[F.coalesce(F.col(near(offset))[view], F.lit("")) for view, offset in context])
         for number, context in enumerate(_CONTEXTS)

@@ -80,12 +80,14 @@ GROUP BY 1, 2, a.holders, b.holders HAVING count(*) >= 3"""
 PROFILES = f"{_WITH} SELECT * FROM profile"
 VERSATILITY_SCORES = f"{_WITH} SELECT * EXCLUDE (hundredths) FROM scored"
 
-_TERMS = "num_types * 2 AS type_points, num_abilities::DOUBLE AS ability_points, total_strength / 100 AS strength_points"
+_TERMS = """num_types * 2 AS type_points, num_abilities::DOUBLE AS ability_points,
+    total_strength / 100 AS strength_points"""
 
 SCORE_TERMS = f"{_WITH} SELECT creature_id, name, {_TERMS}, versatility_score FROM scored"
 
 MOST_VERSATILE = f"""{_WITH}
-SELECT row_number() OVER (ORDER BY hundredths DESC, creature_id, name)::INT AS position, * EXCLUDE (hundredths), {_TERMS}
+SELECT row_number() OVER (ORDER BY hundredths DESC, creature_id, name)::INT AS position,
+    * EXCLUDE (hundredths), {_TERMS}
 FROM scored QUALIFY position <= 5"""
 
 MOST_VERSATILE_PER_TYPE = f"""{_WITH}

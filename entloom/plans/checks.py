@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from entloom.operators import quality
 from entloom.operators.catalog import KEY, NAME_COLUMNS, Catalog, by_table
+from entloom.runtime import materialize
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the ids of each child table that no creature has."""
     catalog = Catalog.read(spark, data_dir)
-    return by_table({name: quality.orphans(child, catalog.creatures, KEY) for name, child in catalog.children().items()})
+    children = catalog.children()
+    return by_table({name: quality.orphans(child, catalog.creatures, KEY) for name, child in children.items()})
 
 
 def check_group_size(spark: SparkSession, data_dir: str, expected: int = quality.STATS_PER_CREATURE) -> DataFrame:
@@ -36,7 +38,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog.read(spark, data_dir)
     repeats = {"creature": quality.repeated_keys(catalog.creatures, [KEY]).withColumn("key_name", F.lit(""))}
     for name, child in catalog.children().items():
-        repeats[name] = quality.repeated_keys(child.withColumnRenamed(NAME_COLUMNS[name], "key_name"), [KEY, "key_name"])
+        keyed = child.withColumnRenamed(NAME_COLUMNS[name], "key_name")
+        repeats[name] = quality.repeated_keys(keyed, [KEY, "key_name"])
     return by_table(repeats).select("table_name", KEY, "key_name", "row_count", "variants")
 
 
@@ -44,5 +47,6 @@ def quality_report(spark: SparkSession, data_dir: str, gate: bool = False) -> Da
     """Run every check that guards publishing. With ``gate``, raise ``QualityGateError`` if any fails."""
     report = quality.report(quality.catalog_checks(Catalog.read(spark, data_dir)))
     if gate:
+        report = materialize(report)
         quality.enforce(report)
     return report

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entloom.operators import entities, network, tagger
+from entloom.operators.frames import spread
 from entloom.operators.inference import Extractor, WordLists, span_rows
 from entloom.runtime import output_folder
-from entloom.sources.tables import read_spread, read_table
+from entloom.sources.tables import read_table
 from entloom.stores.table_store import save_tables
 
 logger = logging.getLogger(__name__)
@@ -77,12 +78,14 @@ def history_rescore(
     return entities.compare_spans(saved, F.col("stored_output"), F.col("output"), "model", "label")
 
 
-def span_tagger(spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_days: int = 14) -> DataFrame:
+def span_tagger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_days: int = 14
+) -> DataFrame:
     """Train a tagger on the older predictions and tag the newest with it, saving the model and its accuracy."""
     root = output_folder(spark, output_dir, "tagger")
-    records = read_spread(spark, data_dir, "prediction_history")
-    training, held_out = tagger.hold_out_newest(records, timedelta(days=held_out_days))
-    saved_tagger = tagger.SpanTagger(save_tables(root, votes=tagger.SpanTagger.train(training).votes).read("votes"))
+    training, held_out = tagger.hold_out_newest(_records(spark, data_dir), timedelta(days=held_out_days))
+    trained = tagger.SpanTagger.train(spread(training))
+    saved_tagger = tagger.SpanTagger(save_tables(root, votes=trained.votes).read("votes"))
     tagged = save_tables(root, tagged=saved_tagger.extract(tagger.with_true_spans(held_out))).read("tagged")
     scores = save_tables(root, accuracy=tagger.accuracy(tagged)).read("accuracy").first()
     logger.info("Held-out precision %s, recall %s, F1 %s", scores.span_precision, scores.span_recall, scores.f1)

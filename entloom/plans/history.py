@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from entloom.functions.instants import utc_day
 from entloom.operators import history, telemetry
-from entloom.operators.frames import union_all
+from entloom.operators.frames import spread, union_all
 from entloom.operators.ordering import number_rows
 from entloom.runtime import materialize, new_folder, output_folder
 from entloom.sources import history_files
-from entloom.sources.tables import read_spread, read_table
+from entloom.sources.tables import read_table
 from entloom.stores.history import HistoryStore
 from entloom.stores.table_store import save_tables
 from entloom.stores.telemetry import TelemetryStore
@@ -85,9 +85,10 @@ def history_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store the history as JSON lines, read it back against its schema and quarantine what does not decode."""
     root = output_folder(spark, output_dir, "history-files")
     folder = new_folder(root, "records")
-    history_files.write_records(read_spread(spark, data_dir, "prediction_history"), folder)
+    history_files.write_records(spread(_records(spark, data_dir)), folder)
     is_sound = F.col("problem").isNull()
-    records = materialize(history_files.read_records(spark, folder).withColumn("line", F.when(~is_sound, F.col("line"))))
+    decoded = history_files.read_records(spark, folder)
+    records = materialize(decoded.withColumn("line", F.when(~is_sound, F.col("line"))))
     save_tables(root, quarantine=records.where(~is_sound).select("prediction_id", "problem", "line"))
     values = {name: F.col(name) for name in ("input_text", "model", "ts")} | {"num_entities": F.array_size("output")}
     return records.select("prediction_id", "problem", *[F.when(is_sound, v).alias(name) for name, v in values.items()])
@@ -96,14 +97,18 @@ def history_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def history_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the history as five strings per record into a new folder, and show what importing it restores."""
     folder = output_folder(spark, output_dir, "history-export")
-    history_files.export_records(read_spread(spark, data_dir, "prediction_history"), folder)
+    history_files.export_records(spread(_records(spark, data_dir)), folder)
     imported = history_files.import_records(spark, folder).records
     restored = {"restored_ts": F.col("ts"), "restored_entities": F.array_size("output")}
     return imported.withColumns(restored).drop("ts", "output")
 
 
 def history_retention(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, ttl_seconds: int = 604_800, now: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ttl_seconds: int = 604_800,
+    now: str | None = None,
 ) -> DataFrame:
     """Expire the saved records that have outlived ``ttl_seconds``, and count kept and expired ones by day.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from entloom.operators import analytics, crawl
 from entloom.operators.catalog import Catalog, table_sizes
 from entloom.operators.documents import parse_documents, split_documents
+from entloom.operators.frames import spread
 from entloom.operators.quality import QualityGateError
 from entloom.runtime import materialize, output_folder
 from entloom.sources import files
@@ -33,9 +34,16 @@ def _recorded_api(spark: SparkSession, data_dir: str) -> Api:
     return Api(recording, recording.listings())
 
 
-def paged_scan(spark: SparkSession, data_dir: str, limit: int | None = None, api: Api | None = None) -> DataFrame:
-    """Read the paginated listings as detail URLs in listing order, and log the listings that broke off."""
-    return crawl.listed_urls(crawl.read_pages(api or _recorded_api(spark, data_dir)), limit)
+def paged_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int | None = None, api: Api | None = None
+) -> DataFrame:
+    """Read the paginated listings as detail URLs in listing order, and save a report of those that broke off.
+
+    ``limit`` keeps only each listing's first URLs; None or 0 keeps all.
+    """
+    pages = crawl.read_pages(api or _recorded_api(spark, data_dir))
+    save_tables(output_folder(spark, output_dir, "listings"), failed_listings=crawl.failed_listings(pages))
+    return crawl.listed_urls(pages, limit)
 
 
 def url_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +86,7 @@ def catalog_crawl(
 def _build(spark: SparkSession, api: Api, root: str, database: str | None, limit: int | None) -> tuple[Catalog, bool]:
     """The catalog built from the API, and whether it passed the gate and was published."""
     payloads = _land(spark, api, root, limit).documents()
-    candidate = split_documents(materialize(parse_documents(payloads).drop("payload")))
+    candidate = split_documents(materialize(parse_documents(spread(payloads)).drop("payload")))
     store = CatalogStore(spark, files.join(root, "catalog"))
     try:
         store.publish(candidate)

@@ -82,8 +82,8 @@ def registry_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every stored version, with its creation time as ISO-8601 text."""
-    return registry.describe_versions(_stored_versions(spark, data_dir))
+    """Describe every version after all calls, with its creation time as ISO-8601 text."""
+    return registry.describe_versions(_final_versions(spark, data_dir))
 
 
 def model_listing(spark: SparkSession, data_dir: str) -> DataFrame:

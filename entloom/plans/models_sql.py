@@ -16,10 +16,13 @@ made AS (
 ),
 registered AS (SELECT *, md5(concat_ws(chr(31), 'register', model, version)) AS run_id FROM made),
 versions AS (
-    SELECT name, version, stage, run_id, make_timestamp(creation_ms * 1000) AS created_at,
+    SELECT name, version, stage, run_id, description, make_timestamp(creation_ms * 1000) AS created_at,
         NULL::VARCHAR AS library_version, 0 AS step
     FROM model_versions WHERE version IS NOT NULL
-    UNION ALL SELECT model, version::INT, 'Production', run_id, {utc("ts")}, library_version, step FROM registered
+    UNION ALL
+    SELECT model, version::INT, 'Production', run_id, concat_ws(' built with ', model, library_version), {utc("ts")},
+        library_version, step
+    FROM registered
 ),
 fates AS (
     SELECT *, (SELECT arg_min(call_id, e.step) FROM effective e
@@ -59,12 +62,14 @@ SELECT call_id, 'register-' || model AS run_name, run_id, model AS model_name, v
     {utc("ts")} AS registered_at, 'model_registration' AS event, 'entloom' AS service
 FROM registered"""
 
-DESCRIBED_VERSIONS = f"""
+DESCRIBED_VERSIONS = f"""{_WITH}
+SELECT name, version::VARCHAR AS version, stage, run_id, description, {iso_text("created_at")} AS created_at
+FROM final"""
+
+ACTIVE_VERSIONS = f"""
 SELECT name, version::VARCHAR AS version, stage, run_id, description,
     {iso_text("make_timestamp(creation_ms * 1000)")} AS created_at
-FROM model_versions v WHERE version IS NOT NULL"""
-
-ACTIVE_VERSIONS = f"{DESCRIBED_VERSIONS} QUALIFY row_number() OVER ({_ACTIVE_FIRST}) = 1"
+FROM model_versions v WHERE version IS NOT NULL QUALIFY row_number() OVER ({_ACTIVE_FIRST}) = 1"""
 
 MODEL_LISTING = f"""{_WITH},
 active AS (SELECT * FROM final v QUALIFY row_number() OVER ({_ACTIVE_FIRST}) = 1)

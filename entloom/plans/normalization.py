@@ -11,16 +11,17 @@ from entloom.functions.text import url_key
 from entloom.operators import documents, revisions
 from entloom.operators.analytics import with_child_totals
 from entloom.operators.catalog import ATTRIBUTES, KEY, Catalog
+from entloom.operators.frames import spread
 from entloom.operators.quality import QualityGateError
 from entloom.runtime import materialize, output_folder
-from entloom.sources.tables import read_spread, read_table
+from entloom.sources.tables import read_table
 from entloom.stores.catalog import CatalogStore
 
 logger = logging.getLogger(__name__)
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "raw_payloads")
+    return spread(read_table(spark, data_dir, "raw_payloads"))
 
 
 def _child_table(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
@@ -35,7 +36,8 @@ def _published_catalog(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every payload into one parent row, next to the URL and time of its fetch."""
-    return documents.parse_documents(_payloads(spark, data_dir), ATTRIBUTES).select("url", "fetched_at", KEY, *ATTRIBUTES)
+    parsed = documents.parse_documents(_payloads(spark, data_dir), ATTRIBUTES)
+    return parsed.select("url", "fetched_at", KEY, *ATTRIBUTES)
 
 
 def entity_table(spark: SparkSession, data_dir: str) -> DataFrame:

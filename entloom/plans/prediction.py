@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from entloom.functions.patterns import CONTACT_RULES, PAYMENT_RULES
 from entloom.functions.text import strip
 from entloom.operators import requests, routing
+from entloom.operators.frames import spread
 from entloom.operators.inference import Extractor, LoadedModels, Patterns, PretrainedModels, WordLists, span_rows
 from entloom.operators.routing import RegistryLog
 from entloom.recognizers import Recognizer, installed_spacy_models, load_spacy
 from entloom.runtime import output_folder
-from entloom.sources.tables import read_spread, read_table
+from entloom.sources.tables import read_table
 from entloom.stores.predictions import PredictionStore
 from entloom.stores.table_store import Replace, TableStore
 
@@ -77,7 +78,7 @@ def extract_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_document_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the e-mail addresses, IP addresses and phone numbers in a corpus of long documents."""
-    texts = _texts(read_spread(spark, data_dir, "documents"), "doc_id")
+    texts = _texts(spread(read_table(spark, data_dir, "documents")), "doc_id")
     return span_rows(Patterns(CONTACT_RULES).extract(texts), "doc_id")
 
 
@@ -119,7 +120,7 @@ def predict_batch(
 
 def request_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report request volume, invalid requests and different texts by model and day, with subtotals."""
-    return requests.usage_rollup(read_spread(spark, data_dir, "predict_requests"))
+    return requests.usage_rollup(_requests(spark, data_dir))
 
 
 def distinct_texts_approx(spark: SparkSession, data_dir: str) -> DataFrame:

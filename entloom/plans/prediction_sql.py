@@ -50,7 +50,8 @@ def _pattern_spans(table: str, key: str, rules: dict[str, str]) -> str:
         FROM (SELECT {key}, unnest(hits) AS text, unnest(gaps) AS gap, generate_subscripts(hits, 1) AS place FROM found)
         WHERE text IS NOT NULL
     )
-    SELECT {key}, (end_char - length(text))::INT AS start_char, end_char, CASE {labels} END AS label, text FROM placed"""
+    SELECT {key}, (end_char - length(text))::INT AS start_char, end_char, CASE {labels} END AS label, text
+    FROM placed"""
 
 
 VALIDATED_REQUESTS = f"""

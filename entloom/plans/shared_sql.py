@@ -64,7 +64,7 @@ def parsed(payloads: str) -> str:
            is_hidden: CASE WHEN json_type(e, '$.is_hidden') = 'BOOLEAN'
                            THEN json_extract_string(e, '$.is_hidden') = 'true' END}}
             FOR e IN {_elements("abilities")}] AS abilities
-    FROM (SELECT *, CASE WHEN json_type(TRY_CAST(payload AS JSON)) = 'OBJECT' THEN payload END AS doc FROM {payloads})"""
+    FROM (SELECT *, if(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT', payload, NULL) AS doc FROM {payloads})"""
 
 
 def split_tables(documents: str, prefix: str) -> str:
@@ -107,7 +107,9 @@ def catalog_measures(prefix: str = "") -> str:
         SELECT * FROM strength JOIN typed USING (creature_id)
         WHERE num_types > 1 AND total_strength > (SELECT avg(total_strength) FROM strength)
     ),
-    owned AS (SELECT a.*, num_types > 1 AS is_multi_type FROM {prefix}creature_ability a JOIN typed USING (creature_id)),
+    owned AS (
+        SELECT a.*, num_types > 1 AS is_multi_type FROM {prefix}creature_ability a JOIN typed USING (creature_id)
+    ),
     common AS (SELECT DISTINCT ability_name FROM owned WHERE NOT is_multi_type),
     exclusive AS (SELECT DISTINCT ability_name FROM owned ANTI JOIN common USING (ability_name)),
     profile AS (
@@ -141,7 +143,8 @@ def term_spans(texts: str) -> str:
     ),
     longest AS (
         SELECT s.model, input_text,
-            max({{start_char: start_char::INT, end_char: (start_char + length(term))::INT, label: label, text: term}}) AS s
+            max({{start_char: start_char::INT, end_char: (start_char + length(term))::INT, label: label, text: term}})
+                AS s
         FROM starts s JOIN terms t ON s.model = t.model AND ahead[1] = term[1] AND starts_with(ahead, term)
         WHERE NOT regexp_matches(ahead[length(term) + 1], '[A-Za-z0-9]')
         GROUP BY s.model, input_text, start_char

@@ -42,7 +42,8 @@ def predict_stream(spark: SparkSession, data_dir: str, output_dir: str | None =
 def registry_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's availability and newest version current from the stream of calls."""
     root, log = output_folder(spark, output_dir, "model-states"), RegistryLog.read(spark, data_dir)
-    replay(spark, data_dir, ["model_calls"], root, partial(serving.track_models, models=log.models, versions=log.versions))
+    job = partial(serving.track_models, models=log.models, versions=log.versions)
+    replay(spark, data_dir, ["model_calls"], root, job)
     return TableStore(spark, root).read(serving.MODEL_STATES)
 
 

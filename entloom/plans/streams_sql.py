@@ -14,9 +14,11 @@ MODEL_STATES = f"""
 SELECT model,
     CASE WHEN NOT preinstalled AND loads = 0 THEN 'not_installed' WHEN last_action = 'delete' THEN 'deleted'
         ELSE 'loaded' END AS state,
-    if(highest IS NULL AND loads = 0, NULL, coalesce(highest, 0) + loads) AS newest_version, loads, deletes, last_call_ts
+    if(highest IS NULL AND loads = 0, NULL, coalesce(highest, 0) + loads) AS newest_version,
+    loads, deletes, last_call_ts
 FROM (
-    SELECT model, preinstalled, count(*) FILTER (action = 'load') AS loads, count(*) FILTER (action = 'delete') AS deletes,
+    SELECT model, preinstalled,
+        count(*) FILTER (action = 'load') AS loads, count(*) FILTER (action = 'delete') AS deletes,
         arg_max(action, (ts, call_id)) AS last_action, {utc("max(ts)")} AS last_call_ts
     FROM model_calls JOIN ner_models ON model = name WHERE action IN ('load', 'delete') GROUP BY 1, 2
 ) LEFT JOIN (SELECT name AS model, max(version) AS highest FROM model_versions GROUP BY 1) USING (model)"""

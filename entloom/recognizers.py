@@ -32,7 +32,8 @@ class WordList:
     """
 
     def __init__(self, entries: Iterable[dict | None] | None):
-        usable = [(e["term"], e["label"]) for e in entries or () if e and e["term"] and e["label"] is not None]
+        listed = [(entry.get("term"), entry.get("label")) for entry in entries or () if entry]
+        usable = [(term, label) for term, label in listed if term and label is not None]
         self._automaton = ahocorasick.Automaton()
         for term, label in sorted(usable, reverse=True):
             self._automaton.add_word(term, (label, term))

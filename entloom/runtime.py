@@ -7,10 +7,12 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
-from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from entloom.sources import files
@@ -24,7 +26,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every Column triples the time it takes to build a plan.
+    # Lets streams and repeated steps reuse generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every Column slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -47,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
     folder = configured or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="entloom-")
     if not in_use:
@@ -94,10 +99,11 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     return table, observation.get["value"]
 
 
-def stored_size(table: DataFrame) -> int:
-    """The bytes that a result of :func:`materialize` takes on storage."""
-    folders = {unquote(path).rpartition("/")[0] for path in table.inputFiles()}
-    return sum(files.count_and_size(table.sparkSession, folder)[1] for folder in folders)
+def side_by_side(spark: SparkSession, work: Callable[[Any], Any], items: Sequence) -> list:
+    """Apply ``work`` to a few items at once, so that the Spark jobs it starts share the cluster."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in started]
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -39,11 +39,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def count_and_size(spark: SparkSession, path: str) -> tuple[int, int]:
-    """How many files lie at or under ``path``, and their total bytes."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    return system.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The total bytes at or under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -26,8 +26,6 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where table ``name`` lies: a Parquet file or a folder of them."""
@@ -37,14 +35,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table against its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for heavy per-row work, so that every core gets a share.
-
-    Only a table with fewer row groups than cores is shuffled; a large one is read as it lies.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    file_count, size = files.count_and_size(spark, table_path(data_dir, name))
-    return table.repartition(cores) if max(file_count, size // _ROW_GROUP_BYTES) < cores else table

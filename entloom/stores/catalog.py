@@ -77,6 +77,7 @@ class CatalogStore:
         self.store.commit(Append(_PENDING, newest), Append(_QUARANTINE, _rejected(documents)))
         if self.store.size(_PENDING) >= rewrite_at * sum(map(self.store.size, NAME_COLUMNS)):
             self.rewrite()
+        self.store.compact()
 
     def rewrite(self) -> None:
         """Write the pending documents into the four tables."""

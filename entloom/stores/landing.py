@@ -44,11 +44,11 @@ class Landing:
             fetched = api.transport.fetch(urls, policy).select("url", F.col("body").alias("payload"), "error")
             if wave == 0:
                 self.store.commit(
-                    Replace(_FETCHES, fetched, outcome, partitions=[_FAILED]),
+                    Replace(_FETCHES, fetched, outcome, clustered=True, partitions=[_FAILED]),
                     Replace(_FAILED_LISTINGS, crawl.failed_listings(pages)),
                 )
             else:
-                self.store.commit(Append(_FETCHES, fetched, outcome))
+                self.store.commit(Append(_FETCHES, fetched, outcome, clustered=True))
 
     def outcomes(self) -> DataFrame:
         """Every ``url`` with its ``payload`` or its ``error``."""

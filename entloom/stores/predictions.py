@@ -41,7 +41,7 @@ class PredictionStore:
         Records, rejects and the id counter are one commit, and the models run only as part of writing it.
         So scoring the same requests again, whether after a crash or not, answers each exactly once.
         """
-        routed = materialize(route(self._unanswered(requests), log))
+        routed = materialize(self._unanswered(route(requests, log), requests))
         is_accepted = F.col("outcome") == ACCEPTED
         self.history.append_once(
             routed.where(is_accepted).drop("outcome"),
@@ -53,6 +53,7 @@ class PredictionStore:
             self.telemetry().catch_up(self.history)
         except Exception:
             logger.warning("Telemetry was not written; the next run will catch up", exc_info=True)
+        self.history.store.compact()
 
     def rejects(self) -> DataFrame:
         """The requests that were turned away, with the reason as their ``outcome``."""
@@ -72,10 +73,10 @@ class PredictionStore:
         )
         return union_all([accepted, self.rejects().select("request_id", "outcome")])
 
-    def _unanswered(self, requests: DataFrame) -> DataFrame:
+    def _unanswered(self, routed: DataFrame, requests: DataFrame) -> DataFrame:
         if _REJECTS not in self.history.store:
-            return requests
+            return routed
         # A redelivery has the time of the original, so only the days in this batch need to be searched.
         days = partitions_of(requests, utc_day("ts"))
         answered = union_all([self.history.read(days), self.history.store.read(_REJECTS, days)])
-        return requests.join(answered.select("request_id"), "request_id", "left_anti")
+        return routed.join(answered.select("request_id"), "request_id", "left_anti")

@@ -33,7 +33,8 @@ class RegistryStore:
         """
         if _CALLS in self.store:
             calls = calls.join(self.outcomes(), "call_id", "left_anti")
-        outcomes, count = materialize_measured(registry.call_outcomes(calls, self.states(), self.versions()), F.count("*"))
+        outcomes = registry.call_outcomes(calls, self.states(), self.versions())
+        outcomes, count = materialize_measured(outcomes, F.count("*"))
         if count or _CALLS not in self.store:
             self.store.commit(
                 Replace(_VERSIONS, registry.versions_after(self.versions(), outcomes)),

@@ -15,23 +15,25 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from entloom.operators.frames import literal_table
+from entloom.runtime import side_by_side
 from entloom.sources import files
 
 logger = logging.getLogger(__name__)
 
 NULL_PARTITION = "none"
 
+_SMALL_FOLDER_BYTES = 64 << 20
+
 
 class CommitConflict(RuntimeError):
     """Another writer committed first. Nothing of this commit is visible; refresh and try again."""
@@ -42,7 +44,7 @@ class Append:
     """Add ``rows`` to a table, in one folder per value of ``partition_by`` (a date or a plain word).
 
     Rows are first brought together by partition, a large one in several tasks, unless they are
-    ``clustered`` that way already.
+    ``clustered`` already, so that each task holds few partitions.
     """
 
     table: str
@@ -51,12 +53,13 @@ class Append:
     clustered: bool = False
 
     def keeps(self, partition: str | None) -> bool:
+        """Whether the rows already in ``partition`` stay."""
         return True
 
 
 @dataclass(frozen=True)
 class Replace(Append):
-    """Put ``rows`` in place of the named ``partitions``, or of the whole table if none are named."""
+    """Put ``rows`` in place of the named ``partitions``, or of the whole table if that is None."""
 
     partitions: Collection[str] | None = None
 
@@ -64,6 +67,18 @@ class Replace(Append):
         return self.partitions is not None and partition not in self.partitions
 
 
+class _Folder(NamedTuple):
+    path: str
+    partition: str | None
+    commit: int
+    size: int
+
+
+class _Table(NamedTuple):
+    schema: dict
+    folders: list[_Folder]
+
+
 def partitions_of(rows: DataFrame, partition_by: Column) -> set[str]:
     """The partitions in which ``rows`` belong."""
     return {row[0] for row in rows.select(_partition_name(partition_by)).distinct().collect()}
@@ -83,51 +98,65 @@ class TableStore:
 
     def refresh(self) -> None:
         """Catch up with commits that others have made."""
-        self.version = max(map(int, files.list_names(self.spark, files.join(self.root, "_commits"))), default=0)
+        self.version = self._latest_version()
         manifest = self._manifest(self.version) if self.version else {"tables": {}, "state": {}}
-        self._tables: dict[str, dict] = manifest["tables"]
         self.state: dict[str, Any] = manifest["state"]
+        self._tables = {
+            name: _Table(schema, [_Folder(*folder) for folder in folders])
+            for name, (schema, folders) in manifest["tables"].items()
+        }
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    def partitions(self, table: str) -> set[str]:
-        """The partitions of a table that hold rows."""
-        return {folder["partition"] for folder in self._entries(table)}
+    def read(self, table: str, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
+        """A table, or just some of its partitions or the folders with rows of commits after ``since``."""
+        return self._scan(table, self.folders(table, partitions, since))
 
     def folders(self, table: str, partitions: Collection[str] | None = None, since: int = 0) -> list[str]:
-        """The folders of a table, optionally only of some partitions or of commits after ``since``."""
+        """The folders that :meth:`read` scans. The others are not even listed."""
         return [
-            files.join(self.root, folder["path"])
-            for folder in self._entries(table)
-            if folder["commit"] > since and (partitions is None or folder["partition"] in partitions)
+            files.join(self.root, folder.path)
+            for folder in self._folders(table)
+            if folder.commit > since and (partitions is None or folder.partition in partitions)
         ]
 
-    def read(self, table: str, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
-        """The rows in :meth:`folders`. Other folders are not even listed."""
-        schema, folders = self._schema(table), list(map(files.literal, self.folders(table, partitions, since)))
-        return self.spark.read.schema(schema).parquet(*folders) if folders else literal_table(self.spark, [], schema)
+    def partitions(self, table: str) -> set[str]:
+        """The partitions of a table that hold rows."""
+        return {folder.partition for folder in self._folders(table)}
 
     def size(self, table: str) -> int:
         """The bytes that a table takes on storage."""
-        return sum(files.count_and_size(self.spark, folder)[1] for folder in self.folders(table))
+        return sum(folder.size for folder in self._folders(table))
 
     def commit(self, *changes: Append, drop: Collection[str] = (), **state: Any) -> None:
         """Write the changes side by side; then apply them, ``drop`` some tables and update ``state``, all at once."""
-        with ThreadPoolExecutor(max(len(changes), 1)) as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
-            written = [write.result() for write in writes]
-
+        written = side_by_side(self.spark, self._write, changes)
         tables = {name: table for name, table in self._tables.items() if name not in drop}
         for change, (folders, _) in zip(changes, written, strict=True):
-            kept = [folder for folder in self._entries(change.table) if change.keeps(folder["partition"])]
+            kept = [folder for folder in self._folders(change.table) if change.keeps(folder.partition)]
             earlier = self._schema(change.table) if kept else StructType()
             added = [field for field in change.rows.schema.toNullable() if field.name not in earlier.names]
-            tables[change.table] = {"schema": StructType([*earlier, *added]).jsonValue(), "folders": kept + folders}
-        self._publish({"tables": tables, "state": {**self.state, **state}})
+            tables[change.table] = _Table(StructType([*earlier, *added]).jsonValue(), kept + folders)
+        self._publish(tables, {**self.state, **state})
         for change, (_, row_count) in zip(changes, written, strict=True):
             logger.info("Saved %d rows to %s in %s", row_count, change.table, self.root)
 
+    def compact(self, max_small_folders: int = 32) -> None:
+        """Merge the small folders that many appends leave in a partition. The rows stay the same."""
+        for name, (schema, folders) in list(self._tables.items()):
+            small: dict[str | None, list[_Folder]] = {}
+            for folder in folders:
+                if folder.size < _SMALL_FOLDER_BYTES:
+                    small.setdefault(folder.partition, []).append(folder)
+            for partition, pieces in small.items():
+                if len(pieces) > max_small_folders:
+                    rows = self._scan(name, [files.join(self.root, piece.path) for piece in pieces])
+                    (merged,), _ = self._write(Append(name, rows.hint("rebalance")))
+                    merged = merged._replace(partition=partition, commit=max(piece.commit for piece in pieces))
+                    others = [folder for folder in self._folders(name) if folder not in pieces]
+                    self._publish({**self._tables, name: _Table(schema, [*others, merged])}, self.state)
+
     def unused_folders(self) -> list[str]:
         """Folders that the latest commit does not use: replaced or expired rows, and unfinished writes."""
         unused = []
@@ -140,12 +169,17 @@ class TableStore:
         return unused
 
     def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._tables[table]["schema"])
+        return StructType.fromJson(self._tables[table].schema)
+
+    def _folders(self, table: str) -> list[_Folder]:
+        return self._tables[table].folders if table in self._tables else []
 
-    def _entries(self, table: str) -> list[dict]:
-        return self._tables[table]["folders"] if table in self._tables else []
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], self._schema(table))
+        return self.spark.read.schema(self._schema(table)).parquet(*map(files.literal, folders))
 
-    def _write(self, change: Append) -> tuple[list[dict], int]:
+    def _write(self, change: Append) -> tuple[list[_Folder], int]:
         path = files.join("tables", change.table, uuid.uuid4().hex)
         target = files.join(self.root, path)
         counted, count = Observation(), F.count("*").alias("rows")
@@ -157,23 +191,37 @@ class TableStore:
             rows = rows if change.clustered else rows.hint("rebalance", "part")
             rows.observe(counted, count).write.partitionBy("part").parquet(target)
             paths = {name: files.join(path, f"part={name}") for name in self._partitions_in(target)}
-        folders = [{"path": path, "partition": name, "commit": self.version + 1} for name, path in paths.items()]
+        folders = [
+            _Folder(path, partition, self.version + 1, files.size(self.spark, files.join(self.root, path)))
+            for partition, path in paths.items()
+        ]
         return folders, counted.get["rows"]
 
     def _partitions_in(self, folder: str) -> list[str]:
         names = files.list_names(self.spark, folder)
         return [name.removeprefix("part=") for name in names if name.startswith("part=")]
 
-    def _publish(self, manifest: dict) -> None:
+    def _publish(self, tables: dict[str, _Table], state: dict[str, Any]) -> None:
         # Of several writers that move a folder to the same name, only the first one's ends up there.
         attempt, version = uuid.uuid4().hex, self.version + 1
         staged = files.join(self.root, "_staged", attempt)
-        content = json.dumps({**manifest, "attempt": attempt}).encode()
-        files.write_bytes(self.spark, files.join(staged, "manifest.json"), content)
+        manifest = json.dumps({"attempt": attempt, "tables": tables, "state": state})
+        files.write_bytes(self.spark, files.join(staged, "manifest.json"), manifest.encode())
         files.rename(self.spark, staged, self._commit_folder(version))
         if self._manifest(version)["attempt"] != attempt:
             raise CommitConflict(f"Commit {version} of {self.root} was made by another writer.")
-        self.version, self._tables, self.state = version, manifest["tables"], manifest["state"]
+        self.version, self._tables, self.state = version, tables, state
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last one is found without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_folder(version))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect_left(range(1, limit), True, lo=limit // 2, key=is_missing)
 
     def _commit_folder(self, version: int) -> str:
         return files.join(self.root, "_commits", f"{version:010d}")

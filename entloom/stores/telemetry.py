@@ -21,9 +21,9 @@ class TelemetryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
 
-    def read(self, since: int = 0) -> DataFrame:
-        """The runs, optionally only those of commits after ``since``."""
-        return self.store.read(_RUNS, since=since)
+    def read(self) -> DataFrame:
+        """All runs."""
+        return self.store.read(_RUNS)
 
     def catch_up(self, history: HistoryStore) -> None:
         """Log the records that ``history`` has gained since the last call that succeeded."""
@@ -36,10 +36,11 @@ class TelemetryStore:
                 last_id=history.last_id,
                 history_commit=history.store.version,
             )
+            self.store.compact()
 
     def backfill(self, records: DataFrame, logged_elsewhere: DataFrame) -> DataFrame:
         """Append, and return, a run for every listable record that has none here or in ``logged_elsewhere``."""
         logged = union_all([logged_elsewhere, self.read()]) if _RUNS in self.store else logged_elsewhere
         lost = telemetry.not_logged(telemetry.prediction_runs(listable(records)), logged)
         self.store.commit(Append(_RUNS, lost, utc_day("ts")))
-        return self.read(since=self.store.version - 1)
+        return self.store.read(_RUNS, since=self.store.version - 1)

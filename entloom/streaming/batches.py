@@ -38,6 +38,7 @@ def commit_each_batch(
         store = TableStore(batch.sparkSession, root)
         if batch_id > store.state.get("batch_id", -1):
             store.commit(*changes(store, batch), batch_id=batch_id)
+            store.compact()
         else:
             # A stateful stream saves its state only as the batch is read.
             batch.write.format("noop").mode("append").save()

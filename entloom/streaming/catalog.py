@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from entloom.operators.frames import spread
 from entloom.stores.catalog import CatalogStore
 from entloom.streaming.batches import for_each_batch
 
@@ -14,4 +15,8 @@ def merge_payloads(payloads: DataFrame, root: str) -> DataStreamWriter:
 
     Only a newer document replaces a creature, so late, repeated and replayed payloads do no harm.
     """
-    return for_each_batch(payloads, root, lambda batch, _: CatalogStore(batch.sparkSession, root).merge(batch))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        CatalogStore(batch.sparkSession, root).merge(spread(batch))
+
+    return for_each_batch(payloads, root, merge)

@@ -6,15 +6,17 @@ every row is kept in tables by UTC day instead, and a batch reads only the days
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from entloom.functions.instants import utc_day, utc_hour
+from entloom.functions.instants import utc_day, utc_hour, utc_month
 from entloom.functions.text import stripped_or_null
 from entloom.operators import entities, monitoring, telemetry
-from entloom.operators.frames import union_all
-from entloom.runtime import materialize, stored_size
+from entloom.operators.frames import stored_size, union_all
+from entloom.runtime import materialize
 from entloom.stores.table_store import Append, Replace, TableStore, partitions_of
 from entloom.streaming.batches import commit_each_batch
 
@@ -31,10 +33,11 @@ def count_requests(requests: DataFrame, root: str) -> DataStreamWriter:
 
     def changes(store: TableStore, batch: DataFrame) -> list[Append]:
         days = partitions_of(batch, utc_day("ts"))
+        months = {date.fromisoformat(day).replace(day=1).isoformat() for day in days}
         new, earlier = batch.distinct(), []
         if HOURLY_REQUESTS in store:
             new = new.join(store.read(_SEEN_REQUESTS, days), "request_id", "left_anti")
-            earlier = [store.read(HOURLY_REQUESTS, days)]
+            earlier = [store.read(HOURLY_REQUESTS, months)]
         new = materialize(new)
         added = new.select(utc_hour("ts").alias("window_start"), "model", F.lit(1).alias("requests"), "blank")
         totals = (
@@ -44,11 +47,12 @@ def count_requests(requests: DataFrame, root: str) -> DataStreamWriter:
         )
         return [
             Append(_SEEN_REQUESTS, new.select("request_id", utc_day("ts").alias("day")), F.col("day")),
-            Replace(HOURLY_REQUESTS, totals, utc_day("window_start"), partitions=days),
+            Replace(HOURLY_REQUESTS, totals, utc_month("window_start"), partitions=months),
         ]
 
     is_blank = stripped_or_null("text").isNull().cast("int").alias("blank")
-    return commit_each_batch(requests.dropna(subset="model").select("request_id", "ts", "model", is_blank), root, changes)
+    counted = requests.dropna(subset="model").select("request_id", "ts", "model", is_blank)
+    return commit_each_batch(counted, root, changes)
 
 
 def watch_latency(runs: DataFrame, root: str, max_lateness: str | None = None, **window_options) -> DataStreamWriter:
@@ -59,12 +63,12 @@ def watch_latency(runs: DataFrame, root: str, max_lateness: str | None = None, *
     """
 
     def changes(store: TableStore, updated: DataFrame) -> list[Append]:
-        windows, day = materialize(updated), utc_day("window_start")
-        days = partitions_of(windows, day)
+        windows, month = materialize(updated), utc_month("window_start")
+        months = partitions_of(windows, month)
         if LATENCY_WINDOWS in store:
-            unchanged = store.read(LATENCY_WINDOWS, days).join(windows, ["window_start", "model_name"], "left_anti")
+            unchanged = store.read(LATENCY_WINDOWS, months).join(windows, ["window_start", "model_name"], "left_anti")
             windows = union_all([windows, unchanged])
-        return [Replace(LATENCY_WINDOWS, windows, day, partitions=days)]
+        return [Replace(LATENCY_WINDOWS, windows, month, partitions=months)]
 
     timed = runs.withWatermark("ts", max_lateness) if max_lateness else runs
     return commit_each_batch(monitoring.latency_windows(timed, **window_options), root, changes).outputMode("update")

@@ -19,12 +19,14 @@ AS_IF_LARGE = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A task may fail once, as it can on a cluster.
+        "local[*,2]",
         {
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -128,7 +128,8 @@ CREATURE_STATS = [
 
 CREATURE_ABILITY = [
     *[(key, name, False) for key in (1, 2, 6, 30, 77) for name in ("glow", "deep-root")],
-    *[(1, "glow", True), (1, "glow", False), (1, "thorns", None), (3, "thorns", True), (3, None, None), (2, "GLOW", True)],
+    *[(1, "glow", True), (1, "glow", False), (2, "GLOW", True)],
+    *[(1, "thorns", None), (3, "thorns", True), (3, None, None)],
     *[(4, "calm", False), (5, "calm", False), (5, "\U0001f409", False), (5, "\uff5e", False), (7, "alone", True)],
     *[(None, "glow", False), (6, "thorns", False), (77, "thorns", False)],
 ]
@@ -197,6 +198,7 @@ _REQUESTS = [
 ]
 PREDICT_REQUESTS = [*_REQUESTS, *_REQUESTS[:12], *[_REQUESTS[0]] * 60]
 
+_TOO_MUCH = "$" + "9" * 17
 _PAID = "Ada paid Bo and Quill Co. $1,200.50 on June 3"
 _PAID_SPANS = spans_in(_PAID, PERSON="Ada|Bo", ORG="Quill Co.", MONEY="$1,200.50", DATE="June 3")
 _MET = '\U0001f409 Cy met "Bo"\r\nat Ada, 31 dollars '
@@ -213,7 +215,7 @@ PREDICTION_HISTORY = [
     ("17", "", [], "idle", at(-1)),
     ("18", "Di and Ed", [("PERSON", "Di", 0, 2), None, ("PERSON", "Ed", 1, 99)], "base", at(-5)),
     ("19", "Ed and Flo", [("PERSON", None, 0, 9), ("PERSON", "Ed", 0, 2), (None, "Flo", 7, 10)], "base", at(-6)),
-    ("20", None, [("PERSON", "Ed", None, 2), ("PERSON", "Gus", 0, None), ("MONEY", "$" + "9" * 17, 0, 1)], "base", at(-7)),
+    ("20", None, [("PERSON", "Ed", None, 2), ("PERSON", "Gus", 0, None), ("MONEY", _TOO_MUCH, 0, 1)], "base", at(-7)),
     ("21", "lone", [("MONEY", None, 0, 1), ("MONEY", "$5\n", 0, 1), ("PERSON", "Lone", 0, 4)], None, at(-8)),
     ("22", "no spans", None, "base", at(-9)),
     ("23", "no time", [("MONEY", "$09,999,999,999,999,999.99", 0, 1), ("ORG", "", 0, 2**31 - 1)], "base", None),

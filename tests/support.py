@@ -76,9 +76,13 @@ def _plain(value):
     return list(map(_plain, value)) if isinstance(value, list) else value
 
 
+def _sort_key(value) -> tuple:
+    return value is not None, repr(value) if isinstance(value, list) else value
+
+
 def _sorted_rows(result: pa.Table) -> list[tuple]:
     rows = [_plain(row) for row in result.to_pylist()]
-    return sorted(rows, key=lambda row: [(0, 0) if v is None else (1, repr(v) if isinstance(v, list) else v) for v in row])
+    return sorted(rows, key=lambda row: list(map(_sort_key, row)))
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -51,6 +51,12 @@ def test_the_gate_logs_the_whole_report_before_it_raises(spark, odd_data, empty_
     assert checks.quality_report(spark, empty_data, gate=True).count() == 4
 
 
+def test_a_creature_without_stats_is_noticed_only_with_its_parent_table(spark):
+    catalog = catalog_of(spark, document(1), document(2, stats=()), document(3, stats=(1,) * 7))
+    assert rows_of(quality.wrong_group_sizes(catalog.stats, KEY, 6)) == [(3, 7)]
+    assert rows_of(quality.wrong_group_sizes(catalog.stats, KEY, 6, catalog.creatures)) == [(2, 0), (3, 7)]
+
+
 def test_strict_loading_writes_a_document_whole_or_quarantines_it(spark, tmp_path):
     flawed = [document(1, stats=(1, None)), document(2, None), "[]"]
     store = CatalogStore(spark, tmp_path)
@@ -89,15 +95,18 @@ def test_merging_newest_first_in_pieces_equals_one_merge(spark, odd_data, tmp_pa
 
 def test_overwriting_a_table_replaces_its_schema(spark):
     overwrite_table(spark.range(3), "fresh_database", "numbers")
-    assert overwrite_table(spark.range(1).toDF("other"), "fresh_database", "numbers").collect()[0].asDict() == {"other": 0}
+    replaced = overwrite_table(spark.range(1).toDF("other"), "fresh_database", "numbers")
+    assert (replaced.columns, rows_of(replaced)) == (["other"], [(0,)])
 
 
 def test_views_run_the_callers_sql(spark, odd_data):
-    assert rows_of(analysis.sql_views(spark, odd_data, "SELECT name FROM creature WHERE creature_id = 7")) == [("childless",)]
+    names = analysis.sql_views(spark, odd_data, "SELECT name FROM creature WHERE creature_id = 7")
+    assert rows_of(names) == [("childless",)]
 
 
 def test_the_last_of_a_repeated_key_is_profiled(spark):
-    profile = documents.field_profile(payloads(spark, '{"a": 1, "id": {"x": 1, "x": 2}, "a": "one", "b": [{"y": 1, "y": 1}]}'))
+    repeats_keys = '{"a": 1, "id": {"x": 1, "x": 2}, "a": "one", "b": [{"y": 1, "y": 1}]}'
+    profile = documents.field_profile(payloads(spark, repeats_keys))
     expected = [("a", "string", 1, False), ("b", "array", 1, False), ("id", "object", 1, True)]
     assert rows_of(profile, "field", "json_type", "payloads", "declared") == expected
 
@@ -126,7 +135,7 @@ def test_equal_scores_tie_even_if_their_floats_differ(spark):
     assert rows_of(analytics.most_versatile(catalog), "position", KEY) == [(1, 1), (2, 2)]
 
 
-def test_the_flagship_reads_only_the_columns_it_needs(spark, sample_data):
+def test_the_strength_question_reads_only_the_columns_it_needs(spark, sample_data):
     plan = final_plan(analysis.multi_type_above_avg(spark, sample_data))
     assert "stat_name" not in plan
     assert "Python" not in plan

@@ -75,7 +75,7 @@ def random_baskets():
 
 def memberships(spark, baskets):
     rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
-    return literal_table(spark, rows, "basket bigint, item bigint")
+    return with_basket_sizes(literal_table(spark, rows, "basket bigint, item bigint"))
 
 
 @pytest.mark.parametrize("min_support", [1, 2, 5])
@@ -92,16 +92,16 @@ def test_partner_counts_are_exact(spark, as_if_large):
     for items in baskets:
         for item in items:
             partners[item].update(items)
-    counts = partner_counts(with_basket_sizes(memberships(spark, baskets)), block_size=4)
+    counts = partner_counts(memberships(spark, baskets), block_size=4)
     assert rows_of(counts) == sorted((item, len(others) - 1) for item, others in partners.items())
 
 
 def test_a_giant_basket_is_never_paired_up(spark):
     # Listing this basket's pairs would make twenty billion rows.
-    items = spark.range(200_000).toDF("item")
-    members = items.select(F.explode(F.array(F.lit(-1), F.floor(F.col("item") / 2))).alias("basket"), "item")
+    giant_and_small = F.explode(F.array(F.lit(-1), F.floor(F.col("id") / 2)))
+    members = with_basket_sizes(spark.range(200_000).select(giant_and_small, "id"))
     assert frequent_pairs(members, 2).where("item_b = item_a + 1 AND together = 2").count() == 100_000
-    assert partner_counts(with_basket_sizes(members)).where("partners = 199999").count() == 200_000
+    assert partner_counts(members).where("partners = 199999").count() == 200_000
 
 
 def test_ranks_are_the_same_when_the_scores_are_too_many_to_broadcast(spark, as_if_large, odd_data):

@@ -98,7 +98,7 @@ def test_corrupt_lines_get_a_problem_instead_of_failing_the_job(spark, tmp_path)
 
 
 def test_import_skips_and_counts_what_does_not_decode(spark, tmp_path):
-    sound = {"prediction_id": "1", "input_text": "a", "model": "m", "output_json": "[]", "ts_text": "2025-03-03T00:00:00Z"}
+    sound = {"prediction_id": "1", "input_text": "a", "model": "m", "output_json": "[]", "ts_text": at(0).isoformat()}
     flaws = [{}, {"ts_text": "?"}, {"output_json": "[{"}, {"output_json": "{}"}, {"output_json": '[{"label": "ORG"}]'}]
     (tmp_path / "export.json").write_text("\n".join([*[json.dumps(sound | flaw) for flaw in flaws], "junk"]))
     imported = history_files.import_records(spark, str(tmp_path))

@@ -1,5 +1,6 @@
 """Word lists, caller-supplied models and scoring end to end. All messages and names are made up."""
 
+import os
 import sys
 import time
 from types import SimpleNamespace
@@ -29,7 +30,11 @@ def scan_position_by_position(entries, text):
 
     spans, start = [], 0
     while start < len(text):
-        fitting = [(-len(t), label, t) for t, label in entries if t and text.startswith(t, start) and is_free(start + len(t))]
+        fitting = [
+            (-len(term), label, term)
+            for term, label in entries
+            if term and text.startswith(term, start) and is_free(start + len(term))
+        ]
         if fitting and is_free(start - 1):
             _, label, term = min(fitting)
             spans.append((label, term, start, start + len(term)))
@@ -54,7 +59,8 @@ def test_lists_too_large_to_broadcast_give_the_same_spans(spark, any_data):
     models = read_table(spark, any_data, "ner_models")
     requests = read_table(spark, any_data, "predict_requests").withColumnRenamed("text", "input_text").dropna()
     in_groups = WordLists(models, max_broadcast_bytes=-1, group_bytes=20_000).extract(requests)
-    assert rows_of(in_groups, "request_id", "output") == rows_of(WordLists(models).extract(requests), "request_id", "output")
+    broadcast = WordLists(models).extract(requests)
+    assert rows_of(in_groups, "request_id", "output") == rows_of(broadcast, "request_id", "output")
 
 
 def test_broadcast_lists_leave_the_texts_where_they_are(spark, odd_data):
@@ -84,9 +90,10 @@ def test_pretrained_models_take_their_rows_and_word_lists_the_rest(spark, odd_da
         return lambda text: SimpleNamespace(ents=[SimpleNamespace(text=text[0], **first)] if text else [])
 
     scored = prediction.pretrained_ner_inference(spark, odd_data, load, ["late"])
-    supported = "SELECT DISTINCT request_id, model FROM predict_requests JOIN ner_models ON name = model WHERE text NOT NULL"
+    supported = "SELECT request_id, model FROM predict_requests JOIN ner_models ON name = model WHERE text IS NOT NULL"
     models = dict(sql_rows(supported, odd_data))
-    assert set(rows_of(scored, "request_id", "is_pretrained")) == {(key, model == "late") for key, model in models.items()}
+    served = set(rows_of(scored, "request_id", "is_pretrained"))
+    assert served == {(key, model == "late") for key, model in models.items()}
     assert set(rows_of(scored.where("is_pretrained"), "label")) == {("LATE",), (None,)}
     assert scored.where("latency_ms IS NULL").isEmpty()
 
@@ -172,3 +179,17 @@ def test_a_failing_model_leaves_no_trace(score):
         score(REQUESTS, LoadedModels(lambda name: lambda text: 1 / 0))
     outcomes = score(REQUESTS, Patterns(PAYMENT_RULES)).outcomes().dropna()
     assert rows_of(outcomes, "record_id", "entity_labels") == [("1", "MONEY"), ("2", "none")]
+
+
+def test_tasks_that_die_halfway_are_retried_without_gaps_or_repeats(score, as_if_large, tmp_path):
+    def recognize(text):
+        first_try = tmp_path / f"died-at-{text}"
+        if text.endswith("77") and not first_try.exists():
+            first_try.touch()
+            os._exit(1)
+        return []
+
+    requests = [(n, at(n * 3600), f"message-{n}", "idle") for n in range(150)]
+    store = score(requests, LoadedModels(lambda name: recognize))
+    assert list(tmp_path.glob("died-at-*"))
+    assert rows_of(store.outcomes(), "request_id", "record_id") == [(n, str(n + 1)) for n in range(150)]

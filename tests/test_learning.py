@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, at, rows_of, spans_in, sql_rows, tab
 
 
 def complete_vectors(data_dir) -> dict[int, list[float]]:
-    return {row[0]: list(map(float, row[1:])) for row in sql_rows(analysis_sql.STAT_MATRIX, data_dir) if None not in row}
+    matrix = sql_rows(analysis_sql.STAT_MATRIX, data_dir)
+    return {key: list(map(float, stats)) for key, *stats in matrix if None not in stats}
 
 
 def brute_force_neighbours(vectors: dict, k=5) -> list[tuple]:
@@ -125,7 +126,8 @@ def payment_records(held_out_spans) -> list[tuple]:
     names = ["Ada Quill", "Bo Reed", "Cy Marsh", "Di Fenn", "Ed Vale"]
     texts = [f"Send ${n} to {name} now" for n, name in enumerate(names)]
     records = [
-        (str(n), text, spans_in(text, MONEY=f"${n}", PERSON=names[n]), "m", at(days=-20)) for n, text in enumerate(texts)
+        (str(n), text, spans_in(text, MONEY=f"${n}", PERSON=names[n]), "m", at(days=-20))
+        for n, text in enumerate(texts)
     ]
     return [*records, ("9", "\U0001f409 Send $1,200.50 to Zoë Orr now", held_out_spans, "m", at(0))]
 

@@ -62,7 +62,8 @@ def test_rows_are_numbered_consecutively_across_tasks(spark, as_if_large):
     numbered = number_rows(frame(spark, skewed_rows()), [F.desc("time")], "position", after=2**40)
     assert numbered.total == 600
     assert numbered.rows.rdd.getNumPartitions() > 1
-    assert [(row.position, row.time) for row in numbered.rows.collect()] == [(2**40 + 1 + n, 599 - n) for n in range(600)]
+    in_stored_order = [(row.position, row.time) for row in numbered.rows.collect()]
+    assert in_stored_order == [(2**40 + 1 + n, 599 - n) for n in range(600)]
 
 
 def test_top_k_with_fewer_rows_than_k(spark):
@@ -75,7 +76,8 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark):
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark, as_if_large):
-    facts = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    mostly_zero = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id"))
+    facts = spark.range(0, 60_000, 1, 8).withColumn("key", mostly_zero)
     small_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

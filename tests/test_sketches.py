@@ -18,7 +18,8 @@ def test_latency_percentiles_have_a_small_rank_error(spark, any_data):
         WHERE model_name IS NOT NULL AND isfinite(latency_ms) GROUP BY 1"""
     latencies = dict(sql_rows(timed, any_data))
     estimates = rows_of(monitoring.latency_quantiles_approx(spark, any_data))
-    assert [row[:3] for row in estimates] == [(m, p, len(values)) for m, values in latencies.items() for p in (50, 95, 99)]
+    expected = [(model, percent, len(values)) for model, values in latencies.items() for percent in (50, 95, 99)]
+    assert [row[:3] for row in estimates] == expected
     for model, percentile, runs, estimate in estimates:
         assert estimate in latencies[model]
         assert sum(value < estimate for value in latencies[model]) <= (percentile / 100 + 0.002) * runs + 1

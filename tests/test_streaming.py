@@ -55,7 +55,8 @@ def run_roughly(spark, tmp_path, monkeypatch):
 
 
 def test_catalog(spark, odd_data, run_roughly):
-    store, totals = CatalogStore(spark, run_roughly(merge_payloads, "raw_payloads")), ("num_types", "num_abilities", "total_strength")
+    store = CatalogStore(spark, run_roughly(merge_payloads, "raw_payloads"))
+    totals = ("num_types", "num_abilities", "total_strength")
     creatures = with_child_totals(store.read(), *totals).select(KEY, "fetched_at", *ATTRIBUTES, *totals)
     assert_matches_sql(creatures, streams_sql.CURRENT_CREATURES, odd_data)
     assert store.quarantine().where("payload = '<html></html>'").count() == 1
@@ -105,14 +106,16 @@ def test_predictions(spark, odd_data, run_roughly):
 def test_the_prediction_stream_uses_the_ids_of_the_batch_job(spark, any_data):
     outcomes = streams.predict_stream(spark, any_data)
     assert_answers_like_the_batch(outcomes, any_data)
-    assert rows_of(outcomes, "record_id") == sql_rows(f"SELECT record_id FROM ({prediction_sql.REQUEST_OUTCOMES})", any_data)
+    batch_ids = sql_rows(f"SELECT record_id FROM ({prediction_sql.REQUEST_OUTCOMES})", any_data)
+    assert rows_of(outcomes, "record_id") == batch_ids
 
 
 def test_a_running_stream_sees_registry_changes(spark, tmp_path):
     data_dir, inbox = write_data(tmp_path / "data", ner_models=NER_MODELS), tmp_path / "inbox"
     write_rows(inbox / "1.parquet", "predict_requests", [(1, at(1), "Bo", "late")])
     requests = arriving(spark, str(inbox), "predict_requests")
-    query = serving.score_requests(requests, str(tmp_path / "out"), partial(RegistryLog.read, data_dir=data_dir)).start()
+    read_log = partial(RegistryLog.read, data_dir=data_dir)
+    query = serving.score_requests(requests, str(tmp_path / "out"), read_log).start()
     try:
         query.processAllAvailable()
         write_data(tmp_path / "data", ner_models=NER_MODELS, model_calls=[(1, at(2), "load", "late", "5.1")])

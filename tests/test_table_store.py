@@ -36,7 +36,8 @@ def test_the_slower_of_two_writers_must_refresh(spark, tmp_path):
 
 
 def test_partitions_are_read_and_replaced_on_their_own(spark, tmp_path):
-    store, tens = TableStore(spark, tmp_path / "a folder [with] odd=name%"), F.nullif(F.floor(F.col("id") / 10), F.lit(0))
+    store = TableStore(spark, tmp_path / "a folder [with] odd=name%")
+    tens = F.nullif(F.floor(F.col("id") / 10), F.lit(0))
     store.commit(Append("a", spark.range(0, 40, 5), tens))
     before = store.read("a")
     store.commit(Replace("a", spark.range(11, 12), tens, partitions=["1", "2"]))
@@ -57,11 +58,32 @@ def test_appends_widen_the_schema_and_a_replacement_resets_it(spark, tmp_path):
     assert store.read("a").columns == ["other"]
 
 
+def test_compaction_merges_small_folders_and_keeps_the_rows(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    for value in (0, 1, 2, 4, 6):
+        store.commit(Append("a", spark.range(value, value + 1), F.col("id") % 2), last=value)
+    odd_folders = store.folders("a", ["1"])
+    store.compact(max_small_folders=3)
+
+    store = TableStore(spark, tmp_path)
+    assert (len(store.folders("a", ["0"])), store.folders("a", ["1"]), store.state) == (1, odd_folders, {"last": 6})
+    assert ids(store.read("a", ["0"])) == ids(store.read("a", since=4)) == [0, 2, 4, 6]
+    assert ids(store.read("a", since=5)) == []
+
+
+def test_the_latest_commit_is_found_whatever_their_number(spark, tmp_path):
+    for version in range(20):
+        store = TableStore(spark, tmp_path)
+        assert (store.version, store.state.get("commits", 0)) == (version, version)
+        store.commit(commits=version + 1)
+
+
 def test_lineage_is_cut_in_the_configured_folder(spark):
-    assert all(spark.conf.get(runtime.CHECKPOINT_DIR) in path for path in runtime.materialize(spark.range(9)).inputFiles())
+    paths = runtime.materialize(spark.range(9)).inputFiles()
+    assert paths and all(spark.conf.get(runtime.CHECKPOINT_DIR) in path for path in paths)
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host:443"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_DIR):
