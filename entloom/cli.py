@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from entloom.operators.quality import QualityGateError
 from entloom.plans import (
     analysis,
     checks,
@@ -71,7 +72,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if options.get("api"):
         options["api"] = live_api(spark, *options["api"])
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except QualityGateError as error:
+        parser.exit(1, f"{error}\n")
     if result_folder:
         result.write.parquet(result_folder)
     else:

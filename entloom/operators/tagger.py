@@ -20,6 +20,7 @@ from entloom.functions.patterns import find_spans
 from entloom.functions.text import fingerprint
 from entloom.operators.entities import compare_spans
 from entloom.operators.frames import lookup, with_computed
+from entloom.runtime import SHUFFLE_PARTITIONS
 
 _OUTSIDE = "O"
 
@@ -94,7 +95,7 @@ class SpanTagger:
         keyed = texts.withColumn("text_id", fingerprint("input_text"))
         token = ["text_id", "start_char", "end_char", "index"]
         # With the texts dealt out by id, a model small enough to broadcast needs no further shuffle.
-        tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         different_texts = keyed.select("text_id", "input_text").distinct().repartition(tasks, "text_id")
         tagged = (
             _contexts(different_texts, ["text_id"])

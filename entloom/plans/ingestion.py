@@ -8,11 +8,10 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entloom.operators import analytics, crawl
+from entloom.operators import analytics, crawl, quality
 from entloom.operators.catalog import Catalog, table_sizes
 from entloom.operators.documents import parse_documents, split_documents
 from entloom.operators.frames import spread
-from entloom.operators.quality import QualityGateError
 from entloom.runtime import materialize, output_folder
 from entloom.sources import files
 from entloom.sources.recorded import RecordedTransport
@@ -83,14 +82,20 @@ def catalog_crawl(
     return _land(spark, api or _recorded_api(spark, data_dir), root, limit).outcomes()
 
 
-def _build(spark: SparkSession, api: Api, root: str, database: str | None, limit: int | None) -> tuple[Catalog, bool]:
+def _build(
+    spark: SparkSession, api: Api, root: str, database: str | None, limit: int | None, strict: bool
+) -> tuple[Catalog, bool]:
     """The catalog built from the API, and whether it passed the gate and was published."""
-    payloads = _land(spark, api, root, limit).documents()
-    candidate = split_documents(materialize(parse_documents(spread(payloads)).drop("payload")))
+    landing = _land(spark, api, root, limit)
+    if strict:
+        quality.enforce(quality.report({"listings_complete": landing.failed_listings()}))
+    candidate = split_documents(materialize(parse_documents(spread(landing.documents())).drop("payload")))
     store = CatalogStore(spark, files.join(root, "catalog"))
     try:
         store.publish(candidate)
-    except QualityGateError as error:
+    except quality.QualityGateError as error:
+        if strict:
+            raise
         logger.error("The catalog was not published. %s", error)
         return candidate, False
     store.expose(database or f"catalog_{zlib.crc32(root.encode()):08x}")
@@ -104,13 +109,16 @@ def catalog_build(
     database: str | None = None,
     limit: int | None = None,
     api: Api | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Crawl, split into four tables, check them and, if they pass, publish them in a database.
 
     Without a name, the database is named after the output folder, so a trial never replaces real tables.
+    Scheduled runs should be ``strict``: a failed check, or a listing that broke off, then raises
+    ``QualityGateError``. Otherwise such a listing is only reported, and its creatures are missing.
     """
     root = output_folder(spark, output_dir, "catalog")
-    catalog, published = _build(spark, api or _recorded_api(spark, data_dir), root, database, limit)
+    catalog, published = _build(spark, api or _recorded_api(spark, data_dir), root, database, limit, strict)
     return table_sizes(catalog).withColumn("published", F.lit(published))
 
 
@@ -121,10 +129,11 @@ def catalog_report(
     database: str | None = None,
     limit: int | None = None,
     api: Api | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Build the catalog and save the answers to its questions. A catalog that fails its checks gives none."""
+    """Do what ``catalog_build`` does, and save the answers to the catalog's questions if it was published."""
     root = output_folder(spark, output_dir, "catalog")
-    catalog, published = _build(spark, api or _recorded_api(spark, data_dir), root, database, limit)
+    catalog, published = _build(spark, api or _recorded_api(spark, data_dir), root, database, limit, strict)
     answers = analytics.answers(catalog)
     if not published:
         return answers.where(F.lit(False))

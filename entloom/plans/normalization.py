@@ -81,18 +81,18 @@ def normalize_strict(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def catalog_publish_gated(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, raise_on_failure: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Republish the catalog from each URL's latest payload, unless a check fails; then nothing changes.
 
-    A failure shows in the returned report and the log, or with ``raise_on_failure`` as a ``QualityGateError``.
+    A failure shows in the returned report and the log, or with ``strict`` as a ``QualityGateError``.
     """
     store = _published_catalog(spark, data_dir, output_dir)
     latest = documents.latest_per_url(documents.parse_documents(_payloads(spark, data_dir)))
     try:
         store.publish(documents.split_documents(materialize(latest)))
     except QualityGateError as error:
-        if raise_on_failure:
+        if strict:
             raise
         logger.error("The earlier catalog stays published. %s", error)
     return store.check_report().withColumn("published_creatures", store.read().creatures.agg(F.count("*")).scalar())

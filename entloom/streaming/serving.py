@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from entloom.operators import registry
 from entloom.operators.inference import Extractor
 from entloom.operators.routing import RegistryLog
+from entloom.runtime import ship_library
 from entloom.stores.predictions import PredictionStore
 from entloom.stores.table_store import Append, Replace, TableStore
 from entloom.streaming.batches import commit_each_batch, for_each_batch
@@ -29,6 +30,8 @@ def score_requests(
     def score(batch: DataFrame, _: int) -> None:
         PredictionStore(batch.sparkSession, root).score(batch, read_log(batch.sparkSession), extractor)
 
+    # Shipped from inside a batch, the package would reach only the stream's own copy of the session.
+    ship_library(requests.sparkSession)
     return for_each_batch(requests, root, score)
 
 

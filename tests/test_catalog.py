@@ -27,7 +27,7 @@ def content(catalog: Catalog) -> list[list[tuple]]:
 
 def test_a_failed_gate_reports_every_check_and_keeps_the_published_tables(spark, odd_data, tmp_path):
     with pytest.raises(quality.QualityGateError) as failure:
-        normalization.catalog_publish_gated(spark, odd_data, tmp_path, raise_on_failure=True)
+        normalization.catalog_publish_gated(spark, odd_data, tmp_path, strict=True)
     assert set(failure.value.failures) == {"creature_id_not_null", "type_key_not_null", "six_stats"}
 
     store = CatalogStore(spark, tmp_path)

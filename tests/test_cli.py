@@ -3,7 +3,6 @@
 import pytest
 
 from entloom import cli
-from entloom.operators.quality import QualityGateError
 from tests.support import rows_of
 
 
@@ -25,5 +24,6 @@ def test_a_job_takes_its_options_and_saves_its_result(spark, odd_data, tmp_path)
 def test_the_gate_fails_the_command(odd_data, capsys):
     cli.main(["quality_report", odd_data])
     assert "six_stats" in capsys.readouterr().out
-    with pytest.raises(QualityGateError):
+    with pytest.raises(SystemExit, match="1"):
         cli.main(["quality_report", odd_data, "--gate"])
+    assert "Failed checks: creature_id_not_null (2)" in capsys.readouterr().err
