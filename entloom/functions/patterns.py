@@ -21,7 +21,7 @@ PAYMENT_RULES = {
 
 CONTACT_RULES = {
     # An address that fails at the start of a word fails all along it. Trying only there, and right
-    # after the previous match, finds the same addresses and keeps the scan linear on long words.
+    # after the previous match, finds the same addresses without rescanning a long word from each letter.
     "EMAIL": r"(?:\G|(?<![A-Za-z0-9._]))[A-Za-z0-9._]++@[A-Za-z0-9]++(?:\.[A-Za-z0-9]++)++",
     "IP": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
     "PHONE": r"[0-9]{3}-[0-9]{4}",

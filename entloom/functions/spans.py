@@ -12,6 +12,8 @@ SPANS = "array<struct<label: string, text: string, start_char: int, end_char: in
 
 NO_LABELS = "none"
 
+_BLOCK_CHARACTERS = 256
+
 
 def has_fields(span: Column, *names: str) -> Column:
     """Whether the span exists and none of the named fields is null."""
@@ -31,9 +33,20 @@ def lies_within(span: Column, length: Column) -> Column:
     return (span["start_char"] >= 0) & (span["start_char"] < span["end_char"]) & (span["end_char"] <= length)
 
 
-def slice_of(text: Column, span: Column) -> Column:
-    """The part of ``text`` at the span's offsets."""
-    return text.substr(span["start_char"] + 1, span["end_char"] - span["start_char"])
+def sliceable(text: Column) -> Column:
+    """A text as its ``length`` and short ``blocks``, for :func:`slice_of`.
+
+    ``substr`` walks a text from its start, which is quadratic for a long text with many spans.
+    """
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0)
+    return F.struct(F.length(text).alias("length"), blocks.alias("blocks"))
+
+
+def slice_of(text: Column, start: Column, end: Column) -> Column:
+    """The part of a :func:`sliceable` text between two offsets that lie within it."""
+    numbers = F.sequence(F.floor(start / _BLOCK_CHARACTERS), F.floor((end - 1) / _BLOCK_CHARACTERS))
+    stretch = F.array_join(F.transform(numbers, lambda number: text["blocks"][number]), "")
+    return stretch.substr(start % _BLOCK_CHARACTERS + 1, end - start)
 
 
 def joined_labels(spans: Column) -> Column:

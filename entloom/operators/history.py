@@ -51,16 +51,17 @@ def listing(records: DataFrame, newest_first: bool = True) -> Numbered:
 
 def span_problems(records: DataFrame) -> DataFrame:
     """The spans that lack a field, lie outside their text, differ from it, or start before the last one ended."""
-    text, output = F.col("input_text"), F.col("output")
+    text, output = F.col("text"), F.col("output")
 
     def span_problem(span: Column, index: Column) -> Column:
         return (
             F.when(~spans.is_complete(span), "null_field")
-            .when(~spans.lies_within(span, F.col("length")), "out_of_range")
-            .when(spans.slice_of(text, span) != span["text"], "text_mismatch")
+            .when(~spans.lies_within(span, text["length"]), "out_of_range")
+            .when(spans.slice_of(text, span["start_char"], span["end_char"]) != span["text"], "text_mismatch")
             .when(span["start_char"] < F.get(output, index - 1)["end_char"], "out_of_order")
         )
 
-    measured = with_computed(records.dropna(subset=["input_text", "output"]), "length", F.length(text))
+    checkable = records.dropna(subset=["input_text", "output"])
+    prepared = with_computed(checkable, "text", spans.sliceable(F.col("input_text")))
     problems = F.posexplode(F.transform(output, span_problem)).alias("span_index", "problem")
-    return measured.select("prediction_id", problems).dropna(subset="problem")
+    return prepared.select("prediction_id", problems).dropna(subset="problem")

@@ -9,11 +9,10 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections import OrderedDict
+from collections import OrderedDict, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import groupby
 from typing import Protocol
 
 import pyarrow as pa
@@ -163,10 +162,13 @@ def _scored_schema(texts: DataFrame) -> StructType:
 
 def _score(rows: pa.RecordBatch | pa.Table, recognizer_for: Callable[[str], Recognizer]) -> pa.RecordBatch | pa.Table:
     """Append spans and latency to one batch, working through it model by model."""
-    texts, names = rows["input_text"].to_pylist(), rows["model"].to_pylist()
+    texts, rows_by_model = rows["input_text"].to_pylist(), defaultdict(list)
+    for index, name in enumerate(rows["model"].to_pylist()):
+        rows_by_model[name].append(index)
+
     outputs: list = [None] * len(texts)
     latencies = [0.0] * len(texts)
-    for name, indexes in groupby(sorted(range(len(texts)), key=names.__getitem__), key=names.__getitem__):
+    for name, indexes in rows_by_model.items():
         recognize = recognizer_for(name)
         for index in indexes:
             started = time.perf_counter()

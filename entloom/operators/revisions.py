@@ -22,7 +22,9 @@ def newest_documents(documents: DataFrame) -> DataFrame:
 
 
 def with_provenance(catalog: Catalog) -> Catalog:
-    """Prepare a catalog for :func:`upsert`: its creatures are ``kept``, and older than any document."""
+    """The catalog with each creature's fetch and ``origin``. One never merged into is all ``kept``, and older."""
+    if "origin" in catalog.creatures.columns:
+        return catalog
     provenance = {"fetched_at": F.lit(None).cast("timestamp"), "url": F.lit(None).cast("string")}
     return catalog._replace(creatures=catalog.creatures.withColumns({**provenance, "origin": F.lit("kept")}))
 

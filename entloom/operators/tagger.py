@@ -60,13 +60,12 @@ def hold_out_newest(records: DataFrame, period: timedelta) -> tuple[DataFrame, D
 
 def with_true_spans(records: DataFrame) -> DataFrame:
     """Replace ``output`` by the ``true_spans``: those that are complete and equal their slice of the text."""
-    text = F.col("input_text")
 
-    def is_true(span: Column, length: Column) -> Column:
-        fits = spans.is_complete(span) & spans.lies_within(span, length)
-        return F.when(fits, spans.slice_of(text, span) == span["text"])
+    def is_true(span: Column, text: Column) -> Column:
+        fits = spans.is_complete(span) & spans.lies_within(span, text["length"])
+        return F.when(fits, spans.slice_of(text, span["start_char"], span["end_char"]) == span["text"])
 
-    true_spans = let(F.length(text), lambda length: F.filter("output", lambda span: is_true(span, length)))
+    true_spans = let(spans.sliceable(F.col("input_text")), lambda text: F.filter("output", lambda s: is_true(s, text)))
     return records.withColumn("true_spans", true_spans).drop("output")
 
 
@@ -108,7 +107,8 @@ class SpanTagger:
             .groupBy("text_id")
             .agg(F.sort_array(F.collect_list(F.struct(*token[1:], "tag"))).alias("tagged"))
         )
-        output = F.coalesce(_join_tokens(F.col("tagged"), F.col("input_text")), F.array().cast(spans.SPANS))
+        found = let(spans.sliceable(F.col("input_text")), lambda text: _join_tokens(F.col("tagged"), text))
+        output = F.coalesce(found, F.array().cast(spans.SPANS))
         return lookup(keyed, tagged, ["text_id"]).select(
             *texts.columns, output.alias("output"), F.lit(None).cast("double").alias("latency_ms")
         )
@@ -182,7 +182,7 @@ def _join_tokens(tagged: Column, text: Column) -> Column:
 
     def span(first: Column, last: Column) -> Column:
         start, end = first["start_char"], last["end_char"]
-        return F.struct(label(first), text.substr(start + 1, end - start), start, end)
+        return F.struct(label(first), spans.slice_of(text, start, end), start, end)
 
     firsts = F.filter(tagged, lambda _, place: ~continues(place))
     lasts = F.filter(tagged, lambda _, place: ~continues(place + 1))

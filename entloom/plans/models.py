@@ -35,8 +35,8 @@ def _final_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _applied(spark: SparkSession, data_dir: str, output_dir: str | None) -> RegistryStore:
     store = RegistryStore(spark, output_folder(spark, output_dir, "registry"))
-    store.initialize(read_table(spark, data_dir, "ner_models"), read_table(spark, data_dir, "model_versions"))
-    store.apply(_calls(spark, data_dir))
+    store.initialize(read_table(spark, data_dir, "model_versions"))
+    store.apply(_calls(spark, data_dir), read_table(spark, data_dir, "ner_models"))
     return store
 
 

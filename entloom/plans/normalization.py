@@ -103,7 +103,8 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = _published_catalog(spark, data_dir, output_dir)
     store.merge(_payloads(spark, data_dir), rewrite_at=0)
     totals = ("type_rows", "ability_rows", "total_strength")
-    return with_child_totals(store.read(), *totals).select(KEY, *ATTRIBUTES, "origin", *totals)
+    merged = revisions.with_provenance(store.read())
+    return with_child_totals(merged, *totals).select(KEY, *ATTRIBUTES, "origin", *totals)
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entloom.operators.analytics import with_child_totals
 from entloom.operators.catalog import ATTRIBUTES, KEY
+from entloom.operators.revisions import with_provenance
 from entloom.operators.routing import RegistryLog
 from entloom.runtime import output_folder
 from entloom.sources.tables import read_table
@@ -27,7 +28,8 @@ def catalog_stream(spark: SparkSession, data_dir: str, output_dir: str | None =
     root = output_folder(spark, output_dir, "catalog")
     replay(spark, data_dir, ["raw_payloads"], root, merge_payloads)
     totals = ("num_types", "num_abilities", "total_strength")
-    return with_child_totals(CatalogStore(spark, root).read(), *totals).select(KEY, "fetched_at", *ATTRIBUTES, *totals)
+    current = with_provenance(CatalogStore(spark, root).read())
+    return with_child_totals(current, *totals).select(KEY, "fetched_at", *ATTRIBUTES, *totals)
 
 
 def predict_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

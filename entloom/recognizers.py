@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from importlib.util import find_spec
+from pathlib import Path
 from string import ascii_letters, digits
 from typing import Any
 
@@ -56,15 +57,17 @@ class WordList:
         return spans
 
 
-def load_spacy(name: str) -> Recognizer:
-    """The spaCy model with this package name or path. spaCy must be installed on the executors."""
+def load_spacy(name: str, folder: str | None = None) -> Recognizer:
+    """The spaCy model of this name, in ``folder`` or installed. spaCy must be installed on the executors."""
     import spacy
 
-    return spacy.load(name)
+    return spacy.load(Path(folder, name) if folder else name)
 
 
-def installed_spacy_models() -> list[str]:
-    """The names of the spaCy models in this environment; none without spaCy."""
+def spacy_models(folder: str | None = None) -> list[str]:
+    """The names of the spaCy models in ``folder``, or else of the installed ones; none without spaCy."""
+    if folder:
+        return sorted(model.name for model in Path(folder).iterdir() if model.is_dir())
     if find_spec("spacy") is None:
         return []
     import spacy

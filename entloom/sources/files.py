@@ -71,8 +71,9 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def rename(spark: SparkSession, source: str, target: str) -> bool:
-    """Move ``source`` to ``target``, making its parent folder, and say whether the file system did so."""
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to ``target``, making its parent folder. An existing ``target`` is never replaced."""
     system, location = _locate(spark, target)
     system.mkdirs(location.getParent())
-    return system.rename(_locate(spark, source)[1], location)
+    if not system.rename(_locate(spark, source)[1], location) and not system.exists(location):
+        raise OSError(f"Could not move {source} to {target}")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from entloom.operators import quality, revisions
 from entloom.operators.catalog import KEY, NAME_COLUMNS, Catalog
-from entloom.operators.documents import parse_documents, parse_strictly, split_documents
-from entloom.operators.frames import literal_table
-from entloom.runtime import materialize
+from entloom.operators.documents import CONTENT, parse_documents, parse_strictly, split_documents
+from entloom.operators.frames import literal_table, stored_size, union_all
+from entloom.runtime import materialize, materialize_measured
 from entloom.sources import database, files
 from entloom.sources.tables import SCHEMAS
 from entloom.stores.table_store import Append, Replace, TableStore
@@ -26,9 +26,10 @@ class CatalogStore:
 
     def read(self) -> Catalog:
         """The current catalog, empty if nothing was saved yet."""
-        if not self.store.folders(_PENDING):
+        if _PENDING not in self.store:
             return self._saved()
-        return revisions.upsert(self._merge_target(), self._pending_winners())
+        saved = revisions.with_provenance(self._saved())
+        return revisions.upsert(saved, revisions.winning_documents(saved.creatures, self.store.read(_PENDING)))
 
     def check_report(self) -> DataFrame:
         """The report of the latest :meth:`publish`, whether it passed or not."""
@@ -67,22 +68,25 @@ class CatalogStore:
     def merge(self, payloads: DataFrame, rewrite_at: float = 0.1) -> None:
         """Upsert each id's newest document with its children; quarantine payloads without an id.
 
-        The documents are committed as pending first, and :meth:`read` shows them from then on. The
-        four tables are rewritten only once pending bytes reach the share ``rewrite_at`` of their own,
-        so a small batch does not cost a pass over a large catalog.
+        A small batch should not cost a pass over a large catalog. So the four tables are rewritten only
+        once the new documents' bytes reach the share ``rewrite_at`` of their own; until then the documents
+        are saved as pending, and :meth:`read` applies them.
         """
         error = F.when(~F.col("is_object"), "bad_json").when(F.col(KEY).isNull(), "bad_id")
-        documents = materialize(_only_rejected_payloads(parse_documents(payloads).withColumn("error", error)))
-        newest = revisions.newest_documents(documents)
-        self.store.commit(Append(_PENDING, newest), Append(_QUARANTINE, _rejected(documents)))
-        if self.store.size(_PENDING) >= rewrite_at * sum(map(self.store.size, NAME_COLUMNS)):
-            self.rewrite()
+        parsed = materialize(_only_rejected_payloads(parse_documents(payloads).withColumn("error", error)))
+        documents = parsed.dropna(subset=KEY).select(KEY, *revisions.FETCH_ORDER, *CONTENT)
+        quarantine = Append(_QUARANTINE, _rejected(parsed))
+        if stored_size(parsed) + self.store.size(_PENDING) < rewrite_at * sum(map(self.store.size, NAME_COLUMNS)):
+            self.store.commit(Append(_PENDING, documents), quarantine)
+        else:
+            pending = [self.store.read(_PENDING)] if _PENDING in self.store else []
+            self._rewrite_with(union_all([documents, *pending]), quarantine)
         self.store.compact()
 
     def rewrite(self) -> None:
         """Write the pending documents into the four tables."""
-        if self.store.folders(_PENDING):
-            self.overwrite(revisions.upsert(self._merge_target(), materialize(self._pending_winners())))
+        if _PENDING in self.store:
+            self._rewrite_with(self.store.read(_PENDING))
 
     def expose(self, database_name: str) -> None:
         """Make the current tables those of a database, created if missing, and views of the session."""
@@ -99,12 +103,13 @@ class CatalogStore:
             return Catalog.load(self.store.read)
         return Catalog.load(lambda name: literal_table(self.spark, [], SCHEMAS[name]))
 
-    def _merge_target(self) -> Catalog:
-        saved = self._saved()
-        return saved if "origin" in saved.creatures.columns else revisions.with_provenance(saved)
-
-    def _pending_winners(self) -> DataFrame:
-        return revisions.winning_documents(self._merge_target().creatures, self.store.read(_PENDING))
+    def _rewrite_with(self, documents: DataFrame, *also: Append) -> None:
+        saved = revisions.with_provenance(self._saved())
+        winners, count = materialize_measured(revisions.winning_documents(saved.creatures, documents), F.count("*"))
+        if count:
+            self.overwrite(revisions.upsert(saved, winners), *also)
+        else:
+            self.store.commit(*also, drop=[_PENDING])
 
 
 def _only_rejected_payloads(documents: DataFrame) -> DataFrame:

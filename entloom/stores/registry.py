@@ -18,27 +18,26 @@ class RegistryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
 
-    def initialize(self, models: DataFrame, model_versions: DataFrame) -> None:
-        """Start from an allow-list and an exported registry, unless this registry exists already."""
+    def initialize(self, model_versions: DataFrame) -> None:
+        """Start from an exported registry, unless this registry exists already."""
         if _VERSIONS not in self.store:
-            self.store.commit(
-                Replace(_VERSIONS, registry.stored_versions(model_versions)),
-                Replace(_STATES, registry.initial_states(models)),
-            )
+            self.store.commit(Replace(_VERSIONS, registry.stored_versions(model_versions)))
 
-    def apply(self, calls: DataFrame) -> None:
-        """Apply the calls that are not in the audit trail yet, in order of time.
+    def apply(self, calls: DataFrame, models: DataFrame) -> None:
+        """Apply the calls that are not in the audit trail yet, in order of time, under the allow-list ``models``.
 
         They follow all calls applied before, so a version number never changes once it is given.
         """
-        if _CALLS in self.store:
+        states, is_first_run = registry.initial_states(models), _CALLS not in self.store
+        if not is_first_run:
             calls = calls.join(self.outcomes(), "call_id", "left_anti")
-        outcomes = registry.call_outcomes(calls, self.states(), self.versions())
-        outcomes, count = materialize_measured(outcomes, F.count("*"))
-        if count or _CALLS not in self.store:
+            saved = states.join(self.states().toDF("model", "saved_state"), "model", "left")
+            states = saved.select("model", F.coalesce("saved_state", "state").alias("state"))
+        outcomes, count = materialize_measured(registry.call_outcomes(calls, states, self.versions()), F.count("*"))
+        if count or is_first_run:
             self.store.commit(
                 Replace(_VERSIONS, registry.versions_after(self.versions(), outcomes)),
-                Replace(_STATES, registry.states_after(self.states(), outcomes)),
+                Replace(_STATES, registry.states_after(states, outcomes)),
                 Append(_RUNS, registry.registration_runs(outcomes)),
                 Append(_CALLS, outcomes),
             )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from entloom.runtime import new_folder
 from entloom.sources import files
 from entloom.sources.tables import read_table
 from entloom.streaming.batches import arriving
@@ -29,26 +29,30 @@ def replay(
 ) -> None:
     """Feed ``tables`` to ``job(*streams, root)`` in several deliveries, in the order of their rows.
 
-    The job is stopped after each delivery and resumed from its checkpoint for the next. A replay that
-    was interrupted goes on from the first delivery that is missing under ``root``.
+    The job is stopped after each delivery and resumed from its checkpoint for the next. The tables are
+    copied under ``root`` once, so a replay that was interrupted goes on with the deliveries that are left.
     """
-    slices = {table: _with_delivery(read_table(spark, data_dir, table), deliveries) for table in tables}
     inboxes = {table: files.join(root, "_inbox", table) for table in tables}
-    for delivery in range(deliveries):
-        for table, rows in slices.items():
-            _deliver(rows.where(F.col("delivery") == delivery).drop("delivery"), inboxes[table], str(delivery))
+    waiting = {table: files.join(root, "_deliveries", table) for table in tables}
+    for table in tables:
+        if not files.exists(spark, waiting[table]):
+            _write_deliveries(read_table(spark, data_dir, table), deliveries, waiting[table])
+
+    for number in range(deliveries):
+        for table in tables:
+            delivery = files.join(waiting[table], f"delivery={number}")
+            if files.exists(spark, delivery):
+                files.rename(spark, delivery, files.join(inboxes[table], str(number)))
         drain(job(*[arriving(spark, files.join(inboxes[table], "*"), table) for table in tables], root))
 
 
-def _with_delivery(rows: DataFrame, deliveries: int) -> DataFrame:
-    place = F.col("_metadata.row_index")
-    longest_file = (rows.agg(F.max(place)).first()[0] or 0) + 1
-    return rows.withColumn("delivery", F.floor(place * deliveries / longest_file))
-
-
-def _deliver(rows: DataFrame, inbox: str, name: str) -> None:
-    spark = rows.sparkSession
-    if name not in files.list_names(spark, inbox):
-        staged = f"{inbox}-{uuid.uuid4().hex}"
-        rows.write.parquet(staged)
-        files.rename(spark, staged, files.join(inbox, name))
+def _write_deliveries(rows: DataFrame, deliveries: int, folder: str) -> None:
+    """Cut every file of a table into consecutive slices, one subfolder ``delivery=<n>`` per slice."""
+    place, unfinished = F.col("_metadata.row_index"), new_folder(f"{folder}-unfinished", "attempt")
+    last_place = rows.agg(F.max(place)).first()[0]
+    if last_place is None:
+        rows.write.parquet(files.join(unfinished, "delivery=0"))
+    else:
+        sliced = rows.withColumn("delivery", F.floor(place * deliveries / (last_place + 1)))
+        sliced.write.partitionBy("delivery").parquet(unfinished)
+    files.rename(rows.sparkSession, unfinished, folder)

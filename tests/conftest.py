@@ -3,17 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from entloom.operators.ordering import MAX_GROUP_ROWS
 from entloom.runtime import CHECKPOINT_DIR, build_session
 from tests import odd_tables
-from tests.support import settings, write_data
-
-# Makes a few rows behave like a large table: many tasks, no automatic broadcasts, every group "hot".
-AS_IF_LARGE = {
-    MAX_GROUP_ROWS: "2",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import AS_IF_LARGE, settings, write_data
 
 
 @pytest.fixture(scope="session")

@@ -70,7 +70,7 @@ def test_merging_the_same_payloads_again_changes_nothing(spark, odd_data, tmp_pa
     def merged():
         result = rows_of(normalization.catalog_upsert(spark, odd_data, tmp_path))
         store = CatalogStore(spark, tmp_path)
-        return result, content(store.read()), rows_of(store.quarantine())
+        return result, content(store.read()), rows_of(store.quarantine()), store.store.folders("creature")
 
     first = merged()
     assert {row[-1] for row in first[2]} == {"bad_json", "bad_id"}

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from entloom.functions import arrays, instants, json_text, money, patterns, text
+from entloom.functions import arrays, instants, json_text, money, patterns, spans, text
 from entloom.operators.frames import literal_table
 from tests.support import rows_of
 
@@ -124,6 +124,16 @@ def test_patterns_read_long_texts_to_the_end_in_linear_time(spark):
     assert [span[2] for span in found[1]] == list(range(0, len(many_spans), 9))
 
 
+def test_slices_across_block_boundaries(spark):
+    long_text = "".join(f"{n}\U0001f409\n" for n in range(200))
+    offsets = [(0, 1), (255, 256), (255, 257), (256, 512), (3, len(long_text))]
+
+    def slices(value):
+        return F.array(*[spans.slice_of(spans.sliceable(value), F.lit(start), F.lit(end)) for start, end in offsets])
+
+    assert evaluate(spark, slices, [long_text]) == [[long_text[start:end] for start, end in offsets]]
+
+
 def test_array_helpers(spark):
     lists = [[5], [3, 3], [2, 1, 2], list(range(8)), [7, 0] * 17]
     assert evaluate(spark, arrays.prefix_sums, lists, "array<int>") == [list(accumulate(values)) for values in lists]

@@ -89,7 +89,7 @@ def test_pretrained_models_take_their_rows_and_word_lists_the_rest(spark, odd_da
         first = {"label_": name.upper(), "start_char": 0, "end_char": 1}
         return lambda text: SimpleNamespace(ents=[SimpleNamespace(text=text[0], **first)] if text else [])
 
-    scored = prediction.pretrained_ner_inference(spark, odd_data, load, ["late"])
+    scored = prediction.pretrained_ner_inference(spark, odd_data, load=load, names=["late"])
     supported = "SELECT request_id, model FROM predict_requests JOIN ner_models ON name = model WHERE text IS NOT NULL"
     models = dict(sql_rows(supported, odd_data))
     served = set(rows_of(scored, "request_id", "is_pretrained"))
@@ -102,10 +102,13 @@ def test_pretrained_models_take_their_rows_and_word_lists_the_rest(spark, odd_da
     assert rows_of(stood_in, "request_id", "start_char", "end_char", "label", "text") == expected
 
 
-def test_spacy_is_used_where_it_is_installed(monkeypatch):
+def test_spacy_models_are_found_as_packages_or_folders(monkeypatch, tmp_path):
     util = SimpleNamespace(get_installed_models=lambda: ["tiny"])
-    monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load=str.upper, util=util, __spec__=object()))
-    assert (recognizers.installed_spacy_models(), recognizers.load_spacy("tiny")) == (["tiny"], "TINY")
+    monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load=str, util=util, __spec__=object()))
+    assert (recognizers.spacy_models(), recognizers.load_spacy("tiny")) == (["tiny"], "tiny")
+    (tmp_path / "own").mkdir()
+    assert recognizers.spacy_models(tmp_path) == ["own"]
+    assert recognizers.load_spacy("own", tmp_path) == str(tmp_path / "own")
 
 
 def test_valid_and_rejected_requests_are_saved_apart(spark, odd_data, tmp_path):

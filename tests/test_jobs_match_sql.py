@@ -1,5 +1,7 @@
 """Every job whose result is fixed exactly gives the same rows as its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from entloom.plans import (
@@ -24,7 +26,7 @@ from entloom.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 STATEMENTS = {
     ingestion.paged_scan: ingestion_sql.LISTED_URLS,
@@ -126,6 +128,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_data, odd_data, empty_data):
+    """The selected comparisons, started a few at a time because each one leaves most cores idle."""
+    folders = {"sample": sample_data, "odd": odd_data, "empty": empty_data}
+
+    def compare(job, tables):
+        session = spark.newSession()
+        with settings(session, AS_IF_LARGE if tables == "odd" else {}):
+            assert_matches_sql(job(session, folders[tables]), STATEMENTS[job], folders[tables])
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, any_data, job):
-    assert_matches_sql(job(spark, any_data), STATEMENTS[job], any_data)
+def test_job_matches_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

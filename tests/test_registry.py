@@ -48,9 +48,10 @@ def random_calls(seed: int, count: int) -> list[tuple]:
     return sorted(calls, key=lambda call: (call[1], call[0]))
 
 
-def new_registry(spark, root) -> RegistryStore:
+def apply(spark, root, calls, models=NER_MODELS) -> RegistryStore:
     store = RegistryStore(spark, root)
-    store.initialize(table(spark, "ner_models", NER_MODELS), table(spark, "model_versions", MODEL_VERSIONS))
+    store.initialize(table(spark, "model_versions", MODEL_VERSIONS))
+    store.apply(table(spark, "model_calls", calls), table(spark, "ner_models", models))
     return store
 
 
@@ -59,7 +60,7 @@ def test_calls_applied_in_overlapping_batches(spark, as_if_large, tmp_path, seed
     calls, model = random_calls(seed, count), OneCallAtATime()
     expected = sorted((call_id, *model.call(action, name)) for call_id, _, action, name, _ in calls)
     for batch in (calls[: count // 3], calls[::-1]):
-        new_registry(spark, tmp_path).apply(table(spark, "model_calls", batch))
+        apply(spark, tmp_path, batch)
 
     store = RegistryStore(spark, tmp_path)
     assert rows_of(store.outcomes(), "call_id", "status", "version", "versions_archived") == expected
@@ -87,23 +88,26 @@ def test_requests_see_the_registry_of_their_own_time(spark, as_if_large):
 
 
 def test_applying_the_same_calls_again_commits_nothing(spark, tmp_path):
-    store, calls = new_registry(spark, tmp_path), table(spark, "model_calls", MODEL_CALLS)
-    store.apply(calls)
-    again = new_registry(spark, tmp_path)
-    again.apply(calls)
-    assert again.store.version == store.store.version
+    first, again = apply(spark, tmp_path, MODEL_CALLS), apply(spark, tmp_path, MODEL_CALLS)
+    assert again.store.version == first.store.version
 
 
-def test_a_deleted_model_stays_listed_and_a_load_revives_it(spark, tmp_path):
-    store = new_registry(spark, tmp_path)
+def test_a_model_can_be_loaded_once_it_is_on_the_allow_list(spark, tmp_path):
+    calls = [(n, at(n), "load", "newcomer", "5.1") for n in (1, 2)]
+    apply(spark, tmp_path, calls[:1])
+    store = apply(spark, tmp_path, calls, [*NER_MODELS, ("newcomer", False, [])])
+    assert rows_of(store.outcomes(), "call_id", "status") == [(1, "unsupported"), (2, "downloaded")]
+
 
+def test_a_deleted_model_stays_listed_and_a_load_revives_it(spark, tmp_path):
     def listed_after(call_id, action):
-        store.apply(table(spark, "model_calls", [(call_id, at(call_id), action, "idle", "5.1")]))
+        store = apply(spark, tmp_path, [(call_id, at(call_id), action, "idle", "5.1")])
         return rows_of(store.listing().where("name = 'idle'"), "version", "stage", "loaded")
 
     assert listed_after(1, "load") == [("1", "Production", True)]
     assert listed_after(2, "delete") == [("1", "Archived", False)]
     assert listed_after(3, "load") == [("2", "Production", True)]
+    store = RegistryStore(spark, tmp_path)
     runs = rows_of(store.runs(), "run_name", "library_version", "registered_at")
     assert runs == [("register-idle", "5.1", at(1)), ("register-idle", "5.1", at(3))]
     assert rows_of(store.listing().where("name = 'empty'")) == [("empty", *[registry.NO_VERSION] * 2, False, None)]
