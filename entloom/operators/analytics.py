@@ -72,7 +72,10 @@ def multi_type_flags(types: DataFrame) -> DataFrame:
 
 def strong_multi_types(stats: DataFrame, types: DataFrame) -> DataFrame:
     """The ids with several types whose strength is above the mean of all ids."""
-    strong = total_strength(stats).where(F.col("total_strength") > mean_strength(stats).scalar())
+    # The join drops null ids, but the mean needs them. Summed apart, they let both share one large shuffle.
+    totals, null_total = (total_strength(stats.where(part)) for part in (F.isnotnull(KEY), F.isnull(KEY)))
+    mean = totals.union(null_total).agg(F.avg("total_strength")).scalar()
+    strong = totals.where(F.col("total_strength") > mean)
     return strong.join(type_counts(types).where(F.col("num_types") > 1), KEY)
 
 

@@ -1,0 +1,38 @@
+"""Finding the period that holds an instant with an equi-join, however long or crowded the periods are."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Time is laid out in grids whose cells are 2 ** 7, 2 ** 15, ... 2 ** 63 microseconds wide.
+_BITS_PER_GRID = 8
+_GRIDS = range(_BITS_PER_GRID - 1, 64, _BITS_PER_GRID)
+
+
+def join_periods(rows: DataFrame, periods: DataFrame, key: str, time: str) -> DataFrame:
+    """Join each row to the period of its ``key`` with ``valid_from <= time < valid_to``; null bounds are open.
+
+    Null keys match. ``periods`` is broadcast, so the caller must have checked its size, and the periods of
+    one key must not overlap. Each is filed in the grid whose cells are about its own length. It then covers
+    at most three cells and a cell holds at most 130 periods, so a row's work is bounded: one probe per grid.
+    """
+
+    def cell(micros: Column) -> Column:
+        return F.call_function("shiftright", micros, F.col("_grid"))
+
+    first = F.coalesce(F.unix_micros("valid_from"), F.lit(-(2**63)))
+    last = F.coalesce(F.unix_micros("valid_to") - 1, F.lit(2**63 - 1))
+    magnitude = F.floor(F.log2(F.coalesce(F.try_subtract(last, first), F.lit(2**62)).cast("double") + 1))
+    filed = (
+        periods.where(first <= last)
+        .withColumn("_grid", F.least(magnitude.cast("int").bitwiseOR(_BITS_PER_GRID - 1), F.lit(_GRIDS[-1])))
+        .select("*", F.explode(F.sequence(cell(first), cell(last))).alias("_cell"))
+        .withColumnsRenamed({key: "_period_key", "_grid": "_period_grid"})
+    )
+
+    micros = F.unix_micros(time)
+    same_cell = [F.col(key).eqNullSafe(F.col("_period_key")), F.col("_grid") == F.col("_period_grid")]
+    probes = rows.withColumn("_grid", F.explode(F.lit(list(_GRIDS))))
+    joined = probes.join(F.broadcast(filed), [*same_cell, cell(micros) == F.col("_cell"), micros.between(first, last)])
+    return joined.drop("_grid", "_period_grid", "_period_key", "_cell")

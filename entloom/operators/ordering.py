@@ -58,10 +58,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     return Numbered(numbered.drop("_range", "_index", "_first"), sum(sizes.values()))
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """How many rows of one group a single task may sort, as set in ``spark.entloom.maxGroupRows``."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a group has more rows than one task should sort, as set in ``spark.entloom.maxGroupRows``."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+    """Whether any group has more than :func:`max_group_rows`."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows.sparkSession)).isEmpty()
 
 
 def running(

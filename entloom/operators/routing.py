@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from entloom.operators import registry
-from entloom.operators.frames import lookup, union_all
-from entloom.operators.ordering import has_large_group, running
+from entloom.operators.frames import literal_table, lookup, union_all
+from entloom.operators.intervals import join_periods
+from entloom.operators.ordering import max_group_rows, running
 from entloom.operators.requests import validate
 from entloom.sources.tables import read_table
 
@@ -33,27 +34,49 @@ class RegistryLog(NamedTuple):
 def gate(requests: DataFrame, models: DataFrame, calls: DataFrame) -> DataFrame:
     """Each distinct request with its ``decision``, and the number of ``loads`` of its model until then.
 
-    This is an as-of join without pairs: requests and calls are merged into one timeline per model, calls
-    first at equal times, and each request reads the running values at its place.
+    This is an as-of join that never pairs a request with all calls of its model. A call log that one
+    task could sort is broadcast as periods; a longer one is merged with the requests.
     """
-    call_events = registry.supported_calls(calls, models).select("model", *registry.CALL_ORDER, "action")
-    split = has_large_group(union_all([requests.select("model"), calls.select("model")]), ["model"])
-    timeline = running(
-        union_all([requests.distinct(), call_events]),
-        ["model"],
-        ["ts", "request_id", "call_id"],
-        sums={"loads": (F.col("action") == registry.LOAD).cast("int")},
-        previous={"last_action": F.col("action")},
-        split=split,
-    )
+    states = registry.initial_states(models)
+    known = lookup(requests.distinct(), states, ["model"])
+    relevant = registry.supported_calls(calls, models).select("model", *registry.CALL_ORDER, "action")
+    is_short = calls.count() <= max_group_rows(requests.sparkSession)
+    seen = _seen_in_periods(known, relevant, states) if is_short else _seen_in_timeline(known, relevant)
     decision = (
         F.when(F.col("state").isNull(), registry.UNSUPPORTED)
         .when((F.col("state") == registry.NOT_INSTALLED) & (F.col("loads") == 0), "not_available")
         .when(F.col("last_action") == registry.DELETE, registry.DELETED)
         .otherwise(ACCEPTED)
     )
-    placed = lookup(timeline.where(F.col("action").isNull()), registry.initial_states(models), ["model"])
-    return placed.select(*requests.columns, decision.alias("decision"), "loads")
+    return seen.select(*requests.columns, decision.alias("decision"), "loads")
+
+
+def _seen_in_periods(requests: DataFrame, calls: DataFrame, states: DataFrame) -> DataFrame:
+    """Every call opens a period. One more precedes each model's calls, and one serves all unsupported names."""
+    unsupported = literal_table(requests.sparkSession, [[None]], "model string")
+    in_order = Window.partitionBy("model").orderBy(*registry.CALL_ORDER)
+    periods = union_all([calls, states, unsupported]).select(
+        F.col("model").alias("supported_model"),
+        F.count_if(F.col("action") == registry.LOAD).over(in_order).alias("loads"),
+        F.col("action").alias("last_action"),
+        F.col("ts").alias("valid_from"),
+        F.lead("ts").over(in_order).alias("valid_to"),
+    )
+    keyed = requests.withColumn("supported_model", F.when(F.col("state").isNotNull(), F.col("model")))
+    return join_periods(keyed, periods, "supported_model", "ts")
+
+
+def _seen_in_timeline(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    """Requests and calls form one timeline per model, calls first at equal times, which is scanned in ranges."""
+    timeline = running(
+        union_all([requests, calls]),
+        ["model"],
+        ["ts", "request_id", "call_id"],
+        sums={"loads": (F.col("action") == registry.LOAD).cast("int")},
+        previous={"last_action": F.col("action")},
+        split=True,
+    )
+    return timeline.where(F.col("action").isNull())
 
 
 def with_model_version(gated: DataFrame, versions: DataFrame) -> DataFrame:

@@ -145,4 +145,4 @@ def settings(spark, values: dict[str, str]):
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was actually run."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString()

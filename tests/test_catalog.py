@@ -135,7 +135,8 @@ def test_equal_scores_tie_even_if_their_floats_differ(spark):
     assert rows_of(analytics.most_versatile(catalog), "position", KEY) == [(1, 1), (2, 2)]
 
 
-def test_the_strength_question_reads_only_the_columns_it_needs(spark, sample_data):
+def test_the_strength_question_shuffles_the_stats_once_and_reads_only_what_it_needs(spark, sample_data):
     plan = final_plan(analysis.multi_type_above_avg(spark, sample_data))
+    assert "ReusedExchange" in plan
     assert "stat_name" not in plan
     assert "Python" not in plan

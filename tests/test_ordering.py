@@ -2,12 +2,14 @@
 
 import random
 import re
-from itertools import groupby
+from bisect import bisect_right
+from itertools import groupby, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from entloom.operators.frames import literal_table, lookup
+from entloom.operators.intervals import join_periods
 from entloom.operators.ordering import MAX_GROUP_ROWS, number_rows, running, state_periods, top_k, top_k_per_group
 from tests.support import final_plan, rows_of, settings
 
@@ -66,6 +68,21 @@ def test_rows_are_numbered_consecutively_across_tasks(spark, as_if_large):
     assert in_stored_order == [(2**40 + 1 + n, 599 - n) for n in range(600)]
 
 
+def test_periods_of_any_length_hold_exactly_their_instants(spark):
+    rng = random.Random(9)
+    cuts = sorted(rng.choice([-1, 1]) * rng.randrange(2 ** rng.randrange(63)) for _ in range(300))
+    instants = sorted({cut + step for cut in cuts for step in (-1, 0, 1)} | {-(2**63), 2**63 - 1})
+    bounds = [(key, n, *pair) for key in ("a", None) for n, pair in enumerate(pairwise([None, *cuts, None]))]
+
+    periods = literal_table(spark, bounds, "key string, period int, valid_from bigint, valid_to bigint")
+    periods = periods.withColumns({name: F.timestamp_micros(name) for name in ("valid_from", "valid_to")})
+    rows = literal_table(spark, list(product(["a", "b", None], instants)), "key string, micros bigint")
+    joined = join_periods(rows.withColumn("ts", F.timestamp_micros("micros")), periods, "key", "ts")
+    expected = [(key, micros, bisect_right(cuts, micros)) for key in (None, "a") for micros in instants]
+    assert rows_of(joined, "key", "micros", "period") == expected
+    assert "BroadcastHashJoin" in final_plan(joined.select("period"))
+
+
 def test_top_k_with_fewer_rows_than_k(spark):
     assert rows_of(top_k(spark.range(3), [F.desc("id")], 5)) == [(1, 2), (2, 1), (3, 0)]
 

@@ -69,7 +69,10 @@ def test_calls_applied_in_overlapping_batches(spark, as_if_large, tmp_path, seed
     assert rows_of(store.runs(), "call_id", "version") == [(row[0], row[2]) for row in expected if row[2]]
 
 
-def test_requests_see_the_registry_of_their_own_time(spark, as_if_large):
+@pytest.mark.parametrize("log", ["short", "long"])
+def test_requests_see_the_registry_of_their_own_time(spark, request, log):
+    if log == "long":
+        request.getfixturevalue("as_if_large")
     calls, model, requests, expected = random_calls(3, 60), OneCallAtATime(), [], []
     for second in range(-1, 31):
         for _, _, action, name, _ in [call for call in calls if call[1] == at(second)]:
