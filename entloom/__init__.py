@@ -1,7 +1,7 @@
 """Catalog analytics and entity extraction on PySpark.
 
 ``functions``  column expressions
-``sources``    declared inputs, API transports and file formats
+``sources``    declared inputs, API transports and SQL access
 ``operators``  DataFrame-to-DataFrame steps
 ``stores``     saved tables that jobs keep up to date
 ``streaming``  the same work as Structured Streaming queries

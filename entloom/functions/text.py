@@ -40,8 +40,8 @@ def url_key(url: Column | str) -> Column:
 
 
 def fingerprint(text: Column | str) -> Column:
-    """A 32-byte stand-in for a text, to compare long texts without shuffling them."""
-    return F.unhex(F.sha2(text, 256))
+    """A 128-bit hash of a whole text, to compare long texts without shuffling them."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
 def derived_id(kind: str, *parts: Column | str) -> Column:

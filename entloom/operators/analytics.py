@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entloom.frames import lookup, union_all
 from entloom.functions.text import title_case
 from entloom.operators.catalog import KEY, Catalog
-from entloom.operators.frames import lookup, union_all
 from entloom.operators.ordering import top_k, top_k_per_group
 from entloom.operators.pairs import frequent_pairs, with_basket_sizes
 

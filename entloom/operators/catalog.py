@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entloom.operators.frames import union_all
+from entloom.frames import union_all
 from entloom.operators.ordering import top_k
 from entloom.sources.tables import read_table
 

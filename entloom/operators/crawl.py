@@ -7,11 +7,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entloom.frames import lookup
 from entloom.functions.instants import utc_hour
-from entloom.operators.frames import lookup
 from entloom.operators.ordering import running
 from entloom.runtime import materialize_measured
-from entloom.sources.recorded import response_error
 from entloom.sources.transport import (
     DOCUMENT_POLICY,
     HTTP_STATUS,
@@ -22,6 +21,7 @@ from entloom.sources.transport import (
     FetchPolicy,
     Transport,
     parse_page,
+    response_error,
 )
 
 logger = logging.getLogger(__name__)

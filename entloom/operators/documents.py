@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from entloom.frames import with_computed
 from entloom.functions.json_text import STRICT, field_types, is_json_object, parse_object
 from entloom.functions.text import url_key
 from entloom.operators.catalog import ATTRIBUTES, KEY, Catalog
-from entloom.operators.frames import with_computed
 
 # The declared fields of a payload. Any others are ignored.
 DECLARED = {

@@ -7,12 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entloom.frames import with_computed
 from entloom.functions import money, spans
 from entloom.functions.arrays import sorted_set, with_first_copies
 from entloom.functions.instants import utc_day
 from entloom.functions.text import fingerprint
 from entloom.operators import history
-from entloom.operators.frames import with_computed
 from entloom.operators.ordering import top_k_per_group
 
 PARTY_LABELS = ("PERSON", "ORG")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from entloom.operators.frames import lookup
+from entloom.frames import lookup
 from entloom.runtime import materialize, materialize_measured, ship_library
 
 _DOUBLINGS_PER_PASS = 3

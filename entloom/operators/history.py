@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entloom.frames import with_computed
 from entloom.functions import spans
 from entloom.functions.text import whole_number
-from entloom.operators.frames import with_computed
 from entloom.operators.ordering import Numbered, number_rows
 
 RECORD_FIELDS = ("input_text", "output", "model", "ts")

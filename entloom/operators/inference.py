@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from entloom.frames import lookup, union_all, with_computed
 from entloom.functions.patterns import find_spans
 from entloom.functions.spans import SPANS
-from entloom.operators.frames import lookup, union_all, with_computed
 from entloom.recognizers import Recognizer, WordList, as_spans
 from entloom.runtime import ship_library
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entloom.frames import lookup
 from entloom.functions.spans import NO_LABELS
 from entloom.functions.text import whole_number
-from entloom.operators.frames import lookup
 from entloom.operators.ordering import running
 from entloom.runtime import materialize
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entloom.operators.frames import lookup
+from entloom.frames import lookup
 from entloom.operators.ordering import top_k_per_group
 from entloom.runtime import materialize_measured, ship_library
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from entloom.frames import lookup, with_computed
 from entloom.functions import spans
 from entloom.functions.arrays import sorted_set
 from entloom.operators.entities import PARTY_LABELS
-from entloom.operators.frames import lookup, with_computed
 from entloom.operators.graphs import connected_components
 from entloom.operators.pairs import frequent_pairs, partner_counts
 from entloom.runtime import materialize, materialize_measured

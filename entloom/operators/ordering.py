@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from entloom.operators.frames import literal_table, union_all
+from entloom.frames import literal_table, union_all
 from entloom.runtime import checkpoint, materialize_measured
 
 MAX_GROUP_ROWS = "spark.entloom.maxGroupRows"

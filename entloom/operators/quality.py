@@ -10,8 +10,8 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entloom.frames import union_all
 from entloom.operators.catalog import KEY, Catalog
-from entloom.operators.frames import union_all
 
 logger = logging.getLogger(__name__)
 

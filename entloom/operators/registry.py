@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entloom.frames import lookup, union_all
 from entloom.functions.instants import iso_text
 from entloom.functions.text import derived_id
-from entloom.operators.frames import lookup, union_all
 from entloom.operators.ordering import has_large_group, running, state_periods
 from entloom.operators.requests import MISSING_FIELD
 from entloom.operators.telemetry import SERVICE

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from entloom.frames import union_all
 from entloom.functions.instants import utc_day
 from entloom.functions.text import fingerprint, stripped_or_null
-from entloom.operators.frames import union_all
 
 MISSING_FIELD = "missing_field"
 EMPTY_TEXT = "empty_text"

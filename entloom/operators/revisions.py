@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entloom.frames import lookup, union_all
 from entloom.operators.catalog import ATTRIBUTES, KEY, Catalog
 from entloom.operators.documents import CONTENT, split_documents
-from entloom.operators.frames import lookup, union_all
 from entloom.operators.ordering import state_periods
 from entloom.runtime import materialize
 

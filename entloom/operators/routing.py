@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from entloom.frames import literal_table, lookup, union_all
 from entloom.operators import registry
-from entloom.operators.frames import literal_table, lookup, union_all
 from entloom.operators.intervals import join_periods
 from entloom.operators.ordering import max_group_rows, running
 from entloom.operators.requests import validate

@@ -14,12 +14,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from entloom.frames import lookup, with_computed
 from entloom.functions import spans
 from entloom.functions.arrays import let
 from entloom.functions.patterns import find_spans
 from entloom.functions.text import fingerprint
 from entloom.operators.entities import compare_spans
-from entloom.operators.frames import lookup, with_computed
 from entloom.runtime import SHUFFLE_PARTITIONS
 
 _OUTSIDE = "O"

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entloom.frames import lookup
 from entloom.functions.instants import SECOND, period_index
 from entloom.functions.spans import joined_labels
 from entloom.functions.text import derived_id
-from entloom.operators.frames import lookup
 
 SERVICE = "entloom"
 

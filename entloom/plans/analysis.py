@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,8 @@ from entloom.operators import analytics, learning
 from entloom.operators.catalog import KEY, Catalog, preview, table_sizes
 from entloom.operators.neighbours import nearest_neighbours
 from entloom.operators.ordering import number_rows, top_k
-from entloom.runtime import materialize, scratch_folder
-from entloom.sources.database import ensure_database, overwrite_table, register_views
+from entloom.runtime import materialize, output_folder
+from entloom.sources.database import default_name, overwrite_table, register_views
 from entloom.sources.tables import read_table
 
 TYPE_SUMMARY = """
@@ -59,14 +57,16 @@ def sql_views(spark: SparkSession, data_dir: str, sql: str = TYPE_SUMMARY) -> Da
 
 
 def table_overwrite(
-    spark: SparkSession, data_dir: str, database: str | None = None, table_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
-    """Save the four tables as managed tables of ``database``, or of a new one, and count what was saved."""
-    if database is None:
-        database = f"catalog_{uuid.uuid4().hex}"
-        ensure_database(spark, database, scratch_folder(spark, "database"))
-    tables = Catalog.read(spark, data_dir).tables()
-    return table_sizes(Catalog.load(lambda name: overwrite_table(tables[name], database, name, table_format)))
+    """Replace the four tables of a database by the stored ones, unchecked, and count what was saved."""
+    root, tables = output_folder(spark, output_dir, "tables"), Catalog.read(spark, data_dir).tables()
+    database = database or default_name(root)
+    return table_sizes(Catalog.load(lambda name: overwrite_table(tables[name], database, name, root, table_format)))
 
 
 def table_preview(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:

@@ -8,8 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entloom.frames import spread
 from entloom.operators import entities, network, tagger
-from entloom.operators.frames import spread
 from entloom.operators.inference import Extractor, WordLists, span_rows
 from entloom.runtime import output_folder
 from entloom.sources.tables import read_table

@@ -8,13 +8,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entloom.frames import spread, union_all
 from entloom.functions.instants import utc_day
 from entloom.operators import history, telemetry
-from entloom.operators.frames import spread, union_all
 from entloom.operators.ordering import number_rows
 from entloom.runtime import materialize, new_folder, output_folder
-from entloom.sources import history_files
 from entloom.sources.tables import read_table
+from entloom.stores import history_files
 from entloom.stores.history import HistoryStore
 from entloom.stores.table_store import save_tables
 from entloom.stores.telemetry import TelemetryStore

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
-import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entloom import files
+from entloom.frames import spread
 from entloom.operators import analytics, crawl, quality
 from entloom.operators.catalog import Catalog, table_sizes
 from entloom.operators.documents import parse_documents, split_documents
-from entloom.operators.frames import spread
 from entloom.runtime import materialize, output_folder
-from entloom.sources import files
+from entloom.sources.database import default_name
 from entloom.sources.recorded import RecordedTransport
 from entloom.sources.tables import read_table
 from entloom.sources.transport import DOCUMENT_POLICY, Api
@@ -98,7 +98,7 @@ def _build(
             raise
         logger.error("The catalog was not published. %s", error)
         return candidate, False
-    store.expose(database or f"catalog_{zlib.crc32(root.encode()):08x}")
+    store.expose(database or default_name(root))
     return store.read(), True
 
 

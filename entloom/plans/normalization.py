@@ -7,11 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entloom.frames import spread
 from entloom.functions.text import url_key
 from entloom.operators import documents, revisions
 from entloom.operators.analytics import with_child_totals
 from entloom.operators.catalog import ATTRIBUTES, KEY, Catalog
-from entloom.operators.frames import spread
 from entloom.operators.quality import QualityGateError
 from entloom.runtime import materialize, output_folder
 from entloom.sources.tables import read_table

@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entloom.frames import spread
 from entloom.functions.patterns import CONTACT_RULES, PAYMENT_RULES
 from entloom.functions.text import strip
 from entloom.operators import requests, routing
-from entloom.operators.frames import spread
 from entloom.operators.inference import Extractor, LoadedModels, Patterns, PretrainedModels, WordLists, span_rows
 from entloom.operators.routing import RegistryLog
 from entloom.recognizers import Recognizer, load_spacy, spacy_models

@@ -1 +1 @@
-"""Where rows come from: declared tables, the catalog API and history files."""
+"""Where rows come from and how they reach SQL: declared tables, the catalog API and databases."""

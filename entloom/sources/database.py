@@ -1,38 +1,53 @@
-"""Making tables available to SQL."""
+"""Making tables available to SQL.
+
+Tables are external: each points at a folder that is complete before it does, and replacing one deletes no files.
+"""
 
 from __future__ import annotations
 
 import logging
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from entloom import files
+from entloom.runtime import new_folder
 
 logger = logging.getLogger(__name__)
 
 
-def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create ``database`` if it is missing, at ``location`` or else in the session's warehouse."""
-    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
-    if location is None:
-        spark.sql(statement, {"database": database})
-    else:
-        spark.sql(f"{statement} LOCATION :location", {"database": database, "location": location})
+def default_name(root: str) -> str:
+    """A database name that belongs to an output folder, so that a trial run never replaces real tables."""
+    return f"catalog_{zlib.crc32(root.encode()):08x}"
 
 
-def overwrite_table(rows: DataFrame, database: str, name: str, table_format: str = "parquet") -> DataFrame:
-    """Replace the data and schema of one managed table, in any format that the session knows."""
-    spark, table = rows.sparkSession, f"{database}.{name}"
-    ensure_database(spark, database)
-    rows.write.saveAsTable(table, format=table_format, mode="overwrite", overwriteSchema=True)
-    saved = spark.table(table)
-    logger.info("Saved %d rows to %s", saved.count(), table)
-    return saved
+def ensure_database(spark: SparkSession, database: str, root: str) -> None:
+    """Create ``database`` under ``root`` if it is missing."""
+    names = {"database": database, "location": files.qualify(spark, files.join(root, "_database"))}
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location", names)
 
 
-def point_table_at(spark: SparkSession, table: str, folder: str, like: DataFrame) -> None:
-    """Make ``table`` an external table over a folder that is already written, with the schema of ``like``."""
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
-    spark.catalog.createTable(table, folder, "parquet", like.schema)
+def point_table_at(
+    spark: SparkSession, table: str, folder: str, schema: StructType, table_format: str = "parquet"
+) -> DataFrame:
+    """Make ``table`` the one in ``folder``. A managed table of that name is not ours to drop, and is an error."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table; replacing it would delete its files.")
+        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+    return spark.catalog.createTable(table, files.qualify(spark, folder), table_format, schema)
+
+
+def overwrite_table(rows: DataFrame, database: str, name: str, root: str, table_format: str = "parquet") -> DataFrame:
+    """Replace the data and schema of one table by ``rows``, saved under ``root`` in any format that Spark knows."""
+    spark, folder = rows.sparkSession, new_folder(root, name)
+    ensure_database(spark, database, root)
+    rows.write.save(folder, table_format)
+    saved = point_table_at(spark, f"{database}.{name}", folder, rows.schema, table_format)
+    logger.info("Saved %d rows to %s.%s", saved.count(), database, name)
+    return saved
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from entloom.operators.frames import literal_table
+from entloom.frames import literal_table
 from entloom.runtime import ship_library
 from entloom.sources.transport import FETCHED, HTTP_STATUS, INVALID_JSON, NO_RESPONSE, WALKED, Api, FetchPolicy
 

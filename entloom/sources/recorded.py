@@ -4,27 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entloom.functions.json_text import is_json
-from entloom.operators.frames import with_computed
+from entloom.frames import with_computed
 from entloom.operators.graphs import follow_links
-from entloom.sources.transport import HTTP_STATUS, INVALID_JSON, NO_RESPONSE, FetchPolicy, parse_page
+from entloom.sources.transport import NO_RESPONSE, FetchPolicy, parse_page, response_error
 
 FIRST_PAGE_SUFFIX = "offset=0"
 
 
-def response_error(policy: FetchPolicy) -> Column:
-    """Why a response with a ``status`` and a ``body`` fails under ``policy``; null if it succeeds."""
-    status = F.col("status")
-    return (
-        F.when(status.isNull(), NO_RESPONSE)
-        .when(~policy.accepts(status), HTTP_STATUS)
-        .when(~is_json(F.col("body")), INVALID_JSON)
-    )
-
-
 @dataclass(frozen=True)
 class RecordedTransport:
     """Answers the n-th GET of a URL with the row of ``responses`` that has that ``url`` and ``attempt``."""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entloom import files
 from entloom.functions.spans import SPANS
-from entloom.sources import files
 
 SCHEMAS = {
     "api_responses": "url string, attempt int, status int, body string, elapsed_ms int, fetched_at timestamp",

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from entloom.functions.json_text import parse_object
+from entloom.functions.json_text import is_json, parse_object
 
 NO_RESPONSE = "no_response"
 HTTP_STATUS = "http_status"
@@ -73,6 +74,16 @@ class Api(NamedTuple):
     listings: DataFrame
 
 
+def response_error(policy: FetchPolicy) -> Column:
+    """Why a response with a ``status`` and a ``body`` fails under ``policy``; null if it succeeds."""
+    status = F.col("status")
+    return (
+        F.when(status.isNull(), NO_RESPONSE)
+        .when(~policy.accepts(status), HTTP_STATUS)
+        .when(~is_json(F.col("body")), INVALID_JSON)
+    )
+
+
 def parse_page(body: Column) -> Column:
     """The ``next`` cursor and the ``results`` of a list page."""
     return parse_object(body, StructType.fromDDL(_PAGE))

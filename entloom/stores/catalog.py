@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entloom.frames import literal_table, stored_size, union_all
 from entloom.operators import quality, revisions
 from entloom.operators.catalog import KEY, NAME_COLUMNS, Catalog
 from entloom.operators.documents import CONTENT, parse_documents, parse_strictly, split_documents
-from entloom.operators.frames import literal_table, stored_size, union_all
 from entloom.runtime import materialize, materialize_measured
-from entloom.sources import database, files
+from entloom.sources import database
 from entloom.sources.tables import SCHEMAS
 from entloom.stores.table_store import Append, Replace, TableStore
 
@@ -91,11 +91,11 @@ class CatalogStore:
     def expose(self, database_name: str) -> None:
         """Make the current tables those of a database, created if missing, and views of the session."""
         self.rewrite()
-        database.ensure_database(self.spark, database_name, files.join(self.store.root, "_database"))
+        database.ensure_database(self.spark, database_name, self.store.root)
         tables = self._saved().tables()
         for name, rows in tables.items():
             (folder,) = self.store.folders(name)
-            database.point_table_at(self.spark, f"{database_name}.{name}", folder, like=rows)
+            database.point_table_at(self.spark, f"{database_name}.{name}", folder, rows.schema)
         database.register_views(tables)
 
     def _saved(self) -> Catalog:

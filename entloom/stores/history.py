@@ -8,9 +8,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entloom.frames import literal_table
 from entloom.functions.instants import utc_day
 from entloom.operators import history
-from entloom.operators.frames import literal_table
 from entloom.operators.ordering import number_rows
 from entloom.sources.tables import SCHEMAS
 from entloom.stores.table_store import NULL_PARTITION, Append, CommitConflict, Replace, TableStore

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from entloom.frames import with_computed
 from entloom.functions.instants import iso_text
 from entloom.functions.json_text import parse_object
 from entloom.functions.spans import SPANS
 from entloom.operators import history
-from entloom.operators.frames import with_computed
 from entloom.runtime import materialize_measured
 
 logger = logging.getLogger(__name__)

@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entloom import files
+from entloom.frames import union_all
 from entloom.functions.instants import utc_day
 from entloom.functions.spans import joined_labels
-from entloom.operators.frames import union_all
 from entloom.operators.inference import Extractor, WordLists
 from entloom.operators.routing import ACCEPTED, RegistryLog, route
 from entloom.runtime import materialize
-from entloom.sources import files
 from entloom.stores.history import HistoryStore
 from entloom.stores.table_store import Append, partitions_of
 from entloom.stores.telemetry import TelemetryStore

@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from entloom.operators.frames import literal_table
+from entloom import files
+from entloom.frames import literal_table
 from entloom.runtime import side_by_side
-from entloom.sources import files
 
 logger = logging.getLogger(__name__)
 

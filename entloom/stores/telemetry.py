@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from entloom.frames import union_all
 from entloom.functions.instants import utc_day
 from entloom.functions.text import whole_number
 from entloom.operators import telemetry
-from entloom.operators.frames import union_all
 from entloom.operators.history import listable
 from entloom.stores.history import HistoryStore
 from entloom.stores.table_store import Append, TableStore

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from entloom.sources import files
+from entloom import files
 from entloom.sources.tables import SCHEMAS
 from entloom.stores.table_store import Append, TableStore
 

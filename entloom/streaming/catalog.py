@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from entloom.operators.frames import spread
+from entloom.frames import spread
 from entloom.stores.catalog import CatalogStore
 from entloom.streaming.batches import for_each_batch
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from entloom.frames import stored_size, union_all
 from entloom.functions.instants import utc_day, utc_hour, utc_month
 from entloom.functions.text import stripped_or_null
 from entloom.operators import entities, monitoring, telemetry
-from entloom.operators.frames import stored_size, union_all
 from entloom.runtime import materialize
 from entloom.stores.table_store import Append, Replace, TableStore, partitions_of
 from entloom.streaming.batches import commit_each_batch

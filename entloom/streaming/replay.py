@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from entloom import files
 from entloom.runtime import new_folder
-from entloom.sources import files
 from entloom.sources.tables import read_table
 from entloom.streaming.batches import arriving
 

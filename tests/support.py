@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from entloom.frames import literal_table
 from entloom.operators.analytics import STAT_NAMES
-from entloom.operators.frames import literal_table
 from entloom.operators.ordering import MAX_GROUP_ROWS
 from entloom.sources.tables import SCHEMAS
 

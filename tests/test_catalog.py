@@ -93,12 +93,20 @@ def test_merging_newest_first_in_pieces_equals_one_merge(spark, odd_data, tmp_pa
     assert content(pieces.read()) == content(whole.read())
 
 
-def test_overwriting_a_table_replaces_its_schema(spark):
-    overwrite_table(spark.range(3), "fresh_database", "numbers")
-    replaced = overwrite_table(spark.range(1).toDF("other"), "fresh_database", "numbers")
+def test_overwriting_a_table_replaces_its_schema(spark, tmp_path):
+    overwrite_table(spark.range(3), "fresh_database", "numbers", tmp_path)
+    overwrite_table(spark.range(1).toDF("other"), "fresh_database", "numbers", tmp_path, "orc")
+    replaced = spark.table("fresh_database.numbers")
     assert (replaced.columns, rows_of(replaced)) == (["other"], [(0,)])
 
 
+def test_someone_elses_managed_table_is_never_dropped(spark, tmp_path):
+    spark.range(3).write.saveAsTable("default.precious")
+    with pytest.raises(ValueError, match="managed"):
+        overwrite_table(spark.range(1), "default", "precious", tmp_path)
+    assert spark.table("default.precious").count() == 3
+
+
 def test_views_run_the_callers_sql(spark, odd_data):
     names = analysis.sql_views(spark, odd_data, "SELECT name FROM creature WHERE creature_id = 7")
     assert rows_of(names) == [("childless",)]

@@ -13,8 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from entloom.frames import literal_table
 from entloom.functions import arrays, instants, json_text, money, patterns, spans, text
-from entloom.operators.frames import literal_table
 from tests.support import rows_of
 
 few_batches = settings(max_examples=6, deadline=None, derandomize=True, database=None)

@@ -7,8 +7,8 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from entloom.frames import literal_table
 from entloom.operators import network
-from entloom.operators.frames import literal_table
 from entloom.operators.graphs import connected_components, follow_links
 from entloom.operators.pairs import frequent_pairs, partner_counts, with_basket_sizes
 from entloom.plans import entities, entities_sql

@@ -9,8 +9,8 @@ import pytest
 
 from entloom.operators.history import RECORD_FIELDS, listable
 from entloom.plans import history, history_sql
-from entloom.sources import history_files
 from entloom.sources.tables import read_table
+from entloom.stores import history_files
 from entloom.stores.history import HistoryStore
 from entloom.stores.table_store import TableStore
 from entloom.stores.telemetry import TelemetryStore

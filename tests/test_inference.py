@@ -10,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from entloom import recognizers
+from entloom.frames import literal_table
 from entloom.functions.patterns import PAYMENT_RULES
-from entloom.operators.frames import literal_table
 from entloom.operators.inference import LoadedModels, Patterns, WordLists
 from entloom.operators.routing import RegistryLog
 from entloom.plans import prediction, prediction_sql

@@ -7,8 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from entloom.frames import literal_table
 from entloom.operators import learning, tagger
-from entloom.operators.frames import literal_table
 from entloom.operators.neighbours import nearest_neighbours
 from entloom.plans import analysis, analysis_sql, entities
 from entloom.stores.table_store import TableStore

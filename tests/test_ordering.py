@@ -8,7 +8,7 @@ from itertools import groupby, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from entloom.operators.frames import literal_table, lookup
+from entloom.frames import literal_table, lookup
 from entloom.operators.intervals import join_periods
 from entloom.operators.ordering import MAX_GROUP_ROWS, number_rows, running, state_periods, top_k, top_k_per_group
 from tests.support import final_plan, rows_of, settings
