@@ -22,7 +22,7 @@ from entloom.plans import (
     prediction,
     streams,
 )
-from entloom.runtime import build_session
+from entloom.runtime import build_session, temporary_steps
 from entloom.sources.live_http import live_api
 
 _JOB_MODULES = (ingestion, normalization, checks, analysis, models, prediction, history, entities, monitoring, streams)
@@ -72,11 +72,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     if options.get("api"):
         options["api"] = live_api(spark, *options["api"])
-    try:
-        result = job(spark, **options)
-    except QualityGateError as error:
-        parser.exit(1, f"{error}\n")
-    if result_folder:
-        result.write.parquet(result_folder)
-    else:
-        result.show(truncate=60)
+    with temporary_steps(spark):
+        try:
+            result = job(spark, **options)
+        except QualityGateError as error:
+            parser.exit(1, f"{error}\n")
+        if result_folder:
+            result.write.parquet(result_folder)
+        else:
+            result.show(truncate=60)

@@ -77,3 +77,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(location.getParent())
     if not system.rename(_locate(spark, source)[1], location) and not system.exists(location):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has named and written itself. Never for a path from outside."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

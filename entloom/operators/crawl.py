@@ -26,8 +26,6 @@ from entloom.sources.transport import (
 
 logger = logging.getLogger(__name__)
 
-_FAILURES_TO_LOG = 10
-
 
 def read_pages(api: Api, policy: FetchPolicy = PAGE_POLICY) -> DataFrame:
     """Walk the listings once: ``listing``, ``page_number``, ``page_url``, ``error`` and each page's ``urls``."""
@@ -39,11 +37,10 @@ def read_pages(api: Api, policy: FetchPolicy = PAGE_POLICY) -> DataFrame:
         "error",
         F.coalesce(F.array_compact(entries), F.array()).alias("urls"),
     )
-    pages, failures = materialize_measured(walked, F.count("error"))
+    failed_page = F.when(F.col("error").isNotNull(), F.concat_ws(": ", "page_url", "error"))
+    pages, failures, example = materialize_measured(walked, F.count("error"), F.min(failed_page))
     if failures:
-        examples = failed_listings(pages).orderBy("listing").take(_FAILURES_TO_LOG)
-        details = "; ".join(f"{row.listing} ({row.error} on page {row.page_number})" for row in examples)
-        logger.warning("%d listings failed and yield no URLs, among them: %s", failures, details)
+        logger.warning("%d listings failed and yield no URLs, one of them at %s", failures, example)
     return pages
 
 

@@ -23,7 +23,8 @@ from entloom.runtime import materialize_measured, ship_library
 # The sample that places the cuts has at most about _SAMPLES_PER_CELL * 2 ** _MAX_DEPTH rows.
 _SAMPLES_PER_CELL = 64
 _MAX_DEPTH = 15
-_LEAF_POINTS = 128
+_CELLS_PER_CORE = 8
+_LEAF_POINTS = 256
 _QUERIES_AT_ONCE = 4096
 
 
@@ -77,7 +78,8 @@ def nearest_neighbours(vectors: DataFrame, key: str, k: int = 5, cell_points: in
     copies = top_k_per_group(keyed, ["vector"], ["id"], wanted)
     points, count = materialize_measured(copies, F.count("*"))
 
-    cell_count = max(count / cell_points, min(spark.sparkContext.defaultParallelism, count / _QUERIES_AT_ONCE))
+    enough_to_share = min(_CELLS_PER_CORE * spark.sparkContext.defaultParallelism, count / _QUERIES_AT_ONCE)
+    cell_count = max(count / cell_points, enough_to_share)
     cells = spark.sparkContext.broadcast(_fit_to_sample(points, count, min(_depth_for(cell_count), _MAX_DEPTH)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +141,10 @@ def _leaves(points: np.ndarray) -> tuple[_Cells, dict[int, np.ndarray]]:
 
 
 def _squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return ((queries[:, None, :] - points[None, :, :]) ** 2).sum(axis=2)
+    squared = np.zeros((len(queries), len(points)))
+    for axis in range(queries.shape[1]):
+        squared += np.square(queries[:, axis, None] - points[:, axis])
+    return squared
 
 
 def _bounds(queries: np.ndarray, points: np.ndarray, wanted: int) -> np.ndarray:

@@ -61,10 +61,8 @@ def party_ranks(
     """
     members = _party_mentions(records)
     weights = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("weight"))
-    nodes, (node_count, lone_count) = materialize_measured(
-        weights.withColumn("node", F.monotonically_increasing_id()),
-        F.array(F.count("*"), F.count_if(F.col("weight") == 0)),
-    )
+    numbered = weights.withColumn("node", F.monotonically_increasing_id())
+    nodes, node_count, lone_count = materialize_measured(numbered, F.count("*"), F.count_if(F.col("weight") == 0))
     mentions = materialize(members.where(F.col("size") > 1).join(nodes, "item").select("basket", "node", "weight"))
     broadcast = node_count - lone_count <= max_broadcast_nodes
 

@@ -66,9 +66,13 @@ def history_append(
     """Move the listable records into a history store under new ids, in two appends split at ``second_from``.
 
     Each append opens the store anew, so the second continues the ids from nothing but what the first saved.
+    Records that an earlier run has moved are skipped.
     """
     root = output_folder(spark, output_dir, "history")
     records = history.listable(_records(spark, data_dir)).withColumn("earlier_id", F.col("prediction_id"))
+    moved = HistoryStore(spark, root).read()
+    if "earlier_id" in moved.columns:
+        records = records.join(moved, "earlier_id", "left_anti")
     is_first = F.col("ts") < datetime.fromisoformat(second_from)
     for part in (is_first, ~is_first):
         HistoryStore(spark, root).append(records.where(part), history.time_order())

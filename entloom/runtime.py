@@ -7,8 +7,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
@@ -34,6 +36,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_temporary_tables: ContextVar[list[str]] = ContextVar("temporary_tables")
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
@@ -98,14 +101,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet(folder)
+    _temporary_tables.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, and evaluate one aggregate over the rows in the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("value")))
-    return table, observation.get["value"]
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """The result of :func:`materialize`, followed by the value of each aggregate, taken in the same pass."""
+    observation, names = Observation(), [f"measure_{number}" for number in range(len(measures))]
+    named = [measure.alias(name) for measure, name in zip(measures, names, strict=True)]
+    table = materialize(rows.observe(observation, *named))
+    return table, *[observation.get[name] for name in names]
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes within this block, once the block ends.
+
+    Results that still read from them must be saved or consumed inside it.
+    """
+    written: list[str] = []
+    outer = _temporary_tables.set(written)
+    try:
+        yield
+    finally:
+        _temporary_tables.reset(outer)
+        for folder in written:
+            files.remove_own_folder(spark, folder)
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Any], Any], items: Sequence) -> list:

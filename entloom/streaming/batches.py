@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from entloom import files
+from entloom.runtime import temporary_steps
 from entloom.sources.tables import SCHEMAS
 from entloom.stores.table_store import Append, TableStore
 
@@ -23,7 +24,12 @@ def for_each_batch(stream: DataFrame, root: str, apply: Callable[[DataFrame, int
 
     The stream's progress is kept under ``root`` with the tables, so the two cannot get separated.
     """
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", files.join(root, "_stream"))
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_steps(batch.sparkSession):
+            apply(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(apply_and_tidy).option("checkpointLocation", files.join(root, "_stream"))
 
 
 def commit_each_batch(

@@ -34,6 +34,11 @@ def test_appends_continue_the_ids_and_leave_earlier_files_alone(spark, tmp_path)
     assert {path: path.stat().st_mtime_ns for path in earlier} == earlier
 
 
+def test_moving_the_same_records_again_adds_none(spark, odd_data, tmp_path):
+    first = rows_of(history.history_append(spark, odd_data, tmp_path))
+    assert rows_of(history.history_append(spark, odd_data, tmp_path)) == first
+
+
 def test_concurrent_writers_get_distinct_consecutive_ids(spark, tmp_path):
     with ThreadPoolExecutor(4) as writers:
         list(writers.map(lambda writer: append(spark, tmp_path, *[f"{writer}-{n}" for n in range(25)]), range(4)))

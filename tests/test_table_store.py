@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,18 @@ def test_lineage_is_cut_in_the_configured_folder(spark):
     assert paths and all(spark.conf.get(runtime.CHECKPOINT_DIR) in path for path in paths)
 
 
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
+    def is_stored(frame) -> bool:
+        return all(Path(urlparse(path).path).exists() for path in frame.inputFiles())
+
+    before = runtime.materialize(spark.range(3))
+    with runtime.temporary_steps(spark):
+        within = runtime.materialize(before)
+        saved = save_tables(runtime.scratch_folder(spark, "result"), a=within).read("a")
+    after = runtime.materialize(before)
+    assert [is_stored(frame) for frame in (before, within, saved, after)] == [True, False, True, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host:443"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
