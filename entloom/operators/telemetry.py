@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entloom.frames import lookup
-from entloom.functions.instants import SECOND, period_index
+from entloom.functions.instants import SECOND, period_index, utc_hour
 from entloom.functions.spans import joined_labels
 from entloom.functions.text import derived_id
 
@@ -71,7 +71,22 @@ def match_runs(keys: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def not_logged(expected: DataFrame, logged: DataFrame) -> DataFrame:
-    """Those of the :func:`prediction_runs` for whose record no matching run was ``logged``.
+    """Those of the :func:`prediction_runs` for whose record no matching run was ``logged``."""
+    return _with_is_lost(expected, logged).where("is_lost").select(*expected.columns)
+
+
+def hourly_loss(records: DataFrame, logged: DataFrame) -> DataFrame:
+    """For each UTC hour with records: how many of them, and what share, have no matching run."""
+    lost = F.count_if("is_lost")
+    return (
+        _with_is_lost(record_keys(records), logged)
+        .groupBy(utc_hour("ts").alias("hour_start"))
+        .agg(F.count("*").alias("predictions"), lost.alias("lost"), (lost / F.count("*")).alias("lost_share"))
+    )
+
+
+def _with_is_lost(expected: DataFrame, logged: DataFrame) -> DataFrame:
+    """Mark the rows that no run matches.
 
     If any run of a record's own slot matches, the earliest does; if any of the slot before, the latest
     does. So the runs shrink to two times per slot, and even a burst of like requests makes no pairs.
@@ -86,4 +101,4 @@ def not_logged(expected: DataFrame, logged: DataFrame) -> DataFrame:
         )
     )
     matched = (_is_within_lag("first_here") | _is_within_lag("last_before")).eqNullSafe(True)
-    return lookup(expected.withColumn("slot", _slot()), nearest, _MATCH_KEYS).where(~matched).select(*expected.columns)
+    return lookup(expected.withColumn("slot", _slot()), nearest, _MATCH_KEYS).withColumn("is_lost", ~matched)

@@ -18,19 +18,15 @@ WITH members AS (
     SELECT * FROM (SELECT DISTINCT creature_id, type_name FROM creature_type WHERE type_name IS NOT NULL)
     LEFT SEMI JOIN (SELECT DISTINCT creature_id FROM creature) USING (creature_id)
 ),
-strengths AS (
-    SELECT type_name, count(*) AS creatures, avg(strength) AS mean_strength, max(strength) AS max_strength
-    FROM members
-    LEFT JOIN (SELECT creature_id, sum(base_stat) AS strength FROM creature_stats GROUP BY 1) USING (creature_id)
-    GROUP BY type_name
-),
-held AS (
-    SELECT type_name, count(DISTINCT ability_name) AS abilities
-    FROM members JOIN (SELECT DISTINCT creature_id, ability_name FROM creature_ability) USING (creature_id)
-    GROUP BY type_name
+facts AS (
+    SELECT creature_id, sum(base_stat) AS strength, NULL AS ability_name FROM creature_stats GROUP BY creature_id
+    UNION ALL
+    SELECT DISTINCT creature_id, NULL, ability_name FROM creature_ability
 )
-SELECT type_name, creatures, mean_strength, max_strength, coalesce(abilities, 0) AS abilities
-FROM strengths LEFT JOIN held USING (type_name)
+SELECT type_name, count(DISTINCT creature_id) AS creatures, avg(strength) AS mean_strength,
+    max(strength) AS max_strength, count(DISTINCT ability_name) AS abilities
+FROM members LEFT JOIN facts USING (creature_id)
+GROUP BY type_name
 """
 
 

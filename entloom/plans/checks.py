@@ -28,9 +28,13 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_table({name: quality.orphans(child, catalog.creatures, KEY) for name, child in children.items()})
 
 
-def check_group_size(spark: SparkSession, data_dir: str, expected: int = quality.STATS_PER_CREATURE) -> DataFrame:
-    """Return the ids that have stat rows, but not exactly six."""
-    return quality.wrong_group_sizes(Catalog.read(spark, data_dir).stats, KEY, expected).toDF(KEY, "n_stats")
+def check_group_size(
+    spark: SparkSession, data_dir: str, expected: int = quality.STATS_PER_CREATURE, include_empty: bool = False
+) -> DataFrame:
+    """Return the ids that have stat rows, but not exactly six; with ``include_empty``, also creatures with none."""
+    catalog = Catalog.read(spark, data_dir)
+    parent = catalog.creatures if include_empty else None
+    return quality.wrong_group_sizes(catalog.stats, KEY, expected, parent).toDF(KEY, "n_stats")
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:

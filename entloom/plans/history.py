@@ -147,3 +147,9 @@ def telemetry_backfill(spark: SparkSession, data_dir: str, output_dir: str | Non
     store = TelemetryStore(spark, output_folder(spark, output_dir, "telemetry"))
     rebuilt = store.backfill(_records(spark, data_dir), read_table(spark, data_dir, "prediction_runs"))
     return rebuilt.select("prediction_id", "run_name", "model_name", "entity_labels", "num_entities", "input_length")
+
+
+def telemetry_loss_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count by hour the listable predictions whose telemetry was lost, to tell outages from stray losses."""
+    runs = read_table(spark, data_dir, "prediction_runs")
+    return telemetry.hourly_loss(history.listable(_records(spark, data_dir)), runs)

@@ -67,3 +67,9 @@ FROM listable"""
 LOST_RUNS = f"""
 WITH {LISTABLE}
 SELECT prediction_id, {_RUN_FIELDS} FROM listable h ANTI JOIN prediction_runs r ON {RUN_MATCHES_RECORD}"""
+
+HOURLY_LOSS = f"""
+WITH {LISTABLE}
+SELECT date_trunc('hour', {utc("ts")}) AS hour_start, count(*) AS predictions, count(run_name) AS lost,
+    lost / predictions AS lost_share
+FROM listable LEFT JOIN ({LOST_RUNS}) USING (prediction_id) GROUP BY 1"""

@@ -109,6 +109,7 @@ STATEMENTS = {
     history.span_audit: history_sql.SPAN_PROBLEMS,
     history.prediction_telemetry: history_sql.DERIVED_RUNS,
     history.telemetry_backfill: history_sql.LOST_RUNS,
+    history.telemetry_loss_hourly: history_sql.HOURLY_LOSS,
     entities.payment_fields: entities_sql.PAYMENT_FIELDS,
     entities.label_distribution: entities_sql.LABEL_SHARES,
     entities.top_entities: entities_sql.MOST_MENTIONED,

@@ -68,6 +68,14 @@ def test_rows_are_numbered_consecutively_across_tasks(spark, as_if_large):
     assert in_stored_order == [(2**40 + 1 + n, 599 - n) for n in range(600)]
 
 
+def test_numbers_and_running_values_survive_the_loss_of_all_shuffle_output(spark, as_if_large):
+    numbered = number_rows(spark.range(0, 30_000, 1, 6).withColumn("key", F.lit("hot")), ["id"], "position").rows
+    scanned = running(numbered, ["key"], ["id"], sums={"place": F.lit(1)})
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert scanned.where("position = id + 1 AND place = position").count() == 30_000
+
+
 def test_periods_of_any_length_hold_exactly_their_instants(spark):
     rng = random.Random(9)
     cuts = sorted(rng.choice([-1, 1]) * rng.randrange(2 ** rng.randrange(63)) for _ in range(300))
