@@ -111,7 +111,8 @@ def live_api(spark: SparkSession, *endpoints: str, page_size: int = 100, transpo
 def _attempt(session, url: str, number: int, policy: FetchPolicy) -> _Outcome:
     try:
         response = session.get(url, timeout=policy.timeout_seconds)
-    except (OSError, ValueError):
+    except Exception:
+        # Every HTTP client has errors of its own, and none of them may stop the crawl.
         return _Outcome(url, number, None, None, NO_RESPONSE)
     if not policy.accepts(response.status_code):
         return _Outcome(url, number, response.status_code, None, HTTP_STATUS)

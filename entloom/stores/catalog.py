@@ -12,7 +12,7 @@ from entloom.operators.documents import CONTENT, parse_documents, parse_strictly
 from entloom.runtime import materialize, materialize_measured
 from entloom.sources import database
 from entloom.sources.tables import SCHEMAS
-from entloom.stores.table_store import Append, Replace, TableStore
+from entloom.stores.table_store import Append, Change, Drop, Replace, TableStore
 
 _CHECK_REPORT, _QUARANTINE, _PENDING = "check_report", "quarantine", "pending_documents"
 
@@ -44,10 +44,10 @@ class CatalogStore:
         if "creature" not in self.store:
             self.overwrite(catalog)
 
-    def overwrite(self, catalog: Catalog, *also: Append) -> None:
+    def overwrite(self, catalog: Catalog, *also: Change) -> None:
         """Replace the data and schema of all four tables, unchecked."""
         changes = [Replace(name, rows) for name, rows in catalog.tables().items()]
-        self.store.commit(*changes, *also, drop=[_PENDING])
+        self.store.commit(*changes, *also, Drop(_PENDING))
 
     def publish(self, catalog: Catalog) -> None:
         """Run all checks and save their report, then overwrite the tables or raise ``QualityGateError``."""
@@ -103,13 +103,13 @@ class CatalogStore:
             return Catalog.load(self.store.read)
         return Catalog.load(lambda name: literal_table(self.spark, [], SCHEMAS[name]))
 
-    def _rewrite_with(self, documents: DataFrame, *also: Append) -> None:
+    def _rewrite_with(self, documents: DataFrame, *also: Change) -> None:
         saved = revisions.with_provenance(self._saved())
         winners, count = materialize_measured(revisions.winning_documents(saved.creatures, documents), F.count("*"))
         if count:
             self.overwrite(revisions.upsert(saved, winners), *also)
         else:
-            self.store.commit(*also, drop=[_PENDING])
+            self.store.commit(*also, Drop(_PENDING))
 
 
 def _only_rejected_payloads(documents: DataFrame) -> DataFrame:

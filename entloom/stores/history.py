@@ -13,7 +13,7 @@ from entloom.functions.instants import utc_day
 from entloom.operators import history
 from entloom.operators.ordering import number_rows
 from entloom.sources.tables import SCHEMAS
-from entloom.stores.table_store import NULL_PARTITION, Append, CommitConflict, Replace, TableStore
+from entloom.stores.table_store import NULL_PARTITION, Append, Change, CommitConflict, Replace, TableStore
 
 _RECORDS = "records"
 
@@ -68,7 +68,7 @@ class HistoryStore:
         rows: DataFrame,
         order: Sequence[Column | str],
         complete: Callable[[DataFrame], DataFrame] = lambda records: records,
-        also: Sequence[Append] = (),
+        also: Sequence[Change] = (),
     ) -> None:
         """One commit: number ``rows``, ``complete`` them to records as they are written, and ``also`` save more.
 

@@ -67,6 +67,16 @@ class Replace(Append):
         return self.partitions is not None and partition not in self.partitions
 
 
+@dataclass(frozen=True)
+class Drop:
+    """Take a table out of the store, if it is there."""
+
+    table: str
+
+
+Change = Append | Replace | Drop
+
+
 class _Folder(NamedTuple):
     path: str
     partition: str | None
@@ -129,17 +139,18 @@ class TableStore:
         """The bytes that a table takes on storage."""
         return sum(folder.size for folder in self._folders(table))
 
-    def commit(self, *changes: Append, drop: Collection[str] = (), **state: Any) -> None:
-        """Write the changes side by side; then apply them, ``drop`` some tables and update ``state``, all at once."""
-        written = side_by_side(self.spark, self._write, changes)
-        tables = {name: table for name, table in self._tables.items() if name not in drop}
-        for change, (folders, _) in zip(changes, written, strict=True):
+    def commit(self, *changes: Change, **state: Any) -> None:
+        """Write the changes, at most one per table, side by side; then apply them and update ``state`` at once."""
+        writes = [change for change in changes if not isinstance(change, Drop)]
+        written = side_by_side(self.spark, self._write, writes)
+        tables = {name: table for name, table in self._tables.items() if Drop(name) not in changes}
+        for change, (folders, _) in zip(writes, written, strict=True):
             kept = [folder for folder in self._folders(change.table) if change.keeps(folder.partition)]
             earlier = self._schema(change.table) if kept else StructType()
             added = [field for field in change.rows.schema.toNullable() if field.name not in earlier.names]
             tables[change.table] = _Table(StructType([*earlier, *added]).jsonValue(), kept + folders)
         self._publish(tables, {**self.state, **state})
-        for change, (_, row_count) in zip(changes, written, strict=True):
+        for change, (_, row_count) in zip(writes, written, strict=True):
             logger.info("Saved %d rows to %s in %s", row_count, change.table, self.root)
 
     def compact(self, max_small_folders: int = 32) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from entloom import files
 from entloom.runtime import temporary_steps
 from entloom.sources.tables import SCHEMAS
-from entloom.stores.table_store import Append, TableStore
+from entloom.stores.table_store import Change, TableStore
 
 
 def arriving(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def for_each_batch(stream: DataFrame, root: str, apply: Callable[[DataFrame, int
 
 
 def commit_each_batch(
-    stream: DataFrame, root: str, changes: Callable[[TableStore, DataFrame], list[Append]]
+    stream: DataFrame, root: str, changes: Callable[[TableStore, DataFrame], list[Change]]
 ) -> DataStreamWriter:
     """A writer that commits the ``changes`` for each batch to the store at ``root`` exactly once.
 

@@ -17,7 +17,7 @@ from entloom.functions.instants import utc_day, utc_hour, utc_month
 from entloom.functions.text import stripped_or_null
 from entloom.operators import entities, monitoring, telemetry
 from entloom.runtime import materialize
-from entloom.stores.table_store import Append, Replace, TableStore, partitions_of
+from entloom.stores.table_store import Append, Change, Drop, Replace, TableStore, partitions_of
 from entloom.streaming.batches import commit_each_batch
 
 HOURLY_REQUESTS = "hourly_requests"
@@ -31,7 +31,7 @@ _ENTITIES, _PENDING_ENTITIES = "entities", "pending_entities"
 def count_requests(requests: DataFrame, root: str) -> DataStreamWriter:
     """Keep the requests and blank requests per model and UTC hour in ``HOURLY_REQUESTS``, redeliveries aside."""
 
-    def changes(store: TableStore, batch: DataFrame) -> list[Append]:
+    def changes(store: TableStore, batch: DataFrame) -> list[Change]:
         days = partitions_of(batch, utc_day("ts"))
         months = {date.fromisoformat(day).replace(day=1).isoformat() for day in days}
         new, earlier = batch.distinct(), []
@@ -62,7 +62,7 @@ def watch_latency(runs: DataFrame, root: str, max_lateness: str | None = None, *
     such as ``"7 days"``, to let Spark forget older windows at the price of dropping later runs.
     """
 
-    def changes(store: TableStore, updated: DataFrame) -> list[Append]:
+    def changes(store: TableStore, updated: DataFrame) -> list[Change]:
         windows, month = materialize(updated), utc_month("window_start")
         months = partitions_of(windows, month)
         if LATENCY_WINDOWS in store:
@@ -81,7 +81,7 @@ def trace_predictions(records: DataFrame, runs: DataFrame, root: str) -> DataStr
         keys = of_records.dropna(subset="prediction_id").select("prediction_id", "ts", "model_name", "input_length")
         return telemetry.match_runs(keys, of_runs.dropna(subset="run_id").drop("prediction_id"))
 
-    def changes(store: TableStore, new: DataFrame) -> list[Append]:
+    def changes(store: TableStore, new: DataFrame) -> list[Change]:
         matches = pairs(new, new)
         if _SEEN_EVENTS in store:
             lags = [-telemetry.MAX_LAG_MICROS, telemetry.MAX_LAG_MICROS]
@@ -103,18 +103,20 @@ def index_entities(records: DataFrame, root: str, rewrite_at: float = 0.1) -> Da
     proportion to the batch.
     """
 
-    def changes(store: TableStore, batch: DataFrame) -> list[Append]:
+    def changes(store: TableStore, batch: DataFrame) -> list[Change]:
         counts = materialize(entities.entity_counts(batch))
         if stored_size(counts) + store.size(_PENDING_ENTITIES) < rewrite_at * store.size(_ENTITIES):
             return [Append(_PENDING_ENTITIES, counts)]
         merged = entities.merge_entity_counts(union_all([counts, *_index_parts(store)]))
-        return [Replace(_ENTITIES, merged), Replace(_PENDING_ENTITIES, counts.limit(0))]
+        return [Replace(_ENTITIES, merged), Drop(_PENDING_ENTITIES)]
 
     return commit_each_batch(records.dropna(subset="ts"), root, changes)
 
 
 def entity_index(store: TableStore) -> DataFrame:
     """The index that :func:`index_entities` keeps in ``store``, pending batches included."""
+    if _PENDING_ENTITIES not in store:
+        return store.read(_ENTITIES)
     return entities.merge_entity_counts(union_all(_index_parts(store)))
 
 

@@ -13,7 +13,7 @@ from entloom.operators.inference import Extractor
 from entloom.operators.routing import RegistryLog
 from entloom.runtime import ship_library
 from entloom.stores.predictions import PredictionStore
-from entloom.stores.table_store import Append, Replace, TableStore
+from entloom.stores.table_store import Change, Replace, TableStore
 from entloom.streaming.batches import commit_each_batch, for_each_batch
 
 MODEL_STATES = "model_states"
@@ -41,7 +41,7 @@ def track_models(calls: DataFrame, root: str, models: DataFrame, versions: DataF
     The stream's state is one row of totals per supported model, and no total depends on arrival order.
     """
 
-    def changes(_: TableStore, totals: DataFrame) -> list[Append]:
+    def changes(_: TableStore, totals: DataFrame) -> list[Change]:
         known = totals.join(registry.initial_states(models), "model", "left")
         states = registry.with_final_state(known).join(registry.version_summary(versions), "model", "left")
         current = states.select(

@@ -78,6 +78,16 @@ def test_latency_windows(spark, odd_data, run_roughly):
     assert_matches_sql(TableStore(spark, root).read(monitors.LATENCY_WINDOWS), streams_sql.LATENCY_WINDOWS, odd_data)
 
 
+def test_a_lateness_limit_drops_only_runs_beyond_it(spark, tmp_path):
+    for number, times in enumerate([[at(0)], [at(1)], [at(hours=-5), at(days=-9)]]):
+        runs = [(f"{number}-{ts}", ts, "predict-base", "base", "1", "none", 0, 5.0, 9) for ts in times]
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", "prediction_runs", runs)
+        stream = arriving(spark, str(tmp_path / "inbox"), "prediction_runs")
+        drain(monitors.watch_latency(stream, str(tmp_path / "out"), "1 day", slide="60 minutes"))
+    windows = TableStore(spark, tmp_path / "out").read(monitors.LATENCY_WINDOWS)
+    assert rows_of(windows, "window_start", "runs") == [(at(hours=-5), 1), (at(0), 2)]
+
+
 def test_traces(spark, odd_data, run_roughly):
     root = run_roughly(monitors.trace_predictions, "prediction_history", "prediction_runs")
     assert_matches_sql(TableStore(spark, root).read(monitors.TRACES), streams_sql.TRACES, odd_data)
