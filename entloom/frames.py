@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_ROW_GROUP_BYTES = 128 << 20
+# A quarter of a Parquet row group, which is the smallest piece that a task can read.
+_MIN_BYTES_PER_CORE = 32 << 20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,10 +35,10 @@ def stored_size(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Rows read from files, made ready for heavy per-row work so that every core gets a share.
 
-    Only an input too small to hold a row group per core is shuffled; a large one is read as it lies.
+    Only an input so small that most cores would idle is shuffled; a larger one is read as it lies.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if stored_size(rows) < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(cores) if stored_size(rows) < cores * _MIN_BYTES_PER_CORE else rows
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

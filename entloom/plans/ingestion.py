@@ -16,7 +16,7 @@ from entloom.runtime import materialize, output_folder
 from entloom.sources.database import default_name
 from entloom.sources.recorded import RecordedTransport
 from entloom.sources.tables import read_table
-from entloom.sources.transport import DOCUMENT_POLICY, Api
+from entloom.sources.transport import DOCUMENT_POLICY, Api, Transport
 from entloom.stores.catalog import CatalogStore
 from entloom.stores.landing import Landing
 from entloom.stores.table_store import save_tables
@@ -45,16 +45,17 @@ def paged_scan(
     return crawl.listed_urls(pages, limit)
 
 
-def url_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_fetch(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
     """Fetch every recorded URL once, keeping the JSON payload of a 200 and the error of anything else."""
     recording = _recording(spark, data_dir)
-    return recording.fetch(recording.urls(), DOCUMENT_POLICY).select("url", F.col("body").alias("payload"), "error")
+    fetched = (transport or recording).fetch(recording.urls(), DOCUMENT_POLICY)
+    return fetched.select("url", F.col("body").alias("payload"), "error")
 
 
-def url_fetch_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_fetch_retry(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
     """Fetch every recorded URL with up to three attempts and doubling waits, keeping each outcome."""
     recording = _recording(spark, data_dir)
-    return crawl.fetch_with_retries(recording, recording.urls())
+    return crawl.fetch_with_retries(transport or recording, recording.urls())
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:

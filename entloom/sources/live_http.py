@@ -22,6 +22,7 @@ from entloom.runtime import ship_library
 from entloom.sources.transport import FETCHED, HTTP_STATUS, INVALID_JSON, NO_RESPONSE, WALKED, Api, FetchPolicy
 
 _RESPONSES_IN_MEMORY = 500
+_URLS_PER_WAVE = 10_000
 
 
 class _Outcome(NamedTuple):
@@ -105,7 +106,7 @@ class HttpTransport:
 def live_api(spark: SparkSession, *endpoints: str, page_size: int = 100, transport: HttpTransport | None = None) -> Api:
     """The API whose listings start at these list endpoints, given without a query."""
     first_pages = [[f"{endpoint}?limit={page_size}&offset=0"] for endpoint in sorted(set(endpoints))]
-    return Api(transport or HttpTransport(), literal_table(spark, first_pages, "listing string"))
+    return Api(transport or HttpTransport(), literal_table(spark, first_pages, "listing string"), _URLS_PER_WAVE)
 
 
 def _attempt(session, url: str, number: int, policy: FetchPolicy) -> _Outcome:

@@ -42,7 +42,8 @@ class RecordedTransport:
         """All cursors of a recording are known at once, so it is not read again for every page."""
         # Only a body that spells the key, plainly or with escapes, can hold a cursor; the rest need no parse.
         body = F.col("body")
-        may_link = self.responses.where(body.contains('"next"') | body.rlike(r"\\u00(?:6[eE5]|7[48])"))
+        escapes_a_letter = body.contains(r"\u006") | body.contains(r"\u007")
+        may_link = self.responses.where(body.contains('"next"') | escapes_a_letter)
         pages = self._last_answers(may_link.select("url"), policy)
         cursors = with_computed(pages, "next", parse_page(F.col("last.body"))["next"])
         links = cursors.where(F.col("next") != "").select(F.col("url").alias("node"), "next")

@@ -68,10 +68,15 @@ class Transport(Protocol):
 
 
 class Api(NamedTuple):
-    """A paginated API: how to reach it, and the first page of each ``listing``."""
+    """A paginated API: how to reach it, and the first page of each ``listing``.
+
+    Where fetching is slow, ``urls_per_wave`` has a crawl save its progress after about that many documents.
+    A recording needs no waves: each would read all of it again.
+    """
 
     transport: Transport
     listings: DataFrame
+    urls_per_wave: int | None = None
 
 
 def response_error(policy: FetchPolicy) -> Column:

@@ -14,6 +14,7 @@ from entloom.stores.table_store import Append, Replace, TableStore
 
 _FETCHES, _FAILED_LISTINGS = "fetches", "failed_listings"
 _LANDED, _FAILED = "landed", "failed"
+# Each wave reads the list of pending URLs, so a very long crawl gets larger waves rather than more.
 _MAX_WAVES = 32
 
 
@@ -23,9 +24,7 @@ class Landing:
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
 
-    def crawl(
-        self, api: Api, limit: int | None = None, policy: FetchPolicy = DOCUMENT_POLICY, urls_per_wave: int = 1_000_000
-    ) -> None:
+    def crawl(self, api: Api, limit: int | None = None, policy: FetchPolicy = DOCUMENT_POLICY) -> None:
         """Read the listings and fetch every listed URL that has not landed yet.
 
         A long crawl is saved in waves, so a stop loses one wave at most. Running again tries the
@@ -37,7 +36,7 @@ class Landing:
             wanted = wanted.join(self.documents(), "url", "left_anti")
         pending, count = materialize_measured(wanted, F.count("*"))
 
-        waves = min(max(math.ceil(count / urls_per_wave), 1), _MAX_WAVES)
+        waves = min(math.ceil(count / api.urls_per_wave), _MAX_WAVES) if count and api.urls_per_wave else 1
         outcome = F.when(F.col("error").isNull(), _LANDED).otherwise(_FAILED)
         for wave in range(waves):
             urls = pending.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave)
