@@ -142,7 +142,11 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was actually run."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(frame)

@@ -1,5 +1,6 @@
 """Every job whose result is fixed exactly gives the same rows as its plain SQL statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -26,7 +27,7 @@ from entloom.plans import (
     streams,
     streams_sql,
 )
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, settings
 
 STATEMENTS = {
     ingestion.paged_scan: ingestion_sql.LISTED_URLS,
@@ -137,7 +138,9 @@ def comparisons(request, spark, sample_data, odd_data, empty_data):
     def compare(job, tables):
         session = spark.newSession()
         with settings(session, AS_IF_LARGE if tables == "odd" else {}):
-            assert_matches_sql(job(session, folders[tables]), STATEMENTS[job], folders[tables])
+            result = job(session, folders[tables])
+            assert_matches_sql(result, STATEMENTS[job], folders[tables])
+            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
