@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entloom.frames import literal_table
-from entloom.llm import mixing, quality, secret_scan, sharding, urls
+from entloom.llm import decontamination, mixing, quality, repeats, secret_scan, sharding, toxicity, urls
+from entloom.llm.language import LanguageModel
+from entloom.llm.similarity import JaccardJoin, Similarity
 from entloom.llm.tables import read_documents, read_table
 from entloom.llm.texts import utf8
 
@@ -34,6 +36,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, by a model that has not seen the quarter marked as held out."""
+    documents, held_out = read_documents(spark, data_dir), _fold(4) == 2
+    model = LanguageModel.train(documents.where(~held_out))
+    identified = documents.select("doc_id", held_out.alias("held_out"), model.identify("text").alias("found"))
+    return identified.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold at least 80% of the five-word shingles of a benchmark item, with that item."""
+    return decontamination.find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it passes the base rules and those of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -41,11 +56,37 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("unusual", ",").alias("unusual"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending ``start:end`` offsets, learned without the held-out fifth's labels."""
+    documents, held_out = read_documents(spark, data_dir), _fold(5) == 0
+    tagger = toxicity.ToxicityTagger.train(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    tagged = documents.select("doc_id", held_out.alias("held_out"), tagger.tag("text").alias("found"))
+    predicted = (F.col("found.score") >= toxicity.THRESHOLD).cast("int")
+    spans = _listed(F.col("found.spans"), "start", "end")
+    return tagged.select("doc_id", "held_out", "found.score", predicted.alias("predicted"), spans.alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte passages that occur twice, and a digest of the rest."""
+    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the standing rule that fits it best, and whether it is allowed."""
     return urls.judge_urls(read_table(spark, data_dir, "pages"), literal_table(spark, URL_RULES, urls.RULES_SCHEMA))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if their four-word shingles are at least 85% similar."""
+    return JaccardJoin.of(read_documents(spark, data_dir), Similarity(shingle_words=4, percent=85)).components()
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -72,5 +113,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields])), ",")
