@@ -19,7 +19,10 @@ THRESHOLD = 0.5
 _STEM_BYTES = (4, 5, 6)
 _BATCH_BYTES = 1 << 15
 _CUE_PRECISION = 0.9
-_CUE_SURPRISE = 3.0
+_NEARBY_TOKENS = 256
+# Until the labels say otherwise, one token that is likelier toxic than not makes its document toxic.
+_PRIOR_POOLING = np.array([-5.0, 10.0, 3.0])
+_PRIOR_STRENGTH = 0.01
 
 
 @dataclass(frozen=True)
@@ -27,9 +30,11 @@ class ToxicityTagger:
     """Tags tokens, which are runs of ASCII letters, digits and any other script's characters, with A-Z in lower case.
 
     A token's features are its word, its first four, five and six bytes, and the words on either side.
+    ``pooling`` holds the weights that turn a document's marginals into its score.
     """
 
     crf: Crf
+    pooling: np.ndarray
 
     @classmethod
     def train_on_spans(
@@ -51,7 +56,7 @@ class ToxicityTagger:
         for row, own, first, last in zip(sample.rows, tags, tags.holding(starts), tags.holding(ends), strict=True):
             for span in row["spans"]:
                 own[np.searchsorted(last, span["start"], "right") : np.searchsorted(first, span["end"])] = True
-        return cls._fit(sample.texts, tags)
+        return cls._fit(sample.texts, tags, tags.reduce(np.logical_or))
 
     @classmethod
     def train(
@@ -69,21 +74,25 @@ class ToxicityTagger:
         marked = labels.select("doc_id", (F.col("toxic") != 0).alias("label"))
         candidates = without_text(documents, "doc_id").join(marked, "doc_id").drop("doc_id")
         sample = balanced_sample(documents, candidates, max_documents, max_bytes)
-        return cls._fit(sample.texts, _tag_cues(sample.texts, np.array([row["label"] for row in sample.rows], bool)))
+        is_toxic = np.array([row["label"] for row in sample.rows], bool)
+        return cls._fit(sample.texts, _tag_cues(sample.texts, is_toxic), is_toxic)
 
     @classmethod
-    def _fit(cls, texts: Ragged, tags: Ragged) -> ToxicityTagger:
+    def _fit(cls, texts: Ragged, tags: Ragged, is_toxic: np.ndarray) -> ToxicityTagger:
         batches = [
             (_features(block)[1], tags.values[tags.offsets[rows.start] : tags.offsets[rows.stop]])
             for rows, block in texts.blocks(_BATCH_BYTES)
         ]
-        return cls(Crf.fit([batch for batch in batches if len(batch[1])]))
+        crf = Crf.fit([batch for batch in batches if len(batch[1])])
+        evidence = [row for features, _ in batches for row in _evidence(crf.marginals(features))]
+        return cls(crf, _fit_pooling(np.reshape(evidence, (-1, len(_PRIOR_POOLING))), is_toxic))
 
     def tag(self, text: Column | str) -> Column:
         """A whole text's ``score`` and its offending ``spans`` (``start``, ``end``) in code points, end exclusive.
 
-        A span is a run of tokens whose marginal is at least 0.5. The score is the highest marginal, which,
-        unlike a sum, does not grow with the length of a clean text.
+        A span is a run of tokens whose marginal is at least 0.5. The score is a logistic function of the
+        highest marginal and of the marginals' sum over the densest 256 tokens. Neither grows with the length
+        of a clean text, and a toxic passage counts in full however long the rest is.
 
         A null text, or one without tokens, has score 0 and no spans. Being a column, the result is the
         same for repeated rows and touches no other column. The model sent to the tasks is 8 MB.
@@ -91,18 +100,42 @@ class ToxicityTagger:
         return per_text(text, self._tag, "score double, spans array<struct<start: bigint, end: bigint>>")
 
     def keep_clean(self, documents: DataFrame) -> DataFrame:
-        """The documents without an offending span, with all their columns. Nothing is shuffled."""
+        """The documents that score below 0.5, with all their columns. Nothing is shuffled."""
         return documents.where(self.tag("text")["score"] < THRESHOLD)
 
     def _tag(self, texts: Ragged) -> pa.StructArray:
         words, features = _features(texts)
-        # Rounding hides the last bits, which depend on a text's place in its block.
-        chances = features.holding(self.crf.marginals(features).values.round(10))
+        chances = self.crf.marginals(features)
         firsts, stops = runs(chances, chances.values >= THRESHOLD)
         places = np.array([words.starts[firsts.values], words.ends[stops - 1]])
         start, end = character_offsets(texts, firsts.owners, places)
         spans = arrow_lists(firsts.offsets, arrow_struct(start=start, end=end))
-        return arrow_struct(score=chances.reduce(np.maximum), spans=spans)
+        evidence = _evidence(chances)
+        return arrow_struct(score=_logistic((evidence * self.pooling).sum(axis=1)) * (evidence[:, 1] > 0), spans=spans)
+
+
+def _evidence(chances: Ragged) -> np.ndarray:
+    """Per text: 1, its highest marginal, and on a log scale what its densest stretch adds to that."""
+    # In whole billionths, the sums do not depend on a text's place in its block.
+    parts = chances.holding(np.rint(chances.values * 1e9).astype(np.int64))
+    totals = np.append(0, np.cumsum(parts.values))
+    stops = np.minimum(np.arange(len(parts.values)) + _NEARBY_TOKENS, parts.offsets[1:].repeat(parts.lengths))
+    highest, densest = parts.reduce(np.maximum), parts.holding(totals[stops] - totals[:-1]).reduce(np.maximum)
+    return np.column_stack([np.ones(len(parts)), highest / 1e9, np.log1p((densest - highest) / 1e9)])
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
+def _fit_pooling(evidence: np.ndarray, is_toxic: np.ndarray, steps: int = 2000) -> np.ndarray:
+    """Logistic regression pulled towards the prior. Steps use a bound on the curvature, so none overshoots."""
+    pooling = _PRIOR_POOLING.copy()
+    step = np.linalg.inv(evidence.T @ evidence / 4 + _PRIOR_STRENGTH * np.eye(len(pooling)))
+    for _ in range(steps):
+        errors = _logistic(evidence @ pooling) - is_toxic
+        pooling -= step @ (errors @ evidence + _PRIOR_STRENGTH * (pooling - _PRIOR_POOLING))
+    return pooling
 
 
 def _forms(texts: Ragged) -> tuple[Tokens, list[np.ndarray]]:
@@ -165,4 +198,4 @@ def _cues(hashes: np.ndarray, owners: np.ndarray, is_toxic: np.ndarray) -> np.nd
     log_ratio = (observed * np.log(np.maximum(rates / uses, 1e-12))).sum(axis=0)
     is_confined = rates[0] >= _CUE_PRECISION * rates.sum(axis=0)
     is_shared = users.reduce(np.minimum) < users.reduce(np.maximum)
-    return forms[is_confined & is_shared & (log_ratio >= np.log1p(len(forms)) + _CUE_SURPRISE)]
+    return forms[is_confined & is_shared & (log_ratio >= np.log1p(len(forms)))]
