@@ -7,6 +7,8 @@ marker only if the text is exactly one value.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
@@ -15,7 +17,8 @@ from entloom.functions.arrays import let
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_MARKER = "end_of_text_7f3a9c51"
+# Drawn anew in every process, so that no text can be written to contain it.
+_MARKER = f"end_{uuid.uuid4().hex[:16]}"
 _TYPE_BY_FIRST_CHARACTER = {"s": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 
 
@@ -30,10 +33,13 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(r"\A[ \t\r\n]*\{") & is_json(text)
 
 
+def _with_marked_strings(json_text: Column) -> Column:
+    """Read as text, "7" and 7 look alike; so every string and key gets an ``s``, which starts no other value."""
+    return F.regexp_replace(json_text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
+
+
 def field_types(json_object: Column) -> Column:
     """The top-level ``field`` names of a valid JSON object, each with the ``json_type`` of its last value."""
-    # Read as text, "7" and 7 look alike; so every string first gets a letter that starts no other value.
-    marked = F.regexp_replace(json_object, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
 
     def describe(entry: Column, place: Column) -> Column:
         value = entry["value"]
@@ -44,7 +50,7 @@ def field_types(json_object: Column) -> Column:
     def last_of_each(fields: Column) -> Column:
         return F.filter(fields, lambda entry, index: ~entry["field"].eqNullSafe(F.get(fields, index + 1)["field"]))
 
-    entries = F.map_entries(F.from_json(marked, "map<string, string>", STRICT))
+    entries = F.map_entries(F.from_json(_with_marked_strings(json_object), "map<string, string>", STRICT))
     return let(F.sort_array(F.transform(entries, describe)), last_of_each)
 
 
@@ -76,12 +82,21 @@ def _parse_damaged(text: Column, schema: StructType) -> Column:
     lists = {field.name: field.dataType.elementType for field in schema if isinstance(field.dataType, ArrayType)}
     loose = StructType([StructField(f.name, ArrayType(StringType())) if f.name in lists else f for f in schema])
 
-    def typed(document: Column, name: str) -> Column:
-        if name not in lists:
-            return document[name]
-        return F.transform(document[name], lambda element: F.from_json(element, lists[name], STRICT))
+    def typed(readings: Column, name: str) -> Column:
+        def if_object(element: Column, blanked: Column) -> Column:
+            json_object = F.when(blanked.startswith("{"), element).when(element.isNotNull(), "{}")
+            return F.from_json(json_object, lists[name], STRICT)
 
-    return let(
-        F.from_json(text, loose, STRICT),
-        lambda document: F.struct(*[typed(document, name).alias(name) for name in schema.names]),
+        value = readings["plain"][name]
+        return F.zip_with(value, readings["blanked"][name], if_object) if name in lists else value
+
+    readings = F.struct(
+        F.from_json(text, loose, STRICT).alias("plain"),
+        F.from_json(_with_blank_strings(text), loose, STRICT).alias("blanked"),
     )
+    return let(readings, lambda both: F.struct(*[typed(both, name).alias(name) for name in schema.names]))
+
+
+def _with_blank_strings(json_text: Column) -> Column:
+    """Every string but the keys made empty, so that none can pass for the object that it spells."""
+    return F.regexp_replace(json_text, r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")', "$1$2$3")

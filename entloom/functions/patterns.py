@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,16 +20,26 @@ PAYMENT_RULES = {
     "DATE": f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|(?=[A-Z])(?:{_MONTHS}) [0-9]{{1,2}}",
 }
 
+
+class Guarded(NamedTuple):
+    """A rule that is tried only where the lookbehind ``guard`` holds, and right after each of its own matches."""
+
+    pattern: str
+    guard: str
+
+
 CONTACT_RULES = {
-    # An address that fails at the start of a word fails all along it. Trying only there, and right
-    # after the previous match, finds the same addresses without rescanning a long word from each letter.
-    "EMAIL": r"(?:\G|(?<![A-Za-z0-9._]))[A-Za-z0-9._]++@[A-Za-z0-9]++(?:\.[A-Za-z0-9]++)++",
+    # An address that fails at the start of a word fails all along it, so it is tried once per word. Only a
+    # phone number can end inside a word without an address having been tried there.
+    "EMAIL": Guarded(r"[A-Za-z0-9._]++@[A-Za-z0-9]++(?:\.[A-Za-z0-9]++)++", "(?<![A-Za-z0-9._])|(?<=-[0-9]{4})"),
     "IP": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
     "PHONE": r"[0-9]{3}-[0-9]{4}",
 }
 
+Rules = Mapping[str, str | Guarded]
+
 
-def find_spans(text: Column, rules: Mapping[str, str]) -> Column:
+def find_spans(text: Column, rules: Rules) -> Column:
     """The spans that ``rules`` (label to Java regular expression) find, left to right, without overlap.
 
     Where several rules match at one position the first wins. A rule must not match the empty text,
@@ -37,16 +48,30 @@ def find_spans(text: Column, rules: Mapping[str, str]) -> Column:
     Offsets add up the lengths of the stretches from one match's end to the next, because ``regexp_instr``
     counts UTF-16 units and is off after an emoji.
     """
-    pattern = "|".join(f"(?:{rule})" for rule in rules.values())
+    plain = {label: rule if isinstance(rule, str) else rule.pattern for label, rule in rules.items()}
+    searched = [rule if isinstance(rule, str) else f"(?:{rule.guard})(?:{rule.pattern})++" for rule in rules.values()]
+    any_match, any_run = ("|".join(f"(?:{rule})" for rule in choices) for choices in (plain.values(), searched))
 
     def span(match: Column, end: Column) -> Column:
-        label = F.coalesce(*[F.when(match.rlike(rf"\A(?:{rule})\z"), name) for name, rule in rules.items()])
+        label = F.coalesce(*[F.when(match.rlike(rf"\A(?:{rule})\z"), name) for name, rule in plain.items()])
         start = end - F.length(match)
         return F.struct(label.alias("label"), match.alias("text"), start.alias("start_char"), end.alias("end_char"))
 
-    def spans(matches: Column) -> Column:
-        stretches = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{pattern})"), 0)
-        ends = prefix_sums(F.transform(stretches, lambda stretch: F.length(stretch)))
-        return F.when(F.array_size(matches) > 0, F.zip_with(matches, ends, span)).otherwise(F.array().cast(SPANS))
+    def spans_of_run(run: Column, end: Column) -> Column:
+        def placed(parts: Column) -> Column:
+            ends = F.transform(_ends(parts["matches"]), lambda within: parts["start"] + within)
+            return F.zip_with(parts["matches"], ends, span)
+
+        matches = F.regexp_extract_all(run, F.lit(any_match), 0)
+        return let(F.struct(matches.alias("matches"), (end - F.length(run)).alias("start")), placed)
+
+    def spans(runs: Column) -> Column:
+        ends = _ends(F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{any_run})"), 0))
+        found = F.zip_with(runs, ends, span) if any_run == any_match else F.flatten(F.zip_with(runs, ends, spans_of_run))
+        return F.when(F.array_size(runs) > 0, found).otherwise(F.array().cast(SPANS))
+
+    return let(F.regexp_extract_all(text, F.lit(any_run), 0), spans)
+
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), spans)
+def _ends(consecutive: Column) -> Column:
+    return prefix_sums(F.transform(consecutive, lambda piece: F.length(piece)))

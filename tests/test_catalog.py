@@ -66,6 +66,12 @@ def test_strict_loading_writes_a_document_whole_or_quarantines_it(spark, tmp_pat
     assert [row[2:] for row in rows_of(store.quarantine())] == list(zip(flawed, errors, strict=True))
 
 
+def test_a_string_that_spells_an_object_is_no_list_element(spark):
+    spelled = document(1, types_=['{"type": {"name": "ghost"}}', {"type": {"name": '{"a": 1}'}}])
+    assert rows_of(catalog_of(spark, spelled).types) == [(1, None), (1, '{"a": 1}')]
+    assert rows_of(documents.parse_strictly(payloads(spark, spelled)), "error") == [("bad_child",)]
+
+
 def test_merging_the_same_payloads_again_changes_nothing(spark, odd_data, tmp_path):
     def merged():
         result = rows_of(normalization.catalog_upsert(spark, odd_data, tmp_path))

@@ -124,6 +124,23 @@ def test_patterns_read_long_texts_to_the_end_in_linear_time(spark):
     assert [span[2] for span in found[1]] == list(range(0, len(many_spans), 9))
 
 
+def test_a_long_word_of_dotted_digits_is_read_in_linear_time(spark):
+    texts = ["1.2.3.4." * 250_000, "1.2.3.4_" * 100_000 + "-a@b.c", "a@1.2.3.4_" * 50_000]
+    started = time.perf_counter()
+    found = evaluate(spark, lambda value: patterns.find_spans(value, patterns.CONTACT_RULES), texts)
+    assert time.perf_counter() - started < 60
+    assert [(len(spans), spans[-1]) for spans in found] == [
+        (250_000, ("IP", "1.2.3.4", 1_999_992, 1_999_999)),
+        (100_001, ("EMAIL", "a@b.c", 800_001, 800_006)),
+        (50_000, ("EMAIL", "_a@1.2.3.4", 499_989, 499_999)),
+    ]
+
+
+def test_an_address_may_begin_where_another_match_ends(spark):
+    [found] = evaluate(spark, lambda value: patterns.find_spans(value, patterns.CONTACT_RULES), ["555-0100a@b.c_d@e.f"])
+    assert found == [("PHONE", "555-0100", 0, 8), ("EMAIL", "a@b.c", 8, 13), ("EMAIL", "_d@e.f", 13, 19)]
+
+
 def test_slices_across_block_boundaries(spark):
     long_text = "".join(f"{n}\U0001f409\n" for n in range(200))
     offsets = [(0, 1), (255, 256), (255, 257), (256, 512), (3, len(long_text))]
