@@ -11,9 +11,6 @@ from entloom.operators.analytics import total_strength
 from entloom.operators.catalog import KEY
 from entloom.runtime import materialize, materialize_measured, side_by_side
 
-# A prediction stays within this many standard deviations of the mean of the known values.
-_PLAUSIBLE_DEVIATIONS = 3
-
 
 def cluster(vectors: DataFrame, k: int = 8, starts: int = 3, max_iterations: int = 100) -> DataFrame:
     """Replace each row's ``vector`` by its k-means ``cluster_id``, fitted on all rows.
@@ -37,10 +34,10 @@ def leave_one_out_line(rows: DataFrame, feature: str, target: str) -> DataFrame:
     """Add ``predicted``: the least-squares line of ``target`` on ``feature``, fitted to all other rows.
 
     Both columns hold integers. Each row subtracts its own terms from exact totals, so one pass fits every
-    row's model and no trace of its own target remains. A wild feature value is not extrapolated.
+    row's model and no trace of its own target remains.
     """
     x, y = F.col(feature).cast("decimal(19,0)"), F.col(target).cast("decimal(19,0)")
-    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
     own = {name: F.when(y.isNotNull(), term).otherwise(0) for name, term in terms.items()}
     totals = rows.agg(F.struct(*[F.sum(term).alias(name) for name, term in own.items()])).scalar()
     others = {name: (F.col("_totals")[name] - term).cast("double") for name, term in own.items()}
@@ -49,8 +46,7 @@ def leave_one_out_line(rows: DataFrame, feature: str, target: str) -> DataFrame:
     mean_x, mean_y = F.col("_x"), F.col("_y")
     variance = F.col("_xx") - mean_x * mean_x
     slope = F.when(variance > 1e-12 * F.col("_xx"), (F.col("_xy") - mean_x * mean_y) / variance).otherwise(0.0)
-    reach = _PLAUSIBLE_DEVIATIONS * F.sqrt(F.abs(F.col("_yy") - mean_y * mean_y))
-    predicted = mean_y + F.greatest(-reach, F.least(reach, slope * (F.col(feature) - mean_x)))
+    predicted = mean_y + slope * (F.col(feature) - mean_x)
     return rows.withColumn("_totals", totals).withColumns(means).select(*rows.columns, predicted.alias("predicted"))
 
 

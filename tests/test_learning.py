@@ -91,7 +91,15 @@ def test_prediction_with_next_to_nothing_to_learn_from(spark):
     assert predictions(spark, [(1, None), (2, None)]) == [None, None]
     assert predictions(spark, [(1, 10), (2, None)]) == [None, 10]
     assert predictions(spark, [(5, 10), (5, 20), (10**15, None)]) == [20, 10, 15]
-    assert predictions(spark, [(1, 10), (2, 20), (10**15, None)])[2] == 30
+    assert predictions(spark, [(1, 10), (2, 20), (10**15, None)])[2] == pytest.approx(10**16)
+
+
+def test_a_few_very_strong_creatures_are_predicted_as_well_as_by_the_fitted_line(spark):
+    rng = random.Random(2)
+    x = np.array([*[rng.randrange(200, 600) for _ in range(297)], 5000, 6000, 7000])
+    y = x // 2 + [rng.randrange(-20, 20) for _ in x]
+    errors = predictions(spark, list(zip(x.tolist(), y.tolist(), strict=True))) - y
+    assert np.linalg.norm(errors) <= 1.15 * np.linalg.norm(np.polyval(np.polyfit(x, y, 1), x) - y)
 
 
 def held_out(data_dir) -> dict[str, tuple[str, set]]:
