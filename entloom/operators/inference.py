@@ -10,7 +10,7 @@ import json
 import time
 import uuid
 from collections import OrderedDict, defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import Protocol
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from entloom.frames import lookup, union_all, with_computed
-from entloom.functions.patterns import find_spans
+from entloom.frames import lookup, with_computed
+from entloom.functions.patterns import Rules, find_spans
 from entloom.functions.spans import SPANS
 from entloom.recognizers import Recognizer, WordList, as_spans
 from entloom.runtime import ship_library
@@ -53,7 +53,7 @@ def span_rows(extracted: DataFrame, *keys: str) -> DataFrame:
 class Patterns:
     """Applies the same regular expressions to every text, in the JVM. There is no latency per text."""
 
-    rules: Mapping[str, str]
+    rules: Rules
 
     def extract(self, texts: DataFrame) -> DataFrame:
         found = with_computed(texts, "output", find_spans(F.col("input_text"), self.rules))
@@ -64,12 +64,14 @@ class Patterns:
 class LoadedModels:
     """Runs your own models where the rows lie, without a shuffle.
 
-    ``load`` turns a model's name into a recognizer. It runs on the executors, once per Python worker and
-    name as long as the worker needs no more than ``keep`` models. An error in a model fails the task.
+    ``load`` turns a model's name into a recognizer. It runs on the executors, and each Python worker keeps
+    the last ``keep`` models. With ``sort_by_model``, a task works through its rows model by model and so loads
+    each at most once; turn it off if all models can be kept. An error in a model fails the task.
     """
 
     load: Callable[[str], Recognizer]
-    keep: int = 64
+    keep: int = 4
+    sort_by_model: bool = True
     _identity: str = field(default_factory=lambda: uuid.uuid4().hex, init=False, repr=False)
 
     def extract(self, texts: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ class LoadedModels:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_score(batch, self._recognizer) for batch in batches)
 
-        return texts.mapInArrow(score, _scored_schema(texts))
+        ordered = texts.sortWithinPartitions("model") if self.sort_by_model else texts
+        return ordered.mapInArrow(score, _scored_schema(texts))
 
     def _recognizer(self, name: str) -> Recognizer:
         key = self._identity, name
@@ -130,30 +133,15 @@ class WordLists:
         return groups.applyInArrow(score, schema)
 
 
-@dataclass(frozen=True)
-class PretrainedModels:
-    """Uses ``pretrained`` for the models in ``names`` and ``stand_in`` for all others.
-
-    Every row says in ``is_pretrained`` which of the two scored it.
-    """
-
-    names: Collection[str]
-    pretrained: Extractor
-    stand_in: Extractor
-
-    def extract(self, texts: DataFrame) -> DataFrame:
-        marked = texts.withColumn("is_pretrained", F.col("model").isin(list(self.names)))
-        scored = [self.stand_in.extract(marked.where(~F.col("is_pretrained")))]
-        if self.names:
-            scored.append(self.pretrained.extract(marked.where("is_pretrained")))
-        return union_all(scored)
-
-
 @lru_cache(maxsize=1)
 def _broadcast_lists(context: SparkContext, lists: frozenset[tuple[str, str]]) -> LoadedModels:
     """Remembered, so that a stream's workers keep their automata for as long as the lists stay the same."""
     shared = context.broadcast(dict(lists))
-    return LoadedModels(lambda name: WordList(json.loads(shared.value.get(name, "[]"))), keep=len(lists) + 1)
+
+    def load(name: str) -> WordList:
+        return WordList(json.loads(shared.value.get(name, "[]")))
+
+    return LoadedModels(load, keep=len(lists) + 1, sort_by_model=False)
 
 
 def _scored_schema(texts: DataFrame) -> StructType:

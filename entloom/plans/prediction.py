@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Collection
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +9,13 @@ from entloom.frames import spread
 from entloom.functions.patterns import CONTACT_RULES, PAYMENT_RULES
 from entloom.functions.text import strip
 from entloom.operators import requests, routing
-from entloom.operators.inference import Extractor, LoadedModels, Patterns, PretrainedModels, WordLists, span_rows
+from entloom.operators.inference import Extractor, Patterns, WordLists, span_rows
 from entloom.operators.routing import RegistryLog
-from entloom.recognizers import Recognizer, load_spacy, spacy_models
 from entloom.runtime import output_folder
 from entloom.sources.tables import read_table
 from entloom.stores.predictions import PredictionStore
 from entloom.stores.table_store import Replace, TableStore
 
-logger = logging.getLogger(__name__)
-
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predict_requests")
@@ -89,31 +82,6 @@ def model_inference(spark: SparkSession, data_dir: str, extractor: Extractor | N
     return span_rows(extractor.extract(_texts_for_supported_models(spark, data_dir)), "request_id")
 
 
-def pretrained_ner_inference(
-    spark: SparkSession,
-    data_dir: str,
-    model_dir: str | None = None,
-    load: Callable[[str], Recognizer] | None = None,
-    names: Collection[str] | None = None,
-) -> DataFrame:
-    """Run pretrained models over all requests, giving each span, and each request's latency.
-
-    The models are spaCy's: the folders in ``model_dir``, a path on every machine, or else the installed
-    packages. For any other kind, give ``load`` and the ``names`` that it serves. A supported model that is
-    not among them is stood in for by its word list, with ``is_pretrained`` false. A request without spans
-    has one row with null span columns.
-    """
-    if (load is None) != (names is None):
-        raise ValueError("Give load and names together.")
-    if load is None:
-        load, names = partial(load_spacy, folder=model_dir), spacy_models(model_dir)
-    if not names:
-        logger.warning("No pretrained model was found, so word lists stand in for all of them")
-    models = PretrainedModels(names, LoadedModels(load), WordLists(read_table(spark, data_dir, "ner_models")))
-    scored = models.extract(_texts_for_supported_models(spark, data_dir))
-    return scored.select("request_id", "model", "is_pretrained", "latency_ms", F.inline_outer("output"))
-
-
 def predict_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, extractor: Extractor | None = None
 ) -> DataFrame:

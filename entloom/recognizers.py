@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from importlib.util import find_spec
 from pathlib import Path
 from string import ascii_letters, digits
 from typing import Any
@@ -62,14 +61,3 @@ def load_spacy(name: str, folder: str | None = None) -> Recognizer:
     import spacy
 
     return spacy.load(Path(folder, name) if folder else name)
-
-
-def spacy_models(folder: str | None = None) -> list[str]:
-    """The names of the spaCy models in ``folder``, or else of the installed ones; none without spaCy."""
-    if folder:
-        return sorted(model.name for model in Path(folder).iterdir() if model.is_dir())
-    if find_spec("spacy") is None:
-        return []
-    import spacy
-
-    return list(spacy.util.get_installed_models())

@@ -78,37 +78,27 @@ def test_each_model_is_loaded_once_and_only_its_call_is_timed(spark, tmp_path):
         return lambda text: time.sleep(0.02) or [(name, text, 0, len(text))]
 
     rows = [(f"text {n}", "ab"[n % 2]) for n in range(6)]
-    scored = rows_of(LoadedModels(load).extract(texts(spark, rows).coalesce(1)))
+    scored = rows_of(LoadedModels(load, keep=1).extract(texts(spark, rows).coalesce(1)))
     assert [row[2] for row in scored] == [[(model, text, 0, 6)] for text, model in rows]
     assert all(20 <= row[3] < 1000 for row in scored)
     assert sorted(log.read_text().split()) == ["a", "b"]
 
 
-def test_pretrained_models_take_their_rows_and_word_lists_the_rest(spark, odd_data):
+def test_models_may_answer_with_spacy_style_documents(spark, odd_data):
     def load(name):
         first = {"label_": name.upper(), "start_char": 0, "end_char": 1}
-        return lambda text: SimpleNamespace(ents=[SimpleNamespace(text=text[0], **first)] if text else [])
-
-    scored = prediction.pretrained_ner_inference(spark, odd_data, load=load, names=["late"])
-    supported = "SELECT request_id, model FROM predict_requests JOIN ner_models ON name = model WHERE text IS NOT NULL"
-    models = dict(sql_rows(supported, odd_data))
-    served = set(rows_of(scored, "request_id", "is_pretrained"))
-    assert served == {(key, model == "late") for key, model in models.items()}
-    assert set(rows_of(scored.where("is_pretrained"), "label")) == {("LATE",), (None,)}
-    assert scored.where("latency_ms IS NULL").isEmpty()
-
-    stood_in = scored.where("NOT is_pretrained AND label IS NOT NULL")
-    expected = [span for span in sql_rows(prediction_sql.WORD_LIST_SPANS, odd_data) if models[span[0]] != "late"]
-    assert rows_of(stood_in, "request_id", "start_char", "end_char", "label", "text") == expected
-
-
-def test_spacy_models_are_found_as_packages_or_folders(monkeypatch, tmp_path):
-    util = SimpleNamespace(get_installed_models=lambda: ["tiny"])
-    monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load=str, util=util, __spec__=object()))
-    assert (recognizers.spacy_models(), recognizers.load_spacy("tiny")) == (["tiny"], "tiny")
-    (tmp_path / "own").mkdir()
-    assert recognizers.spacy_models(tmp_path) == ["own"]
-    assert recognizers.load_spacy("own", tmp_path) == str(tmp_path / "own")
+        return lambda text: SimpleNamespace(ents=[SimpleNamespace(text=text[:1], **first)])
+
+    scored = prediction.model_inference(spark, odd_data, LoadedModels(load))
+    supported = """
+        SELECT DISTINCT request_id, upper(model) FROM predict_requests JOIN ner_models ON name = model
+        WHERE text IS NOT NULL"""
+    assert rows_of(scored, "request_id", "label") == sql_rows(supported, odd_data)
+
+
+def test_spacy_models_are_loaded_as_packages_or_folders(monkeypatch, tmp_path):
+    monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load=str))
+    assert (recognizers.load_spacy("tiny"), recognizers.load_spacy("own", tmp_path)) == ("tiny", str(tmp_path / "own"))
 
 
 def test_valid_and_rejected_requests_are_saved_apart(spark, odd_data, tmp_path):
