@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,37 +21,45 @@ from entloom.plans import (
     monitoring,
     normalization,
     prediction,
+    service,
     streams,
 )
 from entloom.runtime import build_session, temporary_steps
 from entloom.sources.live_http import live_api
+from entloom.sources.transport import FetchPolicy
 
-_JOB_MODULES = (ingestion, normalization, checks, analysis, models, prediction, history, entities, monitoring, streams)
+_CATALOG_JOBS = (ingestion, normalization, checks, analysis)
+_ENTITY_JOBS = (models, prediction, history, service, entities, monitoring)
+JOB_MODULES = (*_CATALOG_JOBS, *_ENTITY_JOBS, streams)
 _OPTION_TYPES = {"int": int, "int | None": int, "str": str, "str | None": str}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="entloom", description="Catalog analytics and entity extraction on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="entloom", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", dest="job", metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save-result", metavar="FOLDER", help="write the result to this new Parquet folder")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + option.name.replace("_", "-")
             if option.name == "api":
                 command.add_argument(flag, nargs="+", metavar="URL", help="read these live list endpoints instead")
+            elif option.name == "retries":
+                command.add_argument("--attempts", type=int, default=option.default.attempts)
+                command.add_argument("--backoff-seconds", type=float, default=option.default.first_wait_seconds)
             elif option.annotation == "bool":
                 command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
             elif option.annotation in _OPTION_TYPES:
@@ -58,20 +67,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that ``arguments`` name, and save its result or show the first rows."""
-    parser = _parser()
+    parser = _parser(modules)
     options = vars(parser.parse_args(arguments))
     if options["job"] is None:
         parser.print_help()
         return
-    job, result_folder = jobs()[options.pop("job")], options.pop("save_result")
+    job, result_folder = jobs(modules)[options.pop("job")], options.pop("save_result")
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("entloom").setLevel(logging.INFO)
     spark = build_session()
     if options.get("api"):
         options["api"] = live_api(spark, *options["api"])
+    if "attempts" in options:
+        options["retries"] = FetchPolicy(options.pop("attempts"), first_wait_seconds=options.pop("backoff_seconds"))
     with temporary_steps(spark):
         try:
             result = job(spark, **options)

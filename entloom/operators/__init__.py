@@ -3,7 +3,7 @@
 The catalog:      ``crawl``, ``documents``, ``catalog``, ``quality``, ``revisions``, ``analytics``, ``learning``
 The service:      ``requests``, ``registry``, ``routing``, ``inference``, ``history``, ``telemetry``
 Its by-products:  ``entities``, ``network``, ``tagger``, ``monitoring``
-For any table:    ``ordering``, ``intervals``, ``pairs``, ``graphs``, ``neighbours``
+For any table:    ``ordering``, ``pairs``, ``graphs``, ``neighbours``
 
 Most steps are lazy. Those that iterate, number rows or choose a strategy by size start Spark jobs when called.
 """

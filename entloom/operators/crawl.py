@@ -76,9 +76,9 @@ def listing_members(pages: DataFrame, limit: int | None = None) -> DataFrame:
     return _complete(pages).select("listing", F.explode("urls").alias("url"))
 
 
-def fetch_with_retries(transport: Transport, urls: DataFrame, policy: FetchPolicy = PAGE_POLICY) -> DataFrame:
-    """Each distinct URL's outcome, with the attempts it took and the back-off due between them."""
-    return transport.fetch(urls, policy).select(
+def retry_report(fetched: DataFrame, policy: FetchPolicy) -> DataFrame:
+    """Each fetched URL's outcome, with the attempts it took and the back-off due between them."""
+    return fetched.select(
         "url",
         "attempts",
         F.col("error").isNull().alias("succeeded"),

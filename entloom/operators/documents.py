@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from entloom.frames import with_computed
 from entloom.functions.json_text import STRICT, field_types, is_json_object, parse_object
 from entloom.functions.text import url_key
-from entloom.operators.catalog import ATTRIBUTES, KEY, Catalog
+from entloom.operators.catalog import ATTRIBUTES, KEY, NAME_COLUMNS, Catalog
 
 # The declared fields of a payload. Any others are ignored.
 DECLARED = {
@@ -67,6 +67,32 @@ def split_documents(documents: DataFrame) -> Catalog:
     return Catalog(documents.select(KEY, *ATTRIBUTES), *[child_rows(documents, name) for name in LISTS])
 
 
+def list_size(list_name: str) -> Column:
+    """The number of child rows that one of a document's lists gives."""
+    return F.coalesce(F.array_size(list_name), F.lit(0)).cast("bigint")
+
+
+def stat_total() -> Column:
+    """The sum of a document's stats; null if none has a value."""
+    values = F.array_compact("stats.base_stat")
+    return F.when(F.array_size(values) > 0, F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: a + b))
+
+
+def split_sizes(documents: DataFrame) -> DataFrame:
+    """The rows and distinct creatures of each table of :func:`split_documents`, in one pass."""
+    sizes = dict(zip(NAME_COLUMNS, [F.lit(1), *map(list_size, LISTS)], strict=True))
+    by_id = documents.groupBy(KEY).agg(*[F.sum(size).alias(name) for name, size in sizes.items()])
+    totals = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.sum(name), F.lit(0)).alias("row_count"),
+            F.count(F.when(F.col(name) > 0, F.col(KEY))).alias("creature_count"),
+        )
+        for name in sizes
+    ]
+    return by_id.agg(F.array(*totals).alias("tables")).select(F.inline("tables"))
+
+
 def parse_strictly(payloads: DataFrame) -> DataFrame:
     """Parse documents keyed by their ``url``, with the first rule that each breaks as its ``error``.
 

@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from entloom.frames import lookup
 from entloom.runtime import materialize, materialize_measured, ship_library
@@ -34,17 +33,17 @@ def follow_links(starts: DataFrame, links: DataFrame, max_broadcast_bytes: int =
 def _follow_broadcast(starts: DataFrame, links: DataFrame) -> DataFrame:
     shared = starts.sparkSession.sparkContext.broadcast(dict(links.collect()))
 
-    def chain(node):
-        visited = {}
-        while node is not None and node not in visited:
-            visited[node] = True
-            node = shared.value.get(node)
-        return list(visited)
-
-    nodes = F.udf(chain, ArrayType(starts.schema["start"].dataType), useArrow=True).asNondeterministic()("start")
-    return starts.select("start", F.posexplode(nodes)).select(
-        "start", F.col("col").alias("node"), (F.col("pos") + 1).alias("step")
-    )
+    def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (start for batch in batches for start in batch["start"]):
+            visited, node = {}, start.as_py()
+            while node is not None and node not in visited:
+                visited[node] = len(visited) + 1
+                node = shared.value.get(node)
+            nodes, steps = pa.array(list(visited), start.type), pa.array(visited.values(), pa.int32())
+            yield pa.record_batch({"start": pa.repeat(start, len(nodes)), "node": nodes, "step": steps})
+
+    kind = starts.schema["start"].dataType.simpleString()
+    return starts.mapInArrow(chains, f"start {kind}, node {kind}, step int")
 
 
 def _follow_by_jumping(starts: DataFrame, links: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from entloom.functions.instants import iso_text
 from entloom.functions.text import derived_id
 from entloom.operators.ordering import has_large_group, running, state_periods
 from entloom.operators.requests import MISSING_FIELD
-from entloom.operators.telemetry import SERVICE
 from entloom.runtime import materialize
 
 LOAD, DELETE = "load", "delete"
@@ -134,7 +133,7 @@ def call_outcomes(calls: DataFrame, states: DataFrame, versions: DataFrame) -> D
 
 
 def registration_runs(outcomes: DataFrame) -> DataFrame:
-    """One run for each version that the calls made."""
+    """One run for each version that the calls made, tagged with the call's ``service``."""
     return outcomes.dropna(subset="version").select(
         "call_id",
         *_registration(),
@@ -143,7 +142,7 @@ def registration_runs(outcomes: DataFrame) -> DataFrame:
         "library_version",
         F.col("ts").alias("registered_at"),
         F.lit("model_registration").alias("event"),
-        F.lit(SERVICE).alias("service"),
+        "service",
     )
 
 
@@ -226,14 +225,42 @@ def with_final_state(totals: DataFrame) -> DataFrame:
 
 def listing(versions: DataFrame, states: DataFrame) -> DataFrame:
     """Every registered name with its active version, and whether the model is loaded."""
-    names = versions.select("name").distinct().join(active_versions(versions), "name", "left")
-    unversioned = F.col("version").isNull()
-    return names.join(states.withColumnRenamed("model", "name"), "name", "left").select(
-        "name",
-        F.when(unversioned, NO_VERSION).otherwise(F.col("version").cast("string")).alias("version"),
-        F.when(unversioned, NO_VERSION).otherwise(F.col("stage")).alias("stage"),
+    return _listed(_leading_versions(versions).join(states, "model", "left"), F.col("active"))
+
+
+def listing_after(versions: DataFrame, states: DataFrame, calls: DataFrame) -> DataFrame:
+    """The :func:`listing` after all ``calls``. It follows from their totals; no single call's outcome is needed."""
+    totals = with_final_state(states.join(call_totals(calls), "model", "left"))
+    is_deleted, was_loaded = F.col("state") == DELETED, F.col("loads") > 0
+    known = _leading_versions(versions).join(totals, "model", "full").where(F.col("is_registered") | was_loaded)
+
+    newest = version_after_loads().cast("int")
+    changed = F.struct(
+        newest.alias("version"),
+        F.when(is_deleted, ARCHIVED).otherwise(PRODUCTION).alias("stage"),
+        F.when(was_loaded, derived_id("register", "model", newest)).otherwise(F.col("highest_run")).alias("run_id"),
+    )
+    return _listed(known, F.when(was_loaded | is_deleted, changed).otherwise(F.col("active")))
+
+
+def _leading_versions(versions: DataFrame) -> DataFrame:
+    activity = F.when(F.col("version").isNotNull(), _activity())
+    return versions.groupBy(F.col("name").alias("model")).agg(
+        F.max_by(F.struct("version", "stage", "run_id"), activity).alias("active"),
+        F.max("version").alias("highest_version"),
+        F.max_by("run_id", "version").alias("highest_run"),
+        F.lit(True).alias("is_registered"),
+    )
+
+
+def _listed(models: DataFrame, active: Column) -> DataFrame:
+    unversioned = active["version"].isNull()
+    return models.select(
+        F.col("model").alias("name"),
+        F.when(unversioned, NO_VERSION).otherwise(active["version"].cast("string")).alias("version"),
+        F.when(unversioned, NO_VERSION).otherwise(active["stage"]).alias("stage"),
         F.col("state").eqNullSafe(LOADED).alias("loaded"),
-        "run_id",
+        active["run_id"].alias("run_id"),
     )
 
 

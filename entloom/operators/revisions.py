@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from entloom.frames import lookup, union_all
 from entloom.operators.catalog import ATTRIBUTES, KEY, Catalog
-from entloom.operators.documents import CONTENT, split_documents
+from entloom.operators.documents import CONTENT, LISTS, split_documents, stat_total
 from entloom.operators.ordering import state_periods
 from entloom.runtime import materialize
 
 # Of two documents with one id, the newer is the greater in these columns.
 FETCH_ORDER = ("fetched_at", "url")
 
+INSERTED, UPDATED, UNCHANGED, KEPT, REMOVED = "inserted", "updated", "unchanged", "kept", "removed"
+
 
 def newest_documents(documents: DataFrame) -> DataFrame:
     """Each id's newest document. Documents without an id are left out."""
@@ -22,11 +24,10 @@ def newest_documents(documents: DataFrame) -> DataFrame:
 
 
 def with_provenance(catalog: Catalog) -> Catalog:
-    """The catalog with each creature's fetch and ``origin``. One never merged into is all ``kept``, and older."""
-    if "origin" in catalog.creatures.columns:
-        return catalog
-    provenance = {"fetched_at": F.lit(None).cast("timestamp"), "url": F.lit(None).cast("string")}
-    return catalog._replace(creatures=catalog.creatures.withColumns({**provenance, "origin": F.lit("kept")}))
+    """The catalog with each creature's fetch and ``origin``. One that was never merged is ``kept``, and older."""
+    blank = {"fetched_at": "timestamp", "url": "string", "origin": "string"}
+    added = {name: F.lit(None).cast(kind) for name, kind in blank.items() if name not in catalog.creatures.columns}
+    return catalog._replace(creatures=catalog.creatures.withColumns(added).fillna(KEPT, ["origin"]))
 
 
 def winning_documents(creatures: DataFrame, documents: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def winning_documents(creatures: DataFrame, documents: DataFrame) -> DataFrame:
         newest_documents(documents)
         .join(stored, KEY, "left")
         .where(is_new | (fetch > F.col("stored")))
-        .withColumn("origin", F.when(is_new, "inserted").otherwise("updated"))
+        .withColumn("origin", F.when(is_new, INSERTED).otherwise(UPDATED))
         .drop("stored")
     )
 
@@ -54,6 +55,41 @@ def upsert(catalog: Catalog, winners: DataFrame) -> Catalog:
     return Catalog(*[old.unionByName(new) for old, new in zip(kept, incoming, strict=True)])
 
 
+def crawl_changes(old: DataFrame | None, new: DataFrame, listed: DataFrame, complete: DataFrame) -> DataFrame:
+    """Each ``url`` with its newest document and the ``change`` that a crawl makes to the ``old`` documents.
+
+    The crawl parsed the ``new`` documents, found each URL ``listed`` in some ``listings``, and read the
+    ``complete`` ones to their end. Documents are unchanged if they give the same rows, in any order. An old
+    document without a new one is kept while any listing yields it, or last did and could not be read again.
+    """
+    if old is None:
+        marks = {"change": F.lit(INSERTED), "earlier_id": F.col(KEY), "is_relisted": F.lit(True)}
+        return new.join(listed, "url").select("url", "listings", KEY, *CONTENT).withColumns(marks)
+
+    rows = F.struct(KEY, *ATTRIBUTES, *[F.sort_array(F.coalesce(name, F.array())).alias(name) for name in LISTS])
+    memberships = [side.select("url", F.explode("listings").alias("listing")) for side in (listed, old)]
+    claims = memberships[0].unionByName(memberships[1].join(complete, "listing", "left_anti"))
+    compared = (
+        old.select("url", F.col("listings").alias("earlier_listings"), rows.alias("before"))
+        .join(new.select("url", rows.alias("after")), "url", "full")
+        .join(claims.groupBy("url").agg(F.sort_array(F.collect_set("listing")).alias("listings")), "url", "left")
+    )
+    before, after = F.col("before"), F.col("after")
+    change = (
+        F.when(before.isNull(), INSERTED)
+        .when(after.isNull(), F.when(F.col("listings").isNull(), REMOVED).otherwise(KEPT))
+        .otherwise(F.when(before == after, UNCHANGED).otherwise(UPDATED))
+    )
+    return compared.withColumn("newest", F.coalesce(after, before)).select(
+        "url",
+        "listings",
+        "newest.*",
+        change.alias("change"),
+        before[KEY].alias("earlier_id"),
+        (~F.col("listings").eqNullSafe(F.col("earlier_listings"))).alias("is_relisted"),
+    )
+
+
 def changed_facts(catalog: Catalog, documents: DataFrame) -> DataFrame:
     """The types, stats and abilities that the newest documents add to, or remove from, stored creatures."""
     stored_ids = catalog.creatures.select(KEY).distinct()
@@ -80,9 +116,7 @@ def _facts(catalog: Catalog) -> DataFrame:
 
 def revision_history(documents: DataFrame) -> DataFrame:
     """One row per run of a creature's fetches in which its attributes and strength stay the same."""
-    values = F.array_compact("stats.base_stat")
-    strength = F.when(F.array_size(values) > 0, F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: a + b))
-    state = F.struct(*ATTRIBUTES, strength.alias("total_strength")).alias("state")
+    state = F.struct(*ATTRIBUTES, stat_total().alias("total_strength")).alias("state")
     fetches = materialize(documents.dropna(subset=KEY).select(KEY, *FETCH_ORDER, state).distinct())
     return state_periods(fetches, [KEY], FETCH_ORDER).select(
         KEY,

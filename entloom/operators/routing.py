@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from entloom.frames import literal_table, lookup, union_all
+from entloom.frames import lookup, union_all
+from entloom.functions.instants import HOUR, period_index
 from entloom.operators import registry
-from entloom.operators.intervals import join_periods
 from entloom.operators.ordering import max_group_rows, running
 from entloom.operators.requests import validate
 from entloom.sources.tables import read_table
@@ -17,6 +17,8 @@ from entloom.sources.tables import read_table
 ACCEPTED = "accepted"
 UNKNOWN_VERSION = "unknown"
 
+_CALLS_PER_SLOT = 8
+
 
 class RegistryLog(NamedTuple):
     """The allow-list, the versions stored at some point, and the calls since then."""
@@ -34,49 +36,56 @@ class RegistryLog(NamedTuple):
 def gate(requests: DataFrame, models: DataFrame, calls: DataFrame) -> DataFrame:
     """Each distinct request with its ``decision``, and the number of ``loads`` of its model until then.
 
-    This is an as-of join that never pairs a request with all calls of its model. A call log that one
-    task could sort is broadcast as periods; a longer one is merged with the requests.
+    This is an as-of join done as one equi-join on model and slot of time, which Spark broadcasts if it finds
+    the periods small. A slot is at most an hour, and shorter if the busiest model has many calls.
     """
     states = registry.initial_states(models)
-    known = lookup(requests.distinct(), states, ["model"])
     relevant = registry.supported_calls(calls, models).select("model", *registry.CALL_ORDER, "action")
-    is_short = calls.count() <= max_group_rows(requests.sparkSession)
-    seen = _seen_in_periods(known, relevant, states) if is_short else _seen_in_timeline(known, relevant)
+    lasted = F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))
+    activity = calls.groupBy("model").agg(F.struct(F.count("*"), lasted).alias("activity"))
+    most_calls, their_span = activity.agg(F.max("activity")).first()[0] or (1, 0)
+    slot_micros = min(max(_CALLS_PER_SLOT * their_span, HOUR) // most_calls + 1, HOUR)
+
+    def in_slots(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("slot", period_index("ts", slot_micros))
+
+    asked = in_slots(requests).select("model", "slot").distinct().join(states, "model", "left_semi")
+    periods = _periods(in_slots(relevant), asked, split=most_calls > max_group_rows(requests.sparkSession))
     decision = (
-        F.when(F.col("state").isNull(), registry.UNSUPPORTED)
-        .when((F.col("state") == registry.NOT_INSTALLED) & (F.col("loads") == 0), "not_available")
+        F.when((F.col("state") == registry.NOT_INSTALLED) & (F.col("loads") == 0), "not_available")
         .when(F.col("last_action") == registry.DELETE, registry.DELETED)
         .otherwise(ACCEPTED)
     )
-    return seen.select(*requests.columns, decision.alias("decision"), "loads")
+    periods = periods.join(states, "model").withColumn("decision", decision)
+    periods = periods.withColumnsRenamed({"model": "period_model", "slot": "period_slot"})
 
-
-def _seen_in_periods(requests: DataFrame, calls: DataFrame, states: DataFrame) -> DataFrame:
-    """Every call opens a period. One more precedes each model's calls, and one serves all unsupported names."""
-    unsupported = literal_table(requests.sparkSession, [[None]], "model string")
-    in_order = Window.partitionBy("model").orderBy(*registry.CALL_ORDER)
-    periods = union_all([calls, states, unsupported]).select(
-        F.col("model").alias("supported_model"),
-        F.count_if(F.col("action") == registry.LOAD).over(in_order).alias("loads"),
-        F.col("action").alias("last_action"),
-        F.col("ts").alias("valid_from"),
-        F.lead("ts").over(in_order).alias("valid_to"),
-    )
-    keyed = requests.withColumn("supported_model", F.when(F.col("state").isNotNull(), F.col("model")))
-    return join_periods(keyed, periods, "supported_model", "ts")
+    has_begun = F.coalesce(F.col("valid_from") <= F.col("ts"), F.lit(True))
+    has_ended = F.coalesce(F.col("valid_to") <= F.col("ts"), F.lit(False))
+    holds = [F.col("model") == F.col("period_model"), F.col("slot") == F.col("period_slot"), has_begun, ~has_ended]
+    gated = in_slots(requests.distinct()).join(periods, holds, "left")
+    return gated.select(*requests.columns, "decision", "loads").fillna({"decision": registry.UNSUPPORTED, "loads": 0})
 
 
-def _seen_in_timeline(requests: DataFrame, calls: DataFrame) -> DataFrame:
-    """Requests and calls form one timeline per model, calls first at equal times, which is scanned in ranges."""
+def _periods(calls: DataFrame, slots: DataFrame, split: bool) -> DataFrame:
+    """Within each slot, a period from its start and one from each call. A null bound is the slot's own."""
     timeline = running(
-        union_all([requests, calls]),
+        union_all([calls, slots]),
         ["model"],
-        ["ts", "request_id", "call_id"],
+        ["slot", *registry.CALL_ORDER],
         sums={"loads": (F.col("action") == registry.LOAD).cast("int")},
-        previous={"last_action": F.col("action")},
-        split=True,
+        previous={"earlier_action": F.col("action")},
+        split=split,
     )
-    return timeline.where(F.col("action").isNull())
+    next_call = F.lead("ts").over(Window.partitionBy("model", "slot").orderBy(*registry.CALL_ORDER))
+    periods = timeline.select(
+        "model",
+        "slot",
+        "loads",
+        F.coalesce("action", "earlier_action").alias("last_action"),
+        F.col("ts").alias("valid_from"),
+        next_call.alias("valid_to"),
+    )
+    return periods.where(F.coalesce(F.col("valid_from") < F.col("valid_to"), F.lit(True)))
 
 
 def with_model_version(gated: DataFrame, versions: DataFrame) -> DataFrame:
@@ -90,14 +99,8 @@ def with_model_version(gated: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def route(requests: DataFrame, log: RegistryLog) -> DataFrame:
-    """Each distinct request's ``outcome``, with its stripped ``input_text`` and, if accepted, ``model_version``."""
-    routed = with_model_version(gate(validate(requests), log.models, log.calls), log.versions)
+    """Each distinct request's ``outcome`` and, if accepted, ``model_version``. The text is left behind."""
+    routed = with_model_version(gate(validate(requests).drop("input_text"), log.models, log.calls), log.versions)
     outcome = F.coalesce("reject_reason", "decision")
-    return routed.select(
-        "request_id",
-        "ts",
-        "model",
-        "input_text",
-        outcome.alias("outcome"),
-        F.when(outcome == ACCEPTED, F.col("model_version")).alias("model_version"),
-    )
+    version = F.when(outcome == ACCEPTED, F.col("model_version"))
+    return routed.select("request_id", "ts", "model", outcome.alias("outcome"), version.alias("model_version"))

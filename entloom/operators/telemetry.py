@@ -10,6 +10,7 @@ from entloom.functions.instants import SECOND, period_index, utc_hour
 from entloom.functions.spans import joined_labels
 from entloom.functions.text import derived_id
 
+# The service tag of runs, unless the caller gives another.
 SERVICE = "entloom"
 
 # A run matches a record of the same model and length that was written up to this long after it.
@@ -18,7 +19,7 @@ MAX_LAG_MICROS = SECOND
 _MATCH_KEYS = ["model_name", "input_length", "slot"]
 
 
-def prediction_runs(records: DataFrame) -> DataFrame:
+def prediction_runs(records: DataFrame, service: str = SERVICE) -> DataFrame:
     """One run per history record, at the record's time. The text itself stays out of telemetry.
 
     ``model_version`` and ``latency_ms`` are taken from the records if they have them.
@@ -39,7 +40,7 @@ def prediction_runs(records: DataFrame) -> DataFrame:
         optional("latency_ms", "double"),
         F.length("input_text").alias("input_length"),
         F.lit("prediction").alias("event"),
-        F.lit(SERVICE).alias("service"),
+        F.lit(service).alias("service"),
     )
 
 

@@ -10,7 +10,7 @@ from entloom.operators.catalog import KEY, Catalog, preview, table_sizes
 from entloom.operators.neighbours import nearest_neighbours
 from entloom.operators.ordering import number_rows, top_k
 from entloom.runtime import materialize, output_folder
-from entloom.sources.database import default_name, overwrite_table, register_views
+from entloom.sources.database import ManagedTable, default_name, register_views
 from entloom.sources.tables import read_table
 
 TYPE_SUMMARY = """
@@ -59,10 +59,11 @@ def table_overwrite(
     database: str | None = None,
     table_format: str = "parquet",
 ) -> DataFrame:
-    """Replace the four tables of a database by the stored ones, unchecked, and count what was saved."""
+    """Replace the four managed tables of a database by the stored ones, unchecked, and count what was saved."""
     root, tables = output_folder(spark, output_dir, "tables"), Catalog.read(spark, data_dir).tables()
     database = database or default_name(root)
-    return table_sizes(Catalog.load(lambda name: overwrite_table(tables[name], database, name, root, table_format)))
+    targets = {name: ManagedTable(spark, database, name, root) for name in tables}
+    return table_sizes(Catalog.load(lambda name: targets[name].overwrite(tables[name], table_format)))
 
 
 def table_preview(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +15,11 @@ from entloom.runtime import materialize, new_folder, output_folder
 from entloom.sources.tables import read_table
 from entloom.stores import history_files
 from entloom.stores.history import HistoryStore
+from entloom.stores.listing import ListingStore
+from entloom.stores.predictions import PredictionStore
 from entloom.stores.table_store import save_tables
 from entloom.stores.telemetry import TelemetryStore
 
-logger = logging.getLogger(__name__)
-
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -28,29 +27,31 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prediction_history")
 
 
-def history_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the predictions ever written, those still stored, and those that can be listed."""
+def history_count(spark: SparkSession, data_dir: str, predictions_dir: str | None = None) -> DataFrame:
+    """Count the predictions ever written, those still stored, and those that can be listed.
+
+    With ``predictions_dir``, the output folder of a scoring job, that saved history is counted instead.
+    """
+    if predictions_dir:
+        return PredictionStore(spark, predictions_dir).history.counts()
     return history.counts(_records(spark, data_dir))
 
 
 def history_list(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, newest_first: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    newest_first: bool = True,
+    predictions_dir: str | None = None,
 ) -> DataFrame:
-    """Save the whole history in listing order, skipping and counting the records that do not decode."""
-    records = _records(spark, data_dir)
-    listing = history.listing(records, newest_first)
-    skipped = records.count() - listing.total
-    logger.info("Listed %d predictions and skipped %d", listing.total, skipped)
-    store = save_tables(output_folder(spark, output_dir, "listing"), {"skipped": skipped}, listing=listing.rows)
-    return store.read("listing").select(
-        "position",
-        "prediction_id",
-        "input_text",
-        "model",
-        "ts",
-        F.array_size("output").alias("num_entities"),
-        F.lit(listing.total).cast("bigint").alias("total"),
-    )
+    """Save the whole history in listing order, skipping and counting the records that do not decode.
+
+    With ``predictions_dir``, the output folder of a scoring job, that saved history is listed instead.
+    """
+    records = PredictionStore(spark, predictions_dir).history.read() if predictions_dir else _records(spark, data_dir)
+    listing = ListingStore(spark, output_folder(spark, output_dir, "listing"))
+    listing.save(records, newest_first)
+    return listing.in_brief()
 
 
 def sequential_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +100,8 @@ def history_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def history_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the history as five strings per record into a new folder, and show what importing it restores."""
-    folder = output_folder(spark, output_dir, "history-export")
+    """Export the history as five strings per record into a new subfolder, and show what importing it restores."""
+    folder = new_folder(output_folder(spark, output_dir, "history-export"), "records")
     history_files.export_records(spread(_records(spark, data_dir)), folder)
     imported = history_files.import_records(spark, folder).records
     restored = {"restored_ts": F.col("ts"), "restored_entities": F.array_size("output")}
@@ -137,14 +138,17 @@ def span_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.span_problems(_records(spark, data_dir))
 
 
-def prediction_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_telemetry(spark: SparkSession, data_dir: str, service: str = telemetry.SERVICE) -> DataFrame:
     """Derive the telemetry run of every listable prediction, as far as the history knows it."""
-    return telemetry.prediction_runs(history.listable(_records(spark, data_dir))).drop("model_version", "latency_ms")
+    runs = telemetry.prediction_runs(history.listable(_records(spark, data_dir)), service)
+    return runs.drop("model_version", "latency_ms")
 
 
-def telemetry_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def telemetry_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, service: str = telemetry.SERVICE
+) -> DataFrame:
     """Rebuild and save the telemetry of the predictions whose run was lost."""
-    store = TelemetryStore(spark, output_folder(spark, output_dir, "telemetry"))
+    store = TelemetryStore(spark, output_folder(spark, output_dir, "telemetry"), service)
     rebuilt = store.backfill(_records(spark, data_dir), read_table(spark, data_dir, "prediction_runs"))
     return rebuilt.select("prediction_id", "run_name", "model_name", "entity_labels", "num_entities", "input_length")
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from entloom import files
 from entloom.frames import spread
-from entloom.operators import analytics, crawl, quality
-from entloom.operators.catalog import Catalog, table_sizes
-from entloom.operators.documents import parse_documents, split_documents
+from entloom.operators import analytics, crawl, documents, revisions
+from entloom.operators.catalog import ATTRIBUTES, KEY
+from entloom.operators.quality import QualityGateError
 from entloom.runtime import materialize, output_folder
 from entloom.sources.database import default_name
 from entloom.sources.recorded import RecordedTransport
 from entloom.sources.tables import read_table
-from entloom.sources.transport import DOCUMENT_POLICY, Api, Transport
+from entloom.sources.transport import DOCUMENT_POLICY, PAGE_POLICY, Api, FetchPolicy, Transport
 from entloom.stores.catalog import CatalogStore
 from entloom.stores.landing import Landing
 from entloom.stores.table_store import save_tables
@@ -24,38 +24,44 @@ from entloom.stores.table_store import save_tables
 logger = logging.getLogger(__name__)
 
 
-def _recording(spark: SparkSession, data_dir: str) -> RecordedTransport:
-    return RecordedTransport(read_table(spark, data_dir, "api_responses"))
+def _recorded_api(spark: SparkSession, data_dir: str, table: str = "api_responses") -> Api:
+    recording = RecordedTransport(read_table(spark, data_dir, table))
+    return Api(recording, recording.listings())
 
 
-def _recorded_api(spark: SparkSession, data_dir: str) -> Api:
-    recording = _recording(spark, data_dir)
-    return Api(recording, recording.listings())
+def _fetch_all(spark: SparkSession, data_dir: str, transport: Transport | None, policy: FetchPolicy) -> DataFrame:
+    recording = RecordedTransport(read_table(spark, data_dir, "api_responses"))
+    return transport.fetch(recording.urls(), policy) if transport else recording.fetch_all(policy)
 
 
 def paged_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int | None = None, api: Api | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limit: int | None = None,
+    api: Api | None = None,
+    retries: FetchPolicy = PAGE_POLICY,
 ) -> DataFrame:
     """Read the paginated listings as detail URLs in listing order, and save a report of those that broke off.
 
     ``limit`` keeps only each listing's first URLs; None or 0 keeps all.
     """
-    pages = crawl.read_pages(api or _recorded_api(spark, data_dir))
+    pages = crawl.read_pages(api or _recorded_api(spark, data_dir), retries)
     save_tables(output_folder(spark, output_dir, "listings"), failed_listings=crawl.failed_listings(pages))
     return crawl.listed_urls(pages, limit)
 
 
 def url_fetch(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
     """Fetch every recorded URL once, keeping the JSON payload of a 200 and the error of anything else."""
-    recording = _recording(spark, data_dir)
-    fetched = (transport or recording).fetch(recording.urls(), DOCUMENT_POLICY)
+    fetched = _fetch_all(spark, data_dir, transport, DOCUMENT_POLICY)
     return fetched.select("url", F.col("body").alias("payload"), "error")
 
 
-def url_fetch_retry(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
-    """Fetch every recorded URL with up to three attempts and doubling waits, keeping each outcome."""
-    recording = _recording(spark, data_dir)
-    return crawl.fetch_with_retries(transport or recording, recording.urls())
+def url_fetch_retry(
+    spark: SparkSession, data_dir: str, transport: Transport | None = None, retries: FetchPolicy = PAGE_POLICY
+) -> DataFrame:
+    """Fetch every recorded URL with several attempts and doubling waits, keeping each outcome."""
+    return crawl.retry_report(_fetch_all(spark, data_dir, transport, retries), retries)
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str, api: Api | None = None) -> DataFrame:
@@ -69,38 +75,55 @@ def fetch_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.hourly_health(read_table(spark, data_dir, "api_responses"))
 
 
-def _land(spark: SparkSession, api: Api, root: str, limit: int | None) -> Landing:
+def _land(spark: SparkSession, api: Api, root: str, limit: int | None, retries: FetchPolicy) -> Landing:
     landing = Landing(spark, files.join(root, "landing"))
-    landing.crawl(api, limit)
+    landing.crawl(api, limit, retries)
     return landing
 
 
 def catalog_crawl(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int | None = None, api: Api | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    limit: int | None = None,
+    api: Api | None = None,
+    retries: FetchPolicy = PAGE_POLICY,
 ) -> DataFrame:
-    """Crawl from the first pages to a landed table of raw documents, skipping those that have landed before."""
+    """Crawl from the first pages to a landed table of raw documents, or finish the crawl that was stopped."""
     root = output_folder(spark, output_dir, "crawl")
-    return _land(spark, api or _recorded_api(spark, data_dir), root, limit).outcomes()
-
-
-def _build(
-    spark: SparkSession, api: Api, root: str, database: str | None, limit: int | None, strict: bool
-) -> tuple[Catalog, bool]:
-    """The catalog built from the API, and whether it passed the gate and was published."""
-    landing = _land(spark, api, root, limit)
-    if strict:
-        quality.enforce(quality.report({"listings_complete": landing.failed_listings()}))
-    candidate = split_documents(materialize(parse_documents(spread(landing.documents())).drop("payload")))
-    store = CatalogStore(spark, files.join(root, "catalog"))
+    return _land(spark, api or _recorded_api(spark, data_dir), root, limit, retries).outcomes()
+
+
+def _catalog(spark: SparkSession, root: str, database: str | None, table_format: str | None) -> CatalogStore:
+    store = CatalogStore(spark, files.join(root, "catalog"), database, table_format)
+    store.database = store.database or default_name(root)
+    return store
+
+
+def _changes(store: CatalogStore, landing: Landing) -> DataFrame:
+    parsed = documents.parse_documents(spread(landing.documents()))
+    return revisions.crawl_changes(store.crawled(), parsed, landing.listed(), landing.complete_listings())
+
+
+def _publish(store: CatalogStore, landing: Landing, changes: DataFrame, strict: bool, **checks: DataFrame) -> bool:
+    """Whether the changes passed the gate and were published."""
     try:
-        store.publish(candidate)
-    except quality.QualityGateError as error:
+        store.publish_crawl(changes, checks | ({"listings_complete": landing.failed_listings()} if strict else {}))
+    except QualityGateError as error:
         if strict:
             raise
         logger.error("The catalog was not published. %s", error)
-        return candidate, False
-    store.expose(database or default_name(root))
-    return store.read(), True
+        return False
+    store.register_views()
+    return True
+
+
+def _build(store: CatalogStore, landing: Landing, strict: bool) -> tuple[DataFrame, bool]:
+    """The documents of a crawl, and whether they were published in place of all earlier ones."""
+    changes = materialize(_changes(store, landing).replace(revisions.KEPT, revisions.REMOVED, "change"))
+    outage = landing.complete_listings().agg(F.count("*").alias("listings")).where("listings = 0")
+    published = _publish(store, landing, changes, strict, any_listing_read=outage)
+    return changes.where(F.col("change") != revisions.REMOVED), published
 
 
 def catalog_build(
@@ -111,16 +134,20 @@ def catalog_build(
     limit: int | None = None,
     api: Api | None = None,
     strict: bool = False,
+    table_format: str | None = None,
+    retries: FetchPolicy = PAGE_POLICY,
 ) -> DataFrame:
     """Crawl, split into four tables, check them and, if they pass, publish them in a database.
 
     Without a name, the database is named after the output folder, so a trial never replaces real tables.
-    Scheduled runs should be ``strict``: a failed check, or a listing that broke off, then raises
-    ``QualityGateError``. Otherwise such a listing is only reported, and its creatures are missing.
+    If no listing could be read, the earlier tables stay. Scheduled runs should be ``strict``: a failed check,
+    or any listing that broke off, then raises ``QualityGateError``. Otherwise such a listing is only
+    reported, and its creatures are missing.
     """
     root = output_folder(spark, output_dir, "catalog")
-    catalog, published = _build(spark, api or _recorded_api(spark, data_dir), root, database, limit, strict)
-    return table_sizes(catalog).withColumn("published", F.lit(published))
+    landing = _land(spark, api or _recorded_api(spark, data_dir), root, limit, retries)
+    built, published = _build(_catalog(spark, root, database, table_format), landing, strict)
+    return documents.split_sizes(built).withColumn("published", F.lit(published))
 
 
 def catalog_report(
@@ -131,11 +158,50 @@ def catalog_report(
     limit: int | None = None,
     api: Api | None = None,
     strict: bool = False,
+    table_format: str | None = None,
+    retries: FetchPolicy = PAGE_POLICY,
 ) -> DataFrame:
     """Do what ``catalog_build`` does, and save the answers to the catalog's questions if it was published."""
     root = output_folder(spark, output_dir, "catalog")
-    catalog, published = _build(spark, api or _recorded_api(spark, data_dir), root, database, limit, strict)
-    answers = analytics.answers(catalog)
+    store = _catalog(spark, root, database, table_format)
+    _, published = _build(store, _land(spark, api or _recorded_api(spark, data_dir), root, limit, retries), strict)
+    answers = analytics.answers(store.read())
     if not published:
         return answers.where(F.lit(False))
     return save_tables(files.join(root, "report"), answers=answers).read("answers")
+
+
+def catalog_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    api: Api | None = None,
+    strict: bool = False,
+    table_format: str | None = None,
+    retries: FetchPolicy = PAGE_POLICY,
+) -> DataFrame:
+    """Crawl again and merge only what changed into the published catalog, telling each URL's change.
+
+    Unlike a build, a refresh keeps a document whose fetch or listing failed. It reads ``api``, or else the
+    recording ``api_responses_later``; in that case a folder without a published crawl is first built from
+    ``api_responses``. The other options are those of ``catalog_build``.
+    """
+    root = output_folder(spark, output_dir, "catalog")
+    first = _catalog(spark, root, database, table_format)
+    if api is None and first.crawled() is None:
+        _build(first, _land(spark, _recorded_api(spark, data_dir), root, None, retries), strict)
+
+    landing = _land(spark, api or _recorded_api(spark, data_dir, "api_responses_later"), root, None, retries)
+    store = _catalog(spark, root, database, table_format)
+    changes = materialize(_changes(store, landing))
+    return changes.select(
+        "url",
+        "change",
+        KEY,
+        *ATTRIBUTES,
+        documents.list_size("types").alias("type_rows"),
+        documents.list_size("abilities").alias("ability_rows"),
+        F.coalesce(documents.stat_total(), F.lit(0)).alias("total_strength"),
+        F.lit(_publish(store, landing, changes, strict)).alias("published"),
+    )

@@ -2,44 +2,48 @@
 
 from entloom.plans.shared_sql import catalog_measures, check_report, parsed, split_tables, utc
 
-_LISTED = """RECURSIVE good_pages AS (
-    SELECT url, arg_min(body, attempt) AS body FROM api_responses
-    WHERE attempt BETWEEN 1 AND 3 AND status < 400 AND json_valid(body) GROUP BY url
-),
-walk(listing, page, visited) AS (
-    SELECT DISTINCT url, url, [url] FROM api_responses WHERE ends_with(url, 'offset=0')
-    UNION ALL
-    SELECT listing, next, list_append(visited, next)
-    FROM walk JOIN (SELECT url AS page, json_extract_string(body, '$.next') AS next FROM good_pages) USING (page)
-    WHERE next <> '' AND NOT list_contains(visited, next)
-),
-walked AS (
-    SELECT listing, len(visited)::INT AS page_number, json_extract(body, '$.results[*]') AS entries
-    FROM walk LEFT JOIN good_pages ON page = url
-    QUALIFY bool_and(body IS NOT NULL) OVER (PARTITION BY listing)
-),
-listed AS (
-    SELECT * FROM (
-        SELECT listing, page_number, generate_subscripts(entries, 1) AS place,
-            json_extract_string(unnest(entries), '$.url') AS url
-        FROM walked
-    ) WHERE url IS NOT NULL
-)"""
+
+def _listed(responses: str, prefix: str = "") -> str:
+    return f"""{prefix}good_pages AS (
+        SELECT url, arg_min(body, attempt) AS body FROM {responses}
+        WHERE attempt BETWEEN 1 AND 3 AND status < 400 AND json_valid(body) GROUP BY url
+    ),
+    {prefix}walk(listing, page, visited) AS (
+        SELECT DISTINCT url, url, [url] FROM {responses} WHERE ends_with(url, 'offset=0')
+        UNION ALL
+        SELECT listing, next, list_append(visited, next) FROM {prefix}walk
+        JOIN (SELECT url AS page, json_extract_string(body, '$.next') AS next FROM {prefix}good_pages) USING (page)
+        WHERE next <> '' AND NOT list_contains(visited, next)
+    ),
+    {prefix}walked AS (
+        SELECT listing, len(visited)::INT AS page_number, json_extract(body, '$.results[*]') AS entries
+        FROM {prefix}walk LEFT JOIN {prefix}good_pages ON page = url
+        QUALIFY bool_and(body IS NOT NULL) OVER (PARTITION BY listing)
+    ),
+    {prefix}listed AS (
+        SELECT * FROM (
+            SELECT listing, page_number, generate_subscripts(entries, 1) AS place,
+                json_extract_string(unnest(entries), '$.url') AS url
+            FROM {prefix}walked
+        ) WHERE url IS NOT NULL
+    )"""
 
 
-def _fetched_once(urls: str) -> str:
+def _fetched_once(urls: str, responses: str = "api_responses") -> str:
     return f"""
     SELECT url, if(error IS NULL, body, NULL) AS payload, error FROM (
         SELECT url, body, CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'http_status'
             WHEN body IS NULL OR NOT json_valid(body) THEN 'invalid_json' END AS error
-        FROM (SELECT DISTINCT url FROM {urls}) LEFT JOIN (SELECT * FROM api_responses WHERE attempt = 1) USING (url)
+        FROM (SELECT DISTINCT url FROM {urls}) LEFT JOIN (SELECT * FROM {responses} WHERE attempt = 1) USING (url)
     )"""
 
 
+_LISTED = f"RECURSIVE {_listed('api_responses')}"
+
 _BUILT = f"""{_LISTED},
 landed AS (SELECT * FROM ({_fetched_once("listed")}) WHERE error IS NULL),
 crawled AS ({parsed("landed")}), {split_tables("crawled", "built_")},
-gate AS (SELECT sum(violations) = 0 AS published FROM ({check_report("built_")}))"""
+gate AS (SELECT sum(violations) = 0 AND EXISTS (FROM walked) AS published FROM ({check_report("built_")}))"""
 
 LISTED_URLS = f"""
 WITH {_LISTED}
@@ -94,3 +98,24 @@ SELECT * FROM (
         versatility_score
     FROM scored QUALIFY place <= 5
 ) WHERE (SELECT published FROM gate)"""
+
+_ROWS_OF_DOCUMENT = """{creature_id: creature_id, name: name, height: height, weight: weight,
+    base_experience: base_experience, types: list_sort(coalesce(types, [])), stats: list_sort(coalesce(stats, [])),
+    abilities: list_sort(coalesce(abilities, []))}"""
+
+REFRESHED_DOCUMENTS = f"""
+WITH {_BUILT}, {_listed("api_responses_later", "later_")},
+later_landed AS (SELECT * FROM ({_fetched_once("later_listed", "api_responses_later")}) WHERE error IS NULL),
+still_claimed AS (SELECT url FROM later_listed UNION SELECT url FROM listed ANTI JOIN later_walked USING (listing)),
+compared AS (
+    SELECT url, unnest(coalesce(new_rows, old_rows)), CASE WHEN old_rows IS NULL THEN 'inserted'
+        WHEN new_rows IS NULL THEN if(url IN (FROM still_claimed), 'kept', 'removed')
+        WHEN to_json(old_rows) = to_json(new_rows) THEN 'unchanged' ELSE 'updated' END AS change
+    FROM (SELECT url, {_ROWS_OF_DOCUMENT} AS old_rows FROM crawled WHERE (SELECT published FROM gate))
+    FULL JOIN (SELECT url, {_ROWS_OF_DOCUMENT} AS new_rows FROM ({parsed("later_landed")})) USING (url)
+),
+merged AS (FROM compared WHERE change <> 'removed'), {split_tables("merged", "merged_")}
+SELECT url, change, creature_id, name, height, weight, base_experience, len(types) AS type_rows,
+    len(abilities) AS ability_rows, coalesce(list_sum([s.base_stat FOR s IN stats]), 0)::BIGINT AS total_strength,
+    (SELECT sum(violations) = 0 FROM ({check_report("merged_")})) AS published
+FROM compared"""

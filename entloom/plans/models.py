@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entloom.operators import registry
+from entloom.operators.telemetry import SERVICE
 from entloom.runtime import materialize, output_folder
 from entloom.sources.tables import read_table
+from entloom.stores.predictions import PredictionStore
 from entloom.stores.registry import RegistryStore
 
 
@@ -33,33 +35,38 @@ def _final_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.versions_after(stored, materialize(outcomes))
 
 
-def _applied(spark: SparkSession, data_dir: str, output_dir: str | None) -> RegistryStore:
+def _applied(spark: SparkSession, data_dir: str, output_dir: str | None, service: str) -> RegistryStore:
     store = RegistryStore(spark, output_folder(spark, output_dir, "registry"))
     store.initialize(read_table(spark, data_dir, "model_versions"))
-    store.apply(_calls(spark, data_dir), read_table(spark, data_dir, "ner_models"))
+    store.apply(_calls(spark, data_dir), read_table(spark, data_dir, "ner_models"), service)
     return store
 
 
-def model_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, service: str = SERVICE) -> DataFrame:
     """Apply the calls to the saved registry and answer each load: its status and the version it promoted."""
-    return registry.load_results(_applied(spark, data_dir, output_dir).outcomes())
+    return registry.load_results(_applied(spark, data_dir, output_dir, service).outcomes())
 
 
-def model_delete(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_delete(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, service: str = SERVICE
+) -> DataFrame:
     """Apply the calls to the saved registry and answer each delete: its status and how much it archived."""
-    return registry.delete_results(_applied(spark, data_dir, output_dir).outcomes())
+    return registry.delete_results(_applied(spark, data_dir, output_dir, service).outcomes())
 
 
-def registry_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def registry_apply(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, service: str = SERVICE
+) -> DataFrame:
     """Apply the calls to the saved registry and return all its versions in their final stages."""
-    versions = _applied(spark, data_dir, output_dir).versions().dropna(subset="version")
+    versions = _applied(spark, data_dir, output_dir, service).versions().dropna(subset="version")
     return versions.select("name", "version", "stage", "created_at", "library_version")
 
 
-def registry_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_register(spark: SparkSession, data_dir: str, service: str = SERVICE) -> DataFrame:
     """List the registration run of every version that the load calls make."""
     before = _initial_states(spark, data_dir), _stored_versions(spark, data_dir)
-    return registry.registration_runs(registry.call_outcomes(_calls(spark, data_dir), *before))
+    calls = _calls(spark, data_dir).withColumn("service", F.lit(service))
+    return registry.registration_runs(registry.call_outcomes(calls, *before))
 
 
 def registry_promote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +93,15 @@ def version_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.describe_versions(_final_versions(spark, data_dir))
 
 
-def model_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every registered model after all calls, with its active version and whether it is loaded."""
-    return registry.listing(_final_versions(spark, data_dir), _final_states(spark, data_dir))
+def model_listing(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
+    """List every registered model after all calls, with its active version and whether it is loaded.
+
+    With ``registry_dir``, the output folder of an earlier job, that saved registry is listed instead.
+    """
+    if registry_dir:
+        return RegistryStore(spark, registry_dir).listing()
+    before = _stored_versions(spark, data_dir), _initial_states(spark, data_dir)
+    return registry.listing_after(*before, _calls(spark, data_dir))
 
 
 def model_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +109,14 @@ def model_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.availability(_initial_states(spark, data_dir), _calls(spark, data_dir))
 
 
-def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the service's status: which models are loaded and how many predictions are stored."""
-    return registry.status(_final_states(spark, data_dir), read_table(spark, data_dir, "prediction_history"))
+def status_summary(
+    spark: SparkSession, data_dir: str, registry_dir: str | None = None, predictions_dir: str | None = None
+) -> DataFrame:
+    """Give the service's status: which models are loaded and how many predictions are stored.
+
+    ``registry_dir`` and ``predictions_dir`` name the output folders of earlier jobs to report on instead.
+    """
+    states = RegistryStore(spark, registry_dir).states() if registry_dir else _final_states(spark, data_dir)
+    if predictions_dir:
+        return registry.status(states, PredictionStore(spark, predictions_dir).history.read())
+    return registry.status(states, read_table(spark, data_dir, "prediction_history"))

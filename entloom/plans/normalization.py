@@ -101,7 +101,7 @@ def catalog_publish_gated(
 def catalog_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each id's newest document into the saved catalog, and list the creatures with their origin."""
     store = _published_catalog(spark, data_dir, output_dir)
-    store.merge(_payloads(spark, data_dir), rewrite_at=0)
+    store.merge(_payloads(spark, data_dir))
     totals = ("type_rows", "ability_rows", "total_strength")
     merged = revisions.with_provenance(store.read())
     return with_child_totals(merged, *totals).select(KEY, *ATTRIBUTES, "origin", *totals)

@@ -11,9 +11,11 @@ from entloom.functions.text import strip
 from entloom.operators import requests, routing
 from entloom.operators.inference import Extractor, Patterns, WordLists, span_rows
 from entloom.operators.routing import RegistryLog
+from entloom.operators.telemetry import SERVICE
 from entloom.runtime import output_folder
 from entloom.sources.tables import read_table
 from entloom.stores.predictions import PredictionStore
+from entloom.stores.registry import read_log
 from entloom.stores.table_store import Replace, TableStore
 
 
@@ -83,12 +85,20 @@ def model_inference(spark: SparkSession, data_dir: str, extractor: Extractor | N
 
 
 def predict_batch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, extractor: Extractor | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    extractor: Extractor | None = None,
+    registry_dir: str | None = None,
+    service: str = SERVICE,
 ) -> DataFrame:
-    """Validate, gate and score all requests, append history and telemetry, and give each request's outcome."""
-    store = PredictionStore(spark, output_folder(spark, output_dir, "predictions"))
+    """Validate, gate and score all requests, append history and telemetry, and give each request's outcome.
+
+    With ``registry_dir``, the output folder of ``model_load``, requests see that saved registry.
+    """
+    store = PredictionStore(spark, output_folder(spark, output_dir, "predictions"), service)
     store.history.continue_after(read_table(spark, data_dir, "prediction_history"))
-    store.score(_requests(spark, data_dir), RegistryLog.read(spark, data_dir), extractor)
+    store.score(_requests(spark, data_dir), read_log(spark, data_dir, registry_dir), extractor)
     return store.outcomes()
 
 

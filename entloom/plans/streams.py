@@ -1,6 +1,7 @@
-"""Jobs that replay stored tables through the streaming queries, and return what those have saved.
+"""Jobs that work off the files that have arrived in a table's folder, and return what the stream has saved.
 
-To run a query on live input, give its function in :mod:`entloom.streaming` a stream of your own.
+A batch takes files of up to ``max_batch_bytes``. Run a job again into the same ``output_dir`` to take up the
+files that have arrived since. To keep a query running, start its writer from :mod:`entloom.streaming` yourself.
 """
 
 from __future__ import annotations
@@ -13,65 +14,94 @@ from entloom.operators.analytics import with_child_totals
 from entloom.operators.catalog import ATTRIBUTES, KEY
 from entloom.operators.revisions import with_provenance
 from entloom.operators.routing import RegistryLog
+from entloom.operators.telemetry import SERVICE
 from entloom.runtime import output_folder
-from entloom.sources.tables import read_table
+from entloom.sources.tables import read_table, table_path
 from entloom.stores.catalog import CatalogStore
 from entloom.stores.predictions import PredictionStore
+from entloom.stores.registry import read_log
 from entloom.stores.table_store import TableStore
 from entloom.streaming import monitors, serving
+from entloom.streaming.batches import MAX_BATCH_BYTES, arriving, drain
 from entloom.streaming.catalog import merge_payloads
-from entloom.streaming.replay import replay
 
 
-def catalog_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _inbox(spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int) -> DataFrame:
+    return arriving(spark, table_path(data_dir, table), table, max_batch_bytes)
+
+
+def catalog_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Keep the four catalog tables current from the stream of landed documents."""
     root = output_folder(spark, output_dir, "catalog")
-    replay(spark, data_dir, ["raw_payloads"], root, merge_payloads)
+    drain(merge_payloads(_inbox(spark, data_dir, "raw_payloads", max_batch_bytes), root))
     totals = ("num_types", "num_abilities", "total_strength")
     current = with_provenance(CatalogStore(spark, root).read())
     return with_child_totals(current, *totals).select(KEY, "fetched_at", *ATTRIBUTES, *totals)
 
 
-def predict_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score requests as they arrive, each once and against the registry as it stood at the request's time."""
+def predict_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    registry_dir: str | None = None,
+    service: str = SERVICE,
+) -> DataFrame:
+    """Score requests as they arrive, each once and against the registry as it stood at the request's time.
+
+    With ``registry_dir``, the output folder of ``model_load``, requests see that saved registry.
+    """
     root = output_folder(spark, output_dir, "predictions")
     PredictionStore(spark, root).history.continue_after(read_table(spark, data_dir, "prediction_history"))
-    job = partial(serving.score_requests, read_log=lambda session: RegistryLog.read(session, data_dir))
-    replay(spark, data_dir, ["predict_requests"], root, job)
+    requests = _inbox(spark, data_dir, "predict_requests", max_batch_bytes)
+    current_log = partial(read_log, data_dir=data_dir, registry_dir=registry_dir)
+    drain(serving.score_requests(requests, root, current_log, service=service))
     return PredictionStore(spark, root).outcomes().drop("input_length")
 
 
-def registry_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def registry_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Keep each model's availability and newest version current from the stream of calls."""
     root, log = output_folder(spark, output_dir, "model-states"), RegistryLog.read(spark, data_dir)
-    job = partial(serving.track_models, models=log.models, versions=log.versions)
-    replay(spark, data_dir, ["model_calls"], root, job)
+    drain(serving.track_models(_inbox(spark, data_dir, "model_calls", max_batch_bytes), root, log.models, log.versions))
     return TableStore(spark, root).read(serving.MODEL_STATES)
 
 
-def request_rate_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def request_rate_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Keep hourly counts of requests and blank requests per model, without counting redeliveries."""
     root = output_folder(spark, output_dir, "request-rates")
-    replay(spark, data_dir, ["predict_requests"], root, monitors.count_requests)
+    drain(monitors.count_requests(_inbox(spark, data_dir, "predict_requests", max_batch_bytes), root))
     return TableStore(spark, root).read(monitors.HOURLY_REQUESTS)
 
 
-def latency_window_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def latency_window_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Keep each model's latency over hour-long windows that slide by a quarter of an hour."""
     root = output_folder(spark, output_dir, "latency-windows")
-    replay(spark, data_dir, ["prediction_runs"], root, monitors.watch_latency)
+    drain(monitors.watch_latency(_inbox(spark, data_dir, "prediction_runs", max_batch_bytes), root))
     return TableStore(spark, root).read(monitors.LATENCY_WINDOWS)
 
 
-def history_run_match_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def history_run_match_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Trace each prediction to its model version and latency by joining the history and telemetry streams."""
     root = output_folder(spark, output_dir, "traces")
-    replay(spark, data_dir, ["prediction_history", "prediction_runs"], root, monitors.trace_predictions)
+    inboxes = [_inbox(spark, data_dir, table, max_batch_bytes) for table in ("prediction_history", "prediction_runs")]
+    drain(monitors.trace_predictions(*inboxes, root))
     return TableStore(spark, root).read(monitors.TRACES)
 
 
-def entity_index_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def entity_index_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Keep an index of every entity in the prediction stream, with its counts and first and last sighting."""
     root = output_folder(spark, output_dir, "entity-index")
-    replay(spark, data_dir, ["prediction_history"], root, monitors.index_entities)
-    return monitors.entity_index(TableStore(spark, root))
+    drain(monitors.index_entities(_inbox(spark, data_dir, "prediction_history", max_batch_bytes), root))
+    return TableStore(spark, root).read(monitors.ENTITIES)

@@ -1,6 +1,7 @@
-"""Making tables available to SQL.
+"""Making tables available to SQL, as managed tables of a database.
 
-Tables are external: each points at a folder that is complete before it does, and replacing one deletes no files.
+New rows go to new folders, and a table is pointed at them once they are complete. So a failed write loses
+nothing, and replacing a table deletes no earlier files.
 """
 
 from __future__ import annotations
@@ -17,40 +18,95 @@ from entloom.runtime import new_folder
 
 logger = logging.getLogger(__name__)
 
+BUCKET = "bucket"
+
+# Properties of the tables made here: their columns and format, and what they were last pointed at.
+_LAYOUT, _SOURCE, _COMMIT = "entloom.layout", "entloom.source", "entloom.commit"
+
 
 def default_name(root: str) -> str:
     """A database name that belongs to an output folder, so that a trial run never replaces real tables."""
     return f"catalog_{zlib.crc32(root.encode()):08x}"
 
 
-def ensure_database(spark: SparkSession, database: str, root: str) -> None:
-    """Create ``database`` under ``root`` if it is missing."""
-    names = {"database": database, "location": files.qualify(spark, files.join(root, "_database"))}
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location", names)
-
-
-def point_table_at(
-    spark: SparkSession, table: str, folder: str, schema: StructType, table_format: str = "parquet"
-) -> DataFrame:
-    """Make ``table`` the one in ``folder``. A managed table of that name is not ours to drop, and is an error."""
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType == "MANAGED":
-            raise ValueError(f"{table} is a managed table; replacing it would delete its files.")
-        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
-    return spark.catalog.createTable(table, files.qualify(spark, folder), table_format, schema)
-
-
-def overwrite_table(rows: DataFrame, database: str, name: str, root: str, table_format: str = "parquet") -> DataFrame:
-    """Replace the data and schema of one table by ``rows``, saved under ``root`` in any format that Spark knows."""
-    spark, folder = rows.sparkSession, new_folder(root, name)
-    ensure_database(spark, database, root)
-    rows.write.save(folder, table_format)
-    saved = point_table_at(spark, f"{database}.{name}", folder, rows.schema, table_format)
-    logger.info("Saved %d rows to %s.%s", saved.count(), database, name)
-    return saved
+class ManagedTable:
+    """A table of a database, which is created under ``root`` if missing. Anyone else's managed table is an error."""
+
+    def __init__(self, spark: SparkSession, database: str, name: str, root: str):
+        self.spark, self.root = spark, files.qualify(spark, str(root))
+        self.database, self.name = _quoted(database), f"{_quoted(database)}.{_quoted(name)}"
+        self.exists = spark.catalog.tableExists(self.name)
+        self.properties = dict(spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()) if self.exists else {}
+        if self.exists and _LAYOUT not in self.properties and spark.catalog.getTable(self.name).tableType != "EXTERNAL":
+            raise ValueError(f"{database}.{name} is someone else's managed table or view, and is not replaced.")
+
+    def overwrite(self, rows: DataFrame, table_format: str = "parquet") -> DataFrame:
+        """Replace the data and schema by ``rows``, saved in any file format that Spark knows."""
+        folder = new_folder(self.root, "table")
+        rows.write.save(folder, table_format)
+        self._define(rows.schema, table_format)
+        self._alter(f"SET LOCATION {_text(folder)}")
+        saved = self.spark.table(self.name)
+        logger.info("Saved %d rows to %s", saved.count(), self.name)
+        return saved
+
+    def show_buckets(
+        self, schema: StructType, table_format: str, buckets: Mapping[str, tuple[int, str]], commit: int
+    ) -> None:
+        """Make the table a store's ``buckets`` as of ``commit``, given the commit and folder of each.
+
+        The table remembers how far it is, so only newer buckets are repointed and a broken-off call is made up for.
+        """
+        self._define(schema, table_format, f"PARTITIONED BY ({BUCKET} int)")
+        shown = int(self.properties[_COMMIT]) if self.properties.get(_SOURCE) == self.root else 0
+        known = self._buckets()
+        for bucket in known:
+            written, folder = buckets.get(bucket, (commit, files.join(self.root, "_no_rows")))
+            if written > shown:
+                self._alter(f"PARTITION ({BUCKET} = {bucket}) SET LOCATION {_text(folder)}")
+        added = [f"PARTITION ({BUCKET} = {key}) LOCATION {_text(buckets[key][1])}" for key in buckets.keys() - known]
+        if added:
+            self._alter(f"ADD {' '.join(added)}")
+        self._alter(f"SET TBLPROPERTIES ('{_SOURCE}' = {_text(self.root)}, '{_COMMIT}' = '{commit}')")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _define(self, schema: StructType, table_format: str, partitioning: str = "") -> None:
+        definition = f"({schema.toNullable().toDDL()}) USING {_quoted(table_format)} {partitioning}"
+        layout = f"{'bucketed' if partitioning else 'whole'}-{zlib.crc32(definition.encode()):08x}"
+        if self.properties.get(_LAYOUT) == layout:
+            return
+        location = _text(files.join(self.root, "_database"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
+        if self.exists:
+            self._drop_but_keep_files()
+        self.spark.sql(f"CREATE TABLE {self.name} {definition} TBLPROPERTIES ('{_LAYOUT}' = '{layout}')")
+        self.exists, self.properties = True, {_LAYOUT: layout}
+
+    def _drop_but_keep_files(self) -> None:
+        nowhere = f"SET LOCATION {_text(new_folder(self.root, '_dropped'))}"
+        for bucket in self._buckets():
+            self._alter(f"PARTITION ({BUCKET} = {bucket}) {nowhere}")
+        self._alter(nowhere)
+        self.spark.sql(f"DROP TABLE {self.name}")
+
+    def _buckets(self) -> set[str]:
+        if not self.properties.get(_LAYOUT, "").startswith("bucketed"):
+            return set()
+        return {row[0].removeprefix(f"{BUCKET}=") for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Expose each table to the session's SQL under its name."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

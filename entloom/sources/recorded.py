@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entloom.frames import with_computed
 from entloom.operators.graphs import follow_links
+from entloom.runtime import materialize
 from entloom.sources.transport import NO_RESPONSE, FetchPolicy, parse_page, response_error
 
 FIRST_PAGE_SUFFIX = "offset=0"
@@ -30,31 +31,42 @@ class RecordedTransport:
         return self.responses.select("url").distinct()
 
     def fetch(self, urls: DataFrame, policy: FetchPolicy) -> DataFrame:
-        return urls.join(self._last_answers(urls, policy), "url", "left").select(
-            *urls.columns,
-            F.coalesce("last.attempt", F.lit(policy.attempts)).alias("attempts"),
-            "last.status",
-            "last.body",
-            F.when(F.col("last").isNull(), NO_RESPONSE).otherwise(F.col("last.error")).alias("error"),
-        )
+        attempts = self.responses.where(F.col("attempt").between(1, policy.attempts))
+        return _outcomes(urls.join(attempts, "url", "left"), policy)
+
+    def fetch_all(self, policy: FetchPolicy) -> DataFrame:
+        """What :meth:`fetch` gives for every URL in the recording, without a join."""
+        return _outcomes(self.responses, policy)
 
     def walk(self, listings: DataFrame, policy: FetchPolicy) -> DataFrame:
-        """All cursors of a recording are known at once, so it is not read again for every page."""
-        # Only a body that spells the key, plainly or with escapes, can hold a cursor; the rest need no parse.
-        body = F.col("body")
-        escapes_a_letter = body.contains(r"\u006") | body.contains(r"\u007")
-        may_link = self.responses.where(body.contains('"next"') | escapes_a_letter)
-        pages = self._last_answers(may_link.select("url"), policy)
-        cursors = with_computed(pages, "next", parse_page(F.col("last.body"))["next"])
-        links = cursors.where(F.col("next") != "").select(F.col("url").alias("node"), "next")
+        """The recording is read once. A page that can hold neither cursor nor results comes without its body."""
+        # Only a body that spells one of those keys, plainly or with escapes, is kept.
+        is_page = F.col("body").rlike(r'"next"|"results"|\\u00[67]')
+        answers = _outcomes(self.responses, policy, keeps_body=is_page)
+        answers = materialize(with_computed(answers, "next", parse_page(F.col("body"))["next"]))
+        links = answers.where(F.col("next") != "").select(F.col("url").alias("node"), "next")
         path = follow_links(listings.select(F.col("listing").alias("start")), links)
-        return self.fetch(path.select("start", "step", "node").toDF("listing", "page_number", "url"), policy)
-
-    def _last_answers(self, urls: DataFrame, policy: FetchPolicy) -> DataFrame:
-        """The response that ends each URL's fetch: its first success, or else its last allowed attempt."""
-        attempts = self.responses.where(F.col("attempt").between(1, policy.attempts)).join(urls, "url", "left_semi")
-        succeeded = F.col("error").isNull()
-        ends_fetch = succeeded | (F.col("attempt") == policy.attempts)
-        answer = F.struct("attempt", "status", F.when(succeeded, F.col("body")).alias("body"), "error")
-        judged = attempts.withColumn("error", response_error(policy))
-        return judged.groupBy("url").agg(F.min(F.when(ends_fetch, answer)).alias("last"))
+
+        pages = path.select("start", "step", "node").toDF("listing", "page_number", "url")
+        return pages.join(answers, "url", "left").select(
+            *pages.columns,
+            F.coalesce("attempts", F.lit(policy.attempts)).alias("attempts"),
+            "status",
+            "body",
+            F.when(F.col("attempts").isNull(), NO_RESPONSE).otherwise(F.col("error")).alias("error"),
+        )
+
+
+def _outcomes(attempts: DataFrame, policy: FetchPolicy, keeps_body: Column | bool = True) -> DataFrame:
+    """The response that ends each URL's fetch: its first success, or else its last allowed attempt."""
+    succeeded = F.col("error").isNull() & F.col("attempt").between(1, policy.attempts)
+    ends_fetch = succeeded | (F.col("attempt") == policy.attempts)
+    answer = F.struct("attempt", "status", F.when(succeeded & keeps_body, F.col("body")).alias("body"), "error")
+    judged = attempts.withColumn("error", response_error(policy)).select("url", F.when(ends_fetch, answer).alias("last"))
+    return judged.groupBy("url").agg(F.min("last").alias("last")).select(
+        "url",
+        F.coalesce("last.attempt", F.lit(policy.attempts)).alias("attempts"),
+        "last.status",
+        "last.body",
+        F.when(F.col("last").isNull(), NO_RESPONSE).otherwise(F.col("last.error")).alias("error"),
+    )

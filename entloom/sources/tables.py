@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from entloom import files
 from entloom.functions.spans import SPANS
 
+_RESPONSES = "url string, attempt int, status int, body string, elapsed_ms int, fetched_at timestamp"
+
 SCHEMAS = {
-    "api_responses": "url string, attempt int, status int, body string, elapsed_ms int, fetched_at timestamp",
+    "api_responses": _RESPONSES,
+    "api_responses_later": _RESPONSES,
     "raw_payloads": "url string, payload string, fetched_at timestamp",
     "creature": "creature_id bigint, name string, height int, weight int, base_experience int",
     "creature_type": "creature_id bigint, type_name string",

@@ -1,38 +1,50 @@
-"""The saved catalog: published whole behind the quality gate, or kept current by merging documents."""
+"""The saved catalog: published behind the quality gate, and kept current by crawls or landed documents."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entloom.frames import literal_table, stored_size, union_all
+from entloom.frames import literal_table
 from entloom.operators import quality, revisions
 from entloom.operators.catalog import KEY, NAME_COLUMNS, Catalog
 from entloom.operators.documents import CONTENT, parse_documents, parse_strictly, split_documents
 from entloom.runtime import materialize, materialize_measured
-from entloom.sources import database
+from entloom.sources.database import BUCKET, ManagedTable, register_views
 from entloom.sources.tables import SCHEMAS
-from entloom.stores.table_store import Append, Change, Drop, Replace, TableStore
+from entloom.stores.table_store import Append, Replace, TableStore, partition_names
 
-_CHECK_REPORT, _QUARANTINE, _PENDING = "check_report", "quarantine", "pending_documents"
+_CHECK_REPORT, _QUARANTINE, _CRAWLED = "check_report", "quarantine", "crawled_documents"
 
 
 class CatalogStore:
-    """The four catalog tables under ``root``. Every change reaches all of them or none."""
+    """The four catalog tables under ``root``. Every change reaches all of them or none.
+
+    The tables are bucketed by a hash of the creature id, and a merge rewrites only the buckets that it changes.
+    Once given, ``database`` is remembered, and its four tables follow every commit. ``table_format`` takes
+    effect when the catalog is next written whole.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, table_format: str | None = None):
         self.spark = spark
         self.store = TableStore(spark, root)
+        self.database = database or self.store.state.get("database")
+        self.table_format = table_format or self._saved_format()
 
-    def read(self) -> Catalog:
-        """The current catalog, empty if nothing was saved yet."""
-        if _PENDING not in self.store:
-            return self._saved()
-        saved = revisions.with_provenance(self._saved())
-        return revisions.upsert(saved, revisions.winning_documents(saved.creatures, self.store.read(_PENDING)))
+    def read(self, buckets: Collection[str] | None = None) -> Catalog:
+        """The saved tables, or some of their buckets; empty if nothing was saved yet."""
+        if "creature" in self.store:
+            return Catalog.load(lambda name: self.store.read(name, buckets))
+        return Catalog.load(lambda name: literal_table(self.spark, [], SCHEMAS[name]))
+
+    def crawled(self) -> DataFrame | None:
+        """The documents by URL from which the tables were split, or None if the tables are not a crawl's."""
+        return self.store.read(_CRAWLED) if self.store.state.get("is_crawl") else None
 
     def check_report(self) -> DataFrame:
-        """The report of the latest :meth:`publish`, whether it passed or not."""
+        """The report of the latest attempt to publish, whether it passed or not."""
         return self.store.read(_CHECK_REPORT)
 
     def quarantine(self) -> DataFrame:
@@ -42,18 +54,39 @@ class CatalogStore:
     def initialize(self, catalog: Catalog) -> None:
         """Start from an existing catalog, unless this store holds one already."""
         if "creature" not in self.store:
-            self.overwrite(catalog)
-
-    def overwrite(self, catalog: Catalog, *also: Change) -> None:
-        """Replace the data and schema of all four tables, unchecked."""
-        changes = [Replace(name, rows) for name, rows in catalog.tables().items()]
-        self.store.commit(*changes, *also, Drop(_PENDING))
+            self._save(catalog)
 
     def publish(self, catalog: Catalog) -> None:
         """Run all checks and save their report, then overwrite the tables or raise ``QualityGateError``."""
-        self.store.commit(Replace(_CHECK_REPORT, quality.report(quality.catalog_checks(catalog))))
-        quality.enforce(self.check_report())
-        self.overwrite(catalog)
+        self._enforce(quality.catalog_checks(catalog))
+        self._save(catalog)
+
+    def publish_crawl(self, changes: DataFrame, more_checks: Mapping[str, DataFrame]) -> None:
+        """Check the catalog that results from :func:`revisions.crawl_changes`, then merge them or raise.
+
+        Nothing is written if nothing has changed. Tables of another origin or format are replaced whole.
+        """
+        merged = changes.where(F.col("change") != revisions.REMOVED).select("url", "listings", KEY, *CONTENT)
+        self._enforce(quality.catalog_checks(split_documents(merged)) | more_checks)
+        bucket = self.store.bucket_of(KEY)
+        if self.crawled() is None or self.table_format != self._saved_format():
+            self._save(split_documents(merged), None, Replace(_CRAWLED, merged, bucket), is_crawl=True)
+            return
+
+        is_changed = F.col("change").isin(revisions.INSERTED, revisions.UPDATED, revisions.REMOVED)
+        either_id = F.explode(F.array_compact(F.array(KEY, "earlier_id"))).alias(KEY)
+        touched = changes.where(is_changed | F.col("is_relisted")).select("change", either_id)
+        rewrites = dict(touched.groupBy(bucket.cast("string")).agg(F.bool_or(is_changed)).collect())
+        changed = [name for name, has_change in rewrites.items() if has_change]
+
+        def within(buckets: Collection[str]) -> DataFrame:
+            return merged.where(bucket.isin(*map(int, buckets)))
+
+        documents = Replace(_CRAWLED, within(rewrites), bucket, partitions=rewrites)
+        if changed:
+            self._save(split_documents(within(changed)), changed, documents, is_crawl=True)
+        else:
+            self._commit(*([documents] if rewrites else []))
 
     def load_strictly(self, payloads: DataFrame) -> DataFrame:
         """Overwrite the tables with the documents that pass the strict rules, and quarantine the rest.
@@ -62,54 +95,68 @@ class CatalogStore:
         """
         documents = materialize(_only_rejected_payloads(parse_strictly(payloads)).distinct())
         accepted = documents.where(F.col("error").isNull())
-        self.overwrite(split_documents(accepted), Replace(_QUARANTINE, _rejected(documents)))
+        self._save(split_documents(accepted), None, Replace(_QUARANTINE, _rejected(documents)))
         return documents
 
-    def merge(self, payloads: DataFrame, rewrite_at: float = 0.1) -> None:
+    def merge(self, payloads: DataFrame) -> None:
         """Upsert each id's newest document with its children; quarantine payloads without an id.
 
-        A small batch should not cost a pass over a large catalog. So the four tables are rewritten only
-        once the new documents' bytes reach the share ``rewrite_at`` of their own; until then the documents
-        are saved as pending, and :meth:`read` applies them.
+        Only the buckets of the given ids are read, and only those in which a document wins are rewritten.
         """
         error = F.when(~F.col("is_object"), "bad_json").when(F.col(KEY).isNull(), "bad_id")
-        parsed = materialize(_only_rejected_payloads(parse_documents(payloads).withColumn("error", error)))
-        documents = parsed.dropna(subset=KEY).select(KEY, *revisions.FETCH_ORDER, *CONTENT)
+        buckets = partition_names(F.when(F.col(KEY).isNotNull(), self.store.bucket_of(KEY)))
+        judged = _only_rejected_payloads(parse_documents(payloads).withColumn("error", error))
+        parsed, asked = materialize_measured(judged, buckets)
+        stored = revisions.with_provenance(self.read(asked)).creatures
+        winners, won = materialize_measured(revisions.winning_documents(stored, parsed), buckets)
         quarantine = Append(_QUARANTINE, _rejected(parsed))
-        if stored_size(parsed) + self.store.size(_PENDING) < rewrite_at * sum(map(self.store.size, NAME_COLUMNS)):
-            self.store.commit(Append(_PENDING, documents), quarantine)
-        else:
-            pending = [self.store.read(_PENDING)] if _PENDING in self.store else []
-            self._rewrite_with(union_all([documents, *pending]), quarantine)
-        self.store.compact()
-
-    def rewrite(self) -> None:
-        """Write the pending documents into the four tables."""
-        if _PENDING in self.store:
-            self._rewrite_with(self.store.read(_PENDING))
-
-    def expose(self, database_name: str) -> None:
-        """Make the current tables those of a database, created if missing, and views of the session."""
-        self.rewrite()
-        database.ensure_database(self.spark, database_name, self.store.root)
-        tables = self._saved().tables()
-        for name, rows in tables.items():
-            (folder,) = self.store.folders(name)
-            database.point_table_at(self.spark, f"{database_name}.{name}", folder, rows.schema)
-        database.register_views(tables)
-
-    def _saved(self) -> Catalog:
-        if "creature" in self.store:
-            return Catalog.load(self.store.read)
-        return Catalog.load(lambda name: literal_table(self.spark, [], SCHEMAS[name]))
-
-    def _rewrite_with(self, documents: DataFrame, *also: Change) -> None:
-        saved = revisions.with_provenance(self._saved())
-        winners, count = materialize_measured(revisions.winning_documents(saved.creatures, documents), F.count("*"))
-        if count:
-            self.overwrite(revisions.upsert(saved, winners), *also)
+        if won:
+            self._save(revisions.upsert(revisions.with_provenance(self.read(won)), winners), won, quarantine)
         else:
-            self.store.commit(*also, Drop(_PENDING))
+            self._commit(quarantine)
+
+    def register_views(self) -> None:
+        """Expose the database's four tables as views of the session too, without their bucket column."""
+        register_views({name: self.spark.table(table.name).drop(BUCKET) for name, table in self._shown().items()})
+
+    def unused_folders(self) -> list[str]:
+        """The folders that neither the store nor, once brought up to date here, its database reads."""
+        self._commit()
+        return self.store.unused_folders()
+
+    def _saved_format(self) -> str:
+        return self.store.file_format("creature") if "creature" in self.store else "parquet"
+
+    def _enforce(self, checks: Mapping[str, DataFrame]) -> None:
+        found = quality.report(checks)
+        lines = sorted(map(list, found.collect()))
+        report = literal_table(self.spark, lines, found.schema)
+        if lines != self.store.state.get("checks"):
+            self.store.commit(Replace(_CHECK_REPORT, report.coalesce(1)), checks=lines)
+        quality.enforce(report)
+
+    def _save(
+        self, catalog: Catalog, buckets: Collection[str] | None = None, *also: Append, is_crawl: bool = False
+    ) -> None:
+        """Replace some buckets of the four tables, or their data and schema altogether."""
+        file_format = self.table_format if buckets is None else self._saved_format()
+        tables = [
+            Replace(name, rows, self.store.bucket_of(KEY), file_format=file_format, partitions=buckets)
+            for name, rows in catalog.tables().items()
+        ]
+        self._commit(*tables, *also, is_crawl=is_crawl)
+
+    def _shown(self) -> dict[str, ManagedTable]:
+        names = NAME_COLUMNS if self.database else ()
+        return {name: ManagedTable(self.spark, self.database, name, self.store.root) for name in names}
+
+    def _commit(self, *changes: Append, **state: bool) -> None:
+        store, shown = self.store, self._shown()
+        if changes or self.database != store.state.get("database"):
+            store.commit(*changes, **state, database=self.database)
+        for name, table in shown.items() if "creature" in store else ():
+            buckets = {key: (last, store.folder(last, name, key)) for key, (_, last) in store.partitions(name).items()}
+            table.show_buckets(store.read(name, ()).schema, store.file_format(name), buckets, store.version)
 
 
 def _only_rejected_payloads(documents: DataFrame) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entloom.frames import literal_table
+from entloom.frames import literal_table, union_all
 from entloom.functions.instants import utc_day
 from entloom.operators import history
 from entloom.operators.ordering import number_rows
 from entloom.sources.tables import SCHEMAS
-from entloom.stores.table_store import NULL_PARTITION, Append, Change, CommitConflict, Replace, TableStore
+from entloom.stores.table_store import NULL_PARTITION, Append, CommitConflict, Replace, TableStore
 
 _RECORDS = "records"
 
@@ -57,28 +57,18 @@ class HistoryStore:
         """Store ``records`` under the next ids, in ``order``. If another writer gets in first, follow its ids."""
         for remaining in reversed(range(attempts)):
             try:
-                return self.append_once(records, order)
+                return self.append_numbered(*number_rows(records, order, "prediction_id", after=self.last_id))
             except CommitConflict:
                 if not remaining:
                     raise
                 self.store.refresh()
 
-    def append_once(
-        self,
-        rows: DataFrame,
-        order: Sequence[Column | str],
-        complete: Callable[[DataFrame], DataFrame] = lambda records: records,
-        also: Sequence[Change] = (),
-    ) -> None:
-        """One commit: number ``rows``, ``complete`` them to records as they are written, and ``also`` save more.
-
-        ``order`` should begin with ``ts``, so that each task writes to few days.
-        """
-        numbered = number_rows(rows, order, "prediction_id", after=self.last_id)
-        records = complete(numbered.rows.withColumn("prediction_id", F.col("prediction_id").cast("string")))
-        self.store.commit(
-            Append(_RECORDS, records, utc_day("ts"), clustered=True), *also, last_id=self.last_id + numbered.total
-        )
+    def append_numbered(self, records: DataFrame, count: int, *also: Append) -> None:
+        """One commit: ``count`` records that carry the next ids, the counter, and what is ``also`` to be saved."""
+        records = records.withColumn("prediction_id", F.col("prediction_id").cast("string"))
+        with_all_columns = union_all([self.read(()), records])
+        change = Append(_RECORDS, with_all_columns, utc_day("ts"), clustered=True)
+        self.store.commit(change, *also, last_id=self.last_id + count)
 
     def expire(self, time_to_live: timedelta, now: datetime) -> DataFrame:
         """Remove the records that are at least ``time_to_live`` old, and return them.
@@ -88,7 +78,7 @@ class HistoryStore:
         """
         cut_off = now.astimezone(timezone.utc) - time_to_live
         last_day = cut_off.date().isoformat()
-        days = {day for day in self.store.partitions(_RECORDS) - {NULL_PARTITION} if day <= last_day}
+        days = {day for day in self.store.partitions(_RECORDS).keys() - {NULL_PARTITION} if day <= last_day}
         expired = self.read(days if time_to_live > timedelta(0) else ()).where(F.col("ts") <= cut_off)
         if not expired.isEmpty():
             survivors = self.read([last_day]).where(F.col("ts") > cut_off)

@@ -2,52 +2,53 @@
 
 from __future__ import annotations
 
-import math
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entloom.operators import crawl
-from entloom.runtime import materialize_measured
-from entloom.sources.transport import DOCUMENT_POLICY, Api, FetchPolicy
+from entloom.operators.ordering import number_rows
+from entloom.sources.transport import DOCUMENT_POLICY, PAGE_POLICY, Api, FetchPolicy
 from entloom.stores.table_store import Append, Replace, TableStore
 
-_FETCHES, _FAILED_LISTINGS = "fetches", "failed_listings"
+logger = logging.getLogger(__name__)
+
+_PAGES, _LISTED, _FETCHES = "pages", "listed", "fetches"
 _LANDED, _FAILED = "landed", "failed"
-# Each wave reads the list of pending URLs, so a very long crawl gets larger waves rather than more.
-_MAX_WAVES = 32
 
 
 class Landing:
-    """The documents fetched so far, and what the latest crawl failed to get."""
+    """The latest crawl: what it listed, the documents fetched so far, and what it failed to get."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
 
-    def crawl(self, api: Api, limit: int | None = None, policy: FetchPolicy = DOCUMENT_POLICY) -> None:
-        """Read the listings and fetch every listed URL that has not landed yet.
+    def crawl(
+        self,
+        api: Api,
+        limit: int | None = None,
+        page_policy: FetchPolicy = PAGE_POLICY,
+        document_policy: FetchPolicy = DOCUMENT_POLICY,
+    ) -> None:
+        """Finish the crawl that was stopped, or else read the listings and fetch every listed URL anew.
 
-        A long crawl is saved in waves, so a stop loses one wave at most. Running again tries the
-        failed URLs anew; to refresh documents that have landed, crawl into a new folder.
+        A long crawl is saved in waves, so a stop loses one wave at most.
         """
-        pages = crawl.read_pages(api)
-        wanted = crawl.listing_members(pages, limit).select("url").distinct()
-        if _FETCHES in self.store:
-            wanted = wanted.join(self.documents(), "url", "left_anti")
-        pending, count = materialize_measured(wanted, F.count("*"))
-
-        waves = min(math.ceil(count / api.urls_per_wave), _MAX_WAVES) if count and api.urls_per_wave else 1
+        if not self._waves_left() or self.store.state["limit"] != limit:
+            self._begin(api, limit, page_policy)
         outcome = F.when(F.col("error").isNull(), _LANDED).otherwise(_FAILED)
-        for wave in range(waves):
-            urls = pending.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave)
-            fetched = api.transport.fetch(urls, policy).select("url", F.col("body").alias("payload"), "error")
-            if wave == 0:
-                self.store.commit(
-                    Replace(_FETCHES, fetched, outcome, clustered=True, partitions=[_FAILED]),
-                    Replace(_FAILED_LISTINGS, crawl.failed_listings(pages)),
-                )
-            else:
-                self.store.commit(Append(_FETCHES, fetched, outcome, clustered=True))
+        for wave in self._waves_left():
+            urls = self.store.read(_LISTED).where(F.col("wave") == wave).select("url")
+            fetched = api.transport.fetch(urls, document_policy).select("url", F.col("body").alias("payload"), "error")
+            change = Append if wave else Replace
+            self.store.commit(change(_FETCHES, fetched, outcome, clustered=True), waves_done=wave + 1)
+        if _FAILED in self.store.partitions(_FETCHES):
+            logger.warning("%d listed URLs gave no document; see %s", self.failures().count(), self.store.root)
+
+    def listed(self) -> DataFrame:
+        """Every distinct ``url`` with the sorted ``listings`` that yielded it."""
+        return self.store.read(_LISTED).drop("wave")
 
     def outcomes(self) -> DataFrame:
         """Every ``url`` with its ``payload`` or its ``error``."""
@@ -63,4 +64,29 @@ class Landing:
 
     def failed_listings(self) -> DataFrame:
         """The listings that broke off, each with the page at which it did."""
-        return self.store.read(_FAILED_LISTINGS)
+        return crawl.failed_listings(self.store.read(_PAGES))
+
+    def complete_listings(self) -> DataFrame:
+        """Each ``listing`` that was read to its end."""
+        by_listing = self.store.read(_PAGES).groupBy("listing").agg(F.count("error").alias("errors"))
+        return by_listing.where("errors = 0").select("listing")
+
+    def _waves_left(self) -> range:
+        return range(self.store.state.get("waves_done", 0), self.store.state.get("waves", 0))
+
+    def _begin(self, api: Api, limit: int | None, policy: FetchPolicy) -> None:
+        pages = crawl.read_pages(api, policy)
+        listings = F.sort_array(F.collect_set("listing")).alias("listings")
+        listed = crawl.listing_members(pages, limit).groupBy("url").agg(listings)
+        listed, waves = _in_waves(listed, api.urls_per_wave)
+        changes = Replace(_PAGES, pages.drop("urls")), Replace(_LISTED, listed)
+        self.store.commit(*changes, limit=limit, waves=waves, waves_done=0)
+
+
+def _in_waves(listed: DataFrame, urls_per_wave: int | None) -> tuple[DataFrame, int]:
+    """The URLs in order of their ``wave``, so that each wave reads only its own stretch; and the number of waves."""
+    if not urls_per_wave:
+        return listed.withColumn("wave", F.lit(0)), 1
+    numbered = number_rows(listed, [F.xxhash64("url"), "url"], "wave", after=-1)
+    wave = F.call_function("div", F.col("wave"), F.lit(urls_per_wave))
+    return numbered.rows.withColumn("wave", wave), max(-(-numbered.total // urls_per_wave), 1)

@@ -9,51 +9,61 @@ from pyspark.sql import functions as F
 
 from entloom import files
 from entloom.frames import union_all
-from entloom.functions.instants import utc_day
 from entloom.functions.spans import joined_labels
 from entloom.operators.inference import Extractor, WordLists
+from entloom.operators.ordering import number_rows
+from entloom.operators.requests import validate
 from entloom.operators.routing import ACCEPTED, RegistryLog, route
-from entloom.runtime import materialize
+from entloom.operators.telemetry import SERVICE
+from entloom.runtime import materialize, materialize_measured
+from entloom.stores import seen
 from entloom.stores.history import HistoryStore
-from entloom.stores.table_store import Append, partitions_of
+from entloom.stores.table_store import Append
 from entloom.stores.telemetry import TelemetryStore
 
 logger = logging.getLogger(__name__)
 
-_REJECTS = "rejected_requests"
+_REJECTS, _ANSWERED = "rejected_requests", "answered_requests"
 
 
 class PredictionStore:
-    """Everything that scoring leaves behind, under ``root``."""
+    """Everything that scoring leaves behind, under ``root``. Telemetry runs are tagged with ``service``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, service: str = SERVICE):
         self.spark = spark
         self.root = str(root)
+        self.service = service
         self.history = HistoryStore(spark, files.join(root, "history"))
 
     def telemetry(self) -> TelemetryStore:
         """The telemetry. It is a store of its own, so that its failure cannot cost a prediction."""
-        return TelemetryStore(self.spark, files.join(self.root, "telemetry"))
+        return TelemetryStore(self.spark, files.join(self.root, "telemetry"), self.service)
 
     def score(self, requests: DataFrame, log: RegistryLog, extractor: Extractor | None = None) -> None:
         """Answer every request that has no answer yet, with the models' word lists unless told otherwise.
 
+        Requests are gated and numbered without their texts, which are then shuffled once to join them.
         Records, rejects and the id counter are one commit, and the models run only as part of writing it.
         So scoring the same requests again, whether after a crash or not, answers each exactly once.
         """
-        routed = materialize(self._unanswered(route(requests, log), requests))
         is_accepted = F.col("outcome") == ACCEPTED
-        self.history.append_once(
-            routed.where(is_accepted).drop("outcome"),
-            order=["ts", "request_id"],
-            complete=(extractor or WordLists(log.models)).extract,
-            also=[Append(_REJECTS, routed.where(~is_accepted).drop("model_version"), utc_day("ts"))],
-        )
+        unanswered = self._unanswered(route(requests, log), requests)
+        routed, count, accepted = materialize_measured(unanswered, F.count("*"), F.count_if(is_accepted))
+        if count or _ANSWERED not in self.history.store:
+            order = [~is_accepted, "ts", "request_id"]
+            numbered = number_rows(routed, order, "prediction_id", after=self.history.last_id).rows
+            texts = validate(requests).select("request_id", "input_text").dropDuplicates(["request_id"])
+            answers = materialize(texts.join(numbered, "request_id"))
+            self.history.append_numbered(
+                (extractor or WordLists(log.models)).extract(answers.where(is_accepted).drop("outcome")),
+                accepted,
+                Append(_REJECTS, answers.where(~is_accepted).drop("prediction_id", "model_version")),
+                seen.remember(_ANSWERED, routed.select("request_id", "ts")),
+            )
         try:
             self.telemetry().catch_up(self.history)
         except Exception:
             logger.warning("Telemetry was not written; the next run will catch up", exc_info=True)
-        self.history.store.compact()
 
     def rejects(self) -> DataFrame:
         """The requests that were turned away, with the reason as their ``outcome``."""
@@ -74,9 +84,8 @@ class PredictionStore:
         return union_all([accepted, self.rejects().select("request_id", "outcome")])
 
     def _unanswered(self, routed: DataFrame, requests: DataFrame) -> DataFrame:
-        if _REJECTS not in self.history.store:
+        if _ANSWERED not in self.history.store:
             return routed
-        # A redelivery has the time of the original, so only the days in this batch need to be searched.
-        days = partitions_of(requests, utc_day("ts"))
-        answered = union_all([self.history.read(days), self.history.store.read(_REJECTS, days)])
-        return routed.join(answered.select("request_id"), "request_id", "left_anti")
+        # A redelivery has the time of the original, so only the minutes in this batch need to be searched.
+        answered = seen.recall(self.history.store, _ANSWERED, requests.agg(seen.minutes_of_rows()).first()[0])
+        return routed.join(answered, "request_id", "left_anti")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from entloom.frames import union_all
 from entloom.operators import registry
-from entloom.runtime import materialize_measured
-from entloom.stores.table_store import Append, Replace, TableStore
+from entloom.operators.routing import RegistryLog
+from entloom.operators.telemetry import SERVICE
+from entloom.runtime import materialize, materialize_measured
+from entloom.sources.tables import read_table
+from entloom.stores.table_store import Replace, TableStore
 
-_VERSIONS, _STATES, _CALLS, _RUNS = "versions", "states", "calls", "registration_runs"
+_STARTING_VERSIONS, _VERSIONS, _STATES = "starting_versions", "versions", "states"
+_CALLS, _RUNS = "calls", "registration_runs"
 
 
 class RegistryStore:
@@ -20,31 +25,44 @@ class RegistryStore:
 
     def initialize(self, model_versions: DataFrame) -> None:
         """Start from an exported registry, unless this registry exists already."""
-        if _VERSIONS not in self.store:
-            self.store.commit(Replace(_VERSIONS, registry.stored_versions(model_versions)))
+        if _STARTING_VERSIONS not in self.store:
+            self.store.commit(Replace(_STARTING_VERSIONS, registry.stored_versions(model_versions)))
 
-    def apply(self, calls: DataFrame, models: DataFrame) -> None:
-        """Apply the calls that are not in the audit trail yet, in order of time, under the allow-list ``models``.
+    def apply(self, calls: DataFrame, models: DataFrame, service: str = SERVICE) -> None:
+        """Apply the calls that are not in the audit trail yet, under the allow-list ``models``.
 
-        They follow all calls applied before, so a version number never changes once it is given.
+        Each model that they name is worked out anew from its starting versions and its whole audit trail. So a
+        late call takes its place in time, and a late load renumbers the versions made after it. A call that
+        was turned away as unsupported stays so.
         """
-        states, is_first_run = registry.initial_states(models), _CALLS not in self.store
-        if not is_first_run:
-            calls = calls.join(self.outcomes(), "call_id", "left_anti")
-            saved = states.join(self.states().toDF("model", "saved_state"), "model", "left")
-            states = saved.select("model", F.coalesce("saved_state", "state").alias("state"))
-        outcomes, count = materialize_measured(registry.call_outcomes(calls, states, self.versions()), F.count("*"))
-        if count or is_first_run:
-            self.store.commit(
-                Replace(_VERSIONS, registry.versions_after(self.versions(), outcomes)),
-                Replace(_STATES, registry.states_after(states, outcomes)),
-                Append(_RUNS, registry.registration_runs(outcomes)),
-                Append(_CALLS, outcomes),
-            )
+        calls = calls.where(F.col("action").isin(registry.LOAD, registry.DELETE)).withColumn("service", F.lit(service))
+        settled = []
+        if _CALLS in self.store:
+            calls, count = materialize_measured(calls.join(self.outcomes(), "call_id", "left_anti"), F.count("*"))
+            if not count:
+                return
+            named = registry.supported_calls(calls, models).groupBy("model").agg(F.lit(True).alias("is_named"))
+            earlier = self.outcomes().join(named, "model", "left")
+            is_open = F.col("is_named").isNotNull() & _was_supported()
+            calls = calls.union(earlier.where(is_open).select(*calls.columns))
+            settled = [earlier.where(~is_open).drop("is_named")]
+
+        starting, states = self.store.read(_STARTING_VERSIONS), registry.initial_states(models)
+        outcomes = materialize(union_all([registry.call_outcomes(calls, states, starting), *settled]))
+        self.store.commit(
+            Replace(_VERSIONS, registry.versions_after(starting, outcomes)),
+            Replace(_STATES, registry.states_after(states, outcomes.where(_was_supported()))),
+            Replace(_RUNS, registry.registration_runs(outcomes)),
+            Replace(_CALLS, outcomes),
+        )
+
+    def log(self, models: DataFrame) -> RegistryLog:
+        """What scoring needs to see this registry as it stood at any time."""
+        return RegistryLog(models, self.store.read(_STARTING_VERSIONS), self.outcomes().where(_was_supported()))
 
     def versions(self) -> DataFrame:
         """All versions, archived ones too. A row with a null version is a name registered without any."""
-        return self.store.read(_VERSIONS)
+        return self.store.read(_VERSIONS if _VERSIONS in self.store else _STARTING_VERSIONS)
 
     def states(self) -> DataFrame:
         """Whether each supported model is loaded, deleted or not installed."""
@@ -61,3 +79,14 @@ class RegistryStore:
     def listing(self) -> DataFrame:
         """Every registered name with its active version, and whether the model is loaded."""
         return registry.listing(self.versions(), self.states())
+
+
+def read_log(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> RegistryLog:
+    """The registry as it is now: the one saved in ``registry_dir``, or else that of the input tables."""
+    if registry_dir:
+        return RegistryStore(spark, registry_dir).log(read_table(spark, data_dir, "ner_models"))
+    return RegistryLog.read(spark, data_dir)
+
+
+def _was_supported() -> Column:
+    return F.col("status") != registry.UNSUPPORTED

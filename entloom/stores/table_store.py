@@ -1,13 +1,13 @@
-"""A folder of Parquet tables that change together.
+"""A folder of tables that change together.
 
-Spark's Parquet writer cannot change several tables at once, and a failed overwrite loses the old
-rows. So each change goes to a new folder, and one small manifest, written last, names the folders
-that make up each table. Whoever opens the store sees all of a commit or none of it.
+Spark's writers cannot change several tables at once, and a failed overwrite loses the old rows. So all
+changes are written to one staging folder, and giving that folder the next number is the commit.
 
-    <root>/tables/<table>/<write id>/[part=<partition>/]*.parquet
-    <root>/_commits/<number>/manifest.json
+    <root>/commits/<number>/<table>/[part=<partition>/]*.parquet
+    <root>/commits/<number>/pointer.json
 
-Nothing is ever deleted here; :meth:`TableStore.unused_folders` says what a clean-up may remove.
+A table that only grows is ``commits/*/<table>``, for any reader. For the others, the pointer says which
+commits hold each partition. Nothing is deleted here; :meth:`TableStore.unused_folders` says what may go.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +26,14 @@ from pyspark.sql.types import StructType
 
 from entloom import files
 from entloom.frames import literal_table
-from entloom.runtime import side_by_side
+from entloom.runtime import SHUFFLE_PARTITIONS, side_by_side
 
 logger = logging.getLogger(__name__)
 
 NULL_PARTITION = "none"
+BUCKETS = "spark.entloom.buckets"
 
-_SMALL_FOLDER_BYTES = 64 << 20
+_UNPARTITIONED = ""
 
 
 class CommitConflict(RuntimeError):
@@ -41,18 +42,20 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to a table, in one folder per value of ``partition_by`` (a date or a plain word).
+    """Add ``rows`` to a table, in one folder per value of ``partition_by`` (a date, number or plain word).
 
-    Rows are first brought together by partition, a large one in several tasks, unless they are
-    ``clustered`` already, so that each task holds few partitions.
+    Rows are first brought together by partition, a large one in several tasks, unless they are ``clustered``
+    already. Each file is sorted in ``order``. The table takes the schema and format of its latest write.
     """
 
     table: str
     rows: DataFrame
     partition_by: Column | None = None
     clustered: bool = False
+    order: Sequence[str] = ()
+    file_format: str = "parquet"
 
-    def keeps(self, partition: str | None) -> bool:
+    def keeps(self, partition: str) -> bool:
         """Whether the rows already in ``partition`` stay."""
         return True
 
@@ -63,35 +66,13 @@ class Replace(Append):
 
     partitions: Collection[str] | None = None
 
-    def keeps(self, partition: str | None) -> bool:
+    def keeps(self, partition: str) -> bool:
         return self.partitions is not None and partition not in self.partitions
 
 
-@dataclass(frozen=True)
-class Drop:
-    """Take a table out of the store, if it is there."""
-
-    table: str
-
-
-Change = Append | Replace | Drop
-
-
-class _Folder(NamedTuple):
-    path: str
-    partition: str | None
-    commit: int
-    size: int
-
-
-class _Table(NamedTuple):
-    schema: dict
-    folders: list[_Folder]
-
-
-def partitions_of(rows: DataFrame, partition_by: Column) -> set[str]:
-    """The partitions in which ``rows`` belong."""
-    return {row[0] for row in rows.select(_partition_name(partition_by)).distinct().collect()}
+def partition_names(partition_by: Column) -> Column:
+    """An aggregate: the partitions in which the rows belong."""
+    return F.collect_set(_partition_name(partition_by))
 
 
 def _partition_name(partition_by: Column) -> Column:
@@ -99,7 +80,7 @@ def _partition_name(partition_by: Column) -> Column:
 
 
 class TableStore:
-    """The tables and the small ``state`` dictionary under ``root``, as of the latest commit."""
+    """The tables and the small ``state`` dictionary under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -109,119 +90,75 @@ class TableStore:
     def refresh(self) -> None:
         """Catch up with commits that others have made."""
         self.version = self._latest_version()
-        manifest = self._manifest(self.version) if self.version else {"tables": {}, "state": {}}
-        self.state: dict[str, Any] = manifest["state"]
-        self._tables = {
-            name: _Table(schema, [_Folder(*folder) for folder in folders])
-            for name, (schema, folders) in manifest["tables"].items()
-        }
+        buckets = int(self.spark.conf.get(BUCKETS, None) or self.spark.conf.get(SHUFFLE_PARTITIONS))
+        pointer = self._pointer(self.version) if self.version else {"tables": {}, "state": {"buckets": buckets}}
+        self.state: dict[str, Any] = pointer["state"]
+        self._tables: dict[str, dict] = pointer["tables"]
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
-    def read(self, table: str, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
-        """A table, or just some of its partitions or the folders with rows of commits after ``since``."""
-        return self._scan(table, self.folders(table, partitions, since))
-
-    def folders(self, table: str, partitions: Collection[str] | None = None, since: int = 0) -> list[str]:
-        """The folders that :meth:`read` scans. The others are not even listed."""
-        return [
-            files.join(self.root, folder.path)
-            for folder in self._folders(table)
-            if folder.commit > since and (partitions is None or folder.partition in partitions)
-        ]
-
-    def partitions(self, table: str) -> set[str]:
-        """The partitions of a table that hold rows."""
-        return {folder.partition for folder in self._folders(table)}
-
-    def size(self, table: str) -> int:
-        """The bytes that a table takes on storage."""
-        return sum(folder.size for folder in self._folders(table))
+    def bucket_of(self, *keys: Column | str) -> Column:
+        """A row's hash bucket. A new store fixes their number at ``spark.entloom.buckets``, or the shuffle's."""
+        return F.pmod(F.xxhash64(*keys), F.lit(self.state["buckets"]))
 
-    def commit(self, *changes: Change, **state: Any) -> None:
-        """Write the changes, at most one per table, side by side; then apply them and update ``state`` at once."""
-        writes = [change for change in changes if not isinstance(change, Drop)]
-        written = side_by_side(self.spark, self._write, writes)
-        tables = {name: table for name, table in self._tables.items() if Drop(name) not in changes}
-        for change, (folders, _) in zip(writes, written, strict=True):
-            kept = [folder for folder in self._folders(change.table) if change.keeps(folder.partition)]
-            earlier = self._schema(change.table) if kept else StructType()
-            added = [field for field in change.rows.schema.toNullable() if field.name not in earlier.names]
-            tables[change.table] = _Table(StructType([*earlier, *added]).jsonValue(), kept + folders)
-        self._publish(tables, {**self.state, **state})
-        for change, (_, row_count) in zip(writes, written, strict=True):
-            logger.info("Saved %d rows to %s in %s", row_count, change.table, self.root)
+    def partitions(self, table: str) -> dict[str, list[int]]:
+        """The first and last commit that count for each partition of a table."""
+        return self._tables[table]["partitions"] if table in self else {}
 
-    def compact(self, max_small_folders: int = 32) -> None:
-        """Merge the small folders that many appends leave in a partition. The rows stay the same."""
-        for name, (schema, folders) in list(self._tables.items()):
-            small: dict[str | None, list[_Folder]] = {}
-            for folder in folders:
-                if folder.size < _SMALL_FOLDER_BYTES:
-                    small.setdefault(folder.partition, []).append(folder)
-            for partition, pieces in small.items():
-                if len(pieces) > max_small_folders:
-                    rows = self._scan(name, [files.join(self.root, piece.path) for piece in pieces])
-                    (merged,), _ = self._write(Append(name, rows.hint("rebalance")))
-                    merged = merged._replace(partition=partition, commit=max(piece.commit for piece in pieces))
-                    others = [folder for folder in self._folders(name) if folder not in pieces]
-                    self._publish({**self._tables, name: _Table(schema, [*others, merged])}, self.state)
+    def file_format(self, table: str) -> str:
+        """The format of a table's files."""
+        return self._tables[table]["format"]
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the latest commit does not use: replaced or expired rows, and unfinished writes."""
-        unused = []
-        for table in files.list_names(self.spark, files.join(self.root, "tables")):
-            used = set(self.folders(table))
-            for write in files.list_names(self.spark, files.join(self.root, "tables", table)):
-                folder = files.join(self.root, "tables", table, write)
-                parts = [files.join(folder, f"part={name}") for name in self._partitions_in(folder)]
-                unused += [path for path in parts or [folder] if path not in used]
-        return unused
+    def folder(self, commit: int, table: str, partition: str = _UNPARTITIONED) -> str:
+        """Where one commit's rows of a partition lie."""
+        return _folder(self.root, commit, table, partition)
 
-    def _schema(self, table: str) -> StructType:
-        return StructType.fromJson(self._tables[table].schema)
-
-    def _folders(self, table: str) -> list[_Folder]:
-        return self._tables[table].folders if table in self._tables else []
-
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
-        if not folders:
-            return literal_table(self.spark, [], self._schema(table))
-        return self.spark.read.schema(self._schema(table)).parquet(*map(files.literal, folders))
-
-    def _write(self, change: Append) -> tuple[list[_Folder], int]:
-        path = files.join("tables", change.table, uuid.uuid4().hex)
-        target = files.join(self.root, path)
-        counted, count = Observation(), F.count("*").alias("rows")
-        if change.partition_by is None:
-            change.rows.observe(counted, count).write.parquet(target)
-            paths = {None: path}
-        else:
-            rows = change.rows.withColumn("part", _partition_name(change.partition_by))
-            rows = rows if change.clustered else rows.hint("rebalance", "part")
-            rows.observe(counted, count).write.partitionBy("part").parquet(target)
-            paths = {name: files.join(path, f"part={name}") for name in self._partitions_in(target)}
-        folders = [
-            _Folder(path, partition, self.version + 1, files.size(self.spark, files.join(self.root, path)))
-            for partition, path in paths.items()
+    def read(self, table: str, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
+        """A table, or just some of its partitions, or the rows of the commits after ``since``."""
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        patterns = [
+            _folder(files.literal(self.root), _numbers(max(first, since + 1), last), table, partition)
+            for partition, (first, last) in self.partitions(table).items()
+            if last > since and (partitions is None or partition in partitions)
         ]
-        return folders, counted.get["rows"]
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        names = files.list_names(self.spark, folder)
-        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+        if not patterns:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.load(patterns, self.file_format(table), schema, recursiveFileLookup=True)
 
-    def _publish(self, tables: dict[str, _Table], state: dict[str, Any]) -> None:
-        # Of several writers that move a folder to the same name, only the first one's ends up there.
+    def commit(self, *changes: Append, **state: Any) -> None:
+        """Write the changes, at most one per table, side by side; then apply them and update ``state`` at once."""
         attempt, version = uuid.uuid4().hex, self.version + 1
         staged = files.join(self.root, "_staged", attempt)
-        manifest = json.dumps({"attempt": attempt, "tables": tables, "state": state})
-        files.write_bytes(self.spark, files.join(staged, "manifest.json"), manifest.encode())
+        written = side_by_side(self.spark, lambda change: _write(change, files.join(staged, change.table)), changes)
+
+        tables = dict(self._tables)
+        for change, (partitions, _) in zip(changes, written, strict=True):
+            spans = {name: span for name, span in self.partitions(change.table).items() if change.keeps(name)}
+            spans |= {name: [spans.get(name, [version])[0], version] for name in partitions}
+            schema = change.rows.schema.toNullable().jsonValue()
+            tables[change.table] = {"schema": schema, "format": change.file_format, "partitions": spans}
+        pointer = {"attempt": attempt, "tables": tables, "state": self.state | state}
+        files.write_bytes(self.spark, files.join(staged, "pointer.json"), json.dumps(pointer).encode())
+
+        # Of several writers that move a folder to the same name, only the first one's ends up there.
         files.rename(self.spark, staged, self._commit_folder(version))
-        if self._manifest(version)["attempt"] != attempt:
+        if self._pointer(version)["attempt"] != attempt:
             raise CommitConflict(f"Commit {version} of {self.root} was made by another writer.")
-        self.version, self._tables, self.state = version, tables, state
+        self.version, self._tables, self.state = version, tables, pointer["state"]
+        for change, (_, row_count) in zip(changes, written, strict=True):
+            logger.info("Saved %d rows to %s in %s", row_count, change.table, self.root)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the latest commit does not use: replaced or expired rows, and unfinished writes."""
+        staged = files.join(self.root, "_staged")
+        unused = [files.join(staged, attempt) for attempt in files.list_names(self.spark, staged)]
+        for commit in range(1, self.version + 1):
+            for table in set(files.list_names(self.spark, self._commit_folder(commit))) - {"pointer.json"}:
+                for partition in _partitions_in(self.spark, self.folder(commit, table)) or [_UNPARTITIONED]:
+                    if commit < self.partitions(table).get(partition, [self.version + 1])[0]:
+                        unused.append(self.folder(commit, table, partition))
+        return unused
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so the last one is found without listing them all."""
@@ -235,10 +172,10 @@ class TableStore:
         return bisect_left(range(1, limit), True, lo=limit // 2, key=is_missing)
 
     def _commit_folder(self, version: int) -> str:
-        return files.join(self.root, "_commits", f"{version:010d}")
+        return files.join(self.root, "commits", str(version))
 
-    def _manifest(self, version: int) -> dict:
-        return json.loads(files.read_bytes(self.spark, files.join(self._commit_folder(version), "manifest.json")))
+    def _pointer(self, version: int) -> dict:
+        return json.loads(files.read_bytes(self.spark, files.join(self._commit_folder(version), "pointer.json")))
 
 
 def save_tables(root: str, state: dict[str, Any] | None = None, **tables: DataFrame) -> TableStore:
@@ -246,3 +183,33 @@ def save_tables(root: str, state: dict[str, Any] | None = None, **tables: DataFr
     store = TableStore(next(iter(tables.values())).sparkSession, root)
     store.commit(*[Replace(name, rows) for name, rows in tables.items()], **(state or {}))
     return store
+
+
+def _folder(root: str, commit: int | str, table: str, partition: str) -> str:
+    return files.join(root, "commits", str(commit), f"{table}/part={partition}" if partition else table)
+
+
+def _numbers(first: int, last: int) -> str:
+    """A glob pattern for the commits from ``first`` to ``last``, short however many they are."""
+    choices = []
+    while first <= last:
+        wild = max(digits for digits in range(10) if first % 10**digits == 0 and first + 10**digits <= last + 1)
+        choices.append(f"{first // 10**wild}{'?' * wild}")
+        first += 10**wild
+    return choices[0] if len(choices) == 1 else "{" + ",".join(choices) + "}"
+
+
+def _write(change: Append, folder: str) -> tuple[list[str], int]:
+    """Returns the partitions written and the number of rows."""
+    counted, rows, parts = Observation(), change.rows, [] if change.partition_by is None else ["part"]
+    if parts:
+        rows = rows.withColumn("part", _partition_name(change.partition_by))
+        rows = rows if change.clustered else rows.hint("rebalance", "part")
+    rows = rows.observe(counted, F.count("*").alias("rows"))
+    rows = rows.sortWithinPartitions(*parts, *change.order) if change.order else rows
+    rows.write.save(folder, change.file_format, partitionBy=parts)
+    return _partitions_in(rows.sparkSession, folder) if parts else [_UNPARTITIONED], counted.get["rows"]
+
+
+def _partitions_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name.removeprefix("part=") for name in files.list_names(spark, folder) if name.startswith("part=")]

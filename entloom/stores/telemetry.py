@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from entloom.frames import union_all
 from entloom.functions.instants import utc_day
-from entloom.functions.text import whole_number
 from entloom.operators import telemetry
 from entloom.operators.history import listable
 from entloom.stores.history import HistoryStore
@@ -18,29 +17,24 @@ _RUNS = "runs"
 class TelemetryStore:
     """One run per prediction, derived from the history so that a gap can always be filled later."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, service: str = telemetry.SERVICE):
         self.store = TableStore(spark, root)
+        self.service = service
 
     def read(self) -> DataFrame:
         """All runs."""
         return self.store.read(_RUNS)
 
     def catch_up(self, history: HistoryStore) -> None:
-        """Log the records that ``history`` has gained since the last call that succeeded."""
-        logged_id = self.store.state.get("last_id", 0)
-        if logged_id < history.last_id or _RUNS not in self.store:
-            recent = history.read(since=self.store.state.get("history_commit", 0))
-            runs = telemetry.prediction_runs(recent.where(whole_number(recent["prediction_id"]) > logged_id))
-            self.store.commit(
-                Append(_RUNS, runs, utc_day("ts"), clustered=True),
-                last_id=history.last_id,
-                history_commit=history.store.version,
-            )
-            self.store.compact()
+        """Log the requests that were scored into ``history`` since the last call that succeeded."""
+        logged = self.store.state.get("history_commit", 0)
+        if logged < history.store.version:
+            runs = telemetry.prediction_runs(history.read(since=logged).dropna(subset="request_id"), self.service)
+            self.store.commit(Append(_RUNS, runs, utc_day("ts"), clustered=True), history_commit=history.store.version)
 
     def backfill(self, records: DataFrame, logged_elsewhere: DataFrame) -> DataFrame:
         """Append, and return, a run for every listable record that has none here or in ``logged_elsewhere``."""
         logged = union_all([logged_elsewhere, self.read()]) if _RUNS in self.store else logged_elsewhere
-        lost = telemetry.not_logged(telemetry.prediction_runs(listable(records)), logged)
+        lost = telemetry.not_logged(telemetry.prediction_runs(listable(records), self.service), logged)
         self.store.commit(Append(_RUNS, lost, utc_day("ts")))
         return self.store.read(_RUNS, since=self.store.version - 1)

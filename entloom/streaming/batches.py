@@ -10,13 +10,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from entloom import files
 from entloom.runtime import temporary_steps
 from entloom.sources.tables import SCHEMAS
-from entloom.stores.table_store import Change, TableStore
+from entloom.stores.table_store import Append, TableStore
 
+MAX_BATCH_BYTES = 1 << 30
 
-def arriving(spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return (reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader).parquet(folder)
+
+def arriving(spark: SparkSession, path: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The Parquet files that land in a folder, or one such file, as a stream with the declared schema of ``table``.
+
+    A batch takes whole files, oldest first, of up to ``max_batch_bytes`` in all; a larger file is a batch of its own.
+    """
+    folder, _, name = files.literal(files.qualify(spark, path)).rpartition("/")
+    # Only as a pattern may the path of a stream be a single file.
+    pattern = f"{folder}/{{{name}}}"
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+
+
+def drain(writer: DataStreamWriter) -> None:
+    """Start or resume a streaming job, let it work off what has arrived, and stop it."""
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def for_each_batch(stream: DataFrame, root: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -33,7 +45,7 @@ def for_each_batch(stream: DataFrame, root: str, apply: Callable[[DataFrame, int
 
 
 def commit_each_batch(
-    stream: DataFrame, root: str, changes: Callable[[TableStore, DataFrame], list[Change]]
+    stream: DataFrame, root: str, changes: Callable[[TableStore, DataFrame], list[Append]]
 ) -> DataStreamWriter:
     """A writer that commits the ``changes`` for each batch to the store at ``root`` exactly once.
 
@@ -44,7 +56,6 @@ def commit_each_batch(
         store = TableStore(batch.sparkSession, root)
         if batch_id > store.state.get("batch_id", -1):
             store.commit(*changes(store, batch), batch_id=batch_id)
-            store.compact()
         else:
             # A stateful stream saves its state only as the batch is read.
             batch.write.format("noop").mode("append").save()

@@ -1,44 +1,42 @@
 """Live views of the service: request rates, latency windows, traces and the entity index.
 
 Rows may be any amount late, so no watermark drops them. What would make Spark's stream state grow with
-every row is kept in tables by UTC day instead, and a batch reads only the days that it touches.
+every row is kept in tables instead, of which a batch reads only the minutes or buckets that it touches.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from entloom.frames import stored_size, union_all
-from entloom.functions.instants import utc_day, utc_hour, utc_month
+from entloom.frames import union_all
+from entloom.functions.instants import utc_hour, utc_month
 from entloom.functions.text import stripped_or_null
 from entloom.operators import entities, monitoring, telemetry
-from entloom.runtime import materialize
-from entloom.stores.table_store import Append, Change, Drop, Replace, TableStore, partitions_of
+from entloom.runtime import materialize_measured
+from entloom.stores import seen
+from entloom.stores.table_store import Append, Replace, TableStore, partition_names
 from entloom.streaming.batches import commit_each_batch
 
 HOURLY_REQUESTS = "hourly_requests"
 LATENCY_WINDOWS = "latency_windows"
 TRACES = "traces"
+ENTITIES = "entities"
 
 _SEEN_REQUESTS, _SEEN_EVENTS = "seen_requests", "seen_events"
-_ENTITIES, _PENDING_ENTITIES = "entities", "pending_entities"
 
 
 def count_requests(requests: DataFrame, root: str) -> DataStreamWriter:
     """Keep the requests and blank requests per model and UTC hour in ``HOURLY_REQUESTS``, redeliveries aside."""
 
-    def changes(store: TableStore, batch: DataFrame) -> list[Change]:
-        days = partitions_of(batch, utc_day("ts"))
-        months = {date.fromisoformat(day).replace(day=1).isoformat() for day in days}
-        new, earlier = batch.distinct(), []
-        if HOURLY_REQUESTS in store:
-            new = new.join(store.read(_SEEN_REQUESTS, days), "request_id", "left_anti")
-            earlier = [store.read(HOURLY_REQUESTS, months)]
-        new = materialize(new)
+    def changes(store: TableStore, batch: DataFrame) -> list[Append]:
+        new, is_resumed = batch.distinct(), HOURLY_REQUESTS in store
+        if is_resumed:
+            minutes = batch.agg(seen.minutes_of_rows()).first()[0]
+            new = new.join(seen.recall(store, _SEEN_REQUESTS, minutes), "request_id", "left_anti")
+        new, months = materialize_measured(new, partition_names(utc_month("ts")))
+        earlier = [store.read(HOURLY_REQUESTS, months)] if is_resumed else []
         added = new.select(utc_hour("ts").alias("window_start"), "model", F.lit(1).alias("requests"), "blank")
         totals = (
             union_all([added, *earlier])
@@ -46,7 +44,7 @@ def count_requests(requests: DataFrame, root: str) -> DataStreamWriter:
             .agg(F.sum("requests").alias("requests"), F.sum("blank").alias("blank"))
         )
         return [
-            Append(_SEEN_REQUESTS, new.select("request_id", utc_day("ts").alias("day")), F.col("day")),
+            seen.remember(_SEEN_REQUESTS, new.select("request_id", "ts")),
             Replace(HOURLY_REQUESTS, totals, utc_month("window_start"), partitions=months),
         ]
 
@@ -62,9 +60,9 @@ def watch_latency(runs: DataFrame, root: str, max_lateness: str | None = None, *
     such as ``"7 days"``, to let Spark forget older windows at the price of dropping later runs.
     """
 
-    def changes(store: TableStore, updated: DataFrame) -> list[Change]:
-        windows, month = materialize(updated), utc_month("window_start")
-        months = partitions_of(windows, month)
+    def changes(store: TableStore, updated: DataFrame) -> list[Append]:
+        month = utc_month("window_start")
+        windows, months = materialize_measured(updated, partition_names(month))
         if LATENCY_WINDOWS in store:
             unchanged = store.read(LATENCY_WINDOWS, months).join(windows, ["window_start", "model_name"], "left_anti")
             windows = union_all([windows, unchanged])
@@ -81,44 +79,30 @@ def trace_predictions(records: DataFrame, runs: DataFrame, root: str) -> DataStr
         keys = of_records.dropna(subset="prediction_id").select("prediction_id", "ts", "model_name", "input_length")
         return telemetry.match_runs(keys, of_runs.dropna(subset="run_id").drop("prediction_id"))
 
-    def changes(store: TableStore, new: DataFrame) -> list[Change]:
+    def changes(store: TableStore, batch: DataFrame) -> list[Append]:
+        new, minutes = materialize_measured(batch, seen.minutes_of_rows())
         matches = pairs(new, new)
         if _SEEN_EVENTS in store:
-            lags = [-telemetry.MAX_LAG_MICROS, telemetry.MAX_LAG_MICROS]
-            reach = F.explode(F.array(*[F.timestamp_micros(F.unix_micros("ts") + lag) for lag in lags]))
-            old = store.read(_SEEN_EVENTS, partitions_of(new.select(reach.alias("ts")), utc_day("ts")))
+            old = seen.recall(store, _SEEN_EVENTS, minutes, reach=telemetry.MAX_LAG_MICROS)
             matches = union_all([pairs(new, union_all([new, old])), pairs(old, new)])
-        return [Append(_SEEN_EVENTS, new, utc_day("ts")), Append(TRACES, matches)]
+        return [seen.remember(_SEEN_EVENTS, new), Append(TRACES, matches)]
 
     run_keys = runs.select("run_id", "ts", "model_name", "input_length", "model_version", "latency_ms")
     events = union_all([telemetry.record_keys(records), run_keys.dropna(subset=["ts", "model_name", "input_length"])])
     return commit_each_batch(events, root, changes)
 
 
-def index_entities(records: DataFrame, root: str, rewrite_at: float = 0.1) -> DataStreamWriter:
-    """Keep the counts and sightings of every entity; read them with :func:`entity_index`.
+def index_entities(records: DataFrame, root: str) -> DataStreamWriter:
+    """Keep the counts and sightings of every entity in ``ENTITIES``.
 
-    Entities do not fall into days, so an upsert rewrites the index. Batches are set aside as pending
-    until their bytes reach the share ``rewrite_at`` of the index's, which keeps the cost per batch in
-    proportion to the batch.
+    The table is bucketed by a hash of label and text, and a batch rewrites only the buckets that it touches.
     """
 
-    def changes(store: TableStore, batch: DataFrame) -> list[Change]:
-        counts = materialize(entities.entity_counts(batch))
-        if stored_size(counts) + store.size(_PENDING_ENTITIES) < rewrite_at * store.size(_ENTITIES):
-            return [Append(_PENDING_ENTITIES, counts)]
-        merged = entities.merge_entity_counts(union_all([counts, *_index_parts(store)]))
-        return [Replace(_ENTITIES, merged), Drop(_PENDING_ENTITIES)]
+    def changes(store: TableStore, batch: DataFrame) -> list[Append]:
+        bucket = store.bucket_of("label", "text")
+        counts, touched = materialize_measured(entities.entity_counts(batch), partition_names(bucket))
+        if ENTITIES in store:
+            counts = entities.merge_entity_counts(counts.unionByName(store.read(ENTITIES, touched)))
+        return [Replace(ENTITIES, counts, bucket, partitions=touched)]
 
     return commit_each_batch(records.dropna(subset="ts"), root, changes)
-
-
-def entity_index(store: TableStore) -> DataFrame:
-    """The index that :func:`index_entities` keeps in ``store``, pending batches included."""
-    if _PENDING_ENTITIES not in store:
-        return store.read(_ENTITIES)
-    return entities.merge_entity_counts(union_all(_index_parts(store)))
-
-
-def _index_parts(store: TableStore) -> list[DataFrame]:
-    return [store.read(table) for table in (_ENTITIES, _PENDING_ENTITIES) if table in store]

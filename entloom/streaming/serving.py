@@ -11,16 +11,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from entloom.operators import registry
 from entloom.operators.inference import Extractor
 from entloom.operators.routing import RegistryLog
+from entloom.operators.telemetry import SERVICE
 from entloom.runtime import ship_library
 from entloom.stores.predictions import PredictionStore
-from entloom.stores.table_store import Change, Replace, TableStore
+from entloom.stores.table_store import Append, Replace, TableStore
 from entloom.streaming.batches import commit_each_batch, for_each_batch
 
 MODEL_STATES = "model_states"
 
 
 def score_requests(
-    requests: DataFrame, root: str, read_log: Callable[[SparkSession], RegistryLog], extractor: Extractor | None = None
+    requests: DataFrame,
+    root: str,
+    read_log: Callable[[SparkSession], RegistryLog],
+    extractor: Extractor | None = None,
+    service: str = SERVICE,
 ) -> DataStreamWriter:
     """Score every batch into the :class:`PredictionStore` at ``root``.
 
@@ -28,7 +33,7 @@ def score_requests(
     """
 
     def score(batch: DataFrame, _: int) -> None:
-        PredictionStore(batch.sparkSession, root).score(batch, read_log(batch.sparkSession), extractor)
+        PredictionStore(batch.sparkSession, root, service).score(batch, read_log(batch.sparkSession), extractor)
 
     # Shipped from inside a batch, the package would reach only the stream's own copy of the session.
     ship_library(requests.sparkSession)
@@ -41,7 +46,7 @@ def track_models(calls: DataFrame, root: str, models: DataFrame, versions: DataF
     The stream's state is one row of totals per supported model, and no total depends on arrival order.
     """
 
-    def changes(_: TableStore, totals: DataFrame) -> list[Change]:
+    def changes(_: TableStore, totals: DataFrame) -> list[Append]:
         known = totals.join(registry.initial_states(models), "model", "left")
         states = registry.with_final_state(known).join(registry.version_summary(versions), "model", "left")
         current = states.select(

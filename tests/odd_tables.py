@@ -58,6 +58,18 @@ API_RESPONSES = [
     (detail(67), 3, 200, "3", None, at(days=-1)),
 ]
 
+API_RESPONSES_LATER = [
+    # Of the listings that yielded creature 7, only one answers again.
+    *_answers(f"{API}/a?offset=0", (200, page([detail(n) for n in (0, 1, 2, 3, 5)]))),
+    *_answers(f"{API}/c?offset=0", (200, page([]))),
+    *_answers(f"{API}/long?offset=0", (200, page([detail(66)], f"{API}/nowhere"))),
+    *_answers(detail(0), (200, document(0, "zero", ("ember", "moss"), (90,) * 6, (None, "glow", "thorns"), new=1))),
+    *_answers(detail(1), (500, "{}")),
+    *_answers(detail(2), (200, document(2, "twin", ("moss", "ember"), (90,) * 6, ("glow", "dusk", "dusk")))),
+    *_answers(detail(3), (200, document(3))),
+    *_answers(detail(7), (200, document(7))),
+]
+
 _PAYLOADS = [
     (detail(1), document(1)),
     (detail(1), document(1, height=8)),
@@ -253,6 +265,7 @@ DOCUMENTS = [
 
 TABLES = {
     "api_responses": API_RESPONSES,
+    "api_responses_later": API_RESPONSES_LATER,
     "raw_payloads": RAW_PAYLOADS,
     "creature": CREATURE,
     "creature_type": CREATURE_TYPE,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -11,7 +12,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -150,3 +153,23 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was actually run."""
     frame.collect()
     return physical_plan(frame)
+
+
+@contextmanager
+def executed_plans(inspect: Callable[[str], None]):
+    """Show ``inspect`` the formatted plan of every step that is written or collected meanwhile, before it runs."""
+
+    def watched(action, frame_of):
+        def run(target, *arguments, **options):
+            frame = frame_of(target)
+            inspect(frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted"))
+            return action(target, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "parquet", "json", "text"):
+            patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name), lambda writer: writer._df))
+        for name in ("collect", "toArrow", "count", "isEmpty", "checkpoint"):
+            patch.setattr(ClassicDataFrame, name, watched(getattr(ClassicDataFrame, name), lambda frame: frame))
+        yield

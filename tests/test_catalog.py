@@ -1,13 +1,15 @@
 """Publishing, strict loading and merging of the catalog. The broken payloads are made up for the tests."""
 
 import logging
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from entloom.operators import analytics, documents, quality
 from entloom.operators.catalog import ATTRIBUTES, KEY, Catalog
 from entloom.plans import analysis, checks, normalization
-from entloom.sources.database import overwrite_table
+from entloom.sources.database import ManagedTable
 from entloom.stores.catalog import CatalogStore
 from tests.odd_tables import CREATURE, RAW_PAYLOADS, detail
 from tests.support import at, document, final_plan, rows_of, table, write_data
@@ -76,41 +78,61 @@ def test_merging_the_same_payloads_again_changes_nothing(spark, odd_data, tmp_pa
     def merged():
         result = rows_of(normalization.catalog_upsert(spark, odd_data, tmp_path))
         store = CatalogStore(spark, tmp_path)
-        return result, content(store.read()), rows_of(store.quarantine()), store.store.folders("creature")
+        return result, content(store.read()), rows_of(store.quarantine()), store.store.partitions("creature")
 
     first = merged()
     assert {row[-1] for row in first[2]} == {"bad_json", "bad_id"}
     assert merged() == first
 
 
-@pytest.mark.parametrize("rewrite_at", [0, 1e9], ids=["rewritten", "pending"])
-def test_merging_newest_first_in_pieces_equals_one_merge(spark, odd_data, tmp_path, rewrite_at):
+def test_merging_newest_first_in_pieces_equals_one_merge(spark, odd_data, tmp_path):
     whole, pieces = CatalogStore(spark, tmp_path / "whole"), CatalogStore(spark, tmp_path / "pieces")
     for store in (whole, pieces):
         store.initialize(Catalog.read(spark, odd_data))
     whole.merge(table(spark, "raw_payloads", RAW_PAYLOADS))
-
-    saved_first = pieces.store.folders("creature_stats")
     for piece in (RAW_PAYLOADS[4:], RAW_PAYLOADS[:4]):
-        pieces.merge(table(spark, "raw_payloads", piece), rewrite_at)
-    assert (pieces.store.folders("creature_stats") == saved_first) == bool(rewrite_at)
-    assert content(pieces.read()) == content(whole.read())
-    pieces.rewrite()
+        pieces.merge(table(spark, "raw_payloads", piece))
     assert content(pieces.read()) == content(whole.read())
 
 
-def test_overwriting_a_table_replaces_its_schema(spark, tmp_path):
-    overwrite_table(spark.range(3), "fresh_database", "numbers", tmp_path)
-    overwrite_table(spark.range(1).toDF("other"), "fresh_database", "numbers", tmp_path, "orc")
-    replaced = spark.table("fresh_database.numbers")
-    assert (replaced.columns, rows_of(replaced)) == (["other"], [(0,)])
-
-
-def test_someone_elses_managed_table_is_never_dropped(spark, tmp_path):
-    spark.range(3).write.saveAsTable("default.precious")
+def test_one_document_reaches_the_saved_tables_and_the_database_through_one_bucket(spark, sample_data, tmp_path):
+    CatalogStore(spark, tmp_path, "merged_into").initialize(Catalog.read(spark, sample_data))
+    assert spark.table("merged_into.creature").where("name = 'newcomer'").isEmpty()
+    store = CatalogStore(spark, tmp_path)
+    store.merge(payloads(spark, document(10**12, "newcomer")))
+
+    in_sql = Catalog.load(lambda name: spark.table(f"merged_into.{name}").drop("bucket"))
+    assert content(in_sql) == content(store.read())
+    unused = store.unused_folders()
+    assert len(unused) == 4
+    for (name, rows), added in zip(in_sql.tables().items(), (1, 1, 6, 1), strict=True):
+        assert sorted(store.store.partitions(name).values()) == [[1, 1]] * 7 + [[2, 2]]
+        assert spark.read.parquet(store.store.folder(2, name)).where(f"{KEY} = {10**12}").count() == added
+        read_by_sql = {Path(urlparse(file).path).parent for file in rows.inputFiles()}
+        assert not read_by_sql & {Path(urlparse(folder).path) for folder in unused}
+
+
+def test_overwriting_a_managed_table_replaces_data_and_schema_but_deletes_no_files(spark, tmp_path):
+    def overwritten(rows, table_format="parquet"):
+        ManagedTable(spark, "fresh_database", "numbers", tmp_path).overwrite(rows, table_format)
+        replaced = spark.table("fresh_database.numbers")
+        return replaced.columns, rows_of(replaced)
+
+    assert overwritten(spark.range(2)) == (["id"], [(0,), (1,)])
+    assert overwritten(spark.range(5, 6)) == (["id"], [(5,)])
+    earlier_files = set(tmp_path.rglob("*.parquet"))
+    assert overwritten(spark.range(1).toDF("other"), "orc") == (["other"], [(0,)])
+    assert spark.catalog.getTable("fresh_database.numbers").tableType == "MANAGED"
+    assert set(tmp_path.rglob("*.parquet")) == earlier_files
+
+
+def test_someone_elses_managed_table_is_never_dropped(spark, odd_data, tmp_path):
+    spark.sql("CREATE DATABASE precious")
+    spark.range(3).write.saveAsTable("precious.creature_stats")
     with pytest.raises(ValueError, match="managed"):
-        overwrite_table(spark.range(1), "default", "precious", tmp_path)
-    assert spark.table("default.precious").count() == 3
+        analysis.table_overwrite(spark, odd_data, tmp_path, "precious")
+    assert [found.name for found in spark.catalog.listTables("precious") if not found.isTemporary] == ["creature_stats"]
+    assert spark.table("precious.creature_stats").count() == 3
 
 
 def test_views_run_the_callers_sql(spark, odd_data):

@@ -57,11 +57,11 @@ def test_ids_and_the_lifetime_count_outlive_expired_records(spark, tmp_path):
 def test_expiry_is_inclusive_repeatable_and_leaves_newer_days_unwritten(spark, tmp_path):
     store = HistoryStore(spark, tmp_path)
     store.initialize(table(spark, "prediction_history", PREDICTION_HISTORY))
-    newer_days = store.store.folders("records", ["2025-03-02", "2025-03-03", "none"])
+    newer_days = store.read(["2025-03-02", "2025-03-03", "none"]).inputFiles()
     expired = {key for (key,) in rows_of(store.expire(WEEK, at(0)), "prediction_id")}
     assert "14" in expired and "12" not in expired
     assert store.read().count() == len(PREDICTION_HISTORY) - len(expired)
-    assert set(newer_days) < set(store.store.folders("records"))
+    assert set(newer_days) < set(store.read().inputFiles())
     assert store.expire(WEEK, at(0)).isEmpty()
 
 
@@ -92,6 +92,11 @@ def test_files_and_exports_restore_records_exactly(spark, any_data, tmp_path):
     assert (rows_of(imported.records, *columns), imported.skipped) == (rows_of(listable(records)), 0)
 
 
+def test_exporting_twice_into_one_folder(spark, odd_data, tmp_path):
+    first = rows_of(history.history_json(spark, odd_data, tmp_path))
+    assert rows_of(history.history_json(spark, odd_data, tmp_path)) == first
+
+
 def test_corrupt_lines_get_a_problem_instead_of_failing_the_job(spark, tmp_path):
     sound = {"prediction_id": "1", "input_text": "a", "output": [], "model": "m", "ts": "2025-03-03T00:00:00+00:00"}
     flaws = [{}, {"ts": "yesterday-ish"}, {"output": 5}, {"output": ["span"]}, {"prediction_id": None}]

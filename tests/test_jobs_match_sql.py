@@ -1,4 +1,4 @@
-"""Every job whose result is fixed exactly gives the same rows as its plain SQL statement."""
+"""Every job whose result is fixed exactly gives the same rows as its plain SQL statement, by sound plans."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -24,10 +24,12 @@ from entloom.plans import (
     normalization_sql,
     prediction,
     prediction_sql,
+    service,
+    service_sql,
     streams,
     streams_sql,
 )
-from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, executed_plans, settings
 
 STATEMENTS = {
     ingestion.paged_scan: ingestion_sql.LISTED_URLS,
@@ -38,6 +40,7 @@ STATEMENTS = {
     ingestion.catalog_crawl: ingestion_sql.CRAWLED_DOCUMENTS,
     ingestion.catalog_build: ingestion_sql.BUILT_TABLE_SIZES,
     ingestion.catalog_report: ingestion_sql.CATALOG_ANSWERS,
+    ingestion.catalog_refresh: ingestion_sql.REFRESHED_DOCUMENTS,
     normalization.json_parse: normalization_sql.PARSED_PARENTS,
     normalization.entity_table: normalization_sql.CREATURE_ROWS,
     normalization.explode_types: normalization_sql.TYPE_ROWS,
@@ -111,6 +114,7 @@ STATEMENTS = {
     history.prediction_telemetry: history_sql.DERIVED_RUNS,
     history.telemetry_backfill: history_sql.LOST_RUNS,
     history.telemetry_loss_hourly: history_sql.HOURLY_LOSS,
+    service.service_replay: service_sql.FINAL_LISTING,
     entities.payment_fields: entities_sql.PAYMENT_FIELDS,
     entities.label_distribution: entities_sql.LABEL_SHARES,
     entities.top_entities: entities_sql.MOST_MENTIONED,
@@ -130,6 +134,10 @@ STATEMENTS = {
 }
 
 
+def assert_scales(plan: str) -> None:
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), plan
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_data, odd_data, empty_data):
     """The selected comparisons, started a few at a time because each one leaves most cores idle."""
@@ -138,12 +146,10 @@ def comparisons(request, spark, sample_data, odd_data, empty_data):
     def compare(job, tables):
         session = spark.newSession()
         with settings(session, AS_IF_LARGE if tables == "odd" else {}):
-            result = job(session, folders[tables])
-            assert_matches_sql(result, STATEMENTS[job], folders[tables])
-            assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+            assert_matches_sql(job(session, folders[tables]), STATEMENTS[job], folders[tables])
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with executed_plans(assert_scales), ThreadPoolExecutor(4) as pool:
         yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

@@ -56,10 +56,11 @@ def apply(spark, root, calls, models=NER_MODELS) -> RegistryStore:
 
 
 @pytest.mark.parametrize(("seed", "count"), [(1, 24), (2, 120)])
-def test_calls_applied_in_overlapping_batches(spark, as_if_large, tmp_path, seed, count):
+def test_shuffled_calls_applied_in_overlapping_batches(spark, as_if_large, tmp_path, seed, count):
     calls, model = random_calls(seed, count), OneCallAtATime()
     expected = sorted((call_id, *model.call(action, name)) for call_id, _, action, name, _ in calls)
-    for batch in (calls[: count // 3], calls[::-1]):
+    random.Random(seed).shuffle(calls)
+    for batch in (calls[: count // 3], calls[count // 4 : -1], calls[::-1]):
         apply(spark, tmp_path, batch)
 
     store = RegistryStore(spark, tmp_path)
@@ -90,6 +91,26 @@ def test_requests_see_the_registry_of_their_own_time(spark, request, log):
     assert rows_of(versioned, "request_id", "decision", "model_version") == expected
 
 
+def test_the_gate_bears_bursts_of_calls_and_long_silences(spark):
+    times = [at(days=-9000), *[at(microseconds=n) for n in range(400)], at(days=9000)]
+    calls = [(n, ts, ("load", "delete")[n % 2], "late", "5.1") for n, ts in enumerate(times)]
+    asked = [at(days=-9001), at(days=-1), at(microseconds=6), at(microseconds=7), at(days=1), at(days=9000)]
+    gated = routing.gate(
+        table(spark, "predict_requests", [(n, ts, "text", "late") for n, ts in enumerate(asked)]),
+        table(spark, "ner_models", NER_MODELS),
+        table(spark, "model_calls", calls),
+    )
+    _, decisions, loads = zip(*rows_of(gated, "request_id", "decision", "loads"), strict=True)
+    assert decisions == ("not_available", "accepted", "deleted", "accepted", "accepted", "deleted")
+    assert loads == (0, 1, 4, 5, 201, 201)
+
+
+def test_a_late_delete_does_not_archive_a_later_load(spark, tmp_path):
+    apply(spark, tmp_path, [(1, at(10), "load", "idle", "5.1")])
+    store = apply(spark, tmp_path, [(2, at(5), "delete", "idle", None)])
+    assert rows_of(store.listing().where("name = 'idle'"), "version", "stage", "loaded") == [("1", "Production", True)]
+
+
 def test_applying_the_same_calls_again_commits_nothing(spark, tmp_path):
     first, again = apply(spark, tmp_path, MODEL_CALLS), apply(spark, tmp_path, MODEL_CALLS)
     assert again.store.version == first.store.version

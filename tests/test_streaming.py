@@ -5,18 +5,19 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from entloom.operators.analytics import with_child_totals
 from entloom.operators.catalog import ATTRIBUTES, KEY
 from entloom.operators.routing import RegistryLog
 from entloom.plans import prediction_sql, streams, streams_sql
+from entloom.stores import seen
 from entloom.stores.catalog import CatalogStore
 from entloom.stores.predictions import PredictionStore
 from entloom.stores.table_store import TableStore
 from entloom.streaming import monitors, serving
-from entloom.streaming.batches import arriving
+from entloom.streaming.batches import arriving, drain
 from entloom.streaming.catalog import merge_payloads
-from entloom.streaming.replay import drain
 from tests.odd_tables import NER_MODELS, TABLES
 from tests.support import assert_matches_sql, at, rows_of, sql_rows, write_data, write_rows
 
@@ -93,10 +94,9 @@ def test_traces(spark, odd_data, run_roughly):
     assert_matches_sql(TableStore(spark, root).read(monitors.TRACES), streams_sql.TRACES, odd_data)
 
 
-@pytest.mark.parametrize("rewrite_at", [0, 1e9], ids=["rewritten", "pending"])
-def test_entity_index(spark, odd_data, run_roughly, rewrite_at):
-    root = run_roughly(partial(monitors.index_entities, rewrite_at=rewrite_at), "prediction_history")
-    assert_matches_sql(monitors.entity_index(TableStore(spark, root)), streams_sql.ENTITY_INDEX, odd_data)
+def test_entity_index(spark, odd_data, run_roughly):
+    root = run_roughly(monitors.index_entities, "prediction_history")
+    assert_matches_sql(TableStore(spark, root).read(monitors.ENTITIES), streams_sql.ENTITY_INDEX, odd_data)
 
 
 def assert_answers_like_the_batch(outcomes, data_dir):
@@ -138,7 +138,34 @@ def test_a_running_stream_sees_registry_changes(spark, tmp_path):
     assert outcomes == [(1, "not_available", None), (2, "accepted", "1")]
 
 
-def test_replaying_into_the_same_folder_again_adds_nothing(spark, odd_data, tmp_path):
-    for _ in range(2):
-        assert_matches_sql(streams.entity_index_stream(spark, odd_data, tmp_path), streams_sql.ENTITY_INDEX, odd_data)
-    assert TableStore(spark, tmp_path).state["batch_id"] == 2
+def test_a_job_takes_bounded_batches_and_later_only_the_new_files(spark, tmp_path):
+    def land(number, *names):
+        record = str(number), "text", [("ORG", name, 0, 1) for name in names], "base", at(number)
+        write_rows(tmp_path / "in" / "prediction_history.parquet" / f"{number}.parquet", "prediction_history", [record])
+
+    def indexed():
+        return rows_of(streams.entity_index_stream(spark, tmp_path / "in", tmp_path / "out", max_batch_bytes=1))
+
+    firms = [f"Firm {n:03d}" for n in range(200)]
+    for number in (1, 2):
+        land(number, *firms)
+    assert indexed() == indexed() == [("ORG", firm, 2, 2, at(1), at(2)) for firm in firms]
+    land(0, firms[0], firms[0])
+    assert indexed()[:2] == [("ORG", firms[0], 4, 3, at(0), at(2)), ("ORG", firms[1], 2, 2, at(1), at(2))]
+    buckets = TableStore(spark, tmp_path / "out").partitions(monitors.ENTITIES)
+    assert sorted(buckets.values()) == [[2, 2]] * 7 + [[3, 3]]
+
+
+def test_a_small_batch_with_a_late_row_reads_only_its_own_minutes(spark, tmp_path):
+    store, start = TableStore(spark, tmp_path), int(at(0).timestamp())
+    four_days = spark.range(4 * 864_000).withColumn("ts", F.timestamp_millis(1000 * start + 100 * F.col("id")))
+    store.commit(seen.remember("keys", four_days))
+
+    recalled = seen.recall(store, "keys", [start // 60 + 700, start // 60 + 3 * 1440 + 9]).select("id")
+    assert sorted(key for (key,) in recalled.collect()) == [*range(420_000, 420_600), *range(2_597_400, 2_598_000)]
+    scan = recalled._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 864_000 / 10
+
+    scattered = range(0, 4 * 1440, 29)
+    found = seen.recall(store, "keys", [start // 60 + minute for minute in scattered], reach=100_000)
+    assert found.where("(id + 1) % (29 * 600) < 602").count() == 602 * len(scattered) - 1

@@ -23,7 +23,7 @@ def test_a_failed_write_changes_no_table(spark, tmp_path):
         store.commit(Replace("a", spark.range(9)), Replace("b", broken), note="second")
 
     reopened = TableStore(spark, tmp_path)
-    assert (ids(reopened.read("a")), ids(reopened.read("b")), reopened.state) == ([0, 1], [0, 1, 2], {"note": "first"})
+    assert (ids(reopened.read("a")), ids(reopened.read("b")), reopened.state["note"]) == ([0, 1], [0, 1, 2], "first")
 
 
 def test_the_slower_of_two_writers_must_refresh(spark, tmp_path):
@@ -43,7 +43,7 @@ def test_partitions_are_read_and_replaced_on_their_own(spark, tmp_path):
     before = store.read("a")
     store.commit(Replace("a", spark.range(11, 12), tens, partitions=["1", "2"]))
 
-    assert store.partitions("a") == {"none", "1", "3"}
+    assert store.partitions("a").keys() == {"none", "1", "3"}
     assert ids(store.read("a")) == [0, 5, 11, 30, 35]
     assert ids(store.read("a", ["3", "9"])) == [30, 35]
     assert ids(store.read("a", since=1)) == [11]
@@ -51,25 +51,23 @@ def test_partitions_are_read_and_replaced_on_their_own(spark, tmp_path):
     assert sorted(Path(folder).name for folder in store.unused_folders()) == ["part=1", "part=2"]
 
 
-def test_appends_widen_the_schema_and_a_replacement_resets_it(spark, tmp_path):
-    store = save_tables(tmp_path, a=spark.range(1).withColumn("old", F.lit("x")))
+def test_a_table_has_the_schema_and_format_of_its_latest_write(spark, tmp_path):
+    store = save_tables(tmp_path, a=spark.range(1))
     store.commit(Append("a", spark.range(1, 2).withColumn("new", F.lit(True))))
-    assert rows_of(store.read("a")) == [(0, "x", None), (1, None, True)]
-    store.commit(Replace("a", spark.range(1).toDF("other")))
-    assert store.read("a").columns == ["other"]
+    assert rows_of(store.read("a")) == [(0, None), (1, True)]
+    store.commit(Replace("a", spark.range(1).toDF("other"), file_format="orc"))
+    assert (store.read("a").columns, rows_of(store.read("a"))) == (["other"], [(0,)])
 
 
-def test_compaction_merges_small_folders_and_keeps_the_rows(spark, tmp_path):
+def test_appended_tables_are_plain_folders_and_the_pointer_does_not_grow(spark, tmp_path):
     store = TableStore(spark, tmp_path)
-    for value in (0, 1, 2, 4, 6):
-        store.commit(Append("a", spark.range(value, value + 1), F.col("id") % 2), last=value)
-    odd_folders = store.folders("a", ["1"])
-    store.compact(max_small_folders=3)
-
-    store = TableStore(spark, tmp_path)
-    assert (len(store.folders("a", ["0"])), store.folders("a", ["1"]), store.state) == (1, odd_folders, {"last": 6})
-    assert ids(store.read("a", ["0"])) == ids(store.read("a", since=4)) == [0, 2, 4, 6]
-    assert ids(store.read("a", since=5)) == []
+    for commit in range(1, 123):
+        rows = [Append("a", spark.range(commit, commit + 1))] if commit in (3, 9, 10, 57, 100, 119, 121) else []
+        store.commit(*rows)
+    assert ids(store.read("a")) == ids(spark.read.parquet(f"{tmp_path}/commits/*/a")) == [3, 9, 10, 57, 100, 119, 121]
+    assert ids(store.read("a", since=9)) == [10, 57, 100, 119, 121]
+    assert ids(store.read("a", since=100)) == [119, 121]
+    assert store.partitions("a") == {"": [3, 121]} and not store.unused_folders()
 
 
 def test_the_latest_commit_is_found_whatever_their_number(spark, tmp_path):
