@@ -2,14 +2,13 @@
 
 import random
 
-import duckdb
 import pytest
 
 from entloom.frames import literal_table
 from entloom.llm import jobs, jobs_sql
 from entloom.llm.urls import RULES_SCHEMA, judge_urls
 from tests.llm.support import table, write_corpus
-from tests.support import final_plan, rows_of
+from tests.support import assert_matches_sql, final_plan, rows_of
 
 CASES = [
     ("https://A.Example.NET/en/x?q=/de/#top", "a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -44,9 +43,7 @@ def test_cases_worked_out_by_hand(spark, odd_pages):
 
 def test_job_matches_sql(spark, sample_data, odd_pages):
     for folder in (sample_data, odd_pages):
-        with duckdb.connect() as connection:
-            connection.read_parquet(f"{folder}/pages.parquet").create_view("pages")
-            assert rows_of(jobs.url_verdicts(spark, folder)) == sorted(connection.sql(jobs_sql.URL_VERDICTS).fetchall())
+        assert_matches_sql(jobs.url_verdicts(spark, folder), jobs_sql.URL_VERDICTS, folder)
 
 
 def test_colliding_hash_prefixes_are_told_apart(spark, as_if_large):
