@@ -8,4 +8,4 @@
 ``plans``      runnable jobs, each taking ``(spark, data_dir)``
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

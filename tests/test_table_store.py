@@ -94,7 +94,7 @@ def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
     assert [is_stored(frame) for frame in (before, within, saved, after)] == [True, False, True, True]
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host:443"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host:443", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_DIR):
