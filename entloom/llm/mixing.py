@@ -43,7 +43,7 @@ def plan_mix(
     ``weights`` gives each source's weight (0 if absent), or is a function that makes them from the sources
     in code-point order, null last. Together the sources get ``share`` of the corpus's words. Returns
     ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``, the document's
-    ``copies`` (0 to ``max_epochs``) and the words ``taken`` with them.
+    ``copies`` (0 to ``max_epochs``), the words ``taken`` with them, and a fingerprint of its ``content``.
 
     Sources overlap where they hold the same text. Texts are pooled by their membership pattern, and a
     minimum-cost flow fills the quotas from the pools, charging more for each further reading of a pool by
@@ -91,16 +91,19 @@ def plan_mix(
     copies = F.coalesce(covered, F.lit(0)).cast("int")
     taken = copies * F.col("size")
     return chosen.select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken.alias("taken")
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken.alias("taken"), "content"
     )
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents with all their columns, each ``doc_id`` as often as :func:`plan_mix` has decided."""
-    key = F.struct("doc_id").alias("key")
-    wanted = plan.where(F.col("copies") > 0).groupBy(key).agg(F.max("copies").alias("copies"))
-    rows = documents.select(key, F.struct("*").alias("row")).join(wanted, "key").dropDuplicates(["key"])
-    return rows.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    """The documents with all their columns, each as often as :func:`plan_mix` has decided. Copies share their id."""
+
+    def key(content: Column) -> Column:
+        return F.struct("doc_id", "source", content.alias("content")).alias("key")
+
+    wanted = plan.where(F.col("copies") > 0).select(key(F.col("content")), "copies")
+    rows = documents.select(key(fingerprint(utf8("text"))), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["key"]).join(wanted, "key").select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def _with_patterns(members: DataFrame, seed: int, max_patterns: int) -> DataFrame:

@@ -141,9 +141,12 @@ class JaccardJoin:
 
 
 def keep_one_per_group(documents: DataFrame, components: DataFrame) -> DataFrame:
-    """The document with the smallest id of each of :meth:`JaccardJoin.components`, once, with all its columns."""
-    firsts = components.where(F.col("doc_id") == F.col("component_id"))
-    return documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each of :meth:`JaccardJoin.components`, with all its columns.
+
+    A repeated row stays once. A document without an id is in no group, and stays.
+    """
+    duplicates = components.where(F.col("doc_id") != F.col("component_id"))
+    return documents.join(duplicates, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def _sketch_slots(hashes: np.ndarray) -> np.ndarray:

@@ -93,13 +93,13 @@ def test_the_seed_decides_the_choice(spark):
 
 def test_odd_rows(spark):
     rows = document_rows([*ODD_TEXTS, "long " * 200_000], sources=[None] * len(ODD_TEXTS) + ["books"])
-    documents = table(spark, "documents", [*rows, rows[3], (None, "no id", None, None, None)])
+    documents = table(spark, "documents", [*rows, rows[3], *[(None, text, None, None, None) for text in ("a", "b")]])
     plan = plan_mix(documents, {None: 1})
-    expected = [(None, 3), *[(n, 3 * bool(words_of(text))) for n, text in enumerate(ODD_TEXTS)], (len(ODD_TEXTS), 0)]
+    expected = [*[(None, 3)] * 2, *[(n, 3 * bool(words_of(text))) for n, text in enumerate([*ODD_TEXTS, ""])]]
     assert rows_of(plan, "doc_id", "copies") == expected
     mixed = apply_mix(documents, plan)
     assert mixed.columns == documents.columns
-    assert rows_of(mixed.groupBy("doc_id").count()) == [row for row in expected if row[1]]
+    assert rows_of(mixed.groupBy("doc_id", "text").count(), "doc_id", "count") == [row for row in expected if row[1]]
 
 
 def test_no_documents(spark):

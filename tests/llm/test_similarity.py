@@ -80,7 +80,7 @@ def test_odd_long_and_borderline_rows(spark):
     assert rows_of(found) == components
     kept = keep_one_per_group(documents, found)
     assert kept.columns == documents.columns
-    assert rows_of(kept, "doc_id") == sorted({(component,) for *_, component in components})
+    assert rows_of(kept, "doc_id") == [(None,), *sorted({(component,) for *_, component in components})]
 
 
 def test_no_documents(spark):
