@@ -35,7 +35,9 @@ def balanced_sample(documents: DataFrame, candidates: DataFrame, max_documents:
     """
     distinct = materialize(candidates.dropna(subset="label").distinct())
     counted = lookup(distinct, distinct.groupBy("label").count(), ["label"])
-    place_in_label = F.shiftrightunsigned("content", 1).cast("double") * F.col("count")
+    place_in_label = F.shiftrightunsigned("content", 1) / 2.0**63 * F.col("count")
+    # Without this filter, every task would send its own first rows to be merged.
+    counted = counted.where(place_in_label <= 2 * max_documents)
     rows, room = [], max_bytes
     for row in counted.orderBy(place_in_label, *distinct.columns).limit(max_documents).collect():
         if row["size"] <= room:
