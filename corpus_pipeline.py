@@ -1,6 +1,10 @@
 """From raw documents to training shards: drop what is toxic, duplicated or leaked, then mix and shard the rest.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables.
+
+A null or empty text passes the three filters and gets no share of the mix. A null source is a source, and a
+document without an id is never taken for a duplicate. A repeated row is kept once by the second stage, and
+the mix repeats documents under their own ids. Further columns are passed on, and no rows give no rows.
 """
 
 from __future__ import annotations
