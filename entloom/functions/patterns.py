@@ -67,7 +67,8 @@ def find_spans(text: Column, rules: Rules) -> Column:
 
     def spans(runs: Column) -> Column:
         ends = _ends(F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{any_run})"), 0))
-        found = F.zip_with(runs, ends, span) if any_run == any_match else F.flatten(F.zip_with(runs, ends, spans_of_run))
+        is_guarded = any_run != any_match
+        found = F.flatten(F.zip_with(runs, ends, spans_of_run)) if is_guarded else F.zip_with(runs, ends, span)
         return F.when(F.array_size(runs) > 0, found).otherwise(F.array().cast(SPANS))
 
     return let(F.regexp_extract_all(text, F.lit(any_run), 0), spans)

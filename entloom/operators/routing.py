@@ -12,6 +12,7 @@ from entloom.functions.instants import HOUR, period_index
 from entloom.operators import registry
 from entloom.operators.ordering import max_group_rows, running
 from entloom.operators.requests import validate
+from entloom.runtime import materialize
 from entloom.sources.tables import read_table
 
 ACCEPTED = "accepted"
@@ -36,8 +37,9 @@ class RegistryLog(NamedTuple):
 def gate(requests: DataFrame, models: DataFrame, calls: DataFrame) -> DataFrame:
     """Each distinct request with its ``decision``, and the number of ``loads`` of its model until then.
 
-    This is an as-of join done as one equi-join on model and slot of time, which Spark broadcasts if it finds
-    the periods small. A slot is at most an hour, and shorter if the busiest model has many calls.
+    This is an as-of join done as one equi-join on model and slot of time. The periods are saved first, so
+    Spark broadcasts them by their measured bytes, or else can split a hot slot. A slot is at most an hour, and
+    shorter if the busiest model has many calls.
     """
     states = registry.initial_states(models)
     relevant = registry.supported_calls(calls, models).select("model", *registry.CALL_ORDER, "action")
@@ -56,7 +58,7 @@ def gate(requests: DataFrame, models: DataFrame, calls: DataFrame) -> DataFrame:
         .when(F.col("last_action") == registry.DELETE, registry.DELETED)
         .otherwise(ACCEPTED)
     )
-    periods = periods.join(states, "model").withColumn("decision", decision)
+    periods = materialize(periods.join(states, "model").withColumn("decision", decision).drop("state", "last_action"))
     periods = periods.withColumnsRenamed({"model": "period_model", "slot": "period_slot"})
 
     has_begun = F.coalesce(F.col("valid_from") <= F.col("ts"), F.lit(True))

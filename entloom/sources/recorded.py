@@ -62,8 +62,9 @@ def _outcomes(attempts: DataFrame, policy: FetchPolicy, keeps_body: Column | boo
     succeeded = F.col("error").isNull() & F.col("attempt").between(1, policy.attempts)
     ends_fetch = succeeded | (F.col("attempt") == policy.attempts)
     answer = F.struct("attempt", "status", F.when(succeeded & keeps_body, F.col("body")).alias("body"), "error")
-    judged = attempts.withColumn("error", response_error(policy)).select("url", F.when(ends_fetch, answer).alias("last"))
-    return judged.groupBy("url").agg(F.min("last").alias("last")).select(
+    judged = with_computed(attempts, "error", response_error(policy))
+    ended = judged.groupBy("url").agg(F.min(F.when(ends_fetch, answer)).alias("last"))
+    return ended.select(
         "url",
         F.coalesce("last.attempt", F.lit(policy.attempts)).alias("attempts"),
         "last.status",

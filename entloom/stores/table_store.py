@@ -116,6 +116,8 @@ class TableStore:
 
     def read(self, table: str, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
         """A table, or just some of its partitions, or the rows of the commits after ``since``."""
+        if table not in self:
+            raise LookupError(f"No table {table} has been saved in {self.root} yet.")
         schema = StructType.fromJson(self._tables[table]["schema"])
         patterns = [
             _folder(files.literal(self.root), _numbers(max(first, since + 1), last), table, partition)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from entloom.frames import union_all
 from entloom.functions.instants import utc_day
@@ -29,8 +30,14 @@ class TelemetryStore:
         """Log the requests that were scored into ``history`` since the last call that succeeded."""
         logged = self.store.state.get("history_commit", 0)
         if logged < history.store.version:
-            runs = telemetry.prediction_runs(history.read(since=logged).dropna(subset="request_id"), self.service)
-            self.store.commit(Append(_RUNS, runs, utc_day("ts"), clustered=True), history_commit=history.store.version)
+            # Expiry rewrites the records that survive their day, so a newer commit may hold logged ones too.
+            is_new = F.col("prediction_id").try_cast("bigint") > self.store.state.get("last_id", 0)
+            recent = history.read(since=logged).where(is_new).dropna(subset="request_id")
+            self.store.commit(
+                Append(_RUNS, telemetry.prediction_runs(recent, self.service), utc_day("ts"), clustered=True),
+                last_id=history.last_id,
+                history_commit=history.store.version,
+            )
 
     def backfill(self, records: DataFrame, logged_elsewhere: DataFrame) -> DataFrame:
         """Append, and return, a run for every listable record that has none here or in ``logged_elsewhere``."""

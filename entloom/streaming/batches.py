@@ -22,7 +22,7 @@ def arriving(spark: SparkSession, path: str, table: str, max_batch_bytes: int =
     """
     folder, _, name = files.literal(files.qualify(spark, path)).rpartition("/")
     # Only as a pattern may the path of a stream be a single file.
-    pattern = f"{folder}/{{{name}}}"
+    pattern = folder + "/{" + name.replace(",", r"\,") + "}"
     return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
 

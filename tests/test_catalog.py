@@ -112,6 +112,19 @@ def test_one_document_reaches_the_saved_tables_and_the_database_through_one_buck
         assert not read_by_sql & {Path(urlparse(folder).path) for folder in unused}
 
 
+def test_the_database_follows_emptied_buckets_and_catches_up_after_a_crash(spark, tmp_path, monkeypatch):
+    root = tmp_path / "it's a folder"
+    CatalogStore(spark, root, "followed").merge(payloads(spark, document(1)))
+    assert spark.table("followed.creature_type").count() == 1
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ManagedTable, "show_buckets", lambda *_: 1 / 0)
+        CatalogStore(spark, root).merge(payloads(spark, "[]", document(1, "typeless", types=())))
+
+    assert sum("/commits/1/" in folder for folder in CatalogStore(spark, root).unused_folders()) == 4
+    assert rows_of(spark.table("followed.creature"), "name") == [("typeless",)]
+    assert spark.table("followed.creature_type").count() == 0
+
+
 def test_overwriting_a_managed_table_replaces_data_and_schema_but_deletes_no_files(spark, tmp_path):
     def overwritten(rows, table_format="parquet"):
         ManagedTable(spark, "fresh_database", "numbers", tmp_path).overwrite(rows, table_format)

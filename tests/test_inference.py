@@ -3,6 +3,7 @@
 import os
 import sys
 import time
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -167,6 +168,12 @@ def test_predictions_survive_a_telemetry_outage_which_is_made_up_later(score, mo
     assert score([(9, at(9), "More", "base")]).telemetry().read().count() == 3
 
 
+def test_records_that_survive_an_expiry_are_not_logged_again(score):
+    score(REQUESTS).history.expire(timedelta(seconds=1), at(2))
+    runs = score([(9, at(9), "More", "base")]).telemetry().read()
+    assert rows_of(runs, "prediction_id") == [("1",), ("2",), ("3",)]
+
+
 def test_a_failing_model_leaves_no_trace(score):
     with pytest.raises(Exception, match="ZeroDivisionError"):
         score(REQUESTS, LoadedModels(lambda name: lambda text: 1 / 0))
