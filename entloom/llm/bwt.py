@@ -82,7 +82,7 @@ class Collection(NamedTuple):
         return self
 
     def _with_column(self, growing: np.ndarray) -> Collection:
-        # Last-to-first mapping: after the end marks, suffixes stand in the order of the symbols that precede their tails.
+        # Last-to-first mapping: after the end marks, suffixes stand in the order of their first symbol, then tail.
         preceded = np.flatnonzero(self.bwt)
         mapping = np.sort(self.bwt[preceded] << 32 | preceded)
         ranks = np.searchsorted(mapping, np.sort(self.bwt[growing] << 32 | growing))

@@ -23,7 +23,7 @@ _REPEAT_WINDOW = 3
 
 
 class Signal(NamedTuple):
-    """The ratio of two counts. Its quartiles count as ``least_spread`` apart, even where nearly all values are equal."""
+    """The ratio of two counts. Its quartiles count as at least ``least_spread`` apart, even if they are equal."""
 
     part: str
     whole: str

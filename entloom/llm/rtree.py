@@ -38,7 +38,7 @@ def count_vectors(sets: Ragged) -> np.ndarray:
 
 
 class RTree:
-    """Bulk-loaded in order of tile and size. Level 0 is the points, and each box holds eight entries of the level below."""
+    """Bulk-loaded in order of tile and size. Level 0 is the points; a box holds eight entries of the level below."""
 
     def __init__(self, points: Points):
         self.order = np.lexsort((points.remaining, points.size, points.tile))

@@ -110,7 +110,7 @@ class JaccardJoin:
         return labelled.select("doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id"))
 
     def _nearest(self) -> DataFrame:
-        """Each entry's most promising partners among the landmarks of its block: all of a small block, some of a large."""
+        """Each entry's most promising partners among its block's landmarks: all of a small block, some of a large."""
         entries = lookup(self.entries, self.entries.groupBy("block").count(), ["block"])
         is_landmark = _part(F.ceil(F.col("count") / _LANDMARKS)) == 0
         seats = _seats(F.lit(True), F.ceil(F.col("count") / self.tile_rows), is_landmark, F.lit(1))
