@@ -27,7 +27,7 @@ def follow_links(starts: DataFrame, links: DataFrame, max_broadcast_bytes: int =
     links, size = materialize_measured(links, F.sum(F.octet_length(F.to_json(F.struct("*")))))
     if (size or 0) > max_broadcast_bytes:
         return _follow_by_jumping(starts, links)
-    return materialize(_follow_broadcast(starts, links))
+    return _follow_broadcast(starts, links)
 
 
 def _follow_broadcast(starts: DataFrame, links: DataFrame) -> DataFrame:

@@ -52,21 +52,32 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.col("row_count") > 1)
 
 
-def catalog_checks(catalog: Catalog) -> dict[str, DataFrame]:
-    """The checks that a catalog must pass to be published."""
-    return {
-        "creature_id_not_null": null_keys(catalog.creatures, [KEY]),
-        "type_key_not_null": null_keys(catalog.types, [KEY, "type_name"]),
-        "type_has_creature": orphans(catalog.types, catalog.creatures, KEY),
-        "six_stats": wrong_group_sizes(catalog.stats, KEY, STATS_PER_CREATURE),
-    }
-
-
-def report(checks: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check, with its number of ``violations`` and its ``status``."""
-    counts = union_all(
-        found.agg(F.lit(name).alias("check_name"), F.count("*").alias("violations")) for name, found in checks.items()
+def report(catalog: Catalog, **more_checks: DataFrame) -> DataFrame:
+    """One row per check that a catalog must pass to be published, with its ``violations`` and its ``status``.
+
+    The four standing checks share one pass over the tables, which counts each id's rows. ``more_checks`` are
+    further ones by name, each given as its violations.
+    """
+    is_unnamed = F.col("type_name").isNull()
+    rows = union_all(
+        [
+            catalog.creatures.select(KEY, F.lit(1).alias("creatures")),
+            catalog.types.select(KEY, F.lit(1).alias("types"), F.when(is_unnamed, 1).alias("unnamed_types")),
+            catalog.stats.select(KEY, F.lit(1).alias("stats")),
+        ]
     )
+    by_id = rows.groupBy(KEY).agg(*[F.count(name).alias(name) for name in rows.columns[1:]])
+    lacks_id = F.col(KEY).isNull()
+    violations = {
+        "creature_id_not_null": F.when(lacks_id, F.col("creatures")),
+        "type_key_not_null": F.when(lacks_id, F.col("types")).otherwise(F.col("unnamed_types")),
+        "type_has_creature": F.when((F.col("types") > 0) & (F.col("creatures") == 0), 1),
+        "six_stats": F.when(~F.col("stats").isin(0, STATS_PER_CREATURE), 1),
+    }
+    totals = by_id.agg(*[F.coalesce(F.sum(found), F.lit(0)).alias(name) for name, found in violations.items()])
+    counts = totals.unpivot([], list(violations), "check_name", "violations")
+    for name, found in more_checks.items():
+        counts = counts.union(found.agg(F.lit(name), F.count("*")))
     return counts.withColumn("status", F.when(F.col("violations") == 0, "SUCCESS").otherwise("FAIL"))
 
 

@@ -49,7 +49,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, gate: bool = False) -> DataFrame:
     """Run every check that guards publishing. With ``gate``, raise ``QualityGateError`` if any fails."""
-    report = quality.report(quality.catalog_checks(Catalog.read(spark, data_dir)))
+    report = quality.report(Catalog.read(spark, data_dir))
     if gate:
         report = materialize(report)
         quality.enforce(report)

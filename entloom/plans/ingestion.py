@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entloom import files
-from entloom.frames import spread
 from entloom.operators import analytics, crawl, documents, revisions
 from entloom.operators.catalog import ATTRIBUTES, KEY
 from entloom.operators.quality import QualityGateError
-from entloom.runtime import materialize, output_folder
+from entloom.runtime import output_folder
 from entloom.sources.database import default_name
 from entloom.sources.recorded import RecordedTransport
 from entloom.sources.tables import read_table
@@ -100,15 +99,12 @@ def _catalog(spark: SparkSession, root: str, database: str | None, table_format:
     return store
 
 
-def _changes(store: CatalogStore, landing: Landing) -> DataFrame:
-    parsed = documents.parse_documents(spread(landing.documents()))
-    return revisions.crawl_changes(store.crawled(), parsed, landing.listed(), landing.complete_listings())
-
-
 def _publish(store: CatalogStore, landing: Landing, changes: DataFrame, strict: bool, **checks: DataFrame) -> bool:
     """Whether the changes passed the gate and were published."""
+    if strict:
+        checks["listings_complete"] = landing.failed_listings()
     try:
-        store.publish_crawl(changes, checks | ({"listings_complete": landing.failed_listings()} if strict else {}))
+        store.publish_crawl(changes, **checks)
     except QualityGateError as error:
         if strict:
             raise
@@ -120,7 +116,7 @@ def _publish(store: CatalogStore, landing: Landing, changes: DataFrame, strict:
 
 def _build(store: CatalogStore, landing: Landing, strict: bool) -> tuple[DataFrame, bool]:
     """The documents of a crawl, and whether they were published in place of all earlier ones."""
-    changes = materialize(_changes(store, landing).replace(revisions.KEPT, revisions.REMOVED, "change"))
+    changes = store.compare(landing).replace(revisions.KEPT, revisions.REMOVED, "change")
     outage = landing.complete_listings().agg(F.count("*").alias("listings")).where("listings = 0")
     published = _publish(store, landing, changes, strict, any_listing_read=outage)
     return changes.where(F.col("change") != revisions.REMOVED), published
@@ -194,7 +190,7 @@ def catalog_refresh(
 
     landing = _land(spark, api or _recorded_api(spark, data_dir, "api_responses_later"), root, None, retries)
     store = _catalog(spark, root, database, table_format)
-    changes = materialize(_changes(store, landing))
+    changes = store.compare(landing)
     return changes.select(
         "url",
         "change",

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entloom.frames import literal_table
+from entloom.frames import literal_table, spread
 from entloom.operators import quality, revisions
 from entloom.operators.catalog import KEY, NAME_COLUMNS, Catalog
 from entloom.operators.documents import CONTENT, parse_documents, parse_strictly, split_documents
 from entloom.runtime import materialize, materialize_measured
 from entloom.sources.database import BUCKET, ManagedTable, register_views
 from entloom.sources.tables import SCHEMAS
+from entloom.stores.landing import Landing
 from entloom.stores.table_store import Append, Replace, TableStore, partition_names
 
 _CHECK_REPORT, _QUARANTINE, _CRAWLED = "check_report", "quarantine", "crawled_documents"
@@ -58,19 +59,25 @@ class CatalogStore:
 
     def publish(self, catalog: Catalog) -> None:
         """Run all checks and save their report, then overwrite the tables or raise ``QualityGateError``."""
-        self._enforce(quality.catalog_checks(catalog))
+        self._enforce(quality.report(catalog))
         self._save(catalog)
 
-    def publish_crawl(self, changes: DataFrame, more_checks: Mapping[str, DataFrame]) -> None:
-        """Check the catalog that results from :func:`revisions.crawl_changes`, then merge them or raise.
+    def compare(self, landing: Landing) -> DataFrame:
+        """The :func:`revisions.crawl_changes` of a finished crawl, parsed once and laid out by bucket."""
+        parsed = parse_documents(spread(landing.documents()))
+        changes = revisions.crawl_changes(self.crawled(), parsed, landing.listed(), landing.complete_listings())
+        return materialize(changes.withColumn(BUCKET, self.store.bucket_of(KEY)).hint("rebalance", BUCKET).drop(BUCKET))
+
+    def publish_crawl(self, changes: DataFrame, **more_checks: DataFrame) -> None:
+        """Check the catalog that results from the ``changes`` of :meth:`compare`, then merge them or raise.
 
         Nothing is written if nothing has changed. Tables of another origin or format are replaced whole.
         """
         merged = changes.where(F.col("change") != revisions.REMOVED).select("url", "listings", KEY, *CONTENT)
-        self._enforce(quality.catalog_checks(split_documents(merged)) | more_checks)
+        self._enforce(quality.report(split_documents(merged), **more_checks))
         bucket = self.store.bucket_of(KEY)
         if self.crawled() is None or self.table_format != self._saved_format():
-            self._save(split_documents(merged), None, Replace(_CRAWLED, merged, bucket), is_crawl=True)
+            self._save(split_documents(merged), None, Replace(_CRAWLED, merged, bucket, clustered=True), is_crawl=True)
             return
 
         is_changed = F.col("change").isin(revisions.INSERTED, revisions.UPDATED, revisions.REMOVED)
@@ -82,7 +89,7 @@ class CatalogStore:
         def within(buckets: Collection[str]) -> DataFrame:
             return merged.where(bucket.isin(*map(int, buckets)))
 
-        documents = Replace(_CRAWLED, within(rewrites), bucket, partitions=rewrites)
+        documents = Replace(_CRAWLED, within(rewrites), bucket, clustered=True, partitions=rewrites)
         if changed:
             self._save(split_documents(within(changed)), changed, documents, is_crawl=True)
         else:
@@ -127,8 +134,7 @@ class CatalogStore:
     def _saved_format(self) -> str:
         return self.store.file_format("creature") if "creature" in self.store else "parquet"
 
-    def _enforce(self, checks: Mapping[str, DataFrame]) -> None:
-        found = quality.report(checks)
+    def _enforce(self, found: DataFrame) -> None:
         lines = sorted(map(list, found.collect()))
         report = literal_table(self.spark, lines, found.schema)
         if lines != self.store.state.get("checks"):
@@ -140,10 +146,8 @@ class CatalogStore:
     ) -> None:
         """Replace some buckets of the four tables, or their data and schema altogether."""
         file_format = self.table_format if buckets is None else self._saved_format()
-        tables = [
-            Replace(name, rows, self.store.bucket_of(KEY), file_format=file_format, partitions=buckets)
-            for name, rows in catalog.tables().items()
-        ]
+        layout = {"clustered": is_crawl, "file_format": file_format, "partitions": buckets}
+        tables = [Replace(name, rows, self.store.bucket_of(KEY), **layout) for name, rows in catalog.tables().items()]
         self._commit(*tables, *also, is_crawl=is_crawl)
 
     def _shown(self) -> dict[str, ManagedTable]:
