@@ -25,23 +25,28 @@ class Crf:
 
     @classmethod
     def fit(
-        cls, batches: Sequence[tuple[Ragged, np.ndarray]], epochs: int = 5, rate: float = 1.0, l2: float = 0.002
+        cls, batches: Sequence[tuple[Ragged, np.ndarray]], steps: int = 500, rate: float = 1.0, l2: float = 0.002
     ) -> Crf:
-        """Maximise the penalised conditional likelihood of the given tags by AdaGrad, one batch at a time."""
+        """Maximise the penalised conditional likelihood of the given tags by AdaGrad, one batch at a time.
+
+        Whole passes are made until there have been ``steps`` updates, so a small sample is gone over more often.
+        """
         tagged, tokens = sum(tags.sum() for _, tags in batches), sum(len(tags) for _, tags in batches)
         prior = np.log(tagged / (tokens - tagged + 1)) if tagged else -_MAX_SCORE
         model = cls(np.zeros(1 << SLOT_BITS, np.float32), np.array([[0.0, prior], [0.0, prior]]))
         squares, transition_squares = np.ones_like(model.weights), np.full((2, 2), 100.0)
+        slots = (np.unique(features.values.ravel(), return_inverse=True) for features, _ in batches)
+        slots = [(used, places.astype(np.min_scalar_type(len(used)))) for used, places in slots]
         shuffler = np.random.default_rng(0)
-        for _ in range(epochs):
+        for _ in range(0, steps, max(len(batches), 1)):
             for index in shuffler.permutation(len(batches)):
-                features, tags = batches[index]
+                (features, tags), (used, places) = batches[index], slots[index]
                 surplus = model._expected_pairs(features) - _observed_pairs(features.holding(tags))
-                used, places = np.unique(features.values.ravel(), return_inverse=True)
                 errors = np.repeat(surplus[:, 1].sum(axis=0), features.values.shape[1])
-                gradient = np.bincount(places, errors) + l2 * model.weights[used]
-                squares[used] += gradient**2
-                model.weights[used] -= rate * gradient / np.sqrt(squares[used])
+                weights = model.weights.take(used)
+                gradient = np.bincount(places, errors) + l2 * weights
+                squares[used] = grown = squares.take(used) + gradient**2
+                model.weights[used] = weights - rate * gradient / np.sqrt(grown)
                 transition_squares += surplus.sum(axis=2) ** 2
                 model.transitions[:] -= rate * surplus.sum(axis=2) / np.sqrt(transition_squares)
         return model

@@ -162,14 +162,21 @@ def _features(texts: Ragged) -> tuple[Tokens, Ragged]:
 
 def _tag_cues(texts: Ragged, is_toxic: np.ndarray) -> Ragged:
     """Token tags for texts that are labelled only as a whole."""
-    words, forms = _forms(texts)
-    owners = words.hashes.owners
-    in_toxic, is_evidence = is_toxic[owners], _in_new_context(words.hashes, is_toxic[owners])
-    tags = np.zeros(len(owners), bool)
+    lengths, forms = [np.zeros(0, int)], [np.zeros((1 + len(_STEM_BYTES), 0), np.uint64)]
+    for _, block in texts.blocks():
+        found, hashes = _forms(block)
+        lengths.append(found.hashes.lengths)
+        forms.append(np.array(hashes))
+    forms = np.concatenate(forms, axis=1)
+    words = Ragged.of_lengths(forms[0], np.concatenate(lengths))
+
+    in_toxic, tags = is_toxic[words.owners], np.zeros(len(words.values), bool)
     if in_toxic.any() and not in_toxic.all():
+        is_evidence = _in_new_context(words, in_toxic)
         for hashes in forms:
-            tags |= in_toxic & is_among(hashes, _cues(hashes[is_evidence], owners[is_evidence], is_toxic))
-    return words.hashes.holding(tags)
+            cues = _cues(hashes[is_evidence], words.owners[is_evidence], is_toxic)
+            tags[in_toxic] |= is_among(hashes[in_toxic], cues)
+    return words.holding(tags)
 
 
 def _in_new_context(words: Ragged, in_toxic: np.ndarray) -> np.ndarray:

@@ -51,7 +51,7 @@ def test_transitions_carry_a_span_over_a_harmless_token():
     slots = np.array([filler, filler, insult, filler, insult, filler, filler, filler] * 4)
     features = Ragged.of_lengths(slots[:, None], np.array([8] * 4))
     tags = np.array([0, 0, 1, 1, 1, 0, 0, 0] * 4, bool)
-    assert ((Crf.fit([(features, tags)], epochs=200).marginals(features).values > 0.5) == tags).all()
+    assert ((Crf.fit([(features, tags)]).marginals(features).values > 0.5) == tags).all()
 
 
 def test_offsets_count_code_points(spark, tagger):
