@@ -79,7 +79,7 @@ def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int]
     places = materialize(places)
     # A piece whose anchor occurs nowhere else has nothing to be compared with.
     shared = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1").select("anchor")
-    places = materialize(lookup(places, shared, ["anchor"], "left_semi"))
+    places = materialize(places.join(materialize(shared), "anchor", "left_semi"))
     strings, any_crowded = materialize_measured(_strings(texts, places, how.max_pieces), F.bool_or("is_crowded"))
 
     found = _build_and_search(strings.where("not is_crowded"), length, 2 * length - anchor_lengths[0], how)
