@@ -25,11 +25,12 @@ from entloom.llm.rtree import GROUPS, Points, RTree, count_vectors
 from entloom.llm.steps import in_groups, releasing_shuffles, whole_groups
 from entloom.llm.texts import lower_ascii, map_batches, shingles, tokens, utf8
 from entloom.operators.graphs import connected_components
-from entloom.runtime import materialize, materialize_measured
+from entloom.runtime import materialize
 
 _SKETCH_BITS = 20
 _LANDMARKS = 256
 _NEAREST = 3
+_HOPS = 4
 
 
 class Similarity(NamedTuple):
@@ -77,7 +78,6 @@ class JaccardJoin:
             sets = described.where("size > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id"), *shared)
             sets = materialize(sets)
             entries = _block_entries(sets, similarity.percent)
-            texts = materialize(texts.join(entries.select("doc_id").distinct(), "doc_id", "left_semi"))
 
         firsts = sets.select("content", F.col("doc_id").alias("first"))
         membership = described.join(firsts, "content", "left").select(
@@ -93,21 +93,19 @@ class JaccardJoin:
         """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
         A large group of near copies has too many links to list. So each set is first tried against its few
-        nearest neighbours, which connects nearly everything. The full search then needs to propose only pairs
-        from different components, and the result is the same as from all links.
+        nearest neighbours, which connects nearly everything within a few hops. The full search then needs to
+        propose only pairs that are not known to be connected, and the result is the same as from all links.
         """
         with releasing_shuffles(self.entries.sparkSession):
             nearest = materialize(self._verified(self._nearest()).select("first", "second"))
-            labels = connected_components(nearest).toDF("doc_id", "component")
+            labels = materialize(_smallest_nearby(nearest))
             placed = self.entries.join(labels, "doc_id", "left")
             placed = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")))
-            bridges = self._verified(self._across_components(placed)).select("first", "second")
-            bridges, count = materialize_measured(bridges, F.count("*"))
-            if count:
-                labels = connected_components(bridges.union(labels))
+            links = nearest.union(self._verified(self._across_components(placed)).select("first", "second"))
+            roots = connected_components(_relabelled(links, labels, "first", "second").where("first != second"))
 
-        labelled = lookup(self.membership, labels.toDF("representative", "component"), ["representative"])
-        return labelled.select("doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id"))
+        members = self.membership.withColumnRenamed("representative", "component_id")
+        return _relabelled(_relabelled(members, labels, "component_id"), roots, "component_id")
 
     def _nearest(self) -> DataFrame:
         """Each entry's most promising partners among its block's landmarks: all of a small block, some of a large."""
@@ -135,9 +133,9 @@ class JaccardJoin:
         return map_batches(in_groups(seated, "tile"), search, "first bigint, second bigint").distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        for side in ("first", "second"):
-            pairs = pairs.join(self.texts.toDF(side, f"{side}_text"), side)
-        return map_batches(pairs, partial(_verify, self.similarity), "first bigint, second bigint, similarity double")
+        ends = pairs.withColumn("doc_id", F.explode(F.array("first", "second"))).join(self.texts, "doc_id")
+        both = ends.groupBy("first", "second").agg(F.min("text").alias("one"), F.max("text").alias("other"))
+        return map_batches(both, partial(_verify, self.similarity), "first bigint, second bigint, similarity double")
 
 
 def keep_one_per_group(documents: DataFrame, components: DataFrame) -> DataFrame:
@@ -149,6 +147,24 @@ def keep_one_per_group(documents: DataFrame, components: DataFrame) -> DataFrame
     return documents.join(duplicates, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
+def _smallest_nearby(links: DataFrame) -> DataFrame:
+    """For each linked ``doc_id``, as its ``component`` so far: the smallest id within a few hops."""
+    both_ways = links.union(links.select("second", "first")).toDF("doc_id", "neighbour")
+    offers = both_ways.select("doc_id", F.least("doc_id", "neighbour").alias("component"))
+    for _ in range(_HOPS):
+        labels = offers.groupBy("doc_id").agg(F.min("component").alias("component"))
+        offers = lookup(both_ways, labels.toDF("neighbour", "component"), ["neighbour"], "inner")
+    return labels
+
+
+def _relabelled(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """The rows with each id in ``columns`` replaced by its label, if the two-column ``labels`` has one."""
+    for column in columns:
+        labelled = lookup(rows, labels.toDF(column, "label"), [column])
+        rows = labelled.withColumn(column, F.coalesce("label", column)).select(*rows.columns)
+    return rows
+
+
 def _sketch_slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - _SKETCH_BITS)).view(np.int64)
 
@@ -188,8 +204,8 @@ def _block_entries(sets: DataFrame, percent: int) -> DataFrame:
     be common to both. Of blocks with the same members, only the first is needed.
     """
     postings = sets.select("doc_id", "size", F.posexplode("rarest").alias("place", "block"))
-    shared = postings.groupBy("block").count().where("count > 1").select("block")
-    postings = materialize(lookup(postings, shared, ["block"], "left_semi"))
+    shared = materialize(postings.groupBy("block").count().where("count > 1").select("block"))
+    postings = materialize(postings.join(shared, "block", "left_semi"))
 
     members = {"lowest": F.min("doc_id"), "checksum": F.bit_xor(F.xxhash64("doc_id")), "smallest": F.min("size")}
     blocks = postings.groupBy("block").agg(*[value.alias(name) for name, value in members.items()])
@@ -254,7 +270,7 @@ def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield from similarity.sets_of(block)
 
     for batch in filter(len, batches):
-        pairs = zip(sets_of(batch["first_text"]), sets_of(batch["second_text"]), strict=True)
+        pairs = zip(sets_of(batch["one"]), sets_of(batch["other"]), strict=True)
         common, both = np.array([(is_among(one, other).sum(), len(one) + len(other)) for one, other in pairs]).T
         linked = np.flatnonzero(100 * common >= similarity.percent * (both - common))
         ends = {side: batch[side].take(linked) for side in ("first", "second")}
