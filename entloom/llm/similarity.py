@@ -130,7 +130,8 @@ class JaccardJoin:
     def _proposed(self, entries: DataFrame, seats: Column, nearest: int | None) -> DataFrame:
         seated = entries.select("doc_id", *Points._fields[1:], F.inline(seats))
         search = partial(_search, self.similarity.percent, nearest)
-        return map_batches(in_groups(seated, "tile"), search, "first bigint, second bigint").distinct()
+        # Once saved, their size is known, so few pairs are sent to the texts instead of the texts to them.
+        return materialize(map_batches(in_groups(seated, "tile"), search, "first bigint, second bigint").distinct())
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         ends = pairs.withColumn("doc_id", F.explode(F.array("first", "second"))).join(self.texts, "doc_id")
