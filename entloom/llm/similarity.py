@@ -108,9 +108,14 @@ class JaccardJoin:
         return _relabelled(_relabelled(members, labels, "component_id"), roots, "component_id")
 
     def _nearest(self) -> DataFrame:
-        """Each entry's most promising partners among its block's landmarks: all of a small block, some of a large."""
-        entries = lookup(self.entries, self.entries.groupBy("block").count(), ["block"])
-        is_landmark = _part(F.ceil(F.col("count") / _LANDMARKS)) == 0
+        """Each entry's most promising partners among its block's landmarks: all of a small block, some of a large.
+
+        The entry with the fewest rarer shingles is always a landmark, being the likeliest original of near copies.
+        """
+        original = F.min_by("doc_id", F.struct(F.col("size") - F.col("remaining"), "doc_id")).alias("original")
+        blocks = self.entries.groupBy("block").agg(F.count("*").alias("count"), original)
+        entries = lookup(self.entries, blocks, ["block"])
+        is_landmark = (_part(F.ceil(F.col("count") / _LANDMARKS)) == 0) | (F.col("doc_id") == F.col("original"))
         seats = _seats(F.lit(True), F.ceil(F.col("count") / self.tile_rows), is_landmark, F.lit(1))
         return self._proposed(entries.withColumn("component", F.col("doc_id")), seats, _NEAREST)
 
