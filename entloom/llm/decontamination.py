@@ -8,16 +8,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entloom.frames import union_all
-from entloom.llm.ragged import Ragged, counting, is_among, ranges
+from entloom.llm.ragged import Ragged, arrow_lists, arrow_struct, counting, is_among, ranges
 from entloom.llm.sharding import prefix_sums
-from entloom.llm.texts import ALPHANUMERIC, GOLDEN, lower_ascii, map_batches, scramble, shingles, tokens, utf8
+from entloom.llm.texts import ALPHANUMERIC, GOLDEN, lower_ascii, per_text, scramble, shingles, tokens, utf8
 from entloom.runtime import materialize
 
-_LEAKS = "doc_id bigint, item_id bigint, item_shingles bigint, shared_shingles bigint, containment double"
+_LEAK = "struct<item_id: bigint, item_shingles: bigint, shared_shingles: bigint, containment: double>"
+_MAX_INDEX_BYTES = 64 << 20
 _FILTER_BITS = 22
 _BYTES_PER_KEY = 16
 
@@ -47,7 +48,7 @@ class Search(NamedTuple):
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, search: Search = Search(), max_index_bytes: int = 64 << 20
+    documents: DataFrame, benchmark: DataFrame, search: Search = Search(), max_index_bytes: int = _MAX_INDEX_BYTES
 ) -> DataFrame:
     """Every ``doc_id`` and ``item_id`` where the document holds at least ``min_containment`` of the item's shingles.
 
@@ -66,22 +67,27 @@ def find_leaks(
     only the same words. Repeated rows give repeated results, null ids are passed through, other columns
     are ignored, and an empty table on either side gives no rows.
     """
-    items = benchmark.select("item_id", utf8("text").alias("text"))
-    at_most_in_index = 4 * F.length("text").cast("bigint") + _BYTES_PER_KEY * search.max_hashes
-    placed, total = prefix_sums(items, at_most_in_index, ["item_id"])
-    texts = documents.select("doc_id", utf8("text").alias("text"))
+    blocks = _leak_columns(benchmark, search, max_index_bytes)
+    return union_all(materialize(documents.select("doc_id", F.inline(leaks))) for leaks in blocks)
 
-    def leaks_of_block(first: int) -> DataFrame:
-        block = placed.where(F.col("offset").between(first, first + max_index_bytes - 1)).select("row.*").toArrow()
-        return materialize(map_batches(texts, _Index(block, search).leaks, _LEAKS))
 
-    return union_all(map(leaks_of_block, range(0, max(total, 1), max_index_bytes)))
+def remove_leaks(
+    documents: DataFrame, benchmark: DataFrame, search: Search = Search(), max_index_bytes: int = _MAX_INDEX_BYTES
+) -> DataFrame:
+    """The documents, with all their columns, in which :func:`find_leaks` finds nothing. They are not shuffled."""
+    for number, leaks in enumerate(_leak_columns(benchmark, search, max_index_bytes)):
+        documents = (materialize(documents) if number else documents).where(F.size(leaks) == 0)
+    return documents
 
 
-def remove_leaks(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose id has no row in the result of :func:`find_leaks`."""
-    leaked = leaks.select(F.col("doc_id").alias("leaked"))
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["leaked"]), "left_anti")
+def _leak_columns(benchmark: DataFrame, search: Search, max_index_bytes: int) -> Iterator[Column]:
+    """For one block of the benchmark after another: the array of its items that a row's ``text`` holds."""
+    items = benchmark.select("item_id", utf8("text").alias("text"))
+    at_most_in_index = 4 * F.length("text").cast("bigint") + _BYTES_PER_KEY * search.max_hashes
+    placed, total = prefix_sums(items, at_most_in_index, ["item_id"])
+    for first in range(0, max(total, 1), max_index_bytes):
+        block = placed.where(F.col("offset").between(first, first + max_index_bytes - 1)).select("row.*").toArrow()
+        yield per_text("text", _Index(block, search).leaks, f"array<{_LEAK}>")
 
 
 class _Index:
@@ -112,18 +118,12 @@ class _Index:
         self.may_hold = np.zeros(1 << _FILTER_BITS, bool)
         self.may_hold[_filter_slots(self.keys)] = True
 
-    def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for rows, texts in Ragged.of_bytes(batch["text"]).blocks() if self.banding else ():
-                if found := list(self._verified(self.search.shingles_of(texts))):
-                    document, item, shared = np.concatenate(found, axis=1)
-                    yield {
-                        "doc_id": batch["doc_id"][rows].take(document),
-                        "item_id": self.ids.take(item),
-                        "item_shingles": self.sets.lengths[item],
-                        "shared_shingles": shared,
-                        "containment": shared / self.sets.lengths[item],
-                    }
+    def leaks(self, texts: Ragged) -> pa.ListArray:
+        found = self._verified(self.search.shingles_of(texts)) if self.banding else ()
+        rows, items, shared = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
+        sizes, ids = self.sets.lengths[items], self.ids.take(items)
+        leaks = arrow_struct(item_id=ids, item_shingles=sizes, shared_shingles=shared, containment=shared / sizes)
+        return arrow_lists(np.searchsorted(rows, np.arange(len(texts) + 1)), leaks)
 
     def _verified(self, texts: Ragged) -> Iterator[np.ndarray]:
         """For each text with leaks: its row, the items and their exact numbers of shared shingles."""

@@ -57,9 +57,9 @@ def test_odd_rows(spark):
 
     leak = prose(1, 20)
     documents = table(spark, "documents", [*document_rows([leak, "clean", None]) * 2, (None, leak, None, None, None)])
-    found = find_leaks(documents, table(spark, "benchmark", [(None, leak)]))
-    assert rows_of(found, "doc_id", "item_id") == [(None, None), (0, None), (0, None)]
-    kept = remove_leaks(documents, found)
+    benchmark = table(spark, "benchmark", [(None, leak), (1, prose(2, 20))])
+    assert rows_of(find_leaks(documents, benchmark), "doc_id", "item_id") == [(None, None), (0, None), (0, None)]
+    kept = remove_leaks(documents, benchmark, max_index_bytes=4000)
     assert kept.columns == documents.columns and rows_of(kept, "doc_id") == [(1,), (1,), (2,), (2,)]
 
 
