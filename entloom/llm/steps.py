@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from entloom.runtime import materialize, temporary_steps
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -23,6 +26,13 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def keep_only_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Save the result of ``work`` in the shared folder, and remove the tables that it wrote on the way."""
+    outside = copy_context()
+    with temporary_steps(spark):
+        return outside.run(materialize, work())
+
+
 def in_groups(rows: DataFrame, key: str) -> DataFrame:
     """Rows with those of equal integer ``key`` side by side, to be read with :func:`whole_groups`."""
     return rows.repartition(key).sortWithinPartitions(key)

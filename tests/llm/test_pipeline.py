@@ -1,10 +1,11 @@
 """The corpus pipeline from end to end. The insult is made up for the test."""
 
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from entloom.llm.tables import read_table
-from entloom.runtime import materialize
+from entloom.runtime import materialize, shared_folder
 from tests.llm.support import document_rows, edited, prose, words_of, write_corpus
 from tests.support import rows_of
 
@@ -37,6 +38,9 @@ def test_each_stage_takes_out_its_own_cases_and_no_others(spark, tmp_path):
     assert [row[-2:] for row in after["sharding"]] == [(n, slot) for n in range(24) for slot in range(sizes[n])]
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_leaves_one_table_per_stage(spark, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("step-*"))
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
+    assert len(set(shared.glob("step-*")) - before) == len(corpus_pipeline.STAGES)
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"] and result.count() == 0
