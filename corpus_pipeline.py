@@ -9,16 +9,18 @@ the mix repeats documents under their own ids. Further columns are passed on, an
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from entloom.llm.decontamination import find_leaks, remove_leaks
+from entloom.llm.decontamination import remove_leaks
 from entloom.llm.jobs import SHARDS, alternating_weights
 from entloom.llm.mixing import apply_mix, plan_mix
 from entloom.llm.sharding import assign_shards, record_size
 from entloom.llm.similarity import JaccardJoin, keep_one_per_group
+from entloom.llm.steps import keep_only_result
 from entloom.llm.tables import read_documents, read_table
 from entloom.llm.toxicity import ToxicityTagger
-from entloom.runtime import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,12 +30,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by five-word shingles that are at least 80% similar."""
-    return keep_one_per_group(docs, JaccardJoin.of(docs).components())
+    return keep_one_per_group(docs, keep_only_result(spark, lambda: JaccardJoin.of(docs).components()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    return remove_leaks(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return remove_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,5 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is saved as Parquet in the shared folder and read from there."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
