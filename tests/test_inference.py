@@ -15,7 +15,7 @@ from entloom.frames import literal_table
 from entloom.functions.patterns import PAYMENT_RULES
 from entloom.operators.inference import LoadedModels, Patterns, WordLists
 from entloom.operators.routing import RegistryLog
-from entloom.plans import prediction, prediction_sql
+from entloom.plans import prediction
 from entloom.sources.tables import read_table
 from entloom.stores.predictions import PredictionStore
 from entloom.stores.table_store import TableStore
