@@ -19,7 +19,7 @@ from entloom.llm.tables import SCHEMAS
 
 SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wa".split()
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "É é\u00a0É\u2003😀 \x00", "a b", "A  B", "123 456", "same same same same same"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "x", "É é\u00a0É\u2003😀 \x00", "a b", "A  B", "123 456", "same " * 5]
 
 # Names that the operators use for results and for steps in between.
 CLASHING_NAMES = (
