@@ -135,11 +135,12 @@ class JaccardJoin:
     def _proposed(self, entries: DataFrame, seats: Column, nearest: int | None) -> DataFrame:
         seated = entries.select("doc_id", *Points._fields[1:], F.inline(seats))
         search = partial(_search, self.similarity.percent, nearest)
-        # Once saved, their size is known, so few pairs are sent to the texts instead of the texts to them.
-        return materialize(map_batches(in_groups(seated, "tile"), search, "first bigint, second bigint").distinct())
+        return map_batches(in_groups(seated, "tile"), search, "first bigint, second bigint").distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        ends = pairs.withColumn("doc_id", F.explode(F.array("first", "second"))).join(self.texts, "doc_id")
+        # The pairs grow with the corpus, so they are never broadcast.
+        ends = pairs.withColumn("doc_id", F.explode(F.array("first", "second"))).hint("merge")
+        ends = ends.join(self.texts, "doc_id")
         both = ends.groupBy("first", "second").agg(F.min("text").alias("one"), F.max("text").alias("other"))
         return map_batches(both, partial(_verify, self.similarity), "first bigint, second bigint, similarity double")
 
