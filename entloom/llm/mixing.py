@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from entloom.runtime import materialize
 
 Weights = Mapping[str | None, float]
 
+_SIZES_PER_DOUBLING = 16
+
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: int) -> list[Fraction]:
     """Share ``total`` by weight. A target stops at ``max_epochs`` times its size, and the others share the excess."""
@@ -48,7 +52,8 @@ def plan_mix(
     Sources overlap where they hold the same text. Texts are pooled by their membership pattern, and a
     minimum-cost flow fills the quotas from the pools, charging more for each further reading of a pool by
     any source. A pool's texts then stand on a ring in seeded order, from which its sources take
-    consecutive stretches. Documents are taken whole, so a stretch is off by less than one document.
+    consecutive stretches. Documents are taken whole, so a stretch is off by less than one document. A few
+    of each source's own documents then gain or lose one copy, to make up for that as far as they can.
 
     Only totals per pattern are collected. The ``max_patterns`` largest overlaps are pooled; the documents
     of any smaller one count for their own source alone, which meets the same targets. More sources than
@@ -86,13 +91,11 @@ def plan_mix(
         _stretches(pools, route(pools, list(map(round, targets)), max_epochs)),
         "pattern array<int>, member int, ring bigint, begin bigint, end bigint",
     )
-    chosen = placed.select("row.*", "offset").join(F.broadcast(stretches), ["pattern", "member"], "left")
+    chosen = placed.select("row.*", "offset", "number").join(F.broadcast(stretches), ["pattern", "member"], "left")
     covered = F.when(F.col("size") > 0, _passes(F.col("end")) - _passes(F.col("begin")))
-    copies = F.coalesce(covered, F.lit(0)).cast("int")
-    taken = copies * F.col("size")
-    return chosen.select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken.alias("taken"), "content"
-    )
+    chosen = _nearer_to_targets(chosen.withColumn("copies", F.coalesce(covered, F.lit(0)).cast("int")))
+    taken = F.col("copies") * F.col("size")
+    return chosen.select("doc_id", "source", "size", "source_size", "target", "copies", taken.alias("taken"), "content")
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
@@ -138,3 +141,38 @@ def _passes(reached: Column) -> Column:
     """How often a reader who has ``reached`` so far around the ring has passed the document's middle."""
     middle = F.col("offset") + F.shiftright("size", 1)
     return F.call_function("div", reached - middle + F.col("ring") - 1, F.col("ring"))
+
+
+def _nearer_to_targets(chosen: DataFrame) -> DataFrame:
+    """Change the ``copies`` of a few unshared documents by one, where that brings their source nearer to its target.
+
+    Copies only move towards the source's mean number of readings, so the repetition stays as even as the flow
+    made it. Of the documents of like size, only the first in seeded order is on offer in each direction, which
+    bounds a source's offers at about a thousand however large it is.
+    """
+    size, is_unshared = F.col("size"), F.size("pattern") == 1
+    step = F.signum(F.col("target") - F.col("copies") * F.col("source_size")).cast("int")
+    size_class = F.floor(_SIZES_PER_DOUBLING * F.log2(size))
+    movable = chosen.withColumn("step", step).where(is_unshared & (size > 0) & (F.col("step") != 0))
+    offers = movable.groupBy("member", "step", size_class).agg(F.min(F.struct("number", "size")).alias("first"))
+    gaps = chosen.groupBy("member").agg((F.max("target") - F.sum(F.col("copies") * size)).alias("gap"))
+
+    offers = offers.select("member", "step", "first.*").join(gaps, "member")
+    steps = materialize(offers.groupBy("member").applyInArrow(_close_gap, "number bigint, step int"))
+    return chosen.join(steps, "number", "left").withColumn("copies", F.col("copies") + F.coalesce("step", F.lit(0)))
+
+
+def _close_gap(offers: pa.Table) -> pa.Table:
+    """The offers of one source to accept: largest first, each that narrows the gap.
+
+    A large step that overshoots may be the better start, so each offer is also tried as the first.
+    """
+    offers = offers.sort_by([("size", "descending"), ("number", "ascending")])
+    changes = offers["step"].to_numpy() * offers["size"].to_numpy()
+    accepted = np.eye(len(changes) + 1, len(changes), -1, bool)
+    gaps = offers["gap"][0].as_py() - accepted @ changes
+    for place, change in enumerate(changes):
+        narrows = ~accepted[:, place] & (abs(gaps - change) < abs(gaps))
+        accepted[narrows, place] = True
+        gaps[narrows] -= change
+    return offers.filter(accepted[np.argmin(abs(gaps))]).select(["number", "step"])

@@ -80,11 +80,21 @@ def test_sample_sources_come_near_their_targets_under_any_partitioning(spark, sa
         assert {row["source_size"] for row in rows} == {sum(row["size"] for row in rows)}
         assert rows[0]["target"] == pytest.approx(weights[source] * per_weight)
         assert abs(sum(row["taken"] for row in rows) - rows[0]["target"]) <= max(row["size"] for row in rows)
+        assert sum(row["taken"] for row in rows) == pytest.approx(rows[0]["target"], rel=0.01)
         assert all(0 <= row["copies"] <= 3 and row["taken"] == row["copies"] * row["size"] for row in rows)
     request.getfixturevalue("as_if_large")
     assert by_id(jobs.source_mix(spark, sample_data)) == plan
 
 
+@pytest.mark.parametrize("words", [44, 1013, 1063 + 21, 2 * 1063 + 1050])
+def test_short_documents_make_up_for_a_long_one_and_repetition_stays_even(spark, words):
+    sizes = [1000, 32, 16, 8, 4, 2, 1]
+    documents = corpus(spark, [prose(n, size) for n, size in enumerate(sizes)])
+    plan = rows_of(plan_mix(documents, {"web": 1}, words / sum(sizes)), "copies", "taken")
+    assert sum(taken for _, taken in plan) == words
+    assert {copies - words // sum(sizes) for copies, _ in plan} == {0, 1}
+
+
 def test_the_seed_decides_the_choice(spark):
     documents = corpus(spark, [prose(n, 5) for n in range(40)])
     first, second = (rows_of(plan_mix(documents, {"web": 1}, 0.5, seed=seed).where("copies = 1")) for seed in (1, 2))
