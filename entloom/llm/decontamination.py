@@ -35,12 +35,18 @@ class Search(NamedTuple):
         return shingles(tokens(lower_ascii(texts), ALPHANUMERIC).hashes, self.shingle_words)
 
     def banding(self, smallest_item: int, window: int) -> tuple[int, int]:
-        """Bands and rows per band: as many rows as still find the smallest item of a partition surely enough."""
-        shared = self.min_containment * smallest_item
-        jaccard = shared / (window + smallest_item - shared)
+        """Bands and rows per band: as many rows as still find every item of a partition surely enough.
+
+        The hardest leak lies in many parts, each in a window of its own. A cut destroys the shingles that span
+        it, so the containment limits the number of parts.
+        """
+        sizes = np.arange(smallest_item, window // 2 + 1)
+        shared, lost_per_cut = self.min_containment * sizes, self.shingle_words - 1
+        parts = 1 + np.ceil(sizes - shared) // lost_per_cut if lost_per_cut else np.ceil(shared)
+        jaccard = shared / (parts * (window + sizes) - shared)
         best = self.max_hashes, 1
         for rows in range(1, self.max_hashes + 1):
-            bands = math.ceil(math.log(self.miss_chance) / math.log1p(-(jaccard**rows)))
+            bands = math.ceil(math.log(self.miss_chance) / math.log1p(-(parts * jaccard**rows).min()))
             if bands * rows > self.max_hashes:
                 break
             best = bands, rows
@@ -58,7 +64,8 @@ def find_leaks(
     An item is far too small a part of a long document for their MinHashes to meet. So the items are
     partitioned by size, and each partition is probed with overlapping windows of the document that are
     twice its largest item, under bands chosen for that partition. Candidates are then verified against
-    the whole document, so no false leak is reported; ``miss_chance`` bounds the loss of a contiguous one.
+    the whole document, so no false leak is reported. ``miss_chance`` bounds the loss of a true one, whether
+    it lies in one piece or is cut into parts that are far apart.
 
     The benchmark is indexed in blocks of about ``max_index_bytes``. Each block is sent to the tasks for one
     pass over the documents, which are never shuffled.

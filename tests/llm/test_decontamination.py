@@ -46,6 +46,17 @@ def test_items_of_every_size_are_found_near_the_threshold(spark, options):
     assert found == brute_force(enumerate(texts), items) and 100 < len(found) < 190
 
 
+def test_items_cut_into_parts_that_lie_far_apart_are_found(spark):
+    items = list(enumerate(prose(n, 260) for n in range(40)))
+    texts = []
+    for n, item in items:
+        words = item.split()
+        parts = [" ".join(words[start : start + 20]) for start in range(0, len(words), 20)]
+        texts.append(" ".join(f"{part} {prose(100 * (n + 1) + place, 700)}" for place, part in enumerate(parts)))
+    found = rows_of(find_leaks(corpus(spark, texts), table(spark, "benchmark", items)))
+    assert len(found) == len(items) and found == brute_force(enumerate(texts), items)
+
+
 def test_more_hashes_buy_longer_bands():
     assert Search().banding(9, 32)[1] == 1 and Search(max_hashes=600).banding(9, 32)[1] == 2
 
