@@ -36,7 +36,7 @@ BASE_RULES = (
 
 # Formats that give themselves away by a published prefix or frame.
 FORMAT_RULES = (
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[\s\\A-Za-z0-9+/=]+-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", 30),
     Rule("github_token", "gh[opsru]_[A-Za-z0-9]+", 40),
     Rule("slack_token", "xox[abprs]-[A-Za-z0-9-]+", 20),
