@@ -1,15 +1,27 @@
 """Jobs on a few rows each, against results worked out by hand. All names and messages are made up."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
 
-from entloom.plans import analysis, checks, entities, history, ingestion, models, monitoring, normalization, prediction
+from entloom.plans import (
+    analysis,
+    checks,
+    entities,
+    history,
+    ingestion,
+    models,
+    monitoring,
+    normalization,
+    prediction,
+    streams,
+)
 from tests.odd_tables import API, detail
 from tests.support import assert_same_rows, at, document, page, rows_of, spans_in, write_data
 
 DAY = date(2025, 3, 3)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 PAYMENT, TRANSFER = "Ada pays Bo $1,200.50", "Ada and Bo at Acme"
 
 
@@ -90,6 +102,33 @@ EXPECTED = {
         (detail(3), None, "invalid_json"),
     ],
     normalization.explode_types: [(1, "fire"), (1, "fire"), (1, "rock"), (1, "wind")],
+    normalization.explode_stats: [
+        (1, "might", 6),
+        (1, "might", 250),
+        (1, "vigor", 4),
+        (1, "vigor", 10),
+        (1, "vigor", 300),
+    ],
+    normalization.json_parse: [
+        *[(detail(1), at(second), 1, "ash", 7, 69, 64) for second in (1, 2, 3)],
+        (detail(9), at(4), *[None] * 5),
+    ],
+    normalization.normalize_strict: [
+        (detail(1), at(1), 1, None, 1, 1, 0),
+        (detail(1), at(2), 1, None, 1, 2, 0),
+        (detail(1), at(3), 1, None, 2, 2, 1),
+        (detail(9), at(4), 9, "bad_json", 0, 0, 0),
+    ],
+    normalization.payload_field_profile: [
+        ("abilities", "array", 3, at(1), at(3), True),
+        ("base_experience", "number", 3, at(1), at(3), True),
+        ("height", "number", 3, at(1), at(3), True),
+        ("id", "number", 3, at(1), at(3), True),
+        ("name", "string", 3, at(1), at(3), True),
+        ("stats", "array", 3, at(1), at(3), True),
+        ("types", "array", 3, at(1), at(3), True),
+        ("weight", "number", 3, at(1), at(3), True),
+    ],
     normalization.explode_abilities: [(1, "glow", False)],
     normalization.url_id: [(detail(1), 1), (detail(9), 9)],
     normalization.catalog_changes: [
@@ -121,6 +160,30 @@ EXPECTED = {
     ],
     analysis.total_strength: [(1, 500, 300.0), (2, 100, 300.0), (3, 300, 300.0)],
     analysis.multi_type_above_avg: [(1, 500, 2)],
+    analysis.multi_type_flag: [(1, 2, True), (2, 2, True), (3, 1, False)],
+    analysis.top_strength: [(1, 1, "ash", 2, 500)],
+    analysis.versatility_score: [
+        (1, "ash", 2, 2, 500, 11.0),
+        (2, "gal'el-2b", 2, 1, 100, 6.0),
+        (3, "cub", 1, 1, 300, 6.0),
+        (3, "pup", 1, 1, 300, 6.0),
+    ],
+    analysis.top_versatile: [
+        (1, 1, "ash", 2, 2, 500, 11.0, 4, 2.0, 5.0),
+        (2, 2, "gal'el-2b", 2, 1, 100, 6.0, 4, 1.0, 1.0),
+        (3, 3, "cub", 1, 1, 300, 6.0, 2, 1.0, 3.0),
+        (4, 3, "pup", 1, 1, 300, 6.0, 2, 1.0, 3.0),
+    ],
+    analysis.table_preview: [
+        (name, position, *row)
+        for name, rows in [
+            ("creature", [(1, "ash"), (2, "gal'el-2b"), (3, "cub"), (3, "pup")]),
+            ("creature_ability", [(1, "glow"), (1, "hot-foot"), (2, "hot-foot"), (3, "glow"), (8, "hot-foot")]),
+            ("creature_stats", [(1, "might"), (1, "vigor"), (2, "vigor"), (3, "vigor"), (3, "vigor")]),
+            ("creature_type", [(1, "fire"), (1, "rock"), (2, "fire"), (2, "tide"), (3, "tide")]),
+        ]
+        for position, row in enumerate(rows, 1)
+    ],
     analysis.exclusive_abilities: [(1, "hot-foot")],
     analysis.top_exclusive_abilities: [(1, "hot-foot", 3)],
     analysis.ability_labeled: [
@@ -147,6 +210,12 @@ EXPECTED = {
         ("creature", "pup", "Pup"),
     ],
     models.model_delete: [(1, "b", "not_found", 0), (3, "a", "archived", 2)],
+    models.registry_active: [("a", "1", "Production", "run-1", None, "1970-01-01T00:00:00+00:00")],
+    models.registry_apply: [
+        ("a", 1, "Archived", EPOCH, None),
+        ("a", 2, "Archived", EPOCH, None),
+        ("b", 1, "Production", at(20), "5.1"),
+    ],
     models.status_summary: [("b", 1, 4)],
     models.model_availability: [
         ("a", 1, "loaded", None, at(30)),
@@ -155,6 +224,13 @@ EXPECTED = {
         ("b", 2, "loaded", at(20), None),
     ],
     prediction.model_allowlist: [("load", "c", 1, at(40), at(40)), ("predict", "c", 1, at(31), at(31))],
+    prediction.model_gate: [
+        (1, "b", "not_available"),
+        (2, "b", "accepted"),
+        (3, "a", "accepted"),
+        (4, "a", "deleted"),
+        (5, "c", "unsupported"),
+    ],
     prediction.version_lookup: [(1, "b", "unknown"), (2, "b", "1"), (3, "a", "1"), (4, "a", "2"), (5, "c", "unknown")],
     prediction.extract_spans: [(3, 9, 11, "MONEY", "$5")],
     prediction.model_inference: [(3, 0, 3, "PERSON", "Ada"), (4, 0, 3, "PERSON", "Ada")],
@@ -207,6 +283,8 @@ EXPECTED = {
         ("X", 3, "c", 1, 2),
     ],
     entities.entity_comentions: [("PERSON", "Ada", "PERSON", "Bo", 2, 2 / 3)],
+    # Acme gets a third of the others' scores, so it settles at s = 0.05 + 0.85 * (1 - s) / 3.
+    entities.entity_rank: [("ORG", "Acme", 2, 20 / 77), ("PERSON", "Ada", 2, 57 / 154), ("PERSON", "Bo", 2, 57 / 154)],
     entities.model_agreement: [("a", "b", 1, 0, 0.5)],
     entities.history_rescore: [
         ("a", "MONEY", 1, 0, 0, None, 0.0),
@@ -220,6 +298,11 @@ EXPECTED = {
     ],
     monitoring.latency_regression: [("a", 3, 1.0, 2.0, 0.0)],
     monitoring.label_drift: [("a", 2, 4, None, None), ("a", 10, 4, 2, 0.5)],
+    streams.catalog_stream: [(1, at(3), "ash", 7, 69, 64, 2, 1, 550)],
+    streams.registry_stream: [("a", "deleted", 2, 0, 1, at(30)), ("b", "loaded", 1, 1, 1, at(20))],
+    streams.request_rate_stream: [(at(0), "a", 2, 0), (at(0), "b", 2, 0), (at(0), "c", 1, 1)],
+    streams.latency_window_stream: [(at(minutes=start), "a", 3, 0, 53 / 3, 43.0) for start in (-45, -30, -15, 0)],
+    streams.history_run_match_stream: [("7", "r3", "2", 43.0)],
 }
 
 
@@ -231,3 +314,19 @@ def few_rows(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_job_gives_the_rows_worked_out_by_hand(spark, few_rows, job):
     assert_same_rows(rows_of(job(spark, few_rows)), EXPECTED[job])
+
+
+def test_abilities_that_three_creatures_hold_together(spark, tmp_path):
+    holders = {"glow": (1, 1, 2, 3, 4), "mist": (1, 2, 3), "roar": (1, 2, 5, 6, None)}
+    rows = [(creature, ability, False) for ability, creatures in holders.items() for creature in creatures]
+    pairs = analysis.ability_pairs(spark, write_data(tmp_path, creature_ability=rows))
+    assert rows_of(pairs) == [("glow", "mist", 3, 3 * 6 / (4 * 3))]
+
+
+def test_contact_details_in_stripped_documents(spark, tmp_path):
+    rows = [(1, "\u2003😀 1.2.3.4@x.example 10.0.0.1234 555-01234"), (2, None), (3, "a@b")]
+    assert rows_of(prediction.extract_document_spans(spark, write_data(tmp_path, documents=rows))) == [
+        (1, 2, 19, "EMAIL", "1.2.3.4@x.example"),
+        (1, 20, 30, "IP", "10.0.0.123"),
+        (1, 32, 40, "PHONE", "555-0123"),
+    ]
