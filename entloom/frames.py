@@ -41,6 +41,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if stored_size(rows) < cores * _MIN_BYTES_PER_CORE else rows
 
 
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks to keep every core busy, and each task's share of ``amount`` within ``per_task``."""
+    return max(spark.sparkContext.defaultParallelism, -(-amount // per_task))
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

@@ -14,16 +14,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from entloom.frames import lookup, with_computed
+from entloom.frames import lookup, task_count, with_computed
 from entloom.functions import spans
 from entloom.functions.arrays import let
 from entloom.functions.patterns import find_spans
 from entloom.functions.text import fingerprint
 from entloom.operators.entities import compare_spans
-from entloom.runtime import SHUFFLE_PARTITIONS
+from entloom.runtime import materialize, materialize_measured
 
 _OUTSIDE = "O"
 
+_BROADCAST_VOTES = 100_000
+_CHARACTERS_PER_TASK = 500_000
+
 # A token's shape is the name of the rule that found it, except that a sign is its own shape.
 _TOKEN_RULES = {
     "capitalised": r"\p{Lu}[\p{L}\p{M}]*+",
@@ -93,12 +96,8 @@ class SpanTagger:
     def extract(self, texts: DataFrame) -> DataFrame:
         keyed = texts.withColumn("text_id", fingerprint("input_text"))
         token = ["text_id", "start_char", "end_char", "index"]
-        # With the texts dealt out by id, a model small enough to broadcast needs no further shuffle.
-        tasks = int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-        different_texts = keyed.select("text_id", "input_text").distinct().repartition(tasks, "text_id")
         tagged = (
-            _contexts(different_texts, ["text_id"])
-            .join(self.votes, "context")
+            self._token_votes(keyed.select("text_id", "input_text").distinct())
             .groupBy(*token, "tag")
             .agg(F.sum("vote").alias("votes"))
             .groupBy(*token)
@@ -113,6 +112,26 @@ class SpanTagger:
             *texts.columns, output.alias("output"), F.lit(None).cast("double").alias("latency_ms")
         )
 
+    def _token_votes(self, texts: DataFrame) -> DataFrame:
+        """Every vote for every token, dealt out by ``text_id`` so that adding them up needs no further shuffle."""
+        texts, characters = materialize_measured(texts, F.sum(F.length("input_text")))
+        tasks = task_count(texts.sparkSession, characters or 0, _CHARACTERS_PER_TASK)
+        contexts = _contexts(texts.repartition(tasks, "text_id"), ["text_id"])
+        common = F.broadcast(materialize(_commonest(self.votes, _BROADCAST_VOTES)))
+        # The planner takes the contexts, ten rows a token, to be as small as their texts, and would broadcast them.
+        rare = contexts.join(common, "context", "left_anti").join(self.votes.hint("merge"), "context")
+        return contexts.join(common, "context").unionByName(rare.repartition(tasks, "text_id"))
+
+
+def _commonest(votes: DataFrame, limit: int) -> DataFrame:
+    """All votes of the contexts seen most often in training, for as many contexts as fit in ``limit`` rows."""
+    context = Window.partitionBy("context")
+    size = F.count("*").over(context)
+    # The more often a context was seen, the nearer to one its votes add up.
+    weighed = votes.withColumns({"say": F.sum("vote").over(context), "size": size})
+    first = weighed.orderBy(F.desc("say"), "context").limit(limit)
+    return first.withColumn("is_whole", size == F.col("size")).where("is_whole").select(*votes.columns)
+
 
 def _character_tags(true_spans: Column) -> Column:
     """One tag per character up to the end of the last span. Of overlapping spans, the later one prevails."""

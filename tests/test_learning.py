@@ -7,12 +7,13 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from entloom.frames import literal_table
+from entloom.frames import literal_table, stored_size
 from entloom.operators import learning, tagger
 from entloom.operators.neighbours import nearest_neighbours
 from entloom.plans import analysis, analysis_sql, entities
+from entloom.runtime import materialize
 from entloom.stores.table_store import TableStore
-from tests.support import assert_same_rows, at, rows_of, spans_in, sql_rows, table, write_data
+from tests.support import assert_same_rows, at, rows_of, settings, spans_in, sql_rows, table, write_data
 
 
 def complete_vectors(data_dir) -> dict[int, list[float]]:
@@ -147,6 +148,32 @@ def test_tagger_finds_unseen_names_and_ignores_held_out_spans(spark, tmp_path, h
     assert rows_of(entities.span_tagger(spark, data_dir)) == expected
 
 
+def broadcast_columns(plan) -> list[set[str]]:
+    children = plan.children()
+    own = [set(plan.schema().fieldNames())] if plan.nodeName() == "BroadcastExchange" else []
+    return own + [columns for n in range(children.size()) for columns in broadcast_columns(children.apply(n))]
+
+
+def test_tokens_are_not_broadcast_when_their_texts_are_smaller_than_the_model(spark):
+    records = table(spark, "prediction_history", payment_records([]))
+    votes = materialize(tagger.SpanTagger.train(records).votes)
+    texts = materialize(records.select("input_text").coalesce(1))
+    limit = {"spark.sql.autoBroadcastJoinThreshold": str(stored_size(votes) - 1), "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, limit):
+        plan = tagger.SpanTagger(votes).extract(texts)._jdf.queryExecution().executedPlan()
+    assert not any("start_char" in columns for columns in broadcast_columns(plan))
+
+
+@pytest.mark.parametrize("broadcast_votes", [0, 1, 30, 10_000])
+def test_every_vote_counts_once_however_much_of_the_model_is_broadcast(spark, monkeypatch, broadcast_votes):
+    monkeypatch.setattr(tagger, "_BROADCAST_VOTES", broadcast_votes)
+    records = table(spark, "prediction_history", payment_records([]))
+    model = tagger.SpanTagger(materialize(tagger.SpanTagger.train(records).votes))
+    texts = records.selectExpr("prediction_id AS text_id", "input_text")
+    expected = tagger._contexts(texts, ["text_id"]).join(model.votes, "context")
+    assert rows_of(model._token_votes(texts)) == rows_of(expected)
+
+
 def test_a_record_exactly_at_the_cut_is_trained_on(spark):
     rows = [("1", "a", [], "m", at(days=-14)), ("2", "a", [], "m", at(1e-6, days=-14)), ("3", "a", [], "m", at(0))]
     records = table(spark, "prediction_history", [*rows, ("4", None, [], "m", at(days=9))])
