@@ -10,13 +10,19 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entloom.frames import union_all
+from entloom.frames import task_count, union_all
 from entloom.operators.catalog import KEY, Catalog
+from entloom.operators.ordering import max_group_rows
+from entloom.runtime import SHUFFLE_PARTITIONS, materialize
 
 logger = logging.getLogger(__name__)
 
 STATS_PER_CREATURE = 6
 
+_SAMPLED_PER_HOT_KEY = 100
+# Spark streams rows into this many shuffle partitions. For more, a task first gathers its rows in memory.
+_STREAMED_PARTITIONS = 200
+
 
 class QualityGateError(ValueError):
     """Some checks failed. ``failures`` maps their names to their numbers of violations."""
@@ -46,8 +52,32 @@ def wrong_group_sizes(rows: DataFrame, key: str, expected: int, parent: DataFram
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The null-free keys that occur more than once; ``variants`` is 1 if their rows are exact repeats."""
-    variants = rows.dropna(subset=list(keys)).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """The null-free keys that occur more than once; ``variants`` is 1 if their rows are exact repeats.
+
+    Nearly every row is a group of its own, so a task needs memory for each row that it counts, while Spark sizes
+    tasks by compressed bytes. Here their number follows the number of rows, up to 200 or the session's shuffle
+    partitions, whichever is more.
+    """
+    spark, keyed = rows.sparkSession, rows.dropna(subset=list(keys))
+    size, limit = rows.count(), max_group_rows(spark)
+    if size <= limit:
+        return _count_repeats(keyed, keys)
+    tasks = min(task_count(spark, size, limit), max(_STREAMED_PARTITIONS, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    hot = F.broadcast(_hot_keys(keyed, keys, limit))
+    by_key = keyed.join(hot, list(keys), "left_anti").repartition(tasks, *keys)
+    evenly = keyed.join(hot, list(keys), "left_semi").repartition(tasks, *rows.columns, F.spark_partition_id())
+    return union_all(_count_repeats(dealt, keys) for dealt in (by_key, evenly))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys with roughly ``limit`` rows or more. A misjudged key changes only where its rows are counted."""
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
+    counted = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.count("*").alias("copies"))
+    return materialize(counted.where(F.col("copies") > limit * share).select(*keys))
+
+
+def _count_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     counted = variants.groupBy(*keys).agg(F.sum("copies").alias("row_count"), F.count("*").alias("variants"))
     return counted.where(F.col("row_count") > 1)
 

@@ -1,6 +1,7 @@
 """Publishing, strict loading and merging of the catalog. The broken payloads are made up for the tests."""
 
 import logging
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,11 +9,13 @@ import pytest
 
 from entloom.operators import analytics, documents, quality
 from entloom.operators.catalog import ATTRIBUTES, KEY, Catalog
+from entloom.operators.ordering import MAX_GROUP_ROWS
 from entloom.plans import analysis, checks, normalization
+from entloom.runtime import SHUFFLE_PARTITIONS
 from entloom.sources.database import ManagedTable
 from entloom.stores.catalog import CatalogStore
 from tests.odd_tables import CREATURE, RAW_PAYLOADS, detail
-from tests.support import at, document, final_plan, rows_of, table, write_data
+from tests.support import at, document, final_plan, physical_plan, rows_of, settings, table, write_data
 
 
 def payloads(spark, *texts):
@@ -59,6 +62,31 @@ def test_a_creature_without_stats_is_noticed_only_with_its_parent_table(spark):
     assert rows_of(quality.wrong_group_sizes(catalog.stats, KEY, 6, catalog.creatures)) == [(2, 0), (3, 7)]
 
 
+def test_the_key_check_takes_more_tasks_for_more_rows(spark):
+    size = 4000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(size, numPartitions=1).selectExpr("id div 2 AS key", "id % 4 = 0 AS value")
+    with settings(spark, {MAX_GROUP_ROWS: "1000"}):
+        repeated = quality.repeated_keys(rows, ["key"])
+    assert rows_of(repeated) == [(key, 2, 2 - key % 2) for key in range(size // 2)]
+    assert max(Counter(rows_of(repeated.selectExpr("spark_partition_id()"))).values()) <= 1000
+    scan_stages = [above.rpartition("Exchange ")[2] for above in physical_plan(repeated).split("Range")[:-1]]
+    assert scan_stages and not any("Aggregate" in stage for stage in scan_stages)
+
+
+@pytest.mark.parametrize(("partitions", "tasks"), [("8", 200), ("300", 300)])
+def test_the_key_check_streams_its_shuffle_unless_the_session_asks_for_more_partitions(spark, partitions, tasks):
+    with settings(spark, {MAX_GROUP_ROWS: "2", SHUFFLE_PARTITIONS: partitions}):
+        assert f", {tasks}), REPARTITION_BY_NUM" in physical_plan(quality.repeated_keys(spark.range(1000), ["id"]))
+
+
+@pytest.mark.parametrize("limit", ["500", "4990", "10000"])
+def test_one_key_with_most_rows_is_counted_exactly(spark, limit):
+    key = "CASE WHEN id < 5 THEN NULL WHEN id < 10 THEN id div 2 ELSE 7 END AS key"
+    rows = spark.range(5000).selectExpr("nullif(id % 2000, 0) AS value", key)
+    with settings(spark, {MAX_GROUP_ROWS: limit}):
+        assert rows_of(quality.repeated_keys(rows, ["key"])) == [(3, 2, 2), (4, 2, 2), (7, 4990, 2000)]
+
+
 def test_strict_loading_writes_a_document_whole_or_quarantines_it(spark, tmp_path):
     flawed = [document(1, stats=(1, None)), document(2, None), "[]"]
     store = CatalogStore(spark, tmp_path)
