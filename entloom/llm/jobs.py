@@ -67,13 +67,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte passages that occur twice, and a digest of the rest."""
-    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+    """How much of each document lies in 400-byte passages that occur twice, and a digest of the rest.
+
+    ``n_passage_words`` counts its words in repeated passages of over 50 words, also those too short to be removed.
+    """
+    return repeats.remove_repeats(read_documents(spark, data_dir), passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.aggregate("passages.n_words", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_passage_words"),
     )
 
 

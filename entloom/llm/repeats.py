@@ -4,6 +4,8 @@ One transform of a whole corpus would be one sequential job. So the texts are cu
 every window of the minimum length has an anchor, its substring of least hash, and consecutive windows with
 one anchor make a piece. Equal windows have equal anchors, so collections made of whole anchors can be
 built side by side without losing a repeat.
+
+Passages measured in words are found by the same search, over texts in which each word is a hash of fixed size.
 """
 
 from __future__ import annotations
@@ -21,17 +23,19 @@ from pyspark.sql import functions as F
 from entloom.frames import lookup
 from entloom.llm.bwt import Collection
 from entloom.llm.ragged import Ragged, arrow_lists, arrow_struct
-from entloom.llm.steps import in_groups, releasing_shuffles, whole_groups
-from entloom.llm.texts import map_batches, utf8
+from entloom.llm.steps import in_groups, keep_only_result, releasing_shuffles, whole_groups
+from entloom.llm.texts import NOT_SPACE, map_batches, runs, tokens, utf8
 from entloom.runtime import materialize, materialize_measured
 
 _WINDOWS_AT_ONCE = 1 << 16
 _COLLECTION_BYTES = 1 << 19
+_WORD_BYTES = 5
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 _STRINGS = "anchor bigint, piece binary, pivot int, copies bigint, is_crowded boolean, content binary"
 _CONSTRUCTIONS = "pieces array<binary>, state binary"
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+_PASSAGES = "passages array<struct<start: bigint, end: bigint, n_words: bigint>>"
 
 
 class Construction(NamedTuple):
@@ -47,25 +51,71 @@ class Construction(NamedTuple):
     max_pieces: int = 2048
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, construction: Construction = Construction()) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame,
+    length: int = 400,
+    construction: Construction = Construction(),
+    passage_words: int | None = None,
+) -> DataFrame:
     """Remove each UTF-8 byte that is covered by ``length`` bytes which also start anywhere else in the corpus.
 
     Returns ``doc_id``, ``n_bytes``, the maximal ``removed`` runs (``start``, ``end``) and the ``kept`` bytes. These
     are binary, since a run may end inside a character. All occurrences go, overlapping ones and those within
     one document too, and a match never crosses documents.
 
+    A passage of many short words, or one whose lines are wrapped anew, may repeat without ``length`` equal bytes.
+    With ``passage_words``, a second search adds ``passages``: the maximal runs covered by that many words which
+    also start anywhere else, whatever ASCII white space lies between them. Each has its ``n_words``, and its
+    ``start`` and ``end`` in the bytes of the input. They are only reported, and do not change what is removed.
+
     A null text is empty, and a text under ``length`` bytes is kept whole. Every row is a document, with a null
     or repeated id too, so repeated rows remove each other. Other columns are ignored, and no rows give no rows.
     """
     if not 1 <= construction.symbol_bytes <= length:
         raise ValueError("A symbol must have at least one byte, and no more than a repeat.")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("A passage must have at least one word.")
+    spark = documents.sparkSession
     identity = F.struct("doc_id", F.xxhash64("text").alias("checksum"))
     texts = documents.select(identity.alias("id"), utf8("text").alias("content"), F.lit(1).alias("copies"))
-    anchor_lengths = sorted({-(-length // 3), length - length // 12, length})
-    with releasing_shuffles(documents.sparkSession):
-        spans = _repeated_spans(texts, length, anchor_lengths, construction)
-        by_text = materialize(spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    return map_batches(texts.join(by_text, "id", "left").select("id.doc_id", "content", "spans"), _remove, _RESULT)
+    marked, schema = texts, _RESULT
+    with releasing_shuffles(spark):
+        if passage_words:
+            in_words = keep_only_result(spark, partial(_word_spans, texts, passage_words, construction))
+            marked, schema = marked.join(in_words, "id", "left"), f"{schema}, {_PASSAGES}"
+        spans = _repeated_spans(texts, length, _anchor_lengths(length), construction)
+        marked = marked.join(materialize(_by_text(spans, "spans")), "id", "left")
+    return map_batches(marked.select("id.doc_id", "*").drop("id", "copies"), _remove, schema)
+
+
+def _anchor_lengths(length: int) -> list[int]:
+    return sorted({-(-length // 3), length - length // 12, length})
+
+
+def _by_text(spans: DataFrame, name: str) -> DataFrame:
+    return spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias(name))
+
+
+def _word_spans(texts: DataFrame, words: int, how: Construction) -> DataFrame:
+    """The ``id`` and ``word_spans`` of the texts with repeats of so many ``words``, as positions among their words."""
+    length = words * _WORD_BYTES
+    how = how._replace(symbol_bytes=min(how.symbol_bytes, length))
+    hashed = map_batches(texts, _hash_words, texts.schema.simpleString())
+    spans = _repeated_spans(hashed, length, _anchor_lengths(length), how)
+    # The hashes of different words may begin or end alike, so only whole ones count.
+    whole = spans.withColumns(
+        {"start": F.ceil(F.col("start") / _WORD_BYTES), "end": F.floor(F.col("end") / _WORD_BYTES)}
+    )
+    return _by_text(whole.where(F.col("end") - F.col("start") >= words), "word_spans")
+
+
+def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for block, texts in Ragged.of_bytes(batch["content"]).blocks():
+            words = tokens(texts).hashes
+            hashes = words.holding(words.values.view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES])
+            content = [row.tobytes() for row in hashes]
+            yield {"id": batch["id"][block], "content": content, "copies": batch["copies"][block]}
 
 
 def _repeated_spans(texts: DataFrame, length: int, anchor_lengths: Sequence[int], how: Construction) -> DataFrame:
@@ -227,25 +277,41 @@ def _finish(steps: int, length: int, batches: Iterator[pa.RecordBatch]) -> Itera
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for block, texts in Ragged.of_bytes(batch["content"]).blocks():
-            spans = batch["spans"][block]
-            rows = np.arange(len(texts)).repeat(spans.value_lengths().fill_null(0))
-            # One unused position between texts keeps their runs apart.
-            origins = texts.offsets + np.arange(len(texts) + 1)
-            starts, ends = (np.sort(origins[rows] + side.to_numpy()) for side in spans.flatten().flatten())
-            is_gap = np.ones(len(starts) + 1, bool)
-            is_gap[1:-1] = starts[1:] > ends[:-1]
-            rows = rows[is_gap[:-1]]
-            starts, ends = starts[is_gap[:-1]] - origins[rows], ends[is_gap[1:]] - origins[rows]
-
-            runs = Ragged(np.column_stack([starts, ends]), np.searchsorted(rows, np.arange(len(texts) + 1)))
-            yield {
+            removed = _merged(texts, batch["spans"][block])
+            starts, ends = removed.values.T
+            result = {
                 "doc_id": batch["doc_id"][block],
                 "n_bytes": texts.lengths,
-                "removed": arrow_lists(runs.offsets, arrow_struct(start=starts, end=ends)),
-                "kept": list(map(_without, texts, runs)),
+                "removed": arrow_lists(removed.offsets, arrow_struct(start=starts, end=ends)),
+                "kept": list(map(_without, texts, removed)),
             }
-
-
-def _without(text: np.ndarray, runs: np.ndarray) -> bytes:
-    borders = [0, *runs.ravel().tolist(), len(text)]
+            if "word_spans" in batch.column_names:
+                result["passages"] = _passages(texts, batch["word_spans"][block])
+            yield result
+
+
+def _merged(texts: Ragged, spans: pa.Array) -> Ragged:
+    """For each text, the start and end of the maximal runs that its ``spans`` cover."""
+    rows = np.arange(len(texts)).repeat(spans.value_lengths().fill_null(0))
+    # One unused position between texts keeps their runs apart.
+    origins = texts.offsets + np.arange(len(texts) + 1)
+    starts, ends = (np.sort(origins[rows] + side.to_numpy()) for side in spans.flatten().flatten())
+    is_gap = np.ones(len(starts) + 1, bool)
+    is_gap[1:-1] = starts[1:] > ends[:-1]
+    rows = rows[is_gap[:-1]]
+    starts, ends = starts[is_gap[:-1]] - origins[rows], ends[is_gap[1:]] - origins[rows]
+    return Ragged(np.column_stack([starts, ends]), np.searchsorted(rows, np.arange(len(texts) + 1)))
+
+
+def _passages(texts: Ragged, word_spans: pa.Array) -> pa.Array:
+    starts, ends = runs(texts, NOT_SPACE.take(texts.values))
+    passages = _merged(starts, word_spans)
+    firsts, stops = passages.values.T + starts.offsets[passages.owners]
+    origins = texts.offsets[passages.owners]
+    found = arrow_struct(start=starts.values[firsts] - origins, end=ends[stops - 1] - origins, n_words=stops - firsts)
+    return arrow_lists(passages.offsets, found)
+
+
+def _without(text: np.ndarray, removed: np.ndarray) -> bytes:
+    borders = [0, *removed.ravel().tolist(), len(text)]
     return b"".join(text[span] for span in map(slice, borders[::2], borders[1::2]))

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from entloom.llm import jobs
 from entloom.llm.bwt import Collection
 from entloom.llm.repeats import Construction, remove_repeats
-from tests.llm.support import ODD_TEXTS, block, corpus, document_rows, edited, prose, stored, table
+from tests.llm.support import ODD_TEXTS, block, corpus, document_rows, edited, prose, stored, table, write_corpus
 from tests.support import rows_of
 
 STRINGS = st.lists(st.text("ab\x00", min_size=1, max_size=25).map(str.encode), min_size=1, max_size=6)
@@ -39,6 +39,15 @@ def brute_force(texts, length):
         yield doc_id, len(content), runs, bytes(compress(content, [not covered for covered in mask]))
 
 
+def brute_force_passages(texts, length):
+    """For each text, the start, end and number of words of its runs of repeated windows of words."""
+    found = [list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode())) for text in texts]
+    masks = coverage([tuple(word[0] for word in words) for words in found], length)
+    for words, mask in zip(found, masks, strict=True):
+        runs = [run.span() for run in re.finditer(b"\1+", mask)]
+        yield [(words[first].start(), words[stop - 1].end(), stop - first) for first, stop in runs]
+
+
 @settings(deadline=None)
 @given(STRINGS)
 def test_single_byte_symbols_give_the_suffix_array_and_its_common_prefixes(strings):
@@ -68,12 +77,24 @@ def test_wide_symbols_find_all_repeats_that_lie_alike_on_the_grid(strings, width
 
 def test_sample_documents(spark, sample_data):
     texts = [row["text"] for row in sorted(stored(sample_data), key=lambda row: row["doc_id"])]
+    words = [sum(count for _, _, count in passages) for passages in brute_force_passages(texts, 51)]
     assert rows_of(jobs.repeated_passages(spark, sample_data)) == [
-        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), words[doc_id])
         for doc_id, size, runs, kept in brute_force(texts, 400)
     ]
 
 
+def test_a_passage_of_over_fifty_words_is_counted_even_if_too_short_to_remove(spark, tmp_path):
+    over, under = prose(1, 51), prose(2, 50)
+    assert len(over.encode()) < 400
+    texts = [f"one {over} two", f"three {over}", over.replace(" ", "\n"), f"four {under} five", f"six {under}", None]
+    found = jobs.repeated_passages(spark, write_corpus(tmp_path, documents=document_rows(texts)))
+    assert rows_of(found.drop("n_bytes", "kept_sha256")) == [
+        (doc_id, 0, 0, words) for doc_id, words in enumerate([51, 51, 51, 0, 0, 0])
+    ]
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_passage_words"]
+
+
 @pytest.mark.parametrize(("length", "construction"), [(400, Construction(16, 24, 5)), (13, Construction(1, 8, 3))])
 def test_borders_periods_and_crowded_anchors(spark, as_if_large, length, construction):
     draw, passage, base = random.Random(9), prose(1, 300), prose(2, 500)
@@ -88,6 +109,31 @@ def test_borders_periods_and_crowded_anchors(spark, as_if_large, length, constru
     assert rows_of(remove_repeats(corpus(spark, texts), length, construction)) == list(brute_force(texts, length))
 
 
+@pytest.mark.parametrize("words", [51, 2])
+def test_passages_of_words_are_located_and_change_no_removal(spark, as_if_large, words):
+    enough, too_few, base = prose(1, words), prose(2, words - 1), prose(3, 300)
+    # With so many different neighbours, some of their hashes begin or end alike.
+    texts = [f"é{n} {enough} b{n}" for n in range(80)] + [f"c{n} {too_few} d{n}" for n in range(80)]
+    texts += [edited(base, seed, seed) for seed in range(8)]
+    texts += [base.replace(" ", " \r\n"), "x " * words, "y " * (words + 1), "p q r " * 400, *enough.split(" ", 1)]
+    texts += [f"{prose(4, 60)} between {prose(4, 60)}", *ODD_TEXTS]
+    found = remove_repeats(corpus(spark, texts), construction=Construction(max_pieces=5), passage_words=words)
+    expected = zip(brute_force(texts, 400), brute_force_passages(texts, words), strict=True)
+    assert rows_of(found) == [(*row, passages) for row, passages in expected]
+
+
+def test_passages_of_no_rows_and_of_rows_without_a_unique_id(spark):
+    rows = [(doc_id, text, "en", "web", 3) for doc_id, text in [(None, "a b"), (1, "a b"), (1, "a b"), (1, "c d")]]
+    found = remove_repeats(table(spark, "documents", rows), passage_words=2)
+    assert rows_of(found, "doc_id", "kept", "passages") == [
+        *[(doc_id, b"a b", [(0, 3, 2)]) for doc_id in (None, 1, 1)],
+        (1, b"c d", []),
+    ]
+    assert remove_repeats(corpus(spark, []), passage_words=2).count() == 0
+    with pytest.raises(ValueError):
+        remove_repeats(corpus(spark, []), passage_words=0)
+
+
 def test_odd_long_and_repeated_rows(spark):
     long, twice = prose(3, 120_000), prose(4, 100)
     texts = [*ODD_TEXTS, long, long[65_000:66_000], twice, twice, long[-450:]]
